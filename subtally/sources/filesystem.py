@@ -1,0 +1,69 @@
+"""The few file operations that Spark's readers and writers do not offer."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds `location`: local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        return self._files.exists(self._path(path))
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of `path`, with its scheme."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        entries = self._files.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
+        draft = self._path(f"{path}.{uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._files.rename(draft, self._path(path)):
+            raise FileExistsError(path)
+
+    def folder_until_exit(self, parent: str) -> str:
+        """Make a folder with a fresh name in `parent`. It is removed when the application ends."""
+        folder = self._new_folder(parent)
+        self._files.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def folder_for_block(self, parent: str) -> Iterator[str]:
+        """Make a folder with a fresh name in `parent`, and remove it again after the block."""
+        folder = self._new_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
+    def _new_folder(self, parent: str) -> str:
+        folder = f"{parent}/subtally-{uuid4().hex}"
+        self._files.mkdirs(self._path(folder))
+        return folder

@@ -1,0 +1,55 @@
+"""The file formats that tables and exports are written in."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """A Spark data source with the options under which it reads back exactly what it wrote."""
+
+    name: str
+    write_options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer for `rows`. It refuses a folder that already exists."""
+        return rows.write.format(self.name).options(**self.write_options)
+
+    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in `paths`. No paths give no rows, still with the declared schema."""
+        if paths:
+            return spark.read.load(list(paths), self.name, schema, **self.read_options)
+        return spark.range(0).select(
+            *(F.lit(None).cast(c.dataType).alias(c.name, metadata=c.metadata) for c in schema)
+        )
+
+
+PARQUET = FileFormat("parquet")
+
+_CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+# Null is a bare empty field and empty text a quoted one. Spark's reader keeps the two apart only
+# if its null marker is some text that the data never holds.
+CSV = FileFormat(
+    "csv",
+    write_options=_CSV_DIALECT,
+    read_options={
+        **_CSV_DIALECT,
+        "multiLine": "true",
+        "mode": "FAILFAST",
+        "nullValue": uuid4().hex,
+    },
+)

@@ -1,0 +1,55 @@
+"""Intermediate results on shared storage, where they outlive the loss of any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from subtally.session import runs_in_one_process
+from subtally.sources.filesystem import FileSystem
+from subtally.sources.stored import StoredTable
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    root = _shared_folder(spark)
+    return FileSystem(spark, root).folder_until_exit(root)
+
+
+def scratch_table(spark: SparkSession, name: str) -> StoredTable:
+    """A table, not yet created, in a new `scratch_folder`."""
+    return StoredTable(spark, f"{scratch_folder(spark)}/{name}")
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a scratch table, and return that table.
+
+    This cuts the lineage, fixes values that could differ between two evaluations, and gives the
+    optimizer the true size of the rows.
+    """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def pinned(rows: DataFrame) -> Iterator[DataFrame]:
+    """`pin` for the length of a block, for jobs that run too long to leave scratch tables lying."""
+    root = _shared_folder(rows.sparkSession)
+    with FileSystem(rows.sparkSession, root).folder_for_block(root) as folder:
+        yield _write_and_read(rows, folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not runs_in_one_process(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="subtally-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,232 @@
+"""Tables on plain files that change whole or not at all.
+
+Overwriting a folder in place loses the table if the job stops halfway, and cannot work at all when
+the new rows are computed from the old ones. So Spark writes every change to a new folder, and a
+small version file, created last, lists the folders that now make up the table::
+
+    <table>/data/000007-<id>/part-*.parquet
+    <table>/versions/000007.json
+
+Nothing is overwritten or deleted, so a DataFrame keeps reading the version it was made from. A
+table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+import json
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from subtally.functions.periods import DayRange
+from subtally.session import run_together
+from subtally.sources.filesystem import FileSystem
+from subtally.sources.formats import PARQUET, FileFormat
+
+_PERIOD = "period"
+_COMPACTION_WIDTH = 8
+
+
+@dataclasses.dataclass(frozen=True)
+class _Part:
+    """A folder of rows, the day or month that it holds if any, and how many appends made it."""
+
+    path: str
+    period: str | None = None
+    appends: int = 1
+
+
+@dataclasses.dataclass(frozen=True)
+class _Version:
+    """A state of a table. Number 0 stands for a table that does not exist yet."""
+
+    number: int = 0
+    schema: dict | None = None
+    parts: Sequence[_Part] = ()
+    last_batch: int = -1
+
+
+class StoredTable:
+    """The table in `folder`."""
+
+    def __init__(self, spark: SparkSession, folder: str, file_format: FileFormat = PARQUET) -> None:
+        self.spark = spark
+        self._files = FileSystem(spark, folder)
+        self.folder = self._files.qualified(folder)
+        self._format = file_format
+        self._last_seen = _Version()
+
+    def version(self) -> int:
+        """The number of changes made to the table so far."""
+        return self._current().number
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self.version() > 0
+
+    def read(self) -> DataFrame:
+        """The current rows. Later changes to the table do not affect the DataFrame."""
+        version = self._current()
+        if version.schema is None:
+            raise FileNotFoundError(f"there is no table in {self.folder}")
+        return self._read(version, version.parts)
+
+    def paths(self) -> list[str]:
+        """The folders that hold the current rows, for readers outside Spark. Everything else under
+        `data` belongs to earlier versions or stopped runs."""
+        return [part.path for part in self._current().parts]
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a change with this `batch_id`, or a higher one, has been stored already."""
+        return batch_id <= self._current().last_batch
+
+    def create(self, schema: StructType) -> None:
+        """Create the table, empty, unless it exists."""
+        if not self.exists():
+            self.recreate(schema)
+
+    def recreate(self, schema: StructType) -> None:
+        """Drop the table if it exists and create it anew, empty."""
+        self.adopt([], schema)
+
+    def adopt(self, paths: Sequence[str], schema: StructType) -> None:
+        """Start the table anew from files that exist already and will not change."""
+        parts = [_Part(FileSystem(self.spark, path).qualified(path), appends=0) for path in paths]
+        self._commit(self._current(), parts, schema, batch_id=-1)
+
+    def clear(self) -> None:
+        """Remove all rows and keep the schema."""
+        self._commit(self._current(), [], self.read().schema)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, matching columns by name, without touching the stored ones."""
+        base = self._current()
+        if base.schema is not None:
+            rows = rows.to(StructType.fromJson(base.schema))
+        self._commit(base, [*base.parts, _Part(self._write(base, rows))], rows.schema, batch_id)
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Replace all rows. The new ones may be computed from this table."""
+        self.prepare_replacement(rows, batch_id)()
+
+    def prepare_replacement(
+        self, rows: DataFrame, batch_id: int | None = None
+    ) -> Callable[[], None]:
+        """Write `rows` out of sight, and return the call that makes them the table's rows."""
+        base = self._current()
+        part = _Part(self._write(base, rows), appends=0)
+        return partial(self._commit, base, [part], rows.schema, batch_id)
+
+    def replace_days(
+        self, rows: DataFrame, column: str, days: DayRange, folder_per_day: bool = False
+    ) -> None:
+        """Make `rows` the table's content for `days`, also for the days on which they are empty.
+
+        The table is kept in one folder per month of `column`, or per day, and only the folders that
+        `days` touches are written. A table must always be written in the same one of the two ways.
+        """
+        base = self._current()
+        width = len("yyyy-mm-dd" if folder_per_day else "yyyy-mm")
+        if any(len(part.period or "") != width for part in base.parts):
+            raise ValueError(f"{self.folder} is divided into other periods")
+        periods = {day.isoformat()[:width] for day in days}
+        touched = [part for part in base.parts if part.period in periods]
+        rows = rows.where(days.contains(column))
+        if touched and not folder_per_day:
+            rows = rows.unionByName(self._read(base, touched).where(~days.contains(column)))
+
+        labelled = rows.withColumn(_PERIOD, F.to_date(column).cast("string").substr(1, width))
+        folder = self._write(base, labelled.hint("rebalance", _PERIOD), _PERIOD)
+        written = [
+            _Part(f"{folder}/{name}", name.removeprefix(f"{_PERIOD}="))
+            for name in self._files.names_in(folder)
+            if name.startswith(_PERIOD)
+        ]
+        untouched = [part for part in base.parts if part.period not in periods]
+        self._commit(base, untouched + written, rows.schema)
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the latest appends as one folder, through `combine`, once enough have piled up.
+
+        Only folders made of equally many appends are joined. Old rows are so rewritten ever more
+        rarely, and a table that is appended to for years stays at a few dozen folders.
+        """
+        while True:
+            base = self._current()
+            older, latest = base.parts[:-_COMPACTION_WIDTH], base.parts[-_COMPACTION_WIDTH:]
+            if len(latest) < _COMPACTION_WIDTH or len({part.appends for part in latest}) > 1:
+                return
+            folder = self._write(base, combine(self._read(base, latest)))
+            joined = _Part(folder, appends=sum(part.appends for part in latest))
+            self._commit(base, [*older, joined], StructType.fromJson(base.schema))
+
+    def _read(self, version: _Version, parts: Sequence[_Part]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        return self._format.read(self.spark, [part.path for part in parts], schema)
+
+    def _write(self, base: _Version, rows: DataFrame, *partition_by: str) -> str:
+        folder = f"{self.folder}/data/{base.number + 1:06d}-{uuid4().hex[:12]}"
+        self._format.writer(rows).partitionBy(*partition_by).save(folder)
+        return folder
+
+    def _commit(
+        self,
+        base: _Version,
+        parts: Sequence[_Part],
+        schema: StructType,
+        batch_id: int | None = None,
+    ) -> None:
+        last_batch = base.last_batch if batch_id is None else batch_id
+        version = _Version(base.number + 1, schema.toNullable().jsonValue(), parts, last_batch)
+        text = json.dumps(dataclasses.asdict(version))
+        self._files.create_text(self._version_file(version.number), text)
+        self._last_seen = version
+
+    def _current(self) -> _Version:
+        version = self._last_seen
+        if self._files.exists(self._version_file(version.number + 1)):
+            names = self._files.names_in(f"{self.folder}/versions")
+            number = max(int(name.split(".")[0]) for name in names if name.endswith(".json"))
+            fields = json.loads(self._files.read_text(self._version_file(number)))
+            version = _Version(**{**fields, "parts": [_Part(**part) for part in fields["parts"]]})
+            self._last_seen = version
+        return version
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:06d}.json"
+
+
+def replace_tables(contents: Mapping[StoredTable, DataFrame]) -> None:
+    """Replace several tables. All are written, side by side, before the first one changes; they
+    then change in the order given."""
+    spark = next(iter(contents)).spark
+    writes = [partial(table.prepare_replacement, rows) for table, rows in contents.items()]
+    for publish in run_together(spark, writes):
+        publish()
+
+
+def split_into_tables(
+    rows: DataFrame,
+    condition: Column,
+    matching: tuple[StoredTable, Sequence[str]],
+    others: tuple[StoredTable, Sequence[str]],
+) -> DataFrame:
+    """Replace two tables, each given with its columns, in a single pass over `rows`: one with the
+    rows that meet `condition` and one with the others. Returns all rows as they were written."""
+    owner = matching[0]
+    folder = f"{owner.folder}/data/split-{uuid4().hex[:12]}"
+    side = F.when(condition, "matching").otherwise("others")
+    rows.withColumn("side", side).write.partitionBy("side").parquet(folder)
+
+    files = FileSystem(owner.spark, folder)
+    written = []
+    for name, (table, columns) in (("others", others), ("matching", matching)):
+        paths = [path for path in [f"{folder}/side={name}"] if files.exists(path)]
+        table.adopt(paths, rows.select(*columns).schema)
+        written += paths
+    return PARQUET.read(owner.spark, written, rows.schema)
