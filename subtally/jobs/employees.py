@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.operators.joins import lookup
@@ -11,7 +11,7 @@ from subtally.operators.maintenance import NULL_KEY, REPEATED_KEY, split_batch,
 from subtally.schemas import EMPLOYEES
 from subtally.sources.filesystem import FileSystem
 from subtally.sources.scratch import scratch_folder
-from subtally.sources.stored import StoredTable, replace_tables
+from subtally.sources.stored import StoredTable, replace_tables, split_into_tables
 from subtally.sources.strict_csv import BAD_FIELDS, parse_records, read_csv, without_headers
 
 logger = logging.getLogger(__name__)
@@ -74,18 +74,16 @@ def replay_deliveries(
     return rejected
 
 
-def load_readable_records(archive: DataFrame, loaded: StoredTable) -> int:
-    """Store the archive's readable records as typed rows, without checking keys, and return the
-    number of records that were unreadable."""
-    unreadable = F.coalesce(F.col("reason").isin(*_UNREADABLE.values()), F.lit(False))
-    seen = Observation()
-    loaded.replace(
-        parse_staff_records(archive)
-        .observe(seen, F.count_if(unreadable).alias("unreadable"))
-        .where(~unreadable)
-        .select("record_id", "delivery", *EMPLOYEES.names)
+def load_readable_records(archive: DataFrame, loaded: StoredTable, unreadable: StoredTable) -> int:
+    """Store the archive's readable records as typed rows, without checking keys, and the others as
+    they came. Returns the number of those others."""
+    split_into_tables(
+        parse_staff_records(archive),
+        F.col("reason").isNull() | (F.col("reason") == NULL_KEY),
+        matching=(loaded, ["record_id", "delivery", *EMPLOYEES.names]),
+        others=(unreadable, [*archive.columns, "reason"]),
     )
-    count = seen.get["unreadable"]
+    count = unreadable.read().count()
     logger.log(logging.WARNING if count else logging.INFO, "%d records were unreadable", count)
     return count
 

@@ -3,8 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from subtally.conventions import SERVICE_ALIASES, SUBSCRIBER_KINDS
 from subtally.functions.periods import DayRange, as_date
@@ -51,14 +50,18 @@ def export_day_by_service(
 ) -> dict[str, DataFrame]:
     """Store the three wide subscriber exports, with a row per day of the report month and a column
     per active service, and return them by kind."""
+    report_date = as_date(report_date)
     names = sorted_names(active_services(services, SERVICE_ALIASES))
-    grid = pin(subscribers.service_day_grid(counts, services, as_date(report_date)))
+    grid = pin(subscribers.service_day_grid(counts, services, report_date))
     tables = {
         kind: StoredTable(counts.sparkSession, f"{warehouse}/exports/{kind}_by_day")
         for kind in SUBSCRIBER_KINDS
     }
     replace_tables(
-        {table: subscribers.day_by_service(grid, kind, names) for kind, table in tables.items()}
+        {
+            table: subscribers.day_by_service(grid, kind, names, report_date)
+            for kind, table in tables.items()
+        }
     )
     return {kind: table.read() for kind, table in tables.items()}
 
@@ -69,11 +72,9 @@ def export_csv(rows: DataFrame, folder: str, require_rows: bool = True) -> int:
     An empty table usually means that a feed failed, so by default it is an error and the previous
     export stays. `StoredTable(spark, folder, CSV)` reads the export and names its current files.
     """
-    if require_rows and rows.isEmpty():
+    count = rows.count()
+    if require_rows and count == 0:
         raise ValueError("the table to export has no rows")
-    written = Observation()
-    StoredTable(rows.sparkSession, folder, CSV).replace(
-        rows.observe(written, F.count(F.lit(1)).alias("rows"))
-    )
-    logger.info("exported %d rows to %s", written.get["rows"], folder)
-    return written.get["rows"]
+    StoredTable(rows.sparkSession, folder, CSV).replace(rows)
+    logger.info("exported %d rows to %s", count, folder)
+    return count

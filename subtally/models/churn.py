@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from subtally.functions.measures import total
 from subtally.functions.periods import DayRange, day_bit, first_of_month, month_start
 from subtally.operators.events import EVENT_ORDER, SUBSCRIPTION, identified, is_action, is_payment
 from subtally.operators.joins import flag_members
-from subtally.sources.scratch import pin
+from subtally.sources.scratch import pin, scratch_folder
 
 _FEATURES = [
     "service_name",
@@ -102,5 +101,8 @@ def _scored(training: DataFrame, current: DataFrame) -> DataFrame:
         return current.withColumn("churn_score", F.lit((cancelled + 1) / (examples + 2)))
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096)
     regression = LogisticRegression(regParam=0.01, maxIter=50, family="binomial")
-    model = Pipeline(stages=[hasher, regression]).fit(training)
-    return model.transform(current).withColumn("churn_score", vector_to_array("probability")[1])
+    # A freshly fitted model holds on to the session, which cannot always be sent to tasks.
+    saved = f"{scratch_folder(training.sparkSession)}/churn_model"
+    regression.fit(hasher.transform(training)).save(saved)
+    predicted = LogisticRegressionModel.load(saved).transform(hasher.transform(current))
+    return predicted.withColumn("churn_score", vector_to_array("probability")[1])

@@ -38,7 +38,8 @@ def subscriber_segments(events: DataFrame, report_date: date, segments: int = 5)
     """The `payment_profiles` with a `segment` from 0, learned by k-means. Measures are taken on a log
     scale and standardised, so that neither a reseller nor the unit of money decides the segments."""
     profiles = pin(payment_profiles(events, report_date))
-    if profiles.isEmpty():
+    varies = [F.min(name) < F.max(name) for name in _MEASURES]
+    if not any(profiles.agg(*varies).first()):
         return profiles.withColumn("segment", F.lit(0))
     logs = profiles.withColumn("logs", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)

@@ -23,8 +23,9 @@ def employee_load_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable staff records of all deliveries as typed rows; logs how many were not."""
+    archive = Inputs(spark, data_dir).read("employee_csv")
     loaded = scratch_table(spark, "staff_records")
-    employees.load_readable_records(Inputs(spark, data_dir).read("employee_csv"), loaded)
+    employees.load_readable_records(archive, loaded, scratch_table(spark, "unreadable"))
     return loaded.read()
 
 

@@ -12,6 +12,7 @@ from subtally.functions.names import canonical
 from subtally.functions.periods import DayRange
 from subtally.operators.listings import active_services
 from subtally.operators.reshape import day_columns, spread, widen
+from subtally.operators.spines import day_spine
 
 
 def service_day_grid(
@@ -53,7 +54,11 @@ def service_day_matrix(grid: DataFrame, report_date: date) -> DataFrame:
     )
 
 
-def day_by_service(grid: DataFrame, kind: str, service_names: Sequence[str]) -> DataFrame:
-    """One kind of a `service_day_grid` with days down and the given services across."""
-    cells = grid.where(F.col("kind") == kind)
+def day_by_service(
+    grid: DataFrame, kind: str, service_names: Sequence[str], report_date: date
+) -> DataFrame:
+    """One kind of a `service_day_grid` with the month's days down and the given services across."""
+    month = day_spine(grid.sparkSession, DayRange.month_of(report_date))
+    days = month.select(F.date_format("day", "dd").alias("day"))
+    cells = grid.where(F.col("kind") == kind).unionByName(days, allowMissingColumns=True)
     return widen(cells, "day", "service_name", "quantity", service_names)

@@ -36,7 +36,7 @@ class Database:
         return self.read(table) if low is None else self._read_ranges(table, split_by, low, high)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the content of a table.
+        """Make `rows` the content of a table, keeping its definition where the database can.
 
         Every task commits on its own, so one that is repeated after its executor was lost can
         insert its rows twice. The table's count is therefore checked, and the write repeated.
@@ -44,7 +44,7 @@ class Database:
         expected = rows.count()
         writer = rows.repartition(self.connections).write.format("jdbc").options(**self.options)
         for _ in range(_WRITE_ATTEMPTS):
-            writer.option("dbtable", table).mode("overwrite").save()
+            writer.options(dbtable=table, truncate=True).mode("overwrite").save()
             (stored,) = self._ask(f"SELECT COUNT(*) AS n FROM {table}")
             if stored == expected:
                 return
