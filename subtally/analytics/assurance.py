@@ -31,18 +31,19 @@ def charges_without_subscription(events: DataFrame) -> DataFrame:
     """Payments taken while the subscriber was not subscribed to the service. `reason` is
     'after_cancel', with the time in `cancelled_at`, or 'no_history'."""
     decides_state = is_action(REGISTER, CANCEL)
-    rows = history(identified(events).where(decides_state | is_payment()), "action", "amount")
-    state = F.col("state")
+    rows = history(
+        identified(events).where(decides_state | is_payment()),
+        F.when(decides_state, is_action(REGISTER)).alias("makes_active"),
+        "amount",
+    )
+    makes_active, was_active = F.col("makes_active"), F.col("was_active")
+    reason = F.when(was_active.isNull(), "no_history").otherwise("after_cancel")
     return (
         SUBSCRIPTION_HISTORY.latest_before(
-            rows, "state", F.when(decides_state, F.struct("action", "ts"))
-        )
-        .where(is_action(CHARGE) & ~state.action.eqNullSafe(REGISTER))
-        .select(
-            *_CHARGE_COLUMNS,
-            F.when(state.isNull(), "no_history").otherwise("after_cancel").alias("reason"),
-            state.ts.alias("cancelled_at"),
+            rows, was_active=makes_active, cancelled_at=F.when(~makes_active, F.col("ts"))
         )
+        .where(makes_active.isNull() & ~was_active.eqNullSafe(True))
+        .select(*_CHARGE_COLUMNS, reason.alias("reason"), "cancelled_at")
     )
 
 
@@ -52,7 +53,7 @@ def double_charges(events: DataFrame, within: timedelta = timedelta(minutes=5))
     rows = history(identified(events).where(is_payment()), timeline=_EQUAL_CHARGES)
     previous = F.col("previous")
     return (
-        _EQUAL_CHARGES.latest_before(rows, "previous", F.struct(*EVENT_ORDER))
+        _EQUAL_CHARGES.latest_before(rows, previous=F.struct(*EVENT_ORDER))
         .where(F.col("ts") <= previous.ts + duration(within))
         .select(
             *_CHARGE_COLUMNS,

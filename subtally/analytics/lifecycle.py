@@ -70,7 +70,7 @@ def subscription_spells(events: DataFrame) -> DataFrame:
     opens = F.col("opens")
     spell_no = (F.col("earlier_spells") + opens.cast("int")).cast("int")
     return (
-        SUBSCRIPTION_HISTORY.total_before(with_state(rows), "earlier_spells", opens.cast("int"))
+        SUBSCRIPTION_HISTORY.total_before(with_state(rows), earlier_spells=opens.cast("int"))
         .where(opens | F.col("was_active"))
         .groupBy(*SUBSCRIPTION, spell_no.alias("spell_no"))
         .agg(
@@ -112,9 +112,7 @@ def channel_early_churn(events: DataFrame) -> DataFrame:
     rows = history(state_events(events), "action", "channel")
     lasted = F.col("cancelled_at") - F.col("ts")
     return (
-        SUBSCRIPTION_HISTORY.first_after(
-            rows, "cancelled_at", F.when(is_action(CANCEL), F.col("ts"))
-        )
+        SUBSCRIPTION_HISTORY.first_after(rows, cancelled_at=F.when(is_action(CANCEL), F.col("ts")))
         .where(is_action(REGISTER))
         .groupBy(event_month(), "channel")
         .agg(
@@ -143,7 +141,7 @@ def first_payments(events: DataFrame) -> DataFrame:
     payment = F.when(F.col("is_payment"), F.struct("event_id", "ts", "amount"))
     in_time = F.when(F.col("next.ts") <= F.col("ts") + duration(timedelta(days=1)), F.col("next"))
     return (
-        _REGISTRATIONS_FIRST.first_after(rows, "next", payment)
+        _REGISTRATIONS_FIRST.first_after(rows, next=payment)
         .where(~F.col("is_payment"))
         .select(
             "event_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subtally.conventions import CHARGE, REGISTER, SERVICE_ALIASES
 from subtally.functions.measures import money, money_total, safe_ratio, total
 from subtally.functions.names import canonical
-from subtally.functions.periods import DayRange, day_bit, month_start
+from subtally.functions.periods import DayRange, day_bit, month_start, to_micros
 from subtally.operators.events import (
     SUBSCRIPTION_HISTORY,
     charges,
@@ -105,7 +105,7 @@ def channel_revenue_attribution(events: DataFrame) -> DataFrame:
         "amount",
     )
     traced = (
-        SUBSCRIPTION_HISTORY.latest_before(rows, "last_sale", F.col("sale"))
+        SUBSCRIPTION_HISTORY.latest_before(rows, last_sale=F.col("sale"))
         .where(F.col("sale").isNull())
         .select("ts", "amount", "last_sale")
     )
@@ -155,7 +155,7 @@ def service_arpu_monthly(
 def region_revenue_monthly(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly revenue, payers and their ratio by the region on each subscriber's newest customer
     row. Charges are summed per subscriber first, so a pooled line joins as one row a month."""
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("created_at")
+    age = -to_micros("created_at")
     newest_first = F.struct(age.isNull(), age, F.col("region_name").isNull(), "region_name")
     regions = customers.groupBy(F.col("id").alias("subscriber_id")).agg(
         F.min_by("region_name", newest_first).alias("region_name")
@@ -178,40 +178,22 @@ def revenue_subtotals(events: DataFrame) -> DataFrame:
     Grouping sets would shuffle every charge eight times. Here sums roll up from daily totals, and
     payers from one row per subscriber and month.
     """
-    always = F.lit(True)
     sums = (
         once(charges(events), event_day(), "service_name", "amount")
         .groupBy("day", "service_name")
         .agg(F.count("*").alias("charge_count"), F.sum("amount").alias("revenue"))
         .transform(_in_both_scopes)
-        .withColumn("month_start", month_start("day"))
-        .select(_periods(F.array("day"), always, always), *_SCOPE, "charge_count", "revenue")
+        .withColumn("period_level", F.explode(F.lit(["day", "month", "year", "all"])))
     )
-    paid_before = F.lag("month_start").over(
-        Window.partitionBy("subscriber_id", *_SCOPE).orderBy("month_start")
-    )
-    paid_days = F.filter(
-        F.sequence("month_start", F.last_day("month_start")),
-        lambda _, index: F.getbit("days", index) == 1,
-    )
-    first_in_year = ~F.year("paid_before").eqNullSafe(F.year("month_start"))
-    payers = (
-        charges(events)
-        .where(F.col("subscriber_id").isNotNull())
-        .transform(_in_both_scopes)
-        .groupBy("subscriber_id", *_SCOPE, event_month())
-        .agg(F.bit_or(day_bit("ts")).alias("days"))
-        .withColumn("paid_before", paid_before)
-        .select(
-            _periods(paid_days, first_in_year, F.col("paid_before").isNull()),
-            *_SCOPE,
-            F.lit(1).alias("payers"),
-        )
+    level = F.col("period_level")
+    start = (
+        F.when(level == "day", F.col("day"))
+        .when(level == "month", F.trunc("day", "month"))
+        .when(level == "year", F.trunc("day", "year"))
     )
     return (
-        sums.unionByName(payers, allowMissingColumns=True)
-        .where(F.col("period_level").isNotNull())
-        .groupBy("period_level", "period_start", *_SCOPE)
+        sums.unionByName(_payers_by_level(events), allowMissingColumns=True)
+        .groupBy("period_level", start.alias("period_start"), *_SCOPE)
         .agg(
             total("charge_count").alias("charge_count"),
             money_total("revenue").alias("revenue"),
@@ -227,15 +209,33 @@ def _in_both_scopes(rows: DataFrame) -> DataFrame:
     )
 
 
-def _periods(days: Column, counts_for_year: Column, counts_for_all_time: Column) -> Column:
-    """A generator of the periods that a row with a `month_start` counts for; nulls for the rest."""
-
-    def period(level: str, start: Column) -> Column:
-        return F.struct(F.lit(level).alias("period_level"), start.alias("period_start"))
-
-    longer = F.array(
-        period("month", F.col("month_start")),
-        F.when(counts_for_year, period("year", F.trunc("month_start", "year"))),
-        F.when(counts_for_all_time, period("all", F.lit(None).cast("date"))),
+def _payers_by_level(events: DataFrame) -> DataFrame:
+    """Counts of `payers` on some `day` that add up to the distinct payers of the period of each
+    `period_level`: a subscriber is counted for a year, or for all time, in their first month only."""
+    paid_before = F.lag("month_start").over(
+        Window.partitionBy("subscriber_id", *_SCOPE).orderBy("month_start")
+    )
+    first_in_year = ~F.year("paid_before").eqNullSafe(F.year("month_start"))
+    counts = [
+        *(("day", offset, F.sum(F.getbit("days", F.lit(offset)))) for offset in range(31)),
+        ("month", 0, F.count("*")),
+        ("year", 0, F.count_if(first_in_year)),
+        ("all", 0, F.count_if(F.col("paid_before").isNull())),
+    ]
+    entries = (F.struct(F.lit(level), F.lit(offset), count) for level, offset, count in counts)
+    return (
+        charges(events)
+        .where(F.col("subscriber_id").isNotNull())
+        .groupBy("subscriber_id", "service_name", event_month())
+        .agg(F.bit_or(day_bit("ts")).alias("days"))
+        .repartition("subscriber_id")
+        .transform(_in_both_scopes)
+        .groupBy("subscriber_id", *_SCOPE, "month_start")
+        .agg(F.bit_or("days").alias("days"))
+        .withColumn("paid_before", paid_before)
+        .groupBy(*_SCOPE, "month_start")
+        .agg(F.array(*entries).alias("entries"))
+        .select(*_SCOPE, "month_start", F.inline("entries").alias("period_level", "offset", "payers"))
+        .where(F.col("payers") > 0)
+        .select(*_SCOPE, "period_level", F.date_add("month_start", "offset").alias("day"), "payers")
     )
-    return F.inline(F.concat(F.transform(days, lambda day: period("day", day)), longer))

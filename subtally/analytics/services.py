@@ -87,7 +87,7 @@ def service_switch_rank(events: DataFrame) -> DataFrame:
     registered = identified(events).where(is_action(REGISTER))
     rows = history(registered, F.col("service_name").alias("target"), timeline=_SUBSCRIBER_HISTORY)
     successions = pin(
-        _SUBSCRIBER_HISTORY.latest_before(rows, "source", F.col("target"))
+        _SUBSCRIBER_HISTORY.latest_before(rows, source=F.col("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )

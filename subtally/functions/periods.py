@@ -17,6 +17,8 @@ from subtally.conventions import REPORT_HOUR
 
 ONE_DAY = timedelta(days=1)
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def as_date(value: date | str) -> date:
     """A date, given as such or as text like '2024-11-06'. Any other text is an error."""
@@ -143,6 +145,17 @@ def midnight(day: Column | str) -> Column:
     return F.to_date(day).cast("timestamp_ntz")
 
 
+def to_micros(moment: str) -> Column:
+    """A local time as microseconds since 1970-01-01 on the same clock."""
+    seconds = (F.col(moment) - F.expr(_EPOCH)).cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def from_micros(micros: str) -> Column:
+    """The reverse of `to_micros`."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.col(micros)
+
+
 def duration(length: timedelta) -> Column:
     """A length of time in whole seconds, to add to or subtract from a time."""
     return F.expr(f"INTERVAL {int(length.total_seconds())} SECONDS")

@@ -12,7 +12,7 @@ from subtally.schemas import EMPLOYEES
 from subtally.sources.filesystem import FileSystem
 from subtally.sources.scratch import scratch_folder
 from subtally.sources.stored import StoredTable, replace_tables, split_into_tables
-from subtally.sources.strict_csv import BAD_FIELDS, parse_records, read_csv, without_headers
+from subtally.sources.strict_csv import BAD_FIELDS, parse_records, read_csv
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ class DeliveryRejected(ValueError):
 def parse_staff_records(records: DataFrame) -> DataFrame:
     """Raw records, less the headers, with the employee columns and a `reason` added. The reason
     says what is wrong with the record on its own, and is null if nothing is."""
-    return _with_reason(parse_records(without_headers(records), EMPLOYEES))
+    return _with_reason(parse_records(_without_headers(records), EMPLOYEES))
 
 
 def load_delivery(
@@ -141,6 +141,10 @@ def store_history(archive: DataFrame, employees: DataFrame, history: StoredTable
     )
 
 
+def _without_headers(archive: DataFrame) -> DataFrame:
+    return archive.where(F.col("record_no") != 1)
+
+
 def _with_reason(parsed: DataFrame) -> DataFrame:
     reason = F.coalesce(
         *(F.when(F.col("fault") == fault, name) for fault, name in _UNREADABLE.items()),
@@ -165,7 +169,7 @@ def _restore_files(archive: DataFrame) -> dict[int, str]:
     left out, so that any number of tasks can write a delivery."""
     spark = archive.sparkSession
     folder = f"{scratch_folder(spark)}/deliveries"
-    records = without_headers(archive).select("delivery", "raw_record")
+    records = _without_headers(archive).select("delivery", "raw_record")
     records.write.partitionBy("delivery").text(folder)
     return {
         int(name.removeprefix("delivery=")): f"{folder}/{name}"

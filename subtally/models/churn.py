@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from subtally.conventions import CANCEL, CHARGE, REGISTER
 from subtally.functions.measures import total
 from subtally.functions.periods import DayRange, day_bit, first_of_month, month_start
-from subtally.operators.events import EVENT_ORDER, SUBSCRIPTION, identified, is_action, is_payment
+from subtally.operators.events import (
+    EVENT_ORDER,
+    SUBSCRIPTION,
+    identified,
+    is_action,
+    is_payment,
+    state_events,
+)
 from subtally.operators.joins import flag_members
 from subtally.sources.scratch import pin, scratch_folder
 
@@ -48,26 +55,27 @@ def churn_scores(events: DataFrame, month: date, training_months: int = 3) -> Da
 def _snapshots(events: DataFrame, cutoffs: list[date]) -> DataFrame:
     """Per cutoff, the features of each subscription active at it and, as `label`, whether it was
     cancelled in the month from it. Features count days and not events, so resent rows do no harm."""
-    month = F.greatest(month_start("ts"), F.lit(first_of_month(min(cutoffs), -2)))
-    state = F.when(is_action(REGISTER, CANCEL), F.struct(*EVENT_ORDER, "action", "channel"))
+    known = identified(events).where(F.col("ts") < F.lit(max(cutoffs)))
+    month = F.greatest(month_start("ts"), F.lit(first_of_month(min(cutoffs), -2))).alias("month")
     day_kinds = {
         "paid_days": is_payment(),
         "unpaid_days": is_action(CHARGE) & ~is_payment().eqNullSafe(True),
         "cancel_days": is_action(CANCEL),
     }
-    monthly = (
-        identified(events)
-        .where(F.col("ts") < F.lit(max(cutoffs)))
-        .groupBy(*SUBSCRIPTION, month.alias("month"))
-        .agg(
-            F.max(state).alias("state"),
-            F.max(F.when(is_payment(), F.col("ts"))).alias("last_paid"),
-            *(
-                F.bit_count(F.bit_or(F.when(test, day_bit("ts")))).alias(name)
-                for name, test in day_kinds.items()
-            ),
-        )
+    # Finding the latest state needs a sort, which the far more numerous charges are spared.
+    states = (
+        state_events(known)
+        .groupBy(*SUBSCRIPTION, month)
+        .agg(F.max(F.struct(*EVENT_ORDER, "action", "channel")).alias("state"))
+    )
+    activity = known.groupBy(*SUBSCRIPTION, month).agg(
+        F.max(F.when(is_payment(), F.col("ts"))).alias("last_paid"),
+        *(
+            F.bit_count(F.bit_or(F.when(test, day_bit("ts")))).alias(name)
+            for name, test in day_kinds.items()
+        ),
     )
+    monthly = states.unionByName(activity, allowMissingColumns=True)
     past = F.col("month") < F.col("cutoff")
     last_month = F.col("month") == F.add_months("cutoff", -1)
     coming_month = F.col("month") == F.col("cutoff")

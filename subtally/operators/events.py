@@ -64,8 +64,8 @@ def state_events(events: DataFrame) -> DataFrame:
 def history(
     events: DataFrame, *columns: Column | str, timeline: Timeline = SUBSCRIPTION_HISTORY
 ) -> DataFrame:
-    """One row per event, with `columns` and what the scans of `timeline` need."""
-    return timeline.sliced(events.select(*timeline.keys, *timeline.order, *columns)).distinct()
+    """Events with `columns`, ready for a scan of `timeline`, which also drops the resent ones."""
+    return timeline.sliced(events.select(*timeline.keys, *timeline.order, *columns))
 
 
 def with_state(rows: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def with_state(rows: DataFrame) -> DataFrame:
     cancellation of what was not active."""
     state = F.when(is_action(REGISTER, CANCEL), is_action(REGISTER))
     was_active = F.coalesce("was_active", F.lit(False))
-    return SUBSCRIPTION_HISTORY.latest_before(rows, "was_active", state).withColumns(
+    return SUBSCRIPTION_HISTORY.latest_before(rows, was_active=state).withColumns(
         {
             "was_active": was_active,
             "opens": is_action(REGISTER) & ~was_active,

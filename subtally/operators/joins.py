@@ -15,7 +15,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     differently, which buys that shuffle of the smaller side and with it the split.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    known = table.dropna(subset=list(keys)).withColumnsRenamed(renamed)
+    known = table.withColumnsRenamed(renamed)
+    for name in renamed.values():
+        known = known.where(F.col(name).isNotNull())
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(known, same_key, "left").drop(*renamed.values())
 

@@ -3,25 +3,31 @@
 A window partitioned by subscriber sends all events of a reseller's pooled line through one task.
 Here the rows of such a key are cut into consecutive slices that each fit a task. The window runs
 per slice, and a one-row summary of every slice carries the answer across the cuts. The results
-equal those of a plain window wherever the cuts fall.
+equal those of a plain window wherever the cuts fall, and the rows are shuffled only once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from subtally.functions.evaluation import computed_once
 from subtally.functions.measures import or_zero
 from subtally.session import task_count
 
 SLICE = "_slice"
 UNCUT = 0
 
+# The session setting for the number of rows below which a key is not worth cutting.
+MIN_SLICE_ROWS = "spark.subtally.minSliceRows"
+
+_DEFAULT_MIN_SLICE_ROWS = 8_192
 _SLICES_PER_TASK = 4
-_MAX_SLICES = 65_536
+_MAX_SLICES = 32_768
 _PROBES_PER_SLICE = 32
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -30,15 +36,15 @@ class Timeline:
 
     The scans take rows with a `SLICE` column, which `sliced` adds: `UNCUT` on all rows of an
     ordinary key, and a positive number that never falls along the order on those of a large one.
-    `order` must tell apart all rows of a key by then.
+    Rows that agree in keys and order are copies, and every scan returns only one of them.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the `SLICE` column. This measures `rows` in two passes that shuffle next to nothing,
-        so call it before any costly step.
+        """Add the `SLICE` column. This takes one extra pass over `rows`, so call it before any costly
+        step.
 
         Cuts are quantiles of the whole order and not calendar dates, so a burst of rows with one
         timestamp is spread out as well.
@@ -46,83 +52,110 @@ class Timeline:
         key_hash = F.xxhash64(*self.keys)
         position = F.struct(key_hash.alias("key_hash"), *self.order)
         positions = rows.select(position.alias("position"))
-        found = _cut_points(positions).agg(
-            F.count("*").alias("size"),
-            F.collect_set("position.key_hash").alias("large_keys"),
-            F.to_json(F.collect_list("position")).alias("cuts"),
-        ).first()
-        if not found.size:
+        cuts, large_keys = _find_cuts(positions)
+        if not cuts:
             return rows.withColumn(SLICE, F.lit(UNCUT))
-        cuts = F.from_json(F.lit(found.cuts), ArrayType(positions.schema[0].dataType))
-        number = _count_up_to(F.sort_array(cuts), found.size, position) + 1
-        return rows.withColumn(
-            SLICE, F.when(key_hash.isin(found.large_keys), number).otherwise(UNCUT)
-        )
-
-    def latest_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add `name`: the last non-null `value` among the key's earlier rows."""
-        summary = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        return self._scan(rows, name, value, _last_known, summary, F.coalesce, F.asc)
-
-    def first_after(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add `name`: the first non-null `value` among the key's later rows."""
-        summary = F.min_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        return self._scan(rows, name, value, _last_known, summary, F.coalesce, F.desc)
-
-    def total_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add `name`: the sum of `value` over the key's earlier rows, 0 for the first."""
-        return self._scan(rows, name, value, F.sum, F.sum(value), _add, F.asc)
+        if len(set(cuts)) < len(cuts):
+            # No cut can part copies of one row, so that many are merged before they are shuffled.
+            rows = rows.distinct()
+
+        data_type = positions.schema.toNullable()["position"].dataType
+        placed = F.when(key_hash.isin(large_keys), position.cast(data_type))
+        rows = rows.withColumns({"_position": placed, SLICE: F.lit(0)})
+        # A binary search that finds one bit of the number of passed cuts per step.
+        for bit in reversed(range(len(cuts).bit_length())):
+            level = ",".join(cuts[(1 << bit) - 1 :: 2 << bit])
+            cut = F.get(F.from_json(F.lit(f"[{level}]"), ArrayType(data_type)), SLICE)
+            passed = F.when(F.col("_position") >= cut, 1).otherwise(0)
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + passed)
+        number = F.when(F.col("_position").isNull(), UNCUT).otherwise(F.col(SLICE) + 1)
+        return rows.withColumn(SLICE, computed_once(number)).drop("_position")
+
+    def latest_before(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add a column per keyword: its last non-null value among the key's earlier rows."""
+        return self._scan(rows, values, _last_known, self._known_by(F.max_by), F.coalesce, F.asc)
+
+    def first_after(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add a column per keyword: its first non-null value among the key's later rows."""
+        return self._scan(rows, values, _last_known, self._known_by(F.min_by), F.coalesce, F.desc)
+
+    def total_before(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add a column per keyword: its sum over the key's earlier rows, 0 for the first. Copies
+        would be summed too, so they must be gone already."""
+        return self._scan(rows, values, F.sum, F.sum, _add, F.asc)
+
+    def _known_by(self, pick: Callable[[Column, Column], Column]) -> Callable[[Column], Column]:
+        return lambda value: pick(value, F.when(value.isNotNull(), F.struct(*self.order)))
 
     def _scan(
         self,
         rows: DataFrame,
-        name: str,
-        value: Column,
+        values: Mapping[str, Column],
         running: Callable[[Column], Column],
-        summary: Column,
-        combine: Callable[[Column, Column], Column],
+        summary: Callable[[Column], Column],
+        combine: Callable[[str, str], Column],
         direction: Callable[[str], Column],
     ) -> DataFrame:
-        passed = Window.rowsBetween(Window.unboundedPreceding, -1)
-        passed_rows = passed.partitionBy(*self.keys, SLICE).orderBy(*map(direction, self.order))
-        passed_slices = passed.partitionBy(*self.keys).orderBy(direction(SLICE))
-        carried = (
+        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*map(direction, self.order))
+        by_slice = Window.partitionBy(*self.keys).orderBy(direction(SLICE))
+        rows_passed, slices_passed = (
+            window.rowsBetween(Window.unboundedPreceding, -1) for window in (in_slice, by_slice)
+        )
+        carried = {name: f"_carried_{name}" for name in values}
+        carries = (
             rows.where(F.col(SLICE) != UNCUT)
             .groupBy(*self.keys, SLICE)
-            .agg(summary.alias("_carried"))
-            .withColumn("_carried", running(F.col("_carried")).over(passed_slices))
+            .agg(*(summary(value).alias(carried[name]) for name, value in values.items()))
+            .withColumns({c: running(F.col(c)).over(slices_passed) for c in carried.values()})
         )
+        place = F.struct(*self.order)
         return (
-            rows.withColumn(name, running(value).over(passed_rows))
-            .join(carried, [*self.keys, SLICE], "left")
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop("_carried")
+            rows.withColumns(
+                {
+                    **{name: running(value).over(rows_passed) for name, value in values.items()},
+                    "_is_copy": place.eqNullSafe(F.lag(place).over(in_slice)),
+                }
+            )
+            .where(~F.col("_is_copy"))
+            .join(carries, [*self.keys, SLICE], "left")
+            .withColumns({name: combine(name, carry) for name, carry in carried.items()})
+            .drop("_is_copy", *carried.values())
         )
 
 
-def _cut_points(positions: DataFrame) -> DataFrame:
-    """Evenly spaced positions inside the keys that exceed a slice: about `_MAX_SLICES` at most."""
-    slices = min(_SLICES_PER_TASK * task_count(positions.sparkSession), _MAX_SLICES)
-    fraction = min(1.0, slices * _PROBES_PER_SLICE / max(positions.count(), 1))
-    place = F.row_number().over(Window.partitionBy("position.key_hash").orderBy("position"))
-    probes = positions.sample(fraction, seed=0).withColumn("place", place)
-    return probes.where(F.col("place") % _PROBES_PER_SLICE == 0)
-
-
-def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
-    """How many of the `size` elements of a sorted array are at most `value`, by binary search."""
-    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
+def _find_cuts(positions: DataFrame) -> tuple[list[str], list[int]]:
+    """Evenly spaced positions inside the keys that exceed a slice, ascending and as JSON, and the
+    hashes of those keys. There are about `_MAX_SLICES` at most.
 
-    def advance(count: Column, step: Column) -> Column:
-        reached = F.try_element_at(ascending, count + step) <= value
-        return F.when(reached, count + step).otherwise(count)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    They are picked from random probes, which affect the balance of the work and nothing else.
+    """
+    spark = positions.sparkSession
+    slices = min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
+    smallest_slice = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    place = F.row_number().over(Window.partitionBy("position.key_hash").orderBy("position"))
+    cuts = F.sort_array(F.collect_list("position"))
+    probes = positions.sample(min(1.0, _PROBES_PER_SLICE / smallest_slice), seed=0).persist()
+    try:
+        count = probes.count()
+        if count < _PROBES_PER_SLICE:
+            return [], []
+        return (
+            probes.sample(min(1.0, slices * _PROBES_PER_SLICE / count), seed=1)
+            .withColumn("place", place)
+            .where(F.col("place") % _PROBES_PER_SLICE == 0)
+            .agg(
+                F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_TIMES)),
+                F.collect_set("position.key_hash"),
+            )
+            .first()
+        )
+    finally:
+        probes.unpersist()
 
 
 def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _add(left: Column, right: Column) -> Column:
+def _add(left: str, right: str) -> Column:
     return or_zero(left) + or_zero(right)

@@ -60,8 +60,8 @@ EMPLOYEE_RECORDS = _table(
     record_id=_LONG, delivery=_INT, file_name=_TEXT, record_no=_INT, raw_record=_TEXT
 )
 
-SERVICE_SUBSCRIBERS = _table(
-    service_name=_TEXT, active_subscribers=_LONG, former_subscribers=_LONG, last_event_at=_TIME
+SUBSCRIBER_COUNT_CHANGES = _table(
+    service_name=_TEXT, active_subscribers=_LONG, former_subscribers=_LONG, micros=_LONG
 )
 FIRST_PAYMENTS = _table(
     event_id=_LONG,

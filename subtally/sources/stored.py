@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from subtally.functions.periods import DayRange
-from subtally.session import run_together
+from subtally.session import run_together, task_count
 from subtally.sources.filesystem import FileSystem
 from subtally.sources.formats import PARQUET, FileFormat
 
@@ -127,8 +127,8 @@ class StoredTable:
     ) -> None:
         """Make `rows` the table's content for `days`, also for the days on which they are empty.
 
-        The table is kept in one folder per month of `column`, or per day, and only the folders that
-        `days` touches are written. A table must always be written in the same one of the two ways.
+        The table is kept as one file per month of `column`, or per day, which suits rollups and
+        reports. Only the files that `days` touches are written, and always in the same way.
         """
         base = self._current()
         width = len("yyyy-mm-dd" if folder_per_day else "yyyy-mm")
@@ -141,7 +141,8 @@ class StoredTable:
             rows = rows.unionByName(self._read(base, touched).where(~days.contains(column)))
 
         labelled = rows.withColumn(_PERIOD, F.to_date(column).cast("string").substr(1, width))
-        folder = self._write(base, labelled.hint("rebalance", _PERIOD), _PERIOD)
+        writers = min(len(periods), task_count(self.spark))
+        folder = self._write(base, labelled.repartition(writers, _PERIOD), _PERIOD)
         written = [
             _Part(f"{folder}/{name}", name.removeprefix(f"{_PERIOD}="))
             for name in self._files.names_in(folder)

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
+from subtally.functions.evaluation import computed_once
 from subtally.operators.timeline import SLICE, UNCUT, Timeline
 
 BAD_FIELDS = "fields"
@@ -24,37 +25,32 @@ def read_csv(
 ) -> DataFrame:
     """The data records of CSV files, as `parse_records` returns them."""
     records = read_records(spark, paths)
-    return parse_records(without_headers(records) if header else records, schema)
+    return parse_records(records.where(F.col("offset") > 0) if header else records, schema)
 
 
-def without_headers(records: DataFrame) -> DataFrame:
-    """All records but the first of each file."""
-    return records.where(F.col("record_no") != 1)
-
+def read_records(
+    spark: SparkSession, paths: Sequence[str], max_record_bytes: int = 2**28
+) -> DataFrame:
+    """The `file_name`, byte `offset` and `raw_record` of every record in the files.
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `file_name`, `record_no` from 1 and `raw_record` of every record in the files.
+    A line starts a record if the lines before it hold an even number of quotes. That count runs per
+    block of a file, and is carried from block to block.
 
-    A line starts a record if the lines before it hold an even number of quotes. That count runs
-    per block of a file, and is carried from block to block.
+    A quote that is never closed would gather the rest of its file in one task. A record that is still
+    open after `max_record_bytes` is therefore left open, which makes it a fault when it is parsed.
     """
-    block = F.col("_metadata")
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        block.file_path.alias("file_name"),
-        F.when(block.file_block_length < block.file_size, block.file_block_start + 1)
-        .otherwise(UNCUT)
-        .alias(SLICE),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
+    lines = _FILE_LINES.total_before(
+        _read_lines(spark, paths),
+        quotes_before=F.col("quotes"),
+        line_offset=F.octet_length("line") + 1,
     )
-    starts_record = (F.col("quotes_before") % 2 == 0).cast("int")
-    lines = _FILE_LINES.total_before(lines, "quotes_before", F.col("quotes"))
-    lines = _FILE_LINES.total_before(lines, "records_before", starts_record)
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(SLICE, "line_no", "line"))).line, "\n")
+    own_start = F.when(F.col("quotes_before") % 2 == 0, F.col("line_offset"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_offset", "line"))).line, "\n")
     return (
-        lines.withColumn("record_no", F.col("records_before") + starts_record)
-        .groupBy("file_name", "record_no")
+        _FILE_LINES.latest_before(lines, earlier_start=own_start)
+        .withColumn("offset", F.coalesce(own_start, "earlier_start"))
+        .where(F.col("line_offset") - F.col("offset") <= max_record_bytes)
+        .groupBy("file_name", "offset")
         .agg(F.regexp_replace(text, r"\r\z", "").alias("raw_record"))
     )
 
@@ -69,16 +65,33 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     raw = F.col("raw_record")
     well_formed = raw.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
     fields = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(f",({_FIELD})"))
-    # Going through a generator keeps Catalyst from copying the split into every later filter.
-    split = records.withColumn("_fields", F.explode(F.array(F.when(well_formed, fields))))
-
-    texts = {c.name: _unquoted(F.get("_fields", index)) for index, c in enumerate(schema)}
-    values = {c.name: _typed(texts[c.name], c.dataType) for c in schema}
-    fault = F.when(F.col("_fields").isNull(), BAD_FIELDS)
-    for c in schema:
-        if not isinstance(c.dataType, StringType):
-            fault = fault.when(texts[c.name].isNotNull() & values[c.name].isNull(), c.name)
-    return split.withColumns({**values, "fault": fault}).drop("_fields")
+    texts = (_unquoted(F.get("_fields", index)).alias(c.name) for index, c in enumerate(schema))
+    text, value = F.col("_text"), F.col("_value")
+    values = (_typed(text[c.name], c.dataType).alias(c.name) for c in schema)
+    misfits = (F.when(text[name].isNotNull() & value[name].isNull(), name) for name in schema.names)
+    fault = F.coalesce(F.when(F.col("_fields").isNull(), BAD_FIELDS), *misfits)
+    return (
+        records.withColumn("_fields", computed_once(F.when(well_formed, fields)))
+        .withColumn("_text", computed_once(F.struct(*texts)))
+        .withColumn("_value", computed_once(F.struct(*values)))
+        .select(*records.columns, "_value.*", fault.alias("fault"))
+    )
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files' lines, with each block of a split file as a slice of its timeline."""
+    block, line = F.col("_metadata"), F.col("value")
+    text = spark.read.text(list(paths), lineSep="\n")
+    is_split = block.file_block_length < block.file_size
+    lines = text.select(
+        block.file_path.alias("file_name"),
+        F.when(is_split, block.file_block_start + 1).otherwise(UNCUT).alias(SLICE),
+        F.monotonically_increasing_id().alias("line_no"),
+        line.alias("line"),
+        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
+    )
+    # With a constant slice, Catalyst drops the passes that carry counts between blocks.
+    return lines.withColumn(SLICE, F.lit(UNCUT)) if text.where(is_split).isEmpty() else lines
 
 
 def _unquoted(field: Column) -> Column:

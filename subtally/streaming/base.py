@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from subtally.sources.stored import StoredTable
+from subtally.streaming.state import advance_state
 
 # State lives on the executors' disks and is checkpointed as changes, so it can outgrow memory.
 _STATE_SETTINGS = {
@@ -108,8 +109,7 @@ class AggregateStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._result.table.has_batch(batch_id):
-            # Spark saves a batch's state only when its rows are computed.
-            batch.write.format("noop").mode("append").save()
+            advance_state(batch)
         self._result.add(_numbered(batch, batch_id), batch_id)
 
     def read(self) -> DataFrame:

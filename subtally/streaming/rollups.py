@@ -10,8 +10,7 @@ from subtally.operators.events import charges, event_day, event_month, is_action
 from subtally.operators.listings import active_channels
 from subtally.reports.channels import month_on_month
 from subtally.streaming.base import AggregateStream, StreamJob
-
-_PAYER_SALTS = 256
+from subtally.streaming.state import thin_out
 
 
 class WindowedEventStream(AggregateStream):
@@ -112,14 +111,12 @@ class RevenueStream(AggregateStream):
             .dropDuplicates(["event_id"])
             .select("month_start", "amount", F.lit(0).alias("payers"))
         )
-        # Dropping repeats in a stream has no partial step, so a pooled line's day is salted first.
-        salt = F.pmod(F.hash("event_id"), F.lit(_PAYER_SALTS))
         payers = (
             charges(source)
             .where(F.col("subscriber_id").isNotNull())
-            .select(event_day(), "subscriber_id", salt.alias("salt"))
+            .select(event_day(), "subscriber_id")
+            .transform(thin_out, keys=["day", "subscriber_id"])
             .dropDuplicates()
-            .dropDuplicates(["day", "subscriber_id"])
             .select(month_start("day"), F.lit(None), F.lit(1))
         )
         return (

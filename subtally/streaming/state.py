@@ -1,0 +1,29 @@
+"""Helpers around Spark's stateful streaming operators."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_out(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Within every few thousand rows, keep only the last of each key by `order`, without a shuffle.
+
+    Unlike aggregates, the other stateful operators have no partial step. This stands in for one, so
+    that a pooled line's rows do not all travel to the task that holds its state.
+    """
+
+    def keep_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by([(name, "ascending") for name in order]) if order else batch
+            numbered = pa.table(ordered).append_column("row", pa.array(np.arange(len(batch))))
+            last = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "max")])
+            yield ordered.take(last["row_max"].combine_chunks())
+
+    return rows.mapInArrow(keep_last, rows.schema)
+
+
+def advance_state(batch: DataFrame) -> None:
+    """Compute a batch whose rows were stored before a stop. Spark saves its state only then."""
+    batch.write.format("noop").mode("append").save()

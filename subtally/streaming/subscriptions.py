@@ -1,44 +1,100 @@
-"""Streaming jobs that follow single subscriptions.
+"""Streaming jobs that follow single subscriptions, however late their events arrive."""
 
-An event can be any amount late here, so what is known about a subscription never expires. It is
-kept in stored tables, and each batch picks out only the rows that it touches.
-"""
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from subtally.analytics.lifecycle import first_payments, registrations_and_payments
-from subtally.operators.events import SUBSCRIPTION, event_day, event_states, merge_states
+from subtally.conventions import CHARGE, REGISTER
+from subtally.functions.periods import from_micros, to_micros
+from subtally.operators.events import SUBSCRIPTION, event_day, is_action, state_events
 from subtally.operators.joins import flag_members
-from subtally.schemas import FIRST_PAYMENTS, SERVICE_SUBSCRIBERS
+from subtally.schemas import FIRST_PAYMENTS, SUBSCRIBER_COUNT_CHANGES
 from subtally.sources.scratch import pinned
 from subtally.streaming.base import BatchTable, StreamJob
+from subtally.streaming.state import advance_state, thin_out
+
+# Up to 2**6 neighbouring subscriber ids share an entry of the state store, and so a Python call.
+_BLOCK_BITS = 6
+_BLOCK_STATE = (
+    "latest array<struct<"
+    "subscriber_id bigint, service_name string, micros bigint, event_id bigint, is_active boolean>>"
+)
 
 
 class ActiveSubscriberStream(StreamJob):
-    """Each service's active and former subscribers. A subscription's latest event decides, in
-    whatever order events arrive, and the stored counts move by the states that a batch changes."""
+    """Each service's active and former subscribers.
+
+    The state store holds every subscription's latest event, which never expires. A batch yields only
+    how the counts move, so its cost does not depend on the number of subscribers.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._states = BatchTable(self._table("states"), merge_states)
         self._counts = self._table("result")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return event_states(source)
+        def apply_events(
+            block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+        ) -> Iterator[pd.DataFrame]:
+            known = state.get[0] if state.exists else []
+            latest = {(who, service): tuple(event) for who, service, *event in known}
+            changes = []
+            for chunk in chunks:
+                for _, who, service, micros, event_id, active in chunk.to_numpy().tolist():
+                    before = latest.get((who, service))
+                    if before and before[:2] >= (micros, event_id):
+                        continue
+                    latest[who, service] = (micros, event_id, active)
+                    changes.append((service, int(active), int(not active), micros))
+                    if before:
+                        changes.append((service, -int(before[2]), -int(not before[2]), micros))
+            if changes:
+                state.update(([(*key, *event) for key, event in latest.items()],))
+                yield pd.DataFrame(changes, columns=SUBSCRIBER_COUNT_CHANGES.names)
+
+        return (
+            state_events(source)
+            .select(
+                F.shiftright("subscriber_id", _BLOCK_BITS).alias("block"),
+                *SUBSCRIPTION,
+                to_micros("ts").alias("micros"),
+                "event_id",
+                is_action(REGISTER).alias("is_active"),
+            )
+            .transform(thin_out, keys=SUBSCRIPTION, order=["micros", "event_id"])
+            .groupBy("block")
+            .applyInPandasWithState(
+                apply_events,
+                outputStructType=SUBSCRIBER_COUNT_CHANGES,
+                stateStructType=_BLOCK_STATE,
+                outputMode=self.output_mode,
+                timeoutConf=GroupStateTimeout.NoTimeout,
+            )
+            .withColumn("last_event_at", from_micros("micros"))
+            .drop("micros")
+        )
 
     def create_tables(self, rows: DataFrame) -> None:
-        self._states.table.create(rows.schema)
-        self._counts.create(SERVICE_SUBSCRIBERS)
+        self._counts.create(rows.schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The counts go first, because their change is measured against the states before the batch.
-        with pinned(merge_states(batch)) as arrived:
-            if not self._counts.has_batch(batch_id):
-                known = self._states.table.read().join(arrived, list(SUBSCRIPTION), "left_semi")
-                counts = _summed(self._counts.read().unionByName(_count_changes(known, arrived)))
-                self._counts.replace(counts, batch_id)
-            self._states.add(arrived, batch_id)
+        if self._counts.has_batch(batch_id):
+            advance_state(batch)
+            return
+        counts = (
+            batch.unionByName(self._counts.read())
+            .groupBy("service_name")
+            .agg(
+                F.sum("active_subscribers").alias("active_subscribers"),
+                F.sum("former_subscribers").alias("former_subscribers"),
+                F.max("last_event_at").alias("last_event_at"),
+            )
+        )
+        self._counts.replace(counts, batch_id)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -48,7 +104,8 @@ class FirstPaymentStream(StreamJob):
     """Every registration with its first payment within 24 hours, or without one as yet.
 
     A join of two streams would pair each of a pooled line's registrations with each of its payments.
-    Instead, a batch matches anew the days around its own events, and the earliest match counts.
+    So past events are kept in a table instead. A batch is matched together with its possible partners
+    from the neighbouring days of that table, and a registration's earliest match counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -64,47 +121,28 @@ class FirstPaymentStream(StreamJob):
         self._matches.table.create(FIRST_PAYMENTS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        with pinned(_partners(batch, self._events.table.read())) as partners:
+            self._matches.add(first_payments(batch.unionByName(partners)), batch_id)
         self._events.add(_in_day_order(batch), batch_id)
-        around = F.sequence(F.date_sub("day", 1), F.date_add("day", 1))
-        touched = batch.select(*SUBSCRIPTION, F.explode(around).alias("day"))
-        days = [day for (day,) in touched.select("day").distinct().collect()]
-        stored = self._events.table.read().where(F.col("day").isin(days))
-        nearby = flag_members(stored, touched, touched.columns, "touched").where("touched")
-        with pinned(nearby) as candidates:
-            self._matches.add(first_payments(candidates), batch_id)
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
 
-def _count_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per subscription in `arrived`, how it moves its service's two counts."""
-    state = F.struct("last_event_at", "last_event_id", "is_active")
-    before, after = F.max(F.when(F.col("known"), state)), F.max(state)
-
-    def change(is_active: bool) -> Column:
-        now, then = (side.is_active.eqNullSafe(is_active).cast("int") for side in (after, before))
-        return now - then
-
-    return (
-        known.withColumn("known", F.lit(True))
-        .unionByName(arrived.withColumn("known", F.lit(False)))
-        .groupBy(*SUBSCRIPTION)
-        .agg(
-            change(is_active=True).alias("active_subscribers"),
-            change(is_active=False).alias("former_subscribers"),
-            after.last_event_at.alias("last_event_at"),
-        )
-        .drop("subscriber_id")
-    )
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("service_name").agg(
-        F.sum("active_subscribers").alias("active_subscribers"),
-        F.sum("former_subscribers").alias("former_subscribers"),
-        F.max("last_event_at").alias("last_event_at"),
+def _partners(batch: DataFrame, past: DataFrame) -> DataFrame:
+    """The past payments on the day of a new registration or the next, and the past registrations on
+    the day of a new payment or the one before."""
+    if past.isEmpty():
+        return past
+    other_day = F.date_add("day", F.when(is_action(REGISTER), 1).otherwise(-1))
+    wanted = batch.select(
+        *SUBSCRIPTION,
+        F.when(is_action(REGISTER), CHARGE).otherwise(REGISTER).alias("action"),
+        F.explode(F.array("day", other_day)).alias("day"),
     )
+    days = [day for (day,) in wanted.select("day").distinct().collect()]
+    nearby = past.where(F.col("day").isin(days))
+    return flag_members(nearby, wanted, wanted.columns, "wanted").where("wanted").drop("wanted")
 
 
 def _in_day_order(events: DataFrame) -> DataFrame:

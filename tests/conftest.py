@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from subtally.operators.timeline import MIN_SLICE_ROWS
 from subtally.session import build_session
 from subtally.sources.inputs import Inputs
 from subtally.sources.stored import StoredTable
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            MIN_SLICE_ROWS: "32",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )

@@ -40,9 +40,9 @@ def test_timeline_scans_equal_a_walk_over_each_key(spark, marked_share):
             expected.append((*row, before[-1] if before else None, after, sum(before)))
 
     sliced = TIMELINE.sliced(frame(spark, rows, "key int, time int, id int, value int"))
-    result = TIMELINE.latest_before(sliced, "before", F.col("value"))
-    result = TIMELINE.first_after(result, "after", F.col("value"))
-    result = TIMELINE.total_before(result, "total", F.col("value"))
+    result = TIMELINE.latest_before(sliced, before=F.col("value"))
+    result = TIMELINE.first_after(result, after=F.col("value"))
+    result = TIMELINE.total_before(result, total=F.col("value"))
     assert sliced.where("key = 0").select(SLICE).distinct().count() > 5
     assert sorted_rows(result.drop(SLICE)) == in_order(expected)
 

@@ -59,8 +59,8 @@ def interrupted_run(inputs, tmp_path):
         (DailyRollupStream, "result", streams_sql.ADDITIVE_DAILY_ROLLUPS),
         (RevenueStream, "result", streams_sql.MONTHLY_CHARGES_AND_ARPU),
         (CancelBurstStream, "result", streams_sql.CANCEL_BURSTS),
-        (ActiveSubscriberStream, "states", streams_sql.ACTIVE_SUBSCRIBERS),
-        (FirstPaymentStream, "result", streams_sql.FIRST_PAYMENTS),
+        (ActiveSubscriberStream, "result", streams_sql.ACTIVE_SUBSCRIBERS),
+        (FirstPaymentStream, "events", streams_sql.FIRST_PAYMENTS),
     ],
     ids=["rollups", "revenue", "bursts", "active subscribers", "first payments"],
 )
