@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.conventions import CANCEL, CHARGE, REGISTER
-from subtally.functions.measures import money_total
+from subtally.functions.measures import money_total, safe_ratio
 from subtally.functions.periods import DayRange, duration, report_run_time, through
 from subtally.operators.events import (
     EVENT_ORDER,
@@ -103,6 +103,21 @@ def late_event_restatement(events: DataFrame) -> DataFrame:
     )
 
 
+def event_lateness(events: DataFrame) -> DataFrame:
+    """The events per number of calendar days between happening and arriving, with the share that has
+    arrived by then. It shows how long figures keep changing, and what lateness a stream must allow."""
+    days_late = F.datediff(F.to_date("received_at"), F.to_date("ts")).alias("days_late")
+    so_far = Window.orderBy("days_late")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    arrived = F.sum("event_count")
+    return (
+        once(events.where(F.col("ts").isNotNull()), days_late)
+        .groupBy("days_late")
+        .agg(F.count("*").alias("event_count"))
+        .withColumn("arrived_share", safe_ratio(arrived.over(so_far), arrived.over(overall)))
+    )
+
+
 def revenue_anomalies(
     postings: DataFrame, days: DayRange, weeks: int = 8, threshold: int = 5
 ) -> DataFrame:

@@ -12,6 +12,11 @@ LISTED_ACTIVE = 1
 CUSTOMER_WAITING = "0"
 CUSTOMER_ACTIVE = "1"
 
+# The employee table's primary key, and what a delivery may change about a known employee. The
+# company name stays as it was first loaded.
+EMPLOYEE_KEY = "serial_number"
+EMPLOYEE_UPDATES = ("employee_markme", "description", "leave")
+
 # The three subscriber feeds: active at the day's end, registered that day, cancelled that day.
 SUBSCRIBER_KINDS = ("accumulated", "new", "cancelled")
 

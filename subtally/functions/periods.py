@@ -114,6 +114,22 @@ class DayRange:
         return F.explode(month_starts(F.lit(first_of_month(self.first)), F.lit(self.last)))
 
 
+class DaySet(frozenset[date]):
+    """Any calendar days."""
+
+    def contains(self, column: str) -> Column:
+        """Whether a date or time falls on one of the days."""
+        if not self:
+            return F.lit(False)
+        span = DayRange(min(self), max(self))
+        if len(span) == len(self):
+            return span.contains(column)
+        return span.contains(column) & F.to_date(column).isin(sorted(self))
+
+
+Days = DayRange | DaySet
+
+
 def through(column: str, last_day: date) -> Column:
     """Whether a date or time falls on or before `last_day`."""
     return F.col(column) < F.lit(last_day + ONE_DAY)

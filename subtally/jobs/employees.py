@@ -1,29 +1,22 @@
-"""Loading staff deliveries into the employee table, whose primary key is `serial_number`."""
+"""Loading staff deliveries into the employee table."""
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.operators.joins import lookup
-from subtally.operators.maintenance import NULL_KEY, REPEATED_KEY, split_batch, upsert
+from subtally.conventions import EMPLOYEE_KEY, EMPLOYEE_UPDATES
+from subtally.operators.maintenance import NULL_KEY, split_batch, upsert
 from subtally.schemas import EMPLOYEES
-from subtally.sources.filesystem import FileSystem
-from subtally.sources.scratch import scratch_folder
+from subtally.session import run_together
+from subtally.sources import staff_records
+from subtally.sources.scratch import scratch_table
 from subtally.sources.stored import StoredTable, replace_tables, split_into_tables
-from subtally.sources.strict_csv import BAD_FIELDS, parse_records, read_csv
 
 logger = logging.getLogger(__name__)
 
-KEY = "serial_number"
-
-# What a delivery may change about a known employee. The company name stays as first loaded.
-UPDATE_COLUMNS = ("employee_markme", "description", "leave")
-
-# How a record that cannot be read is reported to its sender.
-_UNREADABLE = {BAD_FIELDS: "bad_fields", KEY: "bad_serial", "leave": "bad_leave"}
-
 
 class DeliveryRejected(ValueError):
     """A delivery was refused whole. `faults` counts its faulty records by reason."""
@@ -33,41 +26,32 @@ class DeliveryRejected(ValueError):
         self.faults = faults
 
 
-def parse_staff_records(records: DataFrame) -> DataFrame:
-    """Raw records, less the headers, with the employee columns and a `reason` added. The reason
-    says what is wrong with the record on its own, and is null if nothing is."""
-    return _with_reason(parse_records(_without_headers(records), EMPLOYEES))
-
-
-def load_delivery(
-    paths: Sequence[str], target: StoredTable, staging: StoredTable, header: bool = True
-) -> None:
+def load_delivery(paths: Sequence[str], target: StoredTable, staging: StoredTable) -> None:
     """Load one delivery's CSV files into staging, check them, and upsert them into `target`.
 
     Raises `DeliveryRejected`, with the target unchanged, if any record is unreadable or has a null
     or repeated key. Loading the same delivery again changes nothing.
     """
     target.create(EMPLOYEES)
-    records = _with_reason(read_csv(target.spark, paths, EMPLOYEES, header))
-    rows = records.select(*EMPLOYEES.names, "reason")
-    staging.recreate(rows.schema)
-    staging.append(rows)
-
-    staged = staging.read()
-    if faults := _fault_counts(staged):
-        raise DeliveryRejected(faults)
-    target.replace(upsert(target.read(), staged, [KEY], UPDATE_COLUMNS))
+    _merge_staged(staging, _stage(paths, staging, header=True), target)
 
 
-def replay_deliveries(
-    archive: DataFrame, target: StoredTable, staging: StoredTable
-) -> dict[int, DeliveryRejected]:
+def replay_deliveries(archive: DataFrame, target: StoredTable) -> dict[int, DeliveryRejected]:
     """Load all deliveries of an archive of raw records, oldest first, and return the rejected ones.
-    A rejected delivery does not hold up the later ones."""
+
+    A rejected delivery does not hold up the later ones. Only the merges depend on each other, so
+    the deliveries are read and checked side by side, each in a staging table of its own.
+    """
+    spark = archive.sparkSession
+    target.create(EMPLOYEES)
+    folders = staff_records.restore_files(archive)
+    stagings = {delivery: scratch_table(spark, "staging") for delivery in folders}
+    checks = [partial(_stage, [folders[n]], stagings[n], header=False) for n in folders]
+
     rejected = {}
-    for delivery, folder in sorted(_restore_files(archive).items()):
+    for delivery, faults in zip(folders, run_together(spark, checks), strict=True):
         try:
-            load_delivery([folder], target, staging, header=False)
+            _merge_staged(stagings[delivery], faults, target)
         except DeliveryRejected as rejection:
             logger.warning("delivery %d failed and was not loaded: %s", delivery, rejection)
             rejected[delivery] = rejection
@@ -78,7 +62,7 @@ def load_readable_records(archive: DataFrame, loaded: StoredTable, unreadable: S
     """Store the archive's readable records as typed rows, without checking keys, and the others as
     they came. Returns the number of those others."""
     split_into_tables(
-        parse_staff_records(archive),
+        staff_records.parse_archive(archive),
         F.col("reason").isNull() | (F.col("reason") == NULL_KEY),
         matching=(loaded, ["record_id", "delivery", *EMPLOYEES.names]),
         others=(unreadable, [*archive.columns, "reason"]),
@@ -88,91 +72,25 @@ def load_readable_records(archive: DataFrame, loaded: StoredTable, unreadable: S
     return count
 
 
-def quarantine_faulty_records(archive: DataFrame, quarantine: StoredTable) -> None:
-    """Store every record that would make its delivery fail, as it came, with its `reason`."""
-    parsed = parse_staff_records(archive)
-    repeated = (
-        parsed.where(F.col("reason").isNull())
-        .groupBy("delivery", KEY)
-        .count()
-        .where(F.col("count") > 1)
-    )
-    reason = F.coalesce("reason", F.when(F.col("count").isNotNull(), REPEATED_KEY))
-    quarantine.replace(
-        lookup(parsed, repeated, ["delivery", KEY])
-        .select(*archive.columns, reason.alias("reason"))
-        .dropna(subset="reason")
-    )
-
-
 def merge_batch(batch: DataFrame, target: StoredTable, rejects: StoredTable) -> None:
-    """Upsert a typed batch, after storing in `rejects` its rows without a key and those of keys with
-    conflicting rows. Merging the same batch again changes nothing."""
+    """Upsert a typed batch, after storing in `rejects` its rows without a key and those of keys
+    with conflicting rows. Merging the same batch again changes nothing."""
     target.create(EMPLOYEES)
-    mergeable, rejected = split_batch(batch, [KEY])
-    merged = upsert(target.read(), mergeable, [KEY], UPDATE_COLUMNS)
+    mergeable, rejected = split_batch(batch, [EMPLOYEE_KEY])
+    merged = upsert(target.read(), mergeable, [EMPLOYEE_KEY], EMPLOYEE_UPDATES)
     replace_tables({rejects: rejected, target: merged})
 
 
-def store_history(archive: DataFrame, employees: DataFrame, history: StoredTable) -> None:
-    """Store every version that each employee goes through as the archive's deliveries are loaded
-    on top of `employees`, with the deliveries that began and ended it.
-
-    An accepted delivery has a key once, so no window holds more rows than there are deliveries.
-    """
-    parsed = parse_staff_records(archive)
-    refused = _faults(parsed, "delivery").select("delivery").distinct()
-    accepted = parsed.join(refused, "delivery", "left_anti").select(*EMPLOYEES.names, "delivery")
-
-    by_delivery = Window.partitionBy(KEY).orderBy(F.asc_nulls_first("delivery"))
-    values = F.struct(*UPDATE_COLUMNS)
-    history.replace(
-        employees.unionByName(accepted, allowMissingColumns=True)
-        .withColumn("unchanged", values.eqNullSafe(F.lag(values).over(by_delivery)))
-        .where(~F.col("unchanged"))
-        .select(
-            KEY,
-            F.row_number().over(by_delivery).alias("version_no"),
-            F.first("company_name").over(by_delivery).alias("company_name"),
-            *UPDATE_COLUMNS,
-            F.col("delivery").alias("from_delivery"),
-            F.lead("delivery").over(by_delivery).alias("to_delivery"),
-        )
-    )
-
-
-def _without_headers(archive: DataFrame) -> DataFrame:
-    return archive.where(F.col("record_no") != 1)
-
-
-def _with_reason(parsed: DataFrame) -> DataFrame:
-    reason = F.coalesce(
-        *(F.when(F.col("fault") == fault, name) for fault, name in _UNREADABLE.items()),
-        F.when(F.col(KEY).isNull(), NULL_KEY),
-    )
-    return parsed.withColumn("reason", reason).drop("fault")
-
-
-def _faults(parsed: DataFrame, *scope: str) -> DataFrame:
-    """The `count` of faulty records per `reason` and key, keys repeated within `scope` included."""
-    reason = F.coalesce("reason", F.when(F.col("count") > 1, REPEATED_KEY))
-    counts = parsed.groupBy(*scope, KEY, "reason").count()
-    return counts.withColumn("reason", reason).dropna(subset="reason")
-
-
-def _fault_counts(staged: DataFrame) -> dict[str, int]:
-    return dict(_faults(staged).groupBy("reason").agg(F.sum("count")).collect())
+def _stage(paths: Sequence[str], staging: StoredTable, header: bool) -> dict[str, int]:
+    """Fill an emptied staging table from CSV files, and count its faulty records by reason."""
+    rows = staff_records.read_files(staging.spark, paths, header).select(*EMPLOYEES.names, "reason")
+    staging.recreate(rows.schema)
+    staging.append(rows)
+    faults = staff_records.fault_counts(staging.read())
+    return dict(faults.groupBy("reason").agg(F.sum("count")).collect())
 
 
-def _restore_files(archive: DataFrame) -> dict[int, str]:
-    """Write archived records out as CSV files again, and return each delivery's folder. Headers are
-    left out, so that any number of tasks can write a delivery."""
-    spark = archive.sparkSession
-    folder = f"{scratch_folder(spark)}/deliveries"
-    records = _without_headers(archive).select("delivery", "raw_record")
-    records.write.partitionBy("delivery").text(folder)
-    return {
-        int(name.removeprefix("delivery=")): f"{folder}/{name}"
-        for name in FileSystem(spark, folder).names_in(folder)
-        if name.startswith("delivery=")
-    }
+def _merge_staged(staging: StoredTable, faults: dict[str, int], target: StoredTable) -> None:
+    if faults:
+        raise DeliveryRejected(faults)
+    target.replace(upsert(target.read(), staging.read(), [EMPLOYEE_KEY], EMPLOYEE_UPDATES))

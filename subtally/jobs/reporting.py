@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from subtally.functions.periods import DayRange, as_date, yesterday
+from subtally.functions.periods import DayRange, as_date, through, yesterday
 from subtally.jobs import exports
 from subtally.jobs.rollup_tables import RollupTables
 from subtally.operators.reshape import transpose
@@ -35,14 +35,16 @@ def run_daily_report(
     services = inputs.read("services")
 
     rollups = RollupTables(inputs.spark, warehouse)
-    rollups.refresh(inputs.events(), DayRange.report_history(report_date))
+    rollups.catch_up(inputs.events(), DayRange.report_history(report_date))
     export = exports.store_service_revenue_export(
         rollups.read("service_revenue"), services, warehouse, report_date
     )
+    # When a past date is run again, the days stored since then must not show in its reports.
+    by_then = through("created_at", report_date)
     facts = pack.Facts(
-        revenue_postings=rollups.read("revenue"),
-        subscriber_counts=rollups.subscriber_counts(),
-        channel_postings=rollups.read("channel"),
+        revenue_postings=rollups.read("revenue").where(by_then),
+        subscriber_counts=rollups.subscriber_counts().where(by_then),
+        channel_postings=rollups.read("channel").where(by_then),
         service_revenue_export=export,
         services=services,
         channels=inputs.read("channels"),

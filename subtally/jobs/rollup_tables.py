@@ -1,5 +1,6 @@
 """The six stored daily rollup tables."""
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,19 +8,17 @@ from pyspark.sql import functions as F
 
 from subtally.conventions import SUBSCRIBER_KINDS
 from subtally.functions.measures import MONEY
-from subtally.functions.periods import DayRange
+from subtally.functions.periods import DayRange, Days, DaySet
+from subtally.operators.events import event_day
+from subtally.operators.spines import day_spine
 from subtally.reports import rollups
 from subtally.session import run_together
+from subtally.sources.scratch import pinned
 from subtally.sources.stored import StoredTable
 
-_ROLLUPS = {
-    "accumulated": rollups.accumulated_subscribers,
-    "new": rollups.new_subscribers,
-    "cancelled": rollups.cancelled_subscribers,
-    "channel": rollups.channel_registrations,
-    "revenue": rollups.revenue,
-    "service_revenue": rollups.service_revenue,
-}
+logger = logging.getLogger(__name__)
+
+ROLLUP_NAMES = (*SUBSCRIBER_KINDS, "channel", "service_revenue", "revenue")
 
 
 class RollupTables:
@@ -28,20 +27,34 @@ class RollupTables:
     def __init__(self, spark: SparkSession, warehouse: str) -> None:
         self._spark = spark
         self._tables = {
-            name: StoredTable(spark, f"{warehouse}/rollups/{name}") for name in _ROLLUPS
+            name: StoredTable(spark, f"{warehouse}/rollups/{name}") for name in ROLLUP_NAMES
         }
+        self._checksums = StoredTable(spark, f"{warehouse}/rollups/log_checksums")
 
     def refresh(self, events: DataFrame, days: DayRange) -> None:
         """Recompute `days` in every table and leave the other days alone. A day that now has no
         rows is cleared, and repeating a refresh, finished or not, does no harm."""
-        writes = [
-            partial(self._tables[name].replace_days, build(events, days), "created_at", days)
-            for name, build in _ROLLUPS.items()
-        ]
-        run_together(self._spark, writes)
+        self._refresh(events, days, level_days=days)
+
+    def catch_up(self, events: DataFrame, days: DayRange) -> DaySet:
+        """Give the result of `refresh`, but shuffle only the events of days that are new or have
+        changed since the last call, which it returns. A checksum per day tells them apart.
+
+        A change on one day moves the subscriber level of all later ones, so that is redone whole.
+        """
+        with pinned(_daily_checksums(events, days)) as checksums:
+            if self._checksums.exists():
+                differing = checksums.exceptAll(self._checksums.read()).collect()
+                changed = DaySet(row.day for row in differing)
+            else:
+                changed = DaySet(days)
+            logger.info("%d of %d days are new or have changed", len(changed), len(days))
+            self._refresh(events, changed, level_days=days)
+            self._checksums.replace(checksums)
+        return changed
 
     def read(self, name: str) -> DataFrame:
-        """One rollup: 'accumulated', 'new', 'cancelled', 'channel', 'revenue' or 'service_revenue'."""
+        """The rollup with one of the `ROLLUP_NAMES`."""
         return self._tables[name].read()
 
     def subscriber_counts(self) -> DataFrame:
@@ -53,6 +66,49 @@ class RollupTables:
         """Every stored row as `rollup_name`, `day`, `member_name`, `quantity` and `amount`."""
         return reduce(DataFrame.union, (_long_form(name, self.read(name)) for name in self._tables))
 
+    def _refresh(self, events: DataFrame, days: Days, level_days: DayRange) -> None:
+        def store(name: str, rows: DataFrame, replaced: Days = days) -> None:
+            self._tables[name].replace_days(rows, "created_at", replaced)
+
+        def store_revenue() -> None:
+            store("service_revenue", rollups.service_revenue(events, days))
+            store("revenue", rollups.revenue(events, days, by_service=self.read("service_revenue")))
+
+        levels = rollups.accumulated_subscribers(events, level_days)
+        run_together(
+            self._spark,
+            [
+                store_revenue,
+                partial(store, "accumulated", levels, level_days),
+                partial(store, "new", rollups.new_subscribers(events, days)),
+                partial(store, "cancelled", rollups.cancelled_subscribers(events, days)),
+                partial(store, "channel", rollups.channel_registrations(events, days)),
+            ],
+        )
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that differ between two results of `all_rows`, with the measures `_before` and `_after`.
+    Those of a side that lacks the row are null."""
+    keys, measures = ("rollup_name", "day", "member_name"), ("quantity", "amount")
+    old, new = ([f"{name}_{side}" for name in measures] for side in ("before", "after"))
+    return (
+        before.toDF(*keys, *old)
+        .unionByName(after.toDF(*keys, *new), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*(F.max(name).alias(name) for name in (*old, *new)))
+        .where(F.struct(*old) != F.struct(*new))
+    )
+
+
+def _daily_checksums(events: DataFrame, days: DayRange) -> DataFrame:
+    sums = (
+        events.where(days.contains("ts"))
+        .groupBy(event_day())
+        .agg(F.count("*").alias("log_rows"), F.sum(F.hash(*events.columns)).alias("checksum"))
+    )
+    return day_spine(events.sparkSession, days).join(sums, "day", "left")
+
 
 def _long_form(name: str, rows: DataFrame) -> DataFrame:
     def whichever(data_type: str, *candidates: str) -> Column:

@@ -1,4 +1,10 @@
-"""Joins that hold up when one key carries a large share of the rows."""
+"""Joins that hold up when one key carries a large share of the rows.
+
+Adaptive execution splits an oversized join partition only if both sides are shuffled for the join
+itself, and a side that was just aggregated by the key is not. Null-safe equality hashes differently,
+which buys that shuffle of the smaller side and with it the split. Nothing is broadcast by hint:
+Spark does so by itself where it has measured a side to be small.
+"""
 
 from collections.abc import Sequence
 
@@ -8,21 +14,32 @@ from pyspark.sql import functions as F
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to `rows` the other columns of `table`, which has one row per key. They are null where
-    the key is unknown or null.
-
-    Adaptive execution splits an oversized join partition only if both sides are shuffled for the
-    join itself, and a table that was just aggregated by the key is not. Null-safe equality hashes
-    differently, which buys that shuffle of the smaller side and with it the split.
-    """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    known = table.withColumnsRenamed(renamed)
-    for name in renamed.values():
-        known = known.where(F.col(name).isNotNull())
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(known, same_key, "left").drop(*renamed.values())
+    the key is unknown or null."""
+    return _splittable_join(rows, table, keys, "left")
 
 
 def flag_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean `flag`: whether the row's key occurs in `members`, however often."""
     marked = members.select(*keys).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, marked, keys).withColumn(flag, F.col(flag).isNotNull())
+
+
+def keep_members(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `members`."""
+    return _splittable_join(rows, members.select(*keys).distinct(), keys, "left_semi")
+
+
+def missing_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `batch` whose key does not occur in a much larger `table`. The table is narrowed
+    to the batch's keys first, which spares it a shuffle whenever the batch is small."""
+    present = keep_members(table.select(*keys), batch, keys).distinct()
+    return _splittable_join(batch, present, keys, "left_anti")
+
+
+def _splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_other_{key}" for key in keys}
+    table = table.withColumnsRenamed(renamed)
+    for name in renamed.values():
+        table = table.where(F.col(name).isNotNull())
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table, same_key, how).drop(*renamed.values())

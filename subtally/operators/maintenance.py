@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.operators.joins import flag_members, lookup
+from subtally.operators.joins import flag_members, lookup, missing_from
 from subtally.sources.scratch import pin
 
 NULL_KEY = "null_key"
@@ -49,7 +49,7 @@ def split_batch(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataF
     Identical rows count once. Rows without a key, and all rows of a key that still has several,
     cannot be merged.
     """
-    keyed = one_per_key(batch, keys)
+    keyed = pin(one_per_key(batch, keys))
     mergeable = keyed.where(~F.col("conflicting")).select(*batch.columns)
     conflicts = keyed.where("conflicting").select(*keys, "conflicting")
     rejected = (
@@ -67,22 +67,16 @@ def upsert(
     """Merge `batch` into `target`; both must have unique, non-null keys.
 
     A new key goes in whole. A known key takes `update_columns` from the batch, nulls included, and
-    keeps its other values.
+    keeps its other values. Unlike a full outer join, this shuffles the target only for a large batch.
     """
-    values = [name for name in target.columns if name not in keys]
-    old, new = F.col("_old"), F.col("_new")
-
-    def merged(name: str) -> Column:
-        if name in keys:
-            return F.col(name)
-        source = F.coalesce(new, old) if name in update_columns else F.coalesce(old, new)
-        return source[name].alias(name)
-
-    return (
-        target.select(*keys, F.struct(*values).alias("_old"))
-        .join(batch.select(*keys, F.struct(*values).alias("_new")), list(keys), "full")
-        .select(*map(merged, target.columns))
-    )
+    new = F.col("_new")
+    updates = {
+        name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in update_columns
+    }
+    changes = batch.select(*keys, F.struct(*update_columns).alias("_new"))
+    updated = target.join(changes, list(keys), "left").withColumns(updates)
+    inserted = missing_from(batch, target, keys)
+    return updated.select(*target.columns).union(inserted.select(*target.columns))
 
 
 def preview_upsert(

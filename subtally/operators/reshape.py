@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 _LABEL = "label"
 
 
-def spread(value: str, by: Column, columns: Mapping[str, object], data_type: str) -> list[Column]:
-    """Aggregates that pivot in a single pass: for each entry of `columns`, a column of that name
-    with the sum of `value` over the rows whose `by` equals the entry. It is null without any."""
-    return [
-        F.sum(F.when(by == key, F.col(value))).cast(data_type).alias(name)
-        for name, key in columns.items()
-    ]
+def spread(
+    rows: DataFrame, index: Sequence[str], by: str, value: str, columns: Mapping[str, int]
+) -> DataFrame:
+    """One row per `index`, and for each entry of `columns` a column of that name with the `value` of
+    the row whose `by` equals the entry. There must be at most one such row; without one it is null.
+    """
+    cells = F.map_from_entries(F.collect_list(F.struct(by, value)))
+    return (
+        rows.groupBy(*index)
+        .agg(cells.alias("_cells"))
+        .selectExpr(*index, *(f"_cells[{key}] AS {name}" for name, key in columns.items()))
+    )
 
 
 def day_columns(day_count: int) -> dict[str, int]:

@@ -43,6 +43,11 @@ def late_event_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return assurance.late_event_restatement(Inputs(spark, data_dir).events())
 
 
+def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days events take to arrive."""
+    return assurance.event_lateness(Inputs(spark, data_dir).events())
+
+
 def charges_without_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments taken from subscribers who were not subscribed at the time."""
     return assurance.charges_without_subscription(Inputs(spark, data_dir).events())

@@ -99,6 +99,14 @@ LATE_EVENT_RESTATEMENT = f"""
     GROUP BY 1, 2 HAVING bool_or(late)
 """
 
+EVENT_LATENESS = f"""
+    SELECT days_late, count(*) AS event_count, max(share) AS arrived_share
+    FROM (SELECT (received_at::DATE - ts::DATE)::INT AS days_late,
+                 cume_dist() OVER (ORDER BY days_late) AS share
+          FROM {EVENTS} WHERE ts IS NOT NULL)
+    GROUP BY days_late
+"""
+
 CHARGES_WITHOUT_SUBSCRIPTION = f"""
     SELECT event_id, subscriber_id, service_name, ts, amount,
            if(state IS NULL, 'no_history', 'after_cancel') AS reason, since AS cancelled_at

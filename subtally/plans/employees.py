@@ -5,19 +5,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtally.analytics import staff
+from subtally.conventions import EMPLOYEE_KEY, EMPLOYEE_UPDATES
 from subtally.jobs import employees
 from subtally.operators import maintenance
 from subtally.schemas import EMPLOYEES
 from subtally.sources.inputs import Inputs
 from subtally.sources.scratch import scratch_folder, scratch_table
+from subtally.sources.staff_records import faulty_records
 
 
 def employee_load_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every CSV delivery in turn, rejecting faulty ones whole; returns the employee table."""
     inputs = Inputs(spark, data_dir)
     target = inputs.as_stored("employees", f"{scratch_folder(spark)}/employees")
-    staging = scratch_table(spark, "employees_staging")
-    employees.replay_deliveries(inputs.read("employee_csv"), target, staging)
+    employees.replay_deliveries(inputs.read("employee_csv"), target)
     return target.read()
 
 
@@ -32,7 +34,7 @@ def employee_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that would make a delivery fail, and return them with the reason."""
     quarantine = scratch_table(spark, "quarantine")
-    employees.quarantine_faulty_records(Inputs(spark, data_dir).read("employee_csv"), quarantine)
+    quarantine.replace(faulty_records(Inputs(spark, data_dir).read("employee_csv")))
     return quarantine.read()
 
 
@@ -40,14 +42,20 @@ def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version of each employee across the deliveries."""
     inputs = Inputs(spark, data_dir)
     history = scratch_table(spark, "employee_history")
-    employees.store_history(inputs.read("employee_csv"), inputs.read("employees"), history)
+    history.replace(staff.employee_versions(inputs.read("employee_csv"), inputs.read("employees")))
     return history.read()
 
 
+def employee_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivery is accepted, and how many employees it inserts and updates."""
+    inputs = Inputs(spark, data_dir)
+    return staff.delivery_summary(inputs.read("employee_csv"), inputs.read("employees"))
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated serial numbers of the staged batch."""
     staged = Inputs(spark, data_dir).read("employees_staged")
-    return maintenance.key_violations(staged, [employees.KEY])
+    return maintenance.key_violations(staged, [EMPLOYEE_KEY])
 
 
 def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +70,7 @@ def employee_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the staged batch would do to each of its keys, without doing it."""
     inputs = Inputs(spark, data_dir)
     preview = maintenance.preview_upsert(
-        inputs.read("employees"),
-        inputs.read("employees_staged"),
-        [employees.KEY],
-        employees.UPDATE_COLUMNS,
+        inputs.read("employees"), inputs.read("employees_staged"), [EMPLOYEE_KEY], EMPLOYEE_UPDATES
     )
     return preview.withColumnRenamed("change_dropped", "company_dropped")
 

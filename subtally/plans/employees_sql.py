@@ -76,6 +76,18 @@ EMPLOYEE_HISTORY = f"""
     WINDOW kept AS (PARTITION BY serial_number ORDER BY delivery NULLS FIRST)
 """
 
+DELIVERY_SUMMARY = f"""
+    WITH faults AS ({FAULTY_STAFF_RECORDS}), history AS ({EMPLOYEE_HISTORY})
+    SELECT delivery, records,
+           (SELECT count(*) FROM faults f WHERE f.delivery = d.delivery) AS faulty,
+           delivery NOT IN (SELECT delivery FROM faults) AS accepted,
+           (SELECT count(*) FROM history WHERE from_delivery = delivery AND version_no = 1)
+               AS inserted,
+           (SELECT count(*) FROM history WHERE from_delivery = delivery AND version_no > 1)
+               AS updated
+    FROM (SELECT delivery, count(*) AS records FROM employee_csv WHERE record_no <> 1 GROUP BY 1) d
+"""
+
 KEY_VIOLATIONS = """
     SELECT serial_number, if(serial_number IS NULL, 'null_key', 'repeated_key') AS problem,
            count(*) AS row_count, count(DISTINCT s) AS distinct_rows

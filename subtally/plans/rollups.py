@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.functions.periods import DayRange, report_run_time
 from subtally.jobs.event_log import merge_subscription_state, validate_events
-from subtally.jobs.rollup_tables import RollupTables
+from subtally.jobs.rollup_tables import RollupTables, changed_rows
 from subtally.plans import DEFAULT_REPORT_DATE
 from subtally.reports import rollups
 from subtally.sources.inputs import Inputs
@@ -64,6 +64,19 @@ def refresh_daily_rollups(
     return tables.all_rows()
 
 
+def rollup_corrections(
+    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Store the rollups as of the morning run, catch up with later arrivals, and list what changed."""
+    events = Inputs(spark, data_dir).events()
+    days = DayRange.report_history(report_date)
+    tables = RollupTables(spark, scratch_folder(spark))
+    tables.catch_up(events.where(_arrived_in_time(report_date)), days)
+    published = tables.all_rows()
+    tables.catch_up(events, days)
+    return changed_rows(published, tables.all_rows())
+
+
 def event_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log as a clean table and a quarantine, and account for every row of it."""
     inputs = Inputs(spark, data_dir)
@@ -76,8 +89,11 @@ def subscription_state_merge(
 ) -> DataFrame:
     """Store each subscription's state as of the morning run, then merge in what arrived since."""
     events = Inputs(spark, data_dir).events()
-    arrived_in_time = F.col("received_at") < report_run_time(F.lit(report_date))
     state = scratch_table(spark, "subscription_state")
-    merge_subscription_state(events.where(arrived_in_time), state)
-    merge_subscription_state(events.where(~arrived_in_time), state)
+    merge_subscription_state(events.where(_arrived_in_time(report_date)), state)
+    merge_subscription_state(events.where(~_arrived_in_time(report_date)), state)
     return state.read()
+
+
+def _arrived_in_time(report_date: date) -> Column:
+    return F.col("received_at") < report_run_time(F.lit(report_date))

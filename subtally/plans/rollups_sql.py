@@ -62,6 +62,18 @@ STORED_DAILY_ROLLUPS = f"""
     FROM ({ROLLUP_ACCUMULATED})
 """
 
+ROLLUP_CORRECTIONS = f"""
+    WITH in_time AS (FROM subscription_events WHERE received_at < TIMESTAMP '2024-11-07 09:00:00')
+    SELECT a.rollup_name, a.day, a.member_name,
+           b.quantity AS quantity_before, b.amount AS amount_before,
+           a.quantity AS quantity_after, a.amount AS amount_after
+    FROM ({STORED_DAILY_ROLLUPS}) a
+    LEFT JOIN (WITH subscription_events AS (FROM in_time) {STORED_DAILY_ROLLUPS}) b
+      ON b.rollup_name = a.rollup_name AND b.day = a.day
+     AND b.member_name IS NOT DISTINCT FROM a.member_name
+    WHERE a.quantity IS DISTINCT FROM b.quantity OR a.amount IS DISTINCT FROM b.amount
+"""
+
 EVENT_LOG_VALIDATION = """
     SELECT received_at::DATE AS received_day,
            CASE WHEN ts IS NULL THEN 'no_time'

@@ -3,10 +3,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.measures import MONEY, delta, money, money_total, percent_change, safe_ratio
+from subtally.functions.measures import delta, money, money_total, percent_change, safe_ratio
 from subtally.functions.periods import DayRange, month_start
 from subtally.operators.reshape import day_columns, spread
 from subtally.operators.spines import day_spine, month_spine
@@ -36,21 +36,28 @@ def monthly_revenue_arpu(postings: DataFrame, days: DayRange) -> DataFrame:
     )
 
 
-def month_day_matrix(daily: DataFrame, *totals: Column) -> DataFrame:
-    """Daily revenue with months down and days across, followed by the aggregates `totals`.
-    A day that is not among the rows, such as 30 February, stays null."""
-    return daily.groupBy(F.year("day").alias("year"), F.month("day").alias("month")).agg(
-        *spread("revenue", F.dayofmonth("day"), day_columns(31), MONEY), *totals
+def month_day_matrix(daily: DataFrame, *month_columns: str) -> DataFrame:
+    """Daily revenue with months down and days across, followed by any `month_columns`, which have one
+    value a month. A day that is not among the rows, such as 30 February, stays null."""
+    days = day_columns(31)
+    parts = daily.withColumns(
+        {"year": F.year("day"), "month": F.month("day"), "day": F.dayofmonth("day")}
     )
+    matrix = spread(parts, ["year", "month", *month_columns], "day", "revenue", days)
+    return matrix.selectExpr("year", "month", *days, *month_columns)
 
 
 def revenue_calendar(postings: DataFrame, report_date: date) -> DataFrame:
     """The revenue sheet: the matrix of both report years with each month's total and ARPU."""
-    return month_day_matrix(
-        daily_totals(postings, DayRange.report_years(report_date)),
-        money_total("revenue").alias("revenue"),
-        safe_ratio(F.sum("revenue"), F.sum("abonnement")).alias("arpu"),
-    ).orderBy(*calendar_order())
+    month = Window.partitionBy(F.year("day"), F.month("day"))
+    revenue, abonnement = (F.sum(name).over(month) for name in ("revenue", "abonnement"))
+    return (
+        daily_totals(postings, DayRange.report_years(report_date))
+        .withColumns({"total": money(revenue), "arpu": safe_ratio(revenue, abonnement)})
+        .transform(month_day_matrix, "total", "arpu")
+        .withColumnRenamed("total", "revenue")
+        .orderBy(*calendar_order())
+    )
 
 
 def calendar_order() -> list[Column]:

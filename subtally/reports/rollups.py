@@ -9,33 +9,33 @@ from pyspark.sql import functions as F
 
 from subtally.conventions import CANCEL, CHARGE, REGISTER
 from subtally.functions.measures import money_total, or_zero
-from subtally.functions.periods import DayRange, midnight, through
-from subtally.operators.events import event_day, is_action, once, period_steps
+from subtally.functions.periods import DayRange, Days, day_bit, midnight, through
+from subtally.operators.events import event_day, event_month, is_action, once, period_steps
 
 
-def new_subscribers(events: DataFrame, days: DayRange) -> DataFrame:
+def new_subscribers(events: DataFrame, days: Days) -> DataFrame:
     """The `quantity` of registrations per day and service."""
     return _event_counts(events, days, "service_name", REGISTER).drop("action")
 
 
-def cancelled_subscribers(events: DataFrame, days: DayRange) -> DataFrame:
+def cancelled_subscribers(events: DataFrame, days: Days) -> DataFrame:
     """The `quantity` of cancellations per day and service."""
     return _event_counts(events, days, "service_name", CANCEL).drop("action")
 
 
-def new_and_cancelled(events: DataFrame, days: DayRange) -> DataFrame:
+def new_and_cancelled(events: DataFrame, days: Days) -> DataFrame:
     """Both counts from one pass, told apart by `kind`."""
     kind = F.when(is_action(REGISTER), "new").otherwise("cancelled")
     counts = _event_counts(events, days, "service_name", REGISTER, CANCEL)
     return counts.withColumn("kind", kind).drop("action")
 
 
-def channel_registrations(events: DataFrame, days: DayRange) -> DataFrame:
+def channel_registrations(events: DataFrame, days: Days) -> DataFrame:
     """The `quantity` of registrations per day and sales channel."""
     return _event_counts(events, days, "channel", REGISTER).drop("action")
 
 
-def service_revenue(events: DataFrame, days: DayRange) -> DataFrame:
+def service_revenue(events: DataFrame, days: Days) -> DataFrame:
     """The charged amount per day and service, refunds included."""
     charged = events.where(days.contains("ts") & is_action(CHARGE))
     return (
@@ -46,17 +46,27 @@ def service_revenue(events: DataFrame, days: DayRange) -> DataFrame:
     )
 
 
-def revenue(events: DataFrame, days: DayRange) -> DataFrame:
-    """Per day, the charged amount and, as `abonnement`, the distinct subscribers charged."""
-    charged = events.where(days.contains("ts") & is_action(CHARGE))
+def revenue(events: DataFrame, days: Days, by_service: DataFrame | None = None) -> DataFrame:
+    """Per day, the charged amount and, as `abonnement`, the distinct subscribers charged.
+
+    Only the amounts need resent rows dropped, which is the costly step. Where `service_revenue` is
+    stored already, pass it as `by_service` and the step is not repeated.
+    """
+    if by_service is None:
+        by_service = service_revenue(events, days)
+    payers = (
+        events.where(days.contains("ts") & is_action(CHARGE))
+        .groupBy(event_month(), "subscriber_id")
+        .agg(F.bit_or(day_bit("ts")).alias("days"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.getbit("days", "offset") == 1)
+        .select(midnight(F.date_add("month_start", "offset")).alias("created_at"), "subscriber_id")
+    )
     return (
-        once(charged, event_day(), "subscriber_id", "amount")
-        .groupBy("day")
-        .agg(
-            money_total("amount").alias("revenue"),
-            F.count_distinct("subscriber_id").alias("abonnement"),
-        )
-        .select(midnight("day").alias("created_at"), "revenue", "abonnement")
+        by_service.where(days.contains("created_at"))
+        .unionByName(payers, allowMissingColumns=True)
+        .groupBy("created_at")
+        .agg(money_total("revenue").alias("revenue"), F.count("subscriber_id").alias("abonnement"))
     )
 
 
@@ -83,7 +93,7 @@ def accumulated_subscribers(events: DataFrame, days: DayRange) -> DataFrame:
     )
 
 
-def _event_counts(events: DataFrame, days: DayRange, member: str, *actions: str) -> DataFrame:
+def _event_counts(events: DataFrame, days: Days, member: str, *actions: str) -> DataFrame:
     return (
         once(events.where(days.contains("ts") & is_action(*actions)), event_day(), member, "action")
         .groupBy("day", member, "action")

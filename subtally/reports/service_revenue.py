@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.conventions import MONTH_TOTAL_LABEL, TO_DATE_LABEL
-from subtally.functions.measures import MONEY, delta, money, percent_change
+from subtally.functions.measures import delta, money, money_total, percent_change
 from subtally.functions.names import day_label_rank
-from subtally.functions.periods import DayRange, month_start
+from subtally.functions.periods import DayRange
 from subtally.operators.listings import active_services
 from subtally.operators.reshape import spread, with_ordinal
 
@@ -28,32 +28,32 @@ def service_revenue_export(daily: DataFrame, grid: DataFrame, report_date: date)
     year before. The report month is compared with the month before (`mom`), which in January is
     last December, and with the same month a year earlier (`yoy`).
     """
-    months = {
-        f"{prefix}_{month:02d}": date(year, month, 1)
-        for prefix, year in (("cur", report_date.year), ("prev", report_date.year - 1))
-        for month in range(1, 13)
-    }
+    months = [f"{year}_{month:02d}" for year in ("cur", "prev") for month in range(1, 13)]
     day = F.dayofmonth("created_at")
+    column = (report_date.year - F.year("created_at")) * 12 + F.month("created_at")
     labels = F.array(
         day.cast("string"), F.lit(MONTH_TOTAL_LABEL), F.when(day <= report_date.day, TO_DATE_LABEL)
     )
     cells = (
         daily.where(DayRange.report_history(report_date).contains("created_at"))
-        .withColumn("month", month_start("created_at"))
         .withColumn("specific_day", F.explode(labels))
-        .groupBy(_ROW_KEY)
-        .agg(*spread("revenue", F.col("month"), months, MONEY))
+        .groupBy(*_ROW_KEY, column.alias("column"))
+        .agg(money_total("revenue").alias("revenue"))
     )
-    current = f"cur_{report_date.month:02d}"
+    wide = spread(cells, _ROW_KEY, "column", "revenue", {m: n for n, m in enumerate(months, 1)})
+    current, year_before = f"cur_{report_date.month:02d}", f"prev_{report_date.month:02d}"
     month_before = f"cur_{report_date.month - 1:02d}" if report_date.month > 1 else "prev_12"
-    year_before = f"prev_{report_date.month:02d}"
-    return grid.join(cells, _ROW_KEY, "left").select(
-        *_ROW_KEY,
-        money(delta(current, month_before)).alias("mom_delta"),
-        percent_change(current, month_before).alias("mom_pct"),
-        money(delta(current, year_before)).alias("yoy_delta"),
-        percent_change(current, year_before).alias("yoy_pct"),
-        *(money(name).alias(name) for name in months),
+    comparisons = {
+        "mom_delta": money(delta(current, month_before)),
+        "mom_pct": percent_change(current, month_before),
+        "yoy_delta": money(delta(current, year_before)),
+        "yoy_pct": percent_change(current, year_before),
+    }
+    return (
+        grid.join(wide, _ROW_KEY, "left")
+        .fillna(0)
+        .withColumns(comparisons)
+        .selectExpr(*_ROW_KEY, *comparisons, *months)
     )
 
 

@@ -49,9 +49,8 @@ def service_day_grid(
 def service_day_matrix(grid: DataFrame, report_date: date) -> DataFrame:
     """A `service_day_grid` with services down and the days of the report month across."""
     days = day_columns(len(DayRange.month_of(report_date)))
-    return grid.groupBy("kind", "service_name").agg(
-        *spread("quantity", F.col("day").cast("int"), days, "bigint")
-    )
+    numbered = grid.withColumn("day", F.col("day").cast("int"))
+    return spread(numbered, ["kind", "service_name"], "day", "quantity", days)
 
 
 def day_by_service(

@@ -29,6 +29,12 @@ class FileSystem:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def partitions(self, folder: str, column: str) -> dict[str, str]:
+        """The subfolders that `partitionBy(column)` made in a folder, by their plain value."""
+        prefix = f"{column}="
+        names = (name for name in self.names_in(folder) if name.startswith(prefix))
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from subtally.functions.periods import DayRange
+from subtally.functions.periods import Days
 from subtally.session import run_together, task_count
 from subtally.sources.filesystem import FileSystem
 from subtally.sources.formats import PARQUET, FileFormat
@@ -123,7 +123,7 @@ class StoredTable:
         return partial(self._commit, base, [part], rows.schema, batch_id)
 
     def replace_days(
-        self, rows: DataFrame, column: str, days: DayRange, folder_per_day: bool = False
+        self, rows: DataFrame, column: str, days: Days, folder_per_day: bool = False
     ) -> None:
         """Make `rows` the table's content for `days`, also for the days on which they are empty.
 
@@ -143,11 +143,8 @@ class StoredTable:
         labelled = rows.withColumn(_PERIOD, F.to_date(column).cast("string").substr(1, width))
         writers = min(len(periods), task_count(self.spark))
         folder = self._write(base, labelled.repartition(writers, _PERIOD), _PERIOD)
-        written = [
-            _Part(f"{folder}/{name}", name.removeprefix(f"{_PERIOD}="))
-            for name in self._files.names_in(folder)
-            if name.startswith(_PERIOD)
-        ]
+        partitions = self._files.partitions(folder, _PERIOD)
+        written = [_Part(path, period) for period, path in partitions.items()]
         untouched = [part for part in base.parts if part.period not in periods]
         self._commit(base, untouched + written, rows.schema)
 
@@ -219,15 +216,12 @@ def split_into_tables(
 ) -> DataFrame:
     """Replace two tables, each given with its columns, in a single pass over `rows`: one with the
     rows that meet `condition` and one with the others. Returns all rows as they were written."""
-    owner = matching[0]
-    folder = f"{owner.folder}/data/split-{uuid4().hex[:12]}"
+    spark = rows.sparkSession
+    folder = f"{matching[0].folder}/shared/{uuid4().hex[:12]}"
     side = F.when(condition, "matching").otherwise("others")
     rows.withColumn("side", side).write.partitionBy("side").parquet(folder)
 
-    files = FileSystem(owner.spark, folder)
-    written = []
+    written = FileSystem(spark, folder).partitions(folder, "side")
     for name, (table, columns) in (("others", others), ("matching", matching)):
-        paths = [path for path in [f"{folder}/side={name}"] if files.exists(path)]
-        table.adopt(paths, rows.select(*columns).schema)
-        written += paths
-    return PARQUET.read(owner.spark, written, rows.schema)
+        table.adopt([written[name]] if name in written else [], rows.select(*columns).schema)
+    return PARQUET.read(spark, list(written.values()), rows.schema)

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from subtally.functions.evaluation import computed_once
 from subtally.operators.timeline import SLICE, UNCUT, Timeline
+from subtally.sources.scratch import pin
 
 BAD_FIELDS = "fields"
 
@@ -90,8 +91,11 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         line.alias("line"),
         (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
     )
-    # With a constant slice, Catalyst drops the passes that carry counts between blocks.
-    return lines.withColumn(SLICE, F.lit(UNCUT)) if text.where(is_split).isEmpty() else lines
+    if text.where(is_split).isEmpty():
+        # With a constant slice, Catalyst drops the passes that carry counts between blocks.
+        return lines.withColumn(SLICE, F.lit(UNCUT))
+    # Those passes must all see the same blocks, which two scans of a file do not promise.
+    return pin(lines)
 
 
 def _unquoted(field: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.conventions import CUSTOMER_ACTIVE
+from subtally.conventions import CUSTOMER_ACTIVE, EMPLOYEE_KEY, EMPLOYEE_UPDATES
 from subtally.jobs.activation import (
     is_waiting,
     new_accounts,
@@ -11,9 +11,9 @@ from subtally.jobs.activation import (
     with_account_count,
     without_account,
 )
-from subtally.jobs.employees import KEY, UPDATE_COLUMNS, parse_staff_records
 from subtally.schemas import EMPLOYEE_RECORDS, EMPLOYEES
 from subtally.sources.inputs import Inputs
+from subtally.sources.staff_records import parse_archive
 from subtally.streaming.base import BatchTable, StreamJob
 
 
@@ -66,7 +66,7 @@ class EmployeeStream(StreamJob):
         self.quarantine = BatchTable(self._table("quarantine"))
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return parse_staff_records(source)
+        return parse_archive(source)
 
     def create_tables(self, rows: DataFrame) -> None:
         self.quarantine.table.create(_faulty(rows).schema)
@@ -95,10 +95,10 @@ def _changes(records: DataFrame) -> DataFrame:
 
 def _merged(changes: DataFrame) -> DataFrame:
     return (
-        changes.groupBy(KEY)
+        changes.groupBy(EMPLOYEE_KEY)
         .agg(
             F.min(F.struct("first_record", "company_name")).alias("first"),
-            F.max(F.struct("last_record", *UPDATE_COLUMNS)).alias("last"),
+            F.max(F.struct("last_record", *EMPLOYEE_UPDATES)).alias("last"),
         )
-        .select(KEY, "first.*", "last.*")
+        .select(EMPLOYEE_KEY, "first.*", "last.*")
     )

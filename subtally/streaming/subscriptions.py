@@ -9,9 +9,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from subtally.analytics.lifecycle import first_payments, registrations_and_payments
 from subtally.conventions import CHARGE, REGISTER
-from subtally.functions.periods import from_micros, to_micros
+from subtally.functions.periods import DaySet, from_micros, to_micros
 from subtally.operators.events import SUBSCRIPTION, event_day, is_action, state_events
-from subtally.operators.joins import flag_members
+from subtally.operators.joins import keep_members
 from subtally.schemas import FIRST_PAYMENTS, SUBSCRIBER_COUNT_CHANGES
 from subtally.sources.scratch import pinned
 from subtally.streaming.base import BatchTable, StreamJob
@@ -140,9 +140,8 @@ def _partners(batch: DataFrame, past: DataFrame) -> DataFrame:
         F.when(is_action(REGISTER), CHARGE).otherwise(REGISTER).alias("action"),
         F.explode(F.array("day", other_day)).alias("day"),
     )
-    days = [day for (day,) in wanted.select("day").distinct().collect()]
-    nearby = past.where(F.col("day").isin(days))
-    return flag_members(nearby, wanted, wanted.columns, "wanted").where("wanted").drop("wanted")
+    days = DaySet(day for (day,) in wanted.select("day").distinct().collect())
+    return keep_members(past.where(days.contains("day")), wanted, wanted.columns)
 
 
 def _in_day_order(events: DataFrame) -> DataFrame:

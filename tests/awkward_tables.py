@@ -54,6 +54,9 @@ TEXTS = [
     "#hash",
     "tab\there",
     "ゼホ 🎣",
+    "\x00",
+    "nul\x00inside",
+    "\ufeff\x1a\x85\u2028",
     'long ""text, ' * 3000,
 ]
 AMOUNTS = [None, *map(Decimal, ["0.00", "-1.50", "1.50", "1.50", "1.50", "200.01", "99999.99"])]
