@@ -104,8 +104,9 @@ def late_event_restatement(events: DataFrame) -> DataFrame:
 
 
 def event_lateness(events: DataFrame) -> DataFrame:
-    """The events per number of calendar days between happening and arriving, with the share that has
-    arrived by then. It shows how long figures keep changing, and what lateness a stream must allow."""
+    """The events per number of calendar days between happening and arriving, with the share that
+    has arrived by then. It shows how long figures keep changing, and what lateness a stream must
+    allow."""
     days_late = F.datediff(F.to_date("received_at"), F.to_date("ts")).alias("days_late")
     so_far = Window.orderBy("days_late")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -123,8 +124,9 @@ def revenue_anomalies(
 ) -> DataFrame:
     """Each day's revenue against the same weekday of the `weeks` before.
 
-    `usual` is their median and `spread` their median distance from it, so one earlier spike does not
-    hide the next. The `verdict` is 'high' or 'low' beyond `threshold` spreads, and else 'normal'.
+    `usual` is their median and `spread` their median distance from it, so one earlier spike does
+    not hide the next. The `verdict` is 'high' or 'low' beyond `threshold` spreads, and else
+    'normal'.
     """
     same_weekday = Window.partitionBy(F.dayofweek("day")).orderBy("day").rowsBetween(-weeks, -1)
     distances = F.transform("baseline", lambda value: F.abs(value - F.col("usual")))

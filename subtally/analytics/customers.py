@@ -39,8 +39,8 @@ def account_integrity_audit(customers: DataFrame, accounts: DataFrame) -> DataFr
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
-    """Each customer id with the smallest id and the size of its group: all ids that are linked to it
-    by a chain of shared phones or emails. Padding is ignored, and so is ASCII case in emails."""
+    """Each customer id with the smallest id and the size of its group: all ids that are linked to
+    it by a chain of shared phones or emails. Padding is ignored, and so is ASCII case in emails."""
     known = customers.where(F.col("id").isNotNull())
     linked = connected_components(_links(known))
     groups = linked.groupBy("component").agg(

@@ -27,7 +27,8 @@ def daily_payer_sketches(events: DataFrame) -> DataFrame:
 
 
 def period_payers(sketches: DataFrame) -> DataFrame:
-    """The estimated distinct `payers` per service and month, quarter and year, from daily sketches."""
+    """The estimated distinct `payers` per service and month, quarter and year, from daily
+    sketches."""
     periods = [
         F.struct(F.lit(level).alias("period_level"), F.trunc("day", level).alias("period_start"))
         for level in ("month", "quarter", "year")
@@ -43,8 +44,8 @@ def period_payers(sketches: DataFrame) -> DataFrame:
 
 
 def spend_quantiles(events: DataFrame) -> DataFrame:
-    """Per month, the payers and the estimated median, 90th and 99th percentile of their spend, which
-    one large reseller cannot shift as it does the average."""
+    """Per month, the payers and the estimated median, 90th and 99th percentile of their spend,
+    which one large reseller cannot shift as it does the average."""
     percentiles = (50, 90, 99)
     estimates = F.percentile_approx("spend", [p / 100 for p in percentiles], _QUANTILE_ACCURACY)
     return (

@@ -18,8 +18,8 @@ def unreported_facts(
     channels: DataFrame,
     aliases: Mapping[str, str] = SERVICE_ALIASES,
 ) -> DataFrame:
-    """The postings that no sheet shows, per feed, name and `reason`: 'no_date', 'no_name', 'unknown'
-    (not listed) or 'inactive' (listed, but not on sale)."""
+    """The postings that no sheet shows, per feed, name and `reason`: 'no_date', 'no_name',
+    'unknown' (not listed) or 'inactive' (listed, but not on sale)."""
     service = canonical("service_name", aliases)
     return _left_out(subscriber_counts, services, F.col("kind"), service).union(
         _left_out(channel_postings, channels, F.lit("channel"), F.col("channel"))
@@ -29,8 +29,8 @@ def unreported_facts(
 def feed_gaps(
     revenue_postings: DataFrame, subscriber_counts: DataFrame, channel_postings: DataFrame
 ) -> DataFrame:
-    """The stretches of days on which a feed posted nothing for a service or channel, between two days
-    on which it did."""
+    """The stretches of days on which a feed posted nothing for a service or channel, between two
+    days on which it did."""
     day = F.to_date("created_at")
     posted = (
         revenue_postings.select(F.lit("revenue"), F.lit(None).cast("string"), day)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.conventions import CHARGE, REGISTER, SERVICE_ALIASES
@@ -27,7 +27,8 @@ _SCOPE = ("all_services", "service_name")
 
 
 def monthly_spend(events: DataFrame) -> DataFrame:
-    """The `spend` of each known subscriber in each month with a charged amount, refunds included."""
+    """The `spend` of each known subscriber in each month with a charged amount, refunds
+    included."""
     priced = charges(events).where(F.col("subscriber_id").isNotNull() & F.col("amount").isNotNull())
     return (
         once(priced, event_month(), "subscriber_id", "amount")
@@ -71,8 +72,8 @@ def rolling_payers(
 ) -> DataFrame:
     """For every day, the exact number of subscribers who paid in the `lengths` days ending with it.
 
-    On any day a subscriber counts through their latest payment only. That turns distinct counts into
-    sums over payment days, and no payment is repeated for each period that it falls in.
+    On any day a subscriber counts through their latest payment only. That turns distinct counts
+    into sums over payment days, and no payment is repeated for each period that it falls in.
     """
     longest = max(lengths)
     paid = events.where(
@@ -211,7 +212,8 @@ def _in_both_scopes(rows: DataFrame) -> DataFrame:
 
 def _payers_by_level(events: DataFrame) -> DataFrame:
     """Counts of `payers` on some `day` that add up to the distinct payers of the period of each
-    `period_level`: a subscriber is counted for a year, or for all time, in their first month only."""
+    `period_level`: a subscriber is counted for a year, or for all time, in their first month
+    only."""
     paid_before = F.lag("month_start").over(
         Window.partitionBy("subscriber_id", *_SCOPE).orderBy("month_start")
     )
@@ -235,7 +237,7 @@ def _payers_by_level(events: DataFrame) -> DataFrame:
         .withColumn("paid_before", paid_before)
         .groupBy(*_SCOPE, "month_start")
         .agg(F.array(*entries).alias("entries"))
-        .select(*_SCOPE, "month_start", F.inline("entries").alias("period_level", "offset", "payers"))
+        .select("*", F.inline("entries").alias("period_level", "offset", "payers"))
         .where(F.col("payers") > 0)
         .select(*_SCOPE, "period_level", F.date_add("month_start", "offset").alias("day"), "payers")
     )

@@ -30,8 +30,8 @@ _SUBSCRIBER_HISTORY = Timeline(("subscriber_id",), EVENT_ORDER)
 
 
 def top_services_monthly(events: DataFrame, places: int = 10) -> DataFrame:
-    """Each month's highest-earning services, with their share of the month's revenue and their place
-    in the month before."""
+    """Each month's highest-earning services, with their share of the month's revenue and their
+    place in the month before."""
     month = Window.partitionBy("month_start")
     month_before = (
         Window.partitionBy("service_name").orderBy(month_number("month_start")).rangeBetween(-1, -1)
@@ -54,8 +54,8 @@ def top_services_monthly(events: DataFrame, places: int = 10) -> DataFrame:
 
 
 def service_overlap(events: DataFrame, report_date: date) -> DataFrame:
-    """For each two services with active subscribers in common on the report date, how many they are,
-    and their share of those active in either."""
+    """For each two services with active subscribers in common on the report date, how many they
+    are, and their share of those active in either."""
     active = (
         state_events(events)
         .where(through("ts", report_date))
@@ -82,8 +82,8 @@ def service_overlap(events: DataFrame, report_date: date) -> DataFrame:
 
 
 def service_switch_rank(events: DataFrame) -> DataFrame:
-    """Services scored by where subscribers end up. Two consecutive registrations of a subscriber for
-    different services are a move, and the `score` is the PageRank of those moves."""
+    """Services scored by where subscribers end up. Two consecutive registrations of a subscriber
+    for different services are a move, and the `score` is the PageRank of those moves."""
     registered = identified(events).where(is_action(REGISTER))
     rows = history(registered, F.col("service_name").alias("target"), timeline=_SUBSCRIBER_HISTORY)
     successions = pin(

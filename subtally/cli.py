@@ -15,6 +15,7 @@ from subtally.jobs.rollup_tables import RollupTables
 from subtally.plans.catalog import all_queries
 from subtally.schemas import INPUT_TABLES
 from subtally.session import build_session
+from subtally.sources.database import configured_database
 from subtally.sources.filesystem import FileSystem
 from subtally.sources.inputs import Inputs
 from subtally.sources.sql_text import run_sql
@@ -42,6 +43,8 @@ _OPTIONS = {
     "last": {"type": as_date, "help": "last day"},
     "files": {"nargs": "+", "help": "the CSV files of one delivery"},
     "table": {"choices": list(INPUT_TABLES), "metavar": "TABLE", "help": "an input table"},
+    "source": {"help": "a table or view of the database"},
+    "split_by": {"help": "a number or date column to read it in parallel by"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "see list-queries"},
     "text": {"help": "Spark SQL over the input tables, with :name for bound values"},
     "values": {"type": json.loads, "help": "the bound values, as a JSON object"},
@@ -118,6 +121,14 @@ def clean_accounts(spark, data, warehouse) -> None:
     remove_duplicate_accounts(accounts, StoredTable(spark, f"{warehouse}/quarantined_accounts"))
 
 
+def import_table(spark, data, table, source, split_by=None) -> None:
+    """Create an input table from the database named by the spark.subtally.jdbc.* settings."""
+    database = configured_database(spark)
+    if database is None:
+        raise ValueError("spark.subtally.jdbc.url is not set")
+    Inputs(spark, data).add(table, database.read(source, split_by))
+
+
 def export_table(spark, data, output, table="crm_customers") -> None:
     """Export an input table, by default the customers, as CSV files, and print its row count."""
     print(exports.export_csv(Inputs(spark, data).read(table), output))
@@ -157,6 +168,7 @@ _COMMANDS: Sequence[Callable[..., None]] = (
     load_employees,
     activate,
     clean_accounts,
+    import_table,
     export_table,
     stream,
     sql,

@@ -42,8 +42,8 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def percent_change(current: Column | str, previous: Column | str, from_zero: int = 100) -> Column:
     """The change in percent, rounded to two places with halves away from zero.
 
-    Any change from a base of 0 is shown as `from_zero`. Spark's decimal division rounds by itself,
-    and rounding that result again can be off by one digit, so this divides with a remainder.
+    Any change from a base of 0 is shown as `from_zero`. A decimal quotient is rounded already,
+    and rounding it again can be off by one digit, so this divides with a remainder.
     """
     current, previous = money(current), money(previous)
     change = current - previous

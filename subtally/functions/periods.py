@@ -110,7 +110,8 @@ class DayRange:
         return F.explode(F.sequence(F.lit(self.first), F.lit(self.last)))
 
     def each_month(self) -> Column:
-        """A generator that repeats a row for the first day of every month that the range touches."""
+        """A generator that repeats a row for the first day of every month that the range
+        touches."""
         return F.explode(month_starts(F.lit(first_of_month(self.first)), F.lit(self.last)))
 
 
@@ -151,8 +152,8 @@ def month_number(day: Column | str) -> Column:
 
 
 def day_bit(moment: Column | str) -> Column:
-    """One bit for the day of the month. `bit_or` gathers a month's distinct days in one number, with
-    a plain partial aggregate and regardless of repeated rows."""
+    """One bit for the day of the month. `bit_or` gathers a month's distinct days in one number,
+    with a plain partial aggregate and regardless of repeated rows."""
     return F.call_function("shiftleft", F.lit(1), F.dayofmonth(F.to_date(moment)) - 1)
 
 

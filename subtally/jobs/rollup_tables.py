@@ -72,7 +72,8 @@ class RollupTables:
 
         def store_revenue() -> None:
             store("service_revenue", rollups.service_revenue(events, days))
-            store("revenue", rollups.revenue(events, days, by_service=self.read("service_revenue")))
+            by_service = self.read("service_revenue")
+            store("revenue", rollups.revenue_from_services(by_service, events, days))
 
         levels = rollups.accumulated_subscribers(events, level_days)
         run_together(
@@ -88,8 +89,8 @@ class RollupTables:
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that differ between two results of `all_rows`, with the measures `_before` and `_after`.
-    Those of a side that lacks the row are null."""
+    """The rows that differ between two results of `all_rows`, with the measures `_before` and
+    `_after`. Those of a side that lacks the row are null."""
     keys, measures = ("rollup_name", "day", "member_name"), ("quantity", "amount")
     old, new = ([f"{name}_{side}" for name in measures] for side in ("before", "after"))
     return (

@@ -3,37 +3,40 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.measures import money, or_zero, safe_ratio, total
+from subtally.functions.measures import money, safe_ratio, total
 from subtally.functions.periods import ONE_DAY, DayRange
 from subtally.operators.events import charges, event_day, once
 from subtally.operators.listings import active_services
 from subtally.sources.scratch import pin
 
+# How fast the past fades for a service with one charge a day. Busier services are less noisy, so
+# their half-life shrinks, with the fifth root of their volume as is usual for a local linear fit.
+_LONGEST_HALF_LIFE_DAYS = 70.0
+_SHORTEST_HALF_LIFE_DAYS = 7.0
+
+# A history spread over no more than about this many days says little about a trend.
+_TREND_DAMPING_DAYS = 7.0
+
 
 def revenue_forecast(
-    events: DataFrame,
-    services: DataFrame,
-    days: DayRange,
-    history_weeks: int = 40,
-    half_life_days: float = 45.0,
+    events: DataFrame, services: DataFrame, days: DayRange, history_weeks: int = 40
 ) -> DataFrame:
-    """The `forecast` for every active service and each of `days`, beside the `actual` revenue so far.
+    """The `forecast` for every active service and each of `days`, beside its `actual` revenue.
 
-    The forecast is the service's own straight-line trend, fitted with weights that halve every
-    `half_life_days` into the past, times a weekday factor shared by all services. It uses only the
-    `history_weeks` before the first day.
+    The forecast is the service's own straight-line trend, fitted with more weight on recent days,
+    times a weekday factor shared by all services. It uses only the `history_weeks` before `days`.
     """
     span = days.with_days_before(7 * history_weeks)
     history = DayRange(span.first, days.first - ONE_DAY)
     daily = pin(
         once(charges(events).where(span.contains("ts")), event_day(), "service_name", "amount")
         .groupBy("service_name", "day")
-        .agg(F.sum("amount").alias("revenue"))
+        .agg(F.sum("amount").alias("revenue"), F.count("*").alias("charge_count"))
     )
     past = daily.where(history.contains("day"))
     weekday_factor = F.lit(_weekday_factors(past))[F.weekday("day")]
     offset = F.datediff("day", F.lit(days.first))
-    trends = _trends(past, history, offset, weekday_factor, half_life_days)
+    trends = _trends(past, history, offset, weekday_factor)
     line = F.col("level") + F.col("slope") * (offset - F.col("centre"))
     return (
         active_services(services)
@@ -57,12 +60,12 @@ def _weekday_factors(past: DataFrame) -> list[float]:
     return [7 * value / sum(sums) for value in sums] if any(sums) else [1.0] * 7
 
 
-def _trends(
-    past: DataFrame, history: DayRange, offset: Column, factor: Column, half_life_days: float
-) -> DataFrame:
-    """Per service, the weighted least-squares line through its weekday-adjusted revenue: its `slope`
-    and its `level` at the offset `centre`. Days since its first charge count as 0 where empty."""
-    weight = F.pow(2.0, offset / half_life_days) * factor
+def _trends(past: DataFrame, history: DayRange, offset: Column, factor: Column) -> DataFrame:
+    """Per service, the weighted least-squares line through its weekday-adjusted revenue: its
+    `slope` and its `level` at the offset `centre`. Days since its first charge count as 0 where
+    empty."""
+    half_life = _LONGEST_HALF_LIFE_DAYS * F.pow("charges_per_day", -0.2)
+    weight = F.pow(2.0, offset / F.greatest(half_life, F.lit(_SHORTEST_HALF_LIFE_DAYS))) * factor
     adjusted = safe_ratio("revenue", factor)
 
     def mean(value: Column) -> Column:
@@ -70,17 +73,15 @@ def _trends(
 
     covariance = mean(offset * adjusted) - mean(offset) * mean(adjusted)
     variance = mean(offset * offset) - mean(offset) * mean(offset)
-    # A few days say little about a trend, so the slope of a short history is drawn towards 0.
-    damping = 7.0**2
     return (
         past.groupBy("service_name")
-        .agg(F.sequence(F.min("day"), F.lit(history.last)).alias("days"))
-        .select("service_name", F.explode("days").alias("day"))
+        .agg(F.min("day").alias("launched"), F.avg("charge_count").alias("charges_per_day"))
+        .withColumn("day", F.explode(F.sequence("launched", F.lit(history.last))))
         .join(past, ["service_name", "day"], "left")
         .groupBy("service_name")
         .agg(
             mean(adjusted).alias("level"),
             mean(offset).alias("centre"),
-            or_zero(covariance / (variance + damping)).alias("slope"),
+            (covariance / (variance + _TREND_DAMPING_DAYS**2)).alias("slope"),
         )
     )

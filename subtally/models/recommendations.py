@@ -20,11 +20,12 @@ _POPULARITY_WEIGHT = 20
 def service_recommendations(
     events: DataFrame, services: DataFrame, cutoff: date, offers: int = 3
 ) -> DataFrame:
-    """For each subscriber who registered before `cutoff`, the best `offers` among the active services
-    that they never had, numbered from 1.
+    """For each subscriber who registered before `cutoff`, the best `offers` among the active
+    services that they never had, numbered from 1.
 
-    Services are ranked by how many subscribers took them as well as the one that this subscriber took
-    last. There is one ranking per service, so no row is ever made per subscriber and candidate.
+    Services are ranked by how many subscribers took them as well as the one that this subscriber
+    took last. There is one ranking per service, so no row is ever made per subscriber and
+    candidate.
     """
     taken = pin(
         identified(events)

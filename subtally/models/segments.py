@@ -35,8 +35,9 @@ def payment_profiles(events: DataFrame, report_date: date) -> DataFrame:
 
 
 def subscriber_segments(events: DataFrame, report_date: date, segments: int = 5) -> DataFrame:
-    """The `payment_profiles` with a `segment` from 0, learned by k-means. Measures are taken on a log
-    scale and standardised, so that neither a reseller nor the unit of money decides the segments."""
+    """The `payment_profiles` with a `segment` from 0, learned by k-means. Measures are taken on a
+    log scale and standardised, so that neither a reseller nor the unit of money decides the
+    segments."""
     profiles = pin(payment_profiles(events, report_date))
     varies = [F.min(name) < F.max(name) for name in _MEASURES]
     if not any(profiles.agg(*varies).first()):

@@ -1,8 +1,8 @@
 """Selections from the raw event log, and the subscription states that follow from it.
 
 The gateway resends events, and a resent row is an exact copy. Filters and projections can therefore
-run before copies are dropped, which keeps that shuffle narrow. Aggregates that copies cannot change,
-such as the latest event or a distinct count, skip it altogether.
+run before copies are dropped, which keeps that shuffle narrow. Aggregates that copies cannot
+change, such as the latest event or a distinct count, skip it altogether.
 """
 
 from pyspark.sql import Column, DataFrame, Window

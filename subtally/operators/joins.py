@@ -1,9 +1,9 @@
 """Joins that hold up when one key carries a large share of the rows.
 
 Adaptive execution splits an oversized join partition only if both sides are shuffled for the join
-itself, and a side that was just aggregated by the key is not. Null-safe equality hashes differently,
-which buys that shuffle of the smaller side and with it the split. Nothing is broadcast by hint:
-Spark does so by itself where it has measured a side to be small.
+itself, and a side that was just aggregated by the key is not. Null-safe equality hashes
+differently, which buys that shuffle of the smaller side and with it the split. Nothing is broadcast
+by hint: Spark does so by itself where it has measured a side to be small.
 """
 
 from collections.abc import Sequence

@@ -1,4 +1,5 @@
-"""Inserts, updates, upserts and key checks, as functions from a table's old rows to its new ones."""
+"""Inserts, updates, upserts and key checks, as functions from a table's old rows to its new
+ones."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -67,7 +68,8 @@ def upsert(
     """Merge `batch` into `target`; both must have unique, non-null keys.
 
     A new key goes in whole. A known key takes `update_columns` from the batch, nulls included, and
-    keeps its other values. Unlike a full outer join, this shuffles the target only for a large batch.
+    keeps its other values. Unlike a full outer join, this shuffles the target only for a large
+    batch.
     """
     new = F.col("_new")
     updates = {

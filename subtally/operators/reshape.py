@@ -11,8 +11,9 @@ _LABEL = "label"
 def spread(
     rows: DataFrame, index: Sequence[str], by: str, value: str, columns: Mapping[str, int]
 ) -> DataFrame:
-    """One row per `index`, and for each entry of `columns` a column of that name with the `value` of
-    the row whose `by` equals the entry. There must be at most one such row; without one it is null.
+    """One row per `index`, and for each entry of `columns` a column of that name with the `value`
+    of the row whose `by` equals the entry. There must be at most one such row; without one it is
+    null.
     """
     cells = F.map_from_entries(F.collect_list(F.struct(by, value)))
     return (

@@ -43,8 +43,8 @@ class Timeline:
     order: tuple[str, ...]
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the `SLICE` column. This takes one extra pass over `rows`, so call it before any costly
-        step.
+        """Add the `SLICE` column. This takes one extra pass over `rows`, so call it before any
+        costly step.
 
         Cuts are quantiles of the whole order and not calendar dates, so a burst of rows with one
         timestamp is spread out as well.

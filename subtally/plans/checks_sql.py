@@ -79,7 +79,8 @@ REVENUE_ANOMALIES = f"""
         FROM daily d JOIN daily b ON d.day - b.day IN (7, 14, 21, 28, 35, 42, 49, 56)
         WHERE d.day >= DATE '2023-02-01'
     )
-    SELECT day, revenue::DECIMAL(28, 2) AS revenue, middle::DOUBLE AS usual, width::DOUBLE AS spread,
+    SELECT day, revenue::DECIMAL(28, 2) AS revenue,
+           middle::DOUBLE AS usual, width::DOUBLE AS spread,
            CASE WHEN revenue - middle > 5 * width THEN 'high'
                 WHEN middle - revenue > 5 * width THEN 'low' ELSE 'normal' END AS verdict
     FROM (SELECT day, revenue, middle, median(abs(earlier - middle)) AS width

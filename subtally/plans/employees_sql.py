@@ -114,7 +114,8 @@ EMPLOYEE_MERGE_PREVIEW = f"""
     WITH compared AS (
         SELECT s.serial_number,
                concat_ws(',',
-                   if(s.employee_markme IS DISTINCT FROM e.employee_markme, 'employee_markme', NULL),
+                   if(s.employee_markme IS DISTINCT FROM e.employee_markme,
+                      'employee_markme', NULL),
                    if(s.description IS DISTINCT FROM e.description, 'description', NULL),
                    if(s.leave IS DISTINCT FROM e.leave, 'leave', NULL)) AS changed,
                s.company_name IS DISTINCT FROM e.company_name AS renamed,

@@ -67,7 +67,8 @@ def refresh_daily_rollups(
 def rollup_corrections(
     spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Store the rollups as of the morning run, catch up with later arrivals, and list what changed."""
+    """Store the rollups as of the morning run, catch up with later arrivals, and list what
+    changed."""
     events = Inputs(spark, data_dir).events()
     days = DayRange.report_history(report_date)
     tables = RollupTables(spark, scratch_folder(spark))

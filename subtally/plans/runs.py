@@ -92,6 +92,7 @@ def dated_report_rerun(
     published = DayRange(last_month.first, report_date)
     redone = DayRange(last_month.first.replace(day=15), last_month.last)
     reports = scratch_table(spark, "charge_reports")
-    dated_reports.publish_charge_reports(dated_reports.on_time(events), reports, published, run_no=1)
+    on_time = dated_reports.on_time(events)
+    dated_reports.publish_charge_reports(on_time, reports, published, run_no=1)
     dated_reports.publish_charge_reports(events, reports, redone, run_no=2)
     return reports.read()

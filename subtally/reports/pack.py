@@ -61,7 +61,8 @@ def report_of(sheet: str) -> str:
 
 
 def output_name(sheet: str, report_date: date | None) -> str:
-    """The name that a sheet's report is published under, like 'PL03_06112024' or, undated, 'PL03'."""
+    """The name that a sheet's report is published under, like 'PL03_06112024' or, undated,
+    'PL03'."""
     return f"{report_of(sheet)}_{file_stamp(report_date)}" if report_date else report_of(sheet)
 
 

@@ -27,7 +27,8 @@ def daily_revenue(postings: DataFrame, days: DayRange) -> DataFrame:
 
 
 def monthly_revenue_arpu(postings: DataFrame, days: DayRange) -> DataFrame:
-    """The revenue of every month of the range, in order, and its ratio to the summed `abonnement`."""
+    """The revenue of every month of the range, in order, and its ratio to the summed
+    `abonnement`."""
     months = month_spine(postings.sparkSession, days)
     return (
         _fill(months, postings, days, month_start("created_at"))
@@ -37,8 +38,8 @@ def monthly_revenue_arpu(postings: DataFrame, days: DayRange) -> DataFrame:
 
 
 def month_day_matrix(daily: DataFrame, *month_columns: str) -> DataFrame:
-    """Daily revenue with months down and days across, followed by any `month_columns`, which have one
-    value a month. A day that is not among the rows, such as 30 February, stays null."""
+    """Daily revenue with months down and days across, followed by any `month_columns`, which have
+    one value a month. A day that is not among the rows, such as 30 February, stays null."""
     days = day_columns(31)
     parts = daily.withColumns(
         {"year": F.year("day"), "month": F.month("day"), "day": F.dayofmonth("day")}
@@ -66,7 +67,8 @@ def calendar_order() -> list[Column]:
 
 
 def month_to_date_summary(postings: DataFrame, report_dates: DayRange) -> DataFrame:
-    """For each report date, the month's revenue so far against the same days of the month before."""
+    """For each report date, the month's revenue so far against the same days of the month
+    before."""
     this_and_next_month = F.sequence("day", F.last_day(F.add_months("day", 1)))
     same_month = F.month("day") == F.month("report_date")
     return (

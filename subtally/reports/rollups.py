@@ -46,14 +46,23 @@ def service_revenue(events: DataFrame, days: Days) -> DataFrame:
     )
 
 
-def revenue(events: DataFrame, days: Days, by_service: DataFrame | None = None) -> DataFrame:
-    """Per day, the charged amount and, as `abonnement`, the distinct subscribers charged.
+def revenue(events: DataFrame, days: Days) -> DataFrame:
+    """Per day, the charged amount and, as `abonnement`, the distinct subscribers charged."""
+    charged = events.where(days.contains("ts") & is_action(CHARGE))
+    return (
+        once(charged, event_day(), "subscriber_id", "amount")
+        .groupBy("day")
+        .agg(
+            money_total("amount").alias("revenue"),
+            F.count_distinct("subscriber_id").alias("abonnement"),
+        )
+        .select(midnight("day").alias("created_at"), "revenue", "abonnement")
+    )
 
-    Only the amounts need resent rows dropped, which is the costly step. Where `service_revenue` is
-    stored already, pass it as `by_service` and the step is not repeated.
-    """
-    if by_service is None:
-        by_service = service_revenue(events, days)
+
+def revenue_from_services(by_service: DataFrame, events: DataFrame, days: Days) -> DataFrame:
+    """`revenue` where `service_revenue` is stored already. Only the amounts need resent rows
+    dropped, so the costly shuffle of all charges is not repeated."""
     payers = (
         events.where(days.contains("ts") & is_action(CHARGE))
         .groupBy(event_month(), "subscriber_id")

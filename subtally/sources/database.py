@@ -1,8 +1,12 @@
-"""Moving tables to and from a relational database over JDBC."""
+"""Moving tables to and from a relational database over JDBC.
+
+JDBC renders times in the JVM's default zone, so run the JVMs in UTC to keep local times unshifted.
+"""
 
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from decimal import Decimal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -30,10 +34,13 @@ class Database:
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table, read in parallel over equal ranges of the number or date column `split_by`.
         Rows in which it is null are included. Leave it out only for short lists."""
+        whole = self._reader().load(dbtable=table)
         if split_by is None:
-            return self._reader().option("dbtable", table).load()
+            return whole
         low, high = self._ask(f"SELECT MIN({split_by}) AS lo, MAX({split_by}) AS hi FROM {table}")
-        return self.read(table) if low is None else self._read_ranges(table, split_by, low, high)
+        if isinstance(low, Decimal | float):
+            low, high = int(low), int(high)
+        return whole if low is None else self._read_ranges(table, split_by, low, high)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make `rows` the content of a table, keeping its definition where the database can.

@@ -30,6 +30,11 @@ class Inputs:
         reader = self.spark.readStream.schema(INPUT_TABLES[table])
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
 
+    def add(self, table: str, rows: DataFrame) -> None:
+        """Write an input table that does not exist yet, with its declared columns and types."""
+        columns = (rows[c.name].cast(c.dataType).alias(c.name) for c in INPUT_TABLES[table])
+        rows.select(*columns).write.parquet(self.path(table))
+
     def as_stored(self, table: str, folder: str) -> StoredTable:
         """The stored table in `folder`. If it is new, it starts from the input table's files,
         which are neither copied nor ever changed."""

@@ -130,6 +130,8 @@ class StoredTable:
         The table is kept as one file per month of `column`, or per day, which suits rollups and
         reports. Only the files that `days` touches are written, and always in the same way.
         """
+        if not days:
+            return
         base = self._current()
         width = len("yyyy-mm-dd" if folder_per_day else "yyyy-mm")
         if any(len(part.period or "") != width for part in base.parts):

@@ -37,8 +37,9 @@ def read_records(
     A line starts a record if the lines before it hold an even number of quotes. That count runs per
     block of a file, and is carried from block to block.
 
-    A quote that is never closed would gather the rest of its file in one task. A record that is still
-    open after `max_record_bytes` is therefore left open, which makes it a fault when it is parsed.
+    A quote that is never closed would gather the rest of its file in one task. A record that is
+    still open after `max_record_bytes` is therefore left open, which makes it a fault when it is
+    parsed.
     """
     lines = _FILE_LINES.total_before(
         _read_lines(spark, paths),

@@ -26,8 +26,8 @@ _STATE_SETTINGS = {
 class BatchTable:
     """A stored table that grows by a stream's batches, at a cost that follows the batch's size.
 
-    `combine` merges the rows that different batches hold for one key. It runs when the table is read
-    and when batches are compacted, so its result must not depend on how rows are grouped.
+    `combine` merges the rows that different batches hold for one key. It runs when the table is
+    read and when batches are compacted, so its result must not depend on how rows are grouped.
     """
 
     table: StoredTable
@@ -55,7 +55,8 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process `source` at an interval such as '5 minutes' or, without one, until it is drained."""
+        """Process `source` at an interval such as '5 minutes' or, without one, until it is
+        drained."""
         rows = self.prepare(source)
         self.create_tables(rows)
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -126,7 +127,8 @@ def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
 
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply those of `defaults` that the caller has not chosen. A stream copies them as it starts."""
+    """Apply those of `defaults` that the caller has not chosen. A stream copies them as it
+    starts."""
     missing = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, defaults[name])

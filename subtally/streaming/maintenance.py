@@ -52,8 +52,8 @@ class ActivationStream(StreamJob):
 
 
 class EmployeeStream(StreamJob):
-    """Upserts raw staff records as they arrive, on top of the input employee table. A record that is
-    unreadable or has no key goes to `quarantine`, and the rest of its delivery is still loaded.
+    """Upserts raw staff records as they arrive, on top of the input employee table. A record that
+    is unreadable or has no key goes to `quarantine`, and the rest of its delivery is still loaded.
 
     Every row remembers where in the order of deliveries its first and last record stand, so the
     result is the same in whatever order the records come.

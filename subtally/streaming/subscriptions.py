@@ -28,8 +28,8 @@ _BLOCK_STATE = (
 class ActiveSubscriberStream(StreamJob):
     """Each service's active and former subscribers.
 
-    The state store holds every subscription's latest event, which never expires. A batch yields only
-    how the counts move, so its cost does not depend on the number of subscribers.
+    The state store holds every subscription's latest event, which never expires. A batch yields
+    only how the counts move, so its cost does not depend on the number of subscribers.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -103,9 +103,10 @@ class ActiveSubscriberStream(StreamJob):
 class FirstPaymentStream(StreamJob):
     """Every registration with its first payment within 24 hours, or without one as yet.
 
-    A join of two streams would pair each of a pooled line's registrations with each of its payments.
-    So past events are kept in a table instead. A batch is matched together with its possible partners
-    from the neighbouring days of that table, and a registration's earliest match counts.
+    A join of two streams would pair each of a pooled line's registrations with each of its
+    payments. So past events are kept in a table instead. A batch is matched together with its
+    possible partners from the neighbouring days of that table, and a registration's earliest match
+    counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

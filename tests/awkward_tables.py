@@ -110,7 +110,8 @@ BROKEN_RECORDS = [
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
-    """Write all input tables, with rows on period edges, ties, nulls, copies and one pooled line."""
+    """Write all input tables, with rows on period edges, ties, nulls, copies and one pooled
+    line."""
     for name, rows in _Maker(seed).tables().items():
         write_parquet(folder / f"{name}.parquet", rows, INPUT_TABLES[name])
 
@@ -194,7 +195,8 @@ class _Maker(random.Random):
     def record(self, serial: float) -> str:
         def field(value: object) -> str:
             text = "" if value is None else str(value)
-            plain = value is None or (text and not set(text) & set('",\r\n') and self.random() < 0.7)
+            needs_quotes = not text or set(text) & set('",\r\n')
+            plain = value is None or (not needs_quotes and self.random() < 0.7)
             return text if plain else '"' + text.replace('"', '""') + '"'
 
         key = self.choice(["{:g}", "{:+.3f}", " {:07.1f} "]).format(serial)

@@ -1,8 +1,12 @@
+from decimal import Decimal
+
 import pytest
 
 from subtally.cli import main
 from subtally.plans.catalog import all_queries
-from tests.support import sorted_rows
+from subtally.sources.database import embedded_database
+from subtally.sources.inputs import Inputs
+from tests.support import frame, settings, sorted_rows
 
 DAYS = ["--first", "2024-11-05", "--last", "2024-11-06"]
 
@@ -46,6 +50,18 @@ def test_sql_text_sees_the_input_tables(table, awkward_dir):
     assert sorted_rows(result.read()) == [("SMS",)]
 
 
+def test_a_database_table_becomes_an_input_table(spark, tmp_path):
+    database = embedded_database(spark)
+    rows = [(Decimal(1), "APP", "x"), (Decimal(9), "SMS", "x"), (None, None, "x")]
+    columns = "STATUS decimal(9,2), CHANNEL string, NOTE string"
+    database.replace("sales", frame(spark, rows, columns))
+    command = ["import-table", "--data", str(tmp_path), "--table", "channels"]
+    with settings(spark, {"spark.subtally.jdbc.url": database.options["url"]}):
+        main([*command, "--source", "sales", "--split-by", "STATUS"])
+    imported = Inputs(spark, str(tmp_path)).read("channels")
+    assert sorted_rows(imported) == [("APP", 1), ("SMS", 9), (None, None)]
+
+
 def test_a_rejected_delivery_ends_with_a_failure_status(table, tmp_path):
     file = tmp_path / "staff.csv"
     file.write_text("header\n1,too,few\n")

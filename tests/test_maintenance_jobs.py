@@ -47,11 +47,12 @@ def account_holders(job: Activation) -> list[int]:
 
 
 def test_a_stopped_load_can_be_repeated(load):
-    assert load("1,Old,a,x,1\n", "2,Keep,c,y,3\n") == [(1, "Old", "a", "x", 1), (2, "Keep", "c", "y", 3)]
+    kept = (2, "Keep", "c", "y", 3)
+    assert load("1,Old,a,x,1\n", "2,Keep,c,y,3\n") == [(1, "Old", "a", "x", 1), kept]
     delivery = '01.0,New,b,,2\n3,Fresh,"","two\nlines",\n'
     with pytest.raises(Stopped), stop_before_change("employees"):
         load(delivery)
-    merged = [(1, "Old", "b", None, 2), (2, "Keep", "c", "y", 3), (3, "Fresh", "", "two\nlines", None)]
+    merged = [(1, "Old", "b", None, 2), kept, (3, "Fresh", "", "two\nlines", None)]
     assert load(delivery) == merged
     assert load(delivery) == merged
 
@@ -106,7 +107,9 @@ def test_a_run_stopped_between_its_writes_opens_no_account_again(activation):
     assert sorted_rows(activation.customers.read()) == ACTIVATED
 
 
-@pytest.mark.parametrize("stop", [("staging", 0), ("accounts", 0), ("customers", 0), ("staging", 1)])
+@pytest.mark.parametrize(
+    "stop", [("staging", 0), ("accounts", 0), ("customers", 0), ("staging", 1)]
+)
 def test_a_restart_can_itself_be_stopped_anywhere(spark, activation, stop):
     activation.staging.append(frame(spark, [(3,), (4,), (None,)], schemas.ACTIVATION_STAGING))
     with pytest.raises(Stopped), stop_before_change(*stop):

@@ -87,7 +87,10 @@ def test_forecast_beats_repeating_the_last_week(spark, sample_dir):
     repeated = {(service, weekday): amount for service, weekday, amount in last_week.fetchall()}
     rows = tuples(predictions.revenue_forecast(spark, sample_dir))
     error = sum((float(actual) - forecast) ** 2 for _, _, actual, forecast in rows)
-    naive = sum((actual - repeated.get((s, day.isoweekday()), 0)) ** 2 for s, day, actual, _ in rows)
+    naive = sum(
+        (actual - repeated.get((service, day.isoweekday()), 0)) ** 2
+        for service, day, actual, _ in rows
+    )
     assert error <= 0.9 * float(naive)
 
 

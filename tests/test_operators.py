@@ -12,7 +12,7 @@ from subtally.operators.listings import MAX_LISTED_NAMES, sorted_names
 from subtally.operators.random_walk import long_run_shares
 from subtally.operators.reshape import column_labels, transpose, widen
 from subtally.operators.timeline import SLICE, Timeline
-from tests.support import frame, in_order, sorted_rows, tuples
+from tests.support import executed_plan, frame, in_order, sorted_rows, tuples
 
 STAFF = "key int, company string, mark string, leave int"
 TIMELINE = Timeline(keys=("key",), order=("time", "id"))
@@ -53,6 +53,14 @@ def test_a_third_of_all_rows_on_one_key_and_time_is_spread_out(spark):
     assert largest < 300_000 / 16
 
 
+def test_a_row_copied_many_times_is_merged_before_the_shuffle(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS id", "0 AS key", "0 AS time")
+    result = TIMELINE.latest_before(TIMELINE.sliced(rows), before=F.col("id"))
+    ids = [0, *(number for number in range(30_000) if number % 3)]
+    assert sorted_rows(result.select("id", "before")) == list(zip(ids, [None, *ids], strict=False))
+    assert "HashAggregate(keys=[id#" in executed_plan(result)
+
+
 def test_components_of_long_chains_stars_and_rings(spark):
     shuffled = random.Random(2).sample(range(1000, 1300), 300)
     groups = [range(300), shuffled, range(2000, 2200), [-3, -2, -1], [-(2**63), 2**63 - 1]]
@@ -115,7 +123,12 @@ def test_upsert_takes_nulls_and_keeps_the_other_columns(spark):
     target = frame(spark, [(1, "Old", "a", 1), (2, "Keep", "c", 3), (4, None, "e", 5)], STAFF)
     batch = frame(spark, [(1, None, None, None), (3, "Fresh", "d", 4), (4, "Named", "f", 6)], STAFF)
     merged = maintenance.upsert(target, batch, ["key"], ["mark", "leave"])
-    expected = [(1, "Old", None, None), (2, "Keep", "c", 3), (3, "Fresh", "d", 4), (4, None, "f", 6)]
+    expected = [
+        (1, "Old", None, None),
+        (2, "Keep", "c", 3),
+        (3, "Fresh", "d", 4),
+        (4, None, "f", 6),
+    ]
     assert sorted_rows(merged) == expected
     assert sorted_rows(maintenance.upsert(merged, batch, ["key"], ["mark", "leave"])) == expected
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subtally.operators.joins import lookup
+from subtally.operators.maintenance import upsert
 from subtally.plans import checks, revenue, rollups, sheets, subscribers
 from tests.support import executed_plan, settings
 
@@ -70,6 +71,14 @@ def test_windows_over_single_events_run_per_slice(plan_of, query):
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python|SinglePartition", plan)
 
 
+def test_a_small_batch_is_upserted_without_shuffling_the_target(spark):
+    target = spark.range(2_000_000).selectExpr("id", "string(id) AS kept", "id AS value")
+    batch = spark.range(-5, 5).selectExpr("id", "'new' AS kept", "-id AS value")
+    merged = upsert(target, batch, ["id"], ["value"])
+    plan = executed_plan(merged.agg(F.max("kept"), F.max("value")))
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+
+
 def test_a_lookup_against_an_aggregate_splits_a_large_key(spark):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     sizes = rows.groupBy("key").agg(F.count("*").alias("size"))

@@ -49,6 +49,12 @@ def test_a_stopped_morning_run_publishes_nothing_and_can_be_started_again(
     assert published == [f"PL0{number}_06112024" for number in (1, 2, 3, 4)]
 
 
+def test_a_past_date_run_again_does_not_show_later_days(inputs, folders):
+    reporting.run_daily_report(inputs, *folders, "2024-11-20")
+    sheets = reporting.run_daily_report(inputs, *folders, "2024-11-06")
+    assert_matches_sql(pack.measure_cells(sheets), DAILY_REPORT_CELLS, inputs.folder)
+
+
 def test_a_rerun_replaces_its_own_date_only_and_rows_lie_in_sheet_order(inputs, folders, table):
     first = reporting.export_report_pack(inputs, *folders, "2024-02-29")
     reporting.export_report_pack(inputs, *folders, "2024-01-01")
@@ -92,11 +98,33 @@ def test_a_refresh_corrects_and_clears_its_days_and_no_others(spark, tmp_path):
     ]
 
 
+def test_catching_up_redoes_only_the_days_that_changed(spark, tmp_path, table):
+    kept = [event(1, "2024-01-10", "charge", amount=1), event(2, "2024-02-10", "charge", amount=2)]
+    withdrawn, corrected = event(3, "2024-03-01", "cancel"), event(4, "2024-03-02", "charge")
+    tables = RollupTables(spark, str(tmp_path))
+    log = event_log(spark, *kept, withdrawn, corrected)
+    tables.catch_up(log, DayRange.of("2024-01-01", "2024-03-09"))
+    february = [path for path in table("rollups/revenue").paths() if path.endswith("2024-02")]
+
+    late = [event(5, "2024-01-11", "charge", amount=5), event(6, "2020-01-01", "register")]
+    log = event_log(spark, *kept, *late, event(4, "2024-03-02", "charge", amount=4))
+    days = DayRange.of("2024-01-01", "2024-03-10")
+    redone = sorted(map(str, tables.catch_up(log, days)))
+    assert redone == ["2024-01-11", "2024-03-01", "2024-03-02", "2024-03-10"]
+    assert february[0] in table("rollups/revenue").paths()
+    assert not tables.catch_up(log, days)
+
+    rebuilt = RollupTables(spark, str(tmp_path / "rebuilt"))
+    rebuilt.refresh(log, days)
+    assert sorted_rows(tables.all_rows()) == sorted_rows(rebuilt.all_rows())
+
+
 def test_republishing_an_empty_report_removes_the_date(spark, table):
     days, reports = DayRange.of("2024-01-01", "2024-01-02"), table("reports")
     charges = [event(n, str(day), "charge", amount=1) for n, day in enumerate(days)]
     dated_reports.publish_charge_reports(event_log(spark, *charges), reports, days, run_no=1)
     first_day, _ = reports.paths()
-    dated_reports.publish_charge_reports(event_log(spark), reports, DayRange.of(days.last), run_no=2)
+    last_day = DayRange.of(days.last)
+    dated_reports.publish_charge_reports(event_log(spark), reports, last_day, run_no=2)
     assert sorted_rows(reports.read()) == [(days.first, "A", 1, 1, 1)]
     assert reports.paths() == [first_day]

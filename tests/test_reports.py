@@ -104,7 +104,8 @@ def test_channel_comparison_on_new_years_day(spark, month_from_zero):
 
 
 def test_january_revenue_by_service_is_compared_with_last_december(spark):
-    amounts = {"2023-01-02": 40, "2023-12-02": 20, "2023-12-03": 5, "2024-01-02": 30, "2024-01-03": 9}
+    amounts = {"2023-01-02": 40, "2023-12-02": 20, "2023-12-03": 5}
+    amounts |= {"2024-01-02": 30, "2024-01-03": 9}
     daily = frame(
         spark,
         [("A", Decimal(amount), at(day)) for day, amount in amounts.items()],

@@ -14,7 +14,7 @@ from subtally.schemas import EMPLOYEES
 from subtally.sources.database import configured_database, embedded_database
 from subtally.sources.formats import CSV
 from subtally.sources.sql_text import run_sql
-from subtally.sources.strict_csv import parse_records, read_csv
+from subtally.sources.strict_csv import parse_records, read_csv, read_records
 from tests.awkward_tables import TEXTS
 from tests.support import frame, settings, sorted_rows, tuples
 
@@ -26,7 +26,7 @@ def test_fields_keep_null_empty_and_quoted_text_apart(spark):
         '" +007.50 ", a ,\\,"\\","-01"': (Decimal("7.5"), " a ", "\\", "\\", -1),
         ",,,,": (None,) * 5,
     }
-    parsed = parse_records(frame(spark, [(raw,) for raw in records], "raw_record string"), EMPLOYEES)
+    parsed = parse_records(frame(spark, zip(records), "raw_record string"), EMPLOYEES)
     assert tuples(parsed) == [(raw, *values, None) for raw, values in records.items()]
 
 
@@ -44,7 +44,7 @@ def test_the_first_fault_of_a_record_is_named(spark):
         "1,a,b,c,2147483648": "leave",
         "1,a,b,c,1.0": "leave",
     }
-    parsed = parse_records(frame(spark, [(raw,) for raw in faults], "raw_record string"), EMPLOYEES)
+    parsed = parse_records(frame(spark, zip(faults), "raw_record string"), EMPLOYEES)
     assert dict(tuples(parsed.select("raw_record", "fault"))) == faults
 
 
@@ -57,12 +57,21 @@ def test_one_file_with_quoted_line_breaks_is_read_in_many_blocks(spark, tmp_path
     (tmp_path / "big.csv").write_bytes(content.getvalue().encode())
     (tmp_path / "small.csv").write_text("n,a,b\nlast,no,line end")
 
+    schema = StructType.fromDDL("n string, a string, b string")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        parsed = read_csv(spark, [str(tmp_path)], StructType.fromDDL("n string, a string, b string"))
+        parsed = read_csv(spark, [str(tmp_path)], schema)
         result = tuples(parsed.select("n", "a", "b", "fault"))
     assert sorted(result) == sorted((*row, None) for row in [*rows, ("last", "no", "line end")])
 
 
+def test_an_unclosed_quote_does_not_gather_the_rest_of_its_file(spark, tmp_path):
+    # The first record is broken on purpose.
+    (tmp_path / "staff.csv").write_text('1,"open,b,c,1\n' + "2,a,b,c,1\n" * 1000)
+    records = read_records(spark, [str(tmp_path)], max_record_bytes=100)
+    [(raw, fault)] = tuples(parse_records(records, EMPLOYEES).select("raw_record", "fault"))
+    assert len(raw) < 120 and fault == "fields"
+
+
 def test_an_export_has_a_header_and_replaces_the_one_before(spark, table):
     export = table("export", CSV)
     assert export_csv(spark.range(5), export.folder) == 5

@@ -66,7 +66,8 @@ def test_appends_match_columns_by_name(spark, table):
 @pytest.mark.parametrize("folder_per_day", [False, True])
 def test_replacing_days_clears_empty_ones_and_leaves_the_rest(spark, table, folder_per_day):
     def replace(rows, days):
-        table("t").replace_days(frame(spark, rows, "day date, run int"), "day", days, folder_per_day)
+        content = frame(spark, rows, "day date, run int")
+        table("t").replace_days(content, "day", days, folder_per_day)
 
     replace([(JAN_30, 1), (JAN_31, 1), (FEB_1, 1)], DayRange(JAN_30, FEB_1))
     february = [path for path in table("t").paths() if "2024-02" in Path(path).name]

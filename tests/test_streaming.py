@@ -1,6 +1,6 @@
 """Streams give the batch result whatever the order of arrival, and across stops and restarts."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -104,17 +104,29 @@ def arrive(spark, tmp_path):
     return land
 
 
-def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, tmp_path, arrive):
-    class StopsAfterStoring(RevenueStream):
+@pytest.mark.parametrize(
+    ("job_class", "expected"),
+    [
+        (RevenueStream, (date(2024, 1, 1), 6, 1, 6)),
+        (ActiveSubscriberStream, ("A", 0, 1, datetime(2024, 1, 2))),
+    ],
+)
+def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(
+    spark, tmp_path, arrive, job_class, expected
+):
+    class StopsAfterStoring(job_class):
         def store(self, batch, batch_id):
             super().store(batch, batch_id)
             raise RuntimeError("stopped")
 
     folder, charge = str(tmp_path / "job"), event(1, "2024-01-01", "charge", amount=5)
+    first = arrive(charge, event(2, "2024-01-01", "register"))
     with pytest.raises(StreamingQueryException, match="stopped"):
-        StopsAfterStoring(spark, folder).catch_up(arrive(charge))
-    later = arrive(charge, event(2, "2024-01-01", "charge", amount=1))
-    assert sorted_rows(RevenueStream(spark, folder).catch_up(later)) == [(date(2024, 1, 1), 6, 1, 6)]
+        StopsAfterStoring(spark, folder).catch_up(first)
+    later = arrive(
+        charge, event(3, "2024-01-01", "charge", amount=1), event(4, "2024-01-02", "cancel")
+    )
+    assert sorted_rows(job_class(spark, folder).catch_up(later)) == [expected]
 
 
 def test_a_lateness_keeps_recent_events_and_forgets_older_ones(spark, tmp_path, arrive):
@@ -129,7 +141,7 @@ def test_a_lateness_keeps_recent_events_and_forgets_older_ones(spark, tmp_path,
     ]
 
 
-def test_a_running_stream_keeps_its_table_current_and_the_session_as_it_was(spark, tmp_path, arrive):
+def test_a_running_stream_stays_current_and_leaves_the_session_alone(spark, tmp_path, arrive):
     before = spark.conf.getAll
     job = ActiveSubscriberStream(spark, str(tmp_path / "job"))
     query = job.start(arrive(event(1, "2024-01-02", "register")), every="100 milliseconds")
