@@ -9,6 +9,7 @@ from subtally.conventions import LISTED_ACTIVE, SERVICE_ALIASES, SUBSCRIBER_KIND
 from subtally.functions.measures import total
 from subtally.functions.names import canonical
 from subtally.functions.periods import DayRange
+from subtally.operators.pruning import on_days
 
 
 def unreported_facts(
@@ -56,7 +57,7 @@ def subscriber_imbalances(subscriber_counts: DataFrame, days: DayRange) -> DataF
     accumulated, new, cancelled = (F.col("kind") == kind for kind in SUBSCRIBER_KINDS)
     same_day = F.col("day") == F.col("posted_on")
     return (
-        subscriber_counts.where(days.with_days_before(1).contains("created_at"))
+        on_days(subscriber_counts, "created_at", days.with_days_before(1))
         .dropna(subset="service_name")
         .groupBy("service_name", "kind", F.to_date("created_at").alias("posted_on"))
         .agg(F.sum("quantity").alias("quantity"))

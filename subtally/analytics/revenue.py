@@ -21,6 +21,7 @@ from subtally.operators.events import (
     once,
 )
 from subtally.operators.listings import active_services
+from subtally.operators.pruning import on_days
 from subtally.operators.spines import day_spine, month_spine
 
 _SCOPE = ("all_services", "service_name")
@@ -40,7 +41,7 @@ def monthly_spend(events: DataFrame) -> DataFrame:
 def revenue_bridge(events: DataFrame, months: DayRange) -> DataFrame:
     """Each month's change in revenue, split by subscribers who started paying, paid more, paid less
     and stopped paying. `previous_revenue` and the four parts add up to `revenue`."""
-    spend = monthly_spend(events.where(months.with_month_before().contains("ts")))
+    spend = monthly_spend(on_days(events, "ts", months.with_month_before()))
     before, now = F.col("before"), F.col("now")
     parts = {
         "previous_revenue": F.sum(before),
@@ -76,10 +77,8 @@ def rolling_payers(
     into sums over payment days, and no payment is repeated for each period that it falls in.
     """
     longest = max(lengths)
-    paid = events.where(
-        is_payment()
-        & F.col("subscriber_id").isNotNull()
-        & days.with_days_before(longest - 1).contains("ts")
+    paid = on_days(events, "ts", days.with_days_before(longest - 1)).where(
+        is_payment() & F.col("subscriber_id").isNotNull()
     )
     paid_days = F.col("paid_days")
     with_next = F.arrays_zip(paid_days, F.slice(paid_days, 2, F.size(paid_days)))

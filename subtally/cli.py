@@ -73,6 +73,12 @@ def refresh_rollups(spark, data, warehouse, first, last) -> None:
     RollupTables(spark, warehouse).refresh(Inputs(spark, data).events(), DayRange(first, last))
 
 
+def export_service_revenue(spark, data, warehouse, report_date) -> None:
+    """Replace the stored revenue-by-service export."""
+    inputs = Inputs(spark, data)
+    exports.export_service_revenue(inputs.events(), inputs.read("services"), warehouse, report_date)
+
+
 def backfill_channels(spark, data, warehouse, first, last) -> None:
     """Store the channel comparison for each of a range of report dates."""
     inputs, reports = Inputs(spark, data), StoredTable(spark, f"{warehouse}/channel_reports")
@@ -110,6 +116,13 @@ def load_employees(spark, warehouse, files) -> None:
     employees.load_delivery(files, target, StoredTable(spark, f"{warehouse}/employees_staging"))
 
 
+def merge_employees(spark, data, warehouse) -> None:
+    """Upsert the typed staff batch into the employee table, setting conflicting rows aside."""
+    target = StoredTable(spark, f"{warehouse}/employees")
+    rejects = StoredTable(spark, f"{warehouse}/rejected_employees")
+    employees.merge_batch(Inputs(spark, data).read("employees_staged"), target, rejects)
+
+
 def activate(spark, data, warehouse) -> None:
     """Open accounts for waiting customers and mark them active, or finish a run that stopped."""
     Activation.open(Inputs(spark, data), warehouse).run()
@@ -161,11 +174,13 @@ _COMMANDS: Sequence[Callable[..., None]] = (
     report_pack,
     manual_report,
     refresh_rollups,
+    export_service_revenue,
     backfill_channels,
     publish_charges,
     validate_events,
     merge_state,
     load_employees,
+    merge_employees,
     activate,
     clean_accounts,
     import_table,

@@ -101,8 +101,7 @@ class DayRange:
         return DayRange(first_of_month(self.first, -1), self.last)
 
     def contains(self, column: str) -> Column:
-        """Whether a date or time falls in the range. The bare column is compared, so that the
-        filter reaches the scan."""
+        """Whether a date or time falls in the range."""
         return (F.col(column) >= F.lit(self.first)) & through(column, self.last)
 
     def each_day(self) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from subtally.functions.measures import money_total
 from subtally.functions.periods import DayRange, report_run_time
 from subtally.operators.events import charges, once
+from subtally.operators.pruning import on_days
 from subtally.reports.channels import channel_history
 from subtally.sources.stored import StoredTable
 
@@ -23,7 +24,7 @@ def publish_charge_reports(
 ) -> None:
     """Store each date's charges per service, marked with the run that wrote them. A date is
     replaced whole, even by an empty report, and other dates' files are not touched."""
-    charged = charges(events).where(report_dates.contains("ts"))
+    charged = charges(on_days(events, "ts", report_dates))
     rows = (
         once(charged, F.to_date("ts").alias("report_date"), "service_name", "amount")
         .groupBy("report_date", "service_name")

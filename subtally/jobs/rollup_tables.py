@@ -10,6 +10,7 @@ from subtally.conventions import SUBSCRIBER_KINDS
 from subtally.functions.measures import MONEY
 from subtally.functions.periods import DayRange, Days, DaySet
 from subtally.operators.events import event_day
+from subtally.operators.pruning import on_days
 from subtally.operators.spines import day_spine
 from subtally.reports import rollups
 from subtally.session import run_together
@@ -104,7 +105,7 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _daily_checksums(events: DataFrame, days: DayRange) -> DataFrame:
     sums = (
-        events.where(days.contains("ts"))
+        on_days(events, "ts", days)
         .groupBy(event_day())
         .agg(F.count("*").alias("log_rows"), F.sum(F.hash(*events.columns)).alias("checksum"))
     )

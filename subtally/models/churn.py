@@ -20,6 +20,7 @@ from subtally.operators.events import (
     state_events,
 )
 from subtally.operators.joins import flag_members
+from subtally.operators.pruning import on_days
 from subtally.sources.scratch import pin, scratch_folder
 
 _FEATURES = [
@@ -46,7 +47,7 @@ def churn_scores(events: DataFrame, month: date, training_months: int = 3) -> Da
     snapshots = pin(_snapshots(events, cutoffs))
     is_past = F.col("cutoff") < F.lit(cutoffs[0])
     scored = _scored(snapshots.where(is_past), snapshots.where(~is_past))
-    cancels = events.where(is_action(CANCEL) & DayRange.month_of(month).contains("ts"))
+    cancels = on_days(events, "ts", DayRange.month_of(month)).where(is_action(CANCEL))
     return flag_members(scored, cancels, SUBSCRIPTION, "cancelled").select(
         *SUBSCRIPTION, "cancelled", "churn_score"
     )

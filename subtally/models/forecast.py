@@ -7,6 +7,7 @@ from subtally.functions.measures import money, safe_ratio, total
 from subtally.functions.periods import ONE_DAY, DayRange
 from subtally.operators.events import charges, event_day, once
 from subtally.operators.listings import active_services
+from subtally.operators.pruning import on_days
 from subtally.sources.scratch import pin
 
 # How fast the past fades for a service with one charge a day. Busier services are less noisy, so
@@ -29,7 +30,7 @@ def revenue_forecast(
     span = days.with_days_before(7 * history_weeks)
     history = DayRange(span.first, days.first - ONE_DAY)
     daily = pin(
-        once(charges(events).where(span.contains("ts")), event_day(), "service_name", "amount")
+        once(charges(on_days(events, "ts", span)), event_day(), "service_name", "amount")
         .groupBy("service_name", "day")
         .agg(F.sum("amount").alias("revenue"), F.count("*").alias("charge_count"))
     )

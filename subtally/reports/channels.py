@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from subtally.functions.measures import delta, or_zero, percent_change, total
 from subtally.functions.periods import ONE_DAY, DayRange, month_number
 from subtally.operators.listings import active_channels, active_rows
+from subtally.operators.pruning import on_days
 from subtally.operators.reshape import with_ordinal
 
 
@@ -28,7 +29,7 @@ def channel_comparison(
         "quantity_month_minus_1": DayRange.month_of(report_date, -1),
     }
     sums = (
-        postings.where(month.with_month_before().contains("created_at"))
+        on_days(postings, "created_at", month.with_month_before())
         .groupBy("channel")
         .agg(
             *(
@@ -64,7 +65,7 @@ def channel_history(postings: DataFrame, channels: DataFrame, report_dates: DayR
     """
     days = report_dates.with_month_before()
     posted = (
-        postings.where(days.contains("created_at"))
+        on_days(postings, "created_at", days)
         .groupBy("channel", F.to_date("created_at").alias("report_date"))
         .agg(F.sum("quantity").alias("quantity"))
     )

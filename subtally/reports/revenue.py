@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.measures import delta, money, money_total, percent_change, safe_ratio
 from subtally.functions.periods import DayRange, month_start
+from subtally.operators.pruning import on_days
 from subtally.operators.reshape import day_columns, spread
 from subtally.operators.spines import day_spine, month_spine
 
@@ -90,7 +91,7 @@ def _fill(spine: DataFrame, postings: DataFrame, days: DayRange, period: Column)
     """Postings are summed before the join, which so never sees more rows than the calendar has."""
     (key,) = spine.columns
     sums = (
-        postings.where(days.contains("created_at"))
+        on_days(postings, "created_at", days)
         .groupBy(period.alias(key))
         .agg(F.sum("revenue").alias("revenue"), F.sum("abonnement").alias("abonnement"))
     )

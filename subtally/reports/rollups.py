@@ -7,10 +7,11 @@ midnight. A null service or channel is a group of its own, so the rollups add up
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.conventions import CANCEL, CHARGE, REGISTER
+from subtally.conventions import CANCEL, REGISTER
 from subtally.functions.measures import money_total, or_zero
 from subtally.functions.periods import DayRange, Days, day_bit, midnight, through
-from subtally.operators.events import event_day, event_month, is_action, once, period_steps
+from subtally.operators.events import charges, event_day, event_month, is_action, once, period_steps
+from subtally.operators.pruning import on_days
 
 
 def new_subscribers(events: DataFrame, days: Days) -> DataFrame:
@@ -37,7 +38,7 @@ def channel_registrations(events: DataFrame, days: Days) -> DataFrame:
 
 def service_revenue(events: DataFrame, days: Days) -> DataFrame:
     """The charged amount per day and service, refunds included."""
-    charged = events.where(days.contains("ts") & is_action(CHARGE))
+    charged = charges(on_days(events, "ts", days))
     return (
         once(charged, event_day(), "service_name", "amount")
         .groupBy("day", "service_name")
@@ -48,7 +49,7 @@ def service_revenue(events: DataFrame, days: Days) -> DataFrame:
 
 def revenue(events: DataFrame, days: Days) -> DataFrame:
     """Per day, the charged amount and, as `abonnement`, the distinct subscribers charged."""
-    charged = events.where(days.contains("ts") & is_action(CHARGE))
+    charged = charges(on_days(events, "ts", days))
     return (
         once(charged, event_day(), "subscriber_id", "amount")
         .groupBy("day")
@@ -64,7 +65,7 @@ def revenue_from_services(by_service: DataFrame, events: DataFrame, days: Days)
     """`revenue` where `service_revenue` is stored already. Only the amounts need resent rows
     dropped, so the costly shuffle of all charges is not repeated."""
     payers = (
-        events.where(days.contains("ts") & is_action(CHARGE))
+        charges(on_days(events, "ts", days))
         .groupBy(event_month(), "subscriber_id")
         .agg(F.bit_or(day_bit("ts")).alias("days"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
@@ -104,7 +105,7 @@ def accumulated_subscribers(events: DataFrame, days: DayRange) -> DataFrame:
 
 def _event_counts(events: DataFrame, days: Days, member: str, *actions: str) -> DataFrame:
     return (
-        once(events.where(days.contains("ts") & is_action(*actions)), event_day(), member, "action")
+        once(on_days(events, "ts", days).where(is_action(*actions)), event_day(), member, "action")
         .groupBy("day", member, "action")
         .agg(F.count("*").alias("quantity"))
         .select(member, "quantity", midnight("day").alias("created_at"), "action")

@@ -11,6 +11,7 @@ from subtally.functions.measures import or_zero
 from subtally.functions.names import canonical
 from subtally.functions.periods import DayRange
 from subtally.operators.listings import active_services
+from subtally.operators.pruning import on_days
 from subtally.operators.reshape import day_columns, spread, widen
 from subtally.operators.spines import day_spine
 
@@ -28,7 +29,8 @@ def service_day_grid(
     """
     month = DayRange.month_of(report_date)
     posted = (
-        counts.where(month.contains("created_at") & F.col("kind").isin(*kinds))
+        on_days(counts, "created_at", month)
+        .where(F.col("kind").isin(*kinds))
         .groupBy(
             "kind",
             F.to_date("created_at").alias("day"),

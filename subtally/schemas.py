@@ -88,3 +88,11 @@ INPUT_TABLES = {
     "employees_staged": EMPLOYEES,
     "employee_csv": EMPLOYEE_RECORDS,
 }
+
+# The column that says which day a row of a fact table is for.
+TIME_COLUMNS = {
+    "subscription_events": "ts",
+    "revenue_postings": "created_at",
+    "subscriber_counts": "created_at",
+    "channel_daily": "created_at",
+}

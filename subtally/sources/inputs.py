@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from subtally.schemas import INPUT_TABLES
+from subtally.operators.pruning import date_column
+from subtally.schemas import INPUT_TABLES, TIME_COLUMNS
 from subtally.sources.stored import StoredTable
 
 
@@ -31,9 +33,14 @@ class Inputs:
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
 
     def add(self, table: str, rows: DataFrame) -> None:
-        """Write an input table that does not exist yet, with its declared columns and types."""
-        columns = (rows[c.name].cast(c.dataType).alias(c.name) for c in INPUT_TABLES[table])
-        rows.select(*columns).write.parquet(self.path(table))
+        """Write an input table that does not exist yet, with its declared columns and types. Fact
+        tables are partitioned by date."""
+        columns = [rows[c.name].cast(c.dataType).alias(c.name) for c in INPUT_TABLES[table]]
+        writer = rows.select(columns).write
+        if time := TIME_COLUMNS.get(table):
+            dated = rows.select(*columns, F.to_date(time).alias(date_column(time)))
+            writer = dated.hint("rebalance", date_column(time)).write.partitionBy(date_column(time))
+        writer.parquet(self.path(table))
 
     def as_stored(self, table: str, folder: str) -> StoredTable:
         """The stored table in `folder`. If it is new, it starts from the input table's files,

@@ -79,7 +79,7 @@ class StoredTable:
     def paths(self) -> list[str]:
         """The folders that hold the current rows, for readers outside Spark. Everything else under
         `data` belongs to earlier versions or stopped runs."""
-        return [part.path for part in self._current().parts]
+        return self._locate(self._current().parts)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a change with this `batch_id`, or a higher one, has been stored already."""
@@ -167,7 +167,11 @@ class StoredTable:
 
     def _read(self, version: _Version, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        return self._format.read(self.spark, [part.path for part in parts], schema)
+        return self._format.read(self.spark, self._locate(parts), schema)
+
+    def _locate(self, parts: Sequence[_Part]) -> list[str]:
+        """The table's own folders are recorded relative to it, so that it can be moved."""
+        return [p.path if ":/" in p.path else f"{self.folder}/{p.path}" for p in parts]
 
     def _write(self, base: _Version, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{self.folder}/data/{base.number + 1:06d}-{uuid4().hex[:12]}"
@@ -181,6 +185,7 @@ class StoredTable:
         schema: StructType,
         batch_id: int | None = None,
     ) -> None:
+        parts = [dataclasses.replace(p, path=p.path.removeprefix(f"{self.folder}/")) for p in parts]
         last_batch = base.last_batch if batch_id is None else batch_id
         version = _Version(base.number + 1, schema.toNullable().jsonValue(), parts, last_batch)
         text = json.dumps(dataclasses.asdict(version))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from subtally.session import runs_in_one_process, task_count
 from subtally.sources.stored import StoredTable
 from subtally.streaming.state import advance_state
 
@@ -60,7 +61,7 @@ class StreamJob(ABC):
         rows = self.prepare(source)
         self.create_tables(rows)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _default_settings(source.sparkSession, _STATE_SETTINGS):
+        with _state_settings(source.sparkSession):
             return (
                 rows.writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -126,9 +127,14 @@ def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply those of `defaults` that the caller has not chosen. A stream copies them as it
-    starts."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the caller has not chosen. A stream copies them as it starts.
+
+    State keeps its first number of partitions for good, so that is fitted to the cores at hand.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if runs_in_one_process(spark) else task_count(spark)
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     missing = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, defaults[name])

@@ -25,6 +25,8 @@ def test_every_query_is_listed_with_what_it_does(capsys):
         (["publish-charges", *DAYS], "charge_reports"),
         (["validate-events"], "clean_events"),
         (["merge-state"], "subscription_state"),
+        (["export-service-revenue", "--report-date", "2024-11-06"], "exports/service_revenue"),
+        (["merge-employees"], "employees"),
         (["activate"], "customers"),
         (["clean-accounts"], "quarantined_accounts"),
         (["stream", "--job", "channel_report"], "streams/channel_report/result"),

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from subtally.operators.joins import lookup
 from subtally.operators.maintenance import upsert
 from subtally.plans import checks, revenue, rollups, sheets, subscribers
-from tests.support import executed_plan, settings
+from subtally.schemas import TIME_COLUMNS
+from subtally.sources.inputs import Inputs
+from tests.support import executed_plan, settings, sorted_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+FULL_DETAIL = {"spark.sql.maxMetadataStringLength": "1000"}
 
 
 @pytest.fixture
@@ -18,7 +21,7 @@ def plan_of(spark, awkward_dir):
     """The plan that a query runs with when no table is small enough to broadcast."""
 
     def run(query) -> str:
-        with settings(spark, {**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"}):
+        with settings(spark, NO_BROADCAST | FULL_DETAIL):
             return executed_plan(query(spark, awkward_dir))
 
     return run
@@ -47,6 +50,32 @@ def test_facts_are_scanned_once_with_the_date_range_pushed_down(plan_of, query,
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "first_day"),
+    [
+        (sheets.channel_comparison, "channel_daily", "2024-10-01"),
+        (sheets.service_day_grid, "subscriber_counts", "2024-11-01"),
+        (rollups.rollup_revenue, "subscription_events", "2023-01-01"),
+    ],
+)
+def test_only_the_needed_days_of_a_partitioned_table_are_read(
+    spark, inputs, tmp_path, query, table, first_day
+):
+    partitioned = Inputs(spark, str(tmp_path / "partitioned"))
+    flat = Inputs(spark, str(tmp_path / "flat"))
+    sixths = inputs.read(table).where(F.dayofmonth(TIME_COLUMNS[table]) == 6)
+    for name in (table, "services", "channels"):
+        rows = sixths if name == table else inputs.read(name)
+        partitioned.add(name, rows)
+        rows.write.parquet(flat.path(name))
+
+    result = query(spark, partitioned.folder)
+    with settings(spark, FULL_DETAIL):
+        (scan,) = scans(executed_plan(result), table)
+    assert re.search(rf"PartitionFilters: \[[^]]*_date#\d+ >= {first_day}", scan)
+    assert sorted_rows(result) == sorted_rows(query(spark, flat.folder))
+
+
 def test_the_subscriber_level_reads_only_state_events_and_their_columns(plan_of):
     (scan,) = scans(plan_of(rollups.rollup_accumulated), "subscription_events")
     assert "In(action, [cancel,register])" in scan

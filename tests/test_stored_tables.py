@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -27,6 +28,13 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, table):
     assert sorted_rows(before) == [(0,), (1,), (2,)]
 
 
+def test_a_copy_of_a_tables_folder_stands_on_its_own(spark, table, tmp_path):
+    table("t").replace(spark.range(3))
+    shutil.copytree(tmp_path / "t", tmp_path / "copy")
+    assert all("/copy/" in file for file in table("copy").read().inputFiles())
+    assert table("copy").read().count() == 3
+
+
 def test_a_missing_table_cannot_be_read(table):
     with pytest.raises(FileNotFoundError):
         table("t").read()
