@@ -18,6 +18,10 @@ class FileSystem:
         """Whether there is a file or folder at `path`."""
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, and not a folder, at `path`."""
+        return self._files.isFile(self._path(path))
+
     def qualified(self, path: str) -> str:
         """The absolute form of `path`, with its scheme."""
         return self._files.makeQualified(self._path(path)).toString()

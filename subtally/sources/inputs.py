@@ -4,9 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from subtally.operators.pruning import date_column
 from subtally.schemas import INPUT_TABLES, TIME_COLUMNS
+from subtally.sources.filesystem import FileSystem
 from subtally.sources.stored import StoredTable
 
 
@@ -27,10 +29,16 @@ class Inputs:
 
     def stream(self, table: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """A table as a stream of its files. A backlog is worked off in batches of bounded size."""
-        # The file source accepts a single file only when it is given as a pattern.
-        pattern = f"{self.folder}/{{{table}.parquet}}"
-        reader = self.spark.readStream.schema(INPUT_TABLES[table])
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+        declared, path = INPUT_TABLES[table], self.path(table)
+        if FileSystem(self.spark, path).is_file(path):
+            # The file source accepts a single file only when it is given as a pattern.
+            path = f"{self.folder}/{{{table}.parquet}}"
+        # A stream cannot gain a column later, so the date partition is declared even if absent.
+        schema = StructType(list(declared))
+        if time := TIME_COLUMNS.get(table):
+            schema.add(date_column(time), "date")
+        reader = self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
+        return reader.schema(schema).parquet(path).select(declared.names)
 
     def add(self, table: str, rows: DataFrame) -> None:
         """Write an input table that does not exist yet, with its declared columns and types. Fact

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, and tables that take each batch once."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ class StreamJob(ABC):
         rows = self.prepare(source)
         self.create_tables(rows)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_settings(source.sparkSession):
+        with _STARTING, _state_settings(source.sparkSession):
             return (
                 rows.writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.folder}/checkpoint")

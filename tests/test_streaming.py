@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from subtally.functions.periods import DayRange
 from subtally.plans import streams_sql
 from subtally.plans.employees_sql import FAULTY_STAFF_RECORDS
 from subtally.schemas import SUBSCRIPTION_EVENTS
@@ -129,6 +130,23 @@ def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(
     assert sorted_rows(job_class(spark, folder).catch_up(later)) == [expected]
 
 
+def test_a_partitioned_log_that_is_empty_at_first_is_streamed_in_bounded_batches(spark, tmp_path):
+    landing = Inputs(spark, str(tmp_path))
+    log = Path(landing.path("subscription_events"))
+    log.mkdir()
+    source = landing.stream("subscription_events", max_bytes_per_batch=1)
+    days = DayRange.of("2024-01-01", "2024-01-09")
+    for number, day in enumerate(days):
+        rows = [event(number, str(day), "charge", amount=2)]
+        write_parquet(log / f"ts_date={day}" / "events.parquet", rows, SUBSCRIPTION_EVENTS)
+
+    job = RevenueStream(spark, str(tmp_path / "job"))
+    query = job.start(source)
+    query.awaitTermination()
+    assert len(query.recentProgress) == len(days)
+    assert sorted_rows(job.read()) == [(days.first, 18, 9, 2)]
+
+
 def test_a_lateness_keeps_recent_events_and_forgets_older_ones(spark, tmp_path, arrive):
     job = DailyRollupStream(spark, str(tmp_path / "job"), lateness="10 days")
     resent = event(2, "2024-03-01", "cancel")
