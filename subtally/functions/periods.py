@@ -132,7 +132,7 @@ Days = DayRange | DaySet
 
 def through(column: str, last_day: date) -> Column:
     """Whether a date or time falls on or before `last_day`."""
-    return F.col(column) < F.lit(last_day + ONE_DAY)
+    return F.col(column) < F.date_add(F.lit(last_day), 1)
 
 
 def month_start(moment: Column | str) -> Column:

@@ -42,16 +42,19 @@ class RollupTables:
         changed since the last call, which it returns. A checksum per day tells them apart.
 
         A change on one day moves the subscriber level of all later ones, so that is redone whole.
+        The checksums are stored last, so after a stop the same days are found again.
         """
-        with pinned(_daily_checksums(events, days)) as checksums:
-            if self._checksums.exists():
-                differing = checksums.exceptAll(self._checksums.read()).collect()
-                changed = DaySet(row.day for row in differing)
-            else:
-                changed = DaySet(days)
+        checksums = _daily_checksums(events, days)
+        if not self._checksums.exists():
+            record = partial(self._checksums.prepare_replacement, checksums)
+            confirm, _ = run_together(self._spark, [record, partial(self.refresh, events, days)])
+            confirm()
+            return DaySet(days)
+        with pinned(checksums) as current:
+            changed = DaySet(row.day for row in current.exceptAll(self._checksums.read()).collect())
             logger.info("%d of %d days are new or have changed", len(changed), len(days))
             self._refresh(events, changed, level_days=days)
-            self._checksums.replace(checksums)
+            self._checksums.replace(current)
         return changed
 
     def read(self, name: str) -> DataFrame:
@@ -104,10 +107,11 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _daily_checksums(events: DataFrame, days: DayRange) -> DataFrame:
+    content = F.hash("event_id", "subscriber_id", "service_name", "channel", "action", "amount")
     sums = (
         on_days(events, "ts", days)
         .groupBy(event_day())
-        .agg(F.count("*").alias("log_rows"), F.sum(F.hash(*events.columns)).alias("checksum"))
+        .agg(F.count("*").alias("log_rows"), F.sum(content).alias("checksum"))
     )
     return day_spine(events.sparkSession, days).join(sums, "day", "left")
 

@@ -58,7 +58,8 @@ def ratio(numerator: str, denominator: str) -> str:
 
 def percent(current: str, previous: str, from_zero: int = 100) -> str:
     """The change in percent, rounded half away from zero in whole numbers of cents."""
-    change, base = f"(({current} - {previous}) * 100)::HUGEINT", f"({previous} * 100)::HUGEINT"
+    change = f"(({current} - {previous})::DECIMAL(30, 2) * 100)::HUGEINT"
+    base = f"({previous}::DECIMAL(30, 2) * 100)::HUGEINT"
     hundredths = f"(abs({change}) * 20000 + abs({base})) // (2 * abs({base}))"
     return f"""(CASE WHEN {current} = {previous} THEN 0 WHEN {previous} = 0 THEN {from_zero}
         ELSE (sign({change}) * sign({base}) * ({hundredths}))::DECIMAL(30, 0) * 0.01

@@ -1,6 +1,7 @@
 """Streaming jobs that follow single subscriptions, however late their events arrive."""
 
 from collections.abc import Iterator
+from datetime import MAXYEAR, MINYEAR
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ from subtally.sources.scratch import pinned
 from subtally.streaming.base import BatchTable, StreamJob
 from subtally.streaming.state import advance_state, thin_out
 
-# Up to 2**6 neighbouring subscriber ids share an entry of the state store, and so a Python call.
-_BLOCK_BITS = 6
+# Up to 2**9 neighbouring subscriber ids share an entry of the state store. At that size, loading
+# an entry costs about as much as the Python call that each entry needs.
+_BLOCK_BITS = 9
 _BLOCK_STATE = (
     "latest array<struct<"
     "subscriber_id bigint, service_name string, micros bigint, event_id bigint, is_active boolean>>"
@@ -141,7 +143,8 @@ def _partners(batch: DataFrame, past: DataFrame) -> DataFrame:
         F.when(is_action(REGISTER), CHARGE).otherwise(REGISTER).alias("action"),
         F.explode(F.array("day", other_day)).alias("day"),
     )
-    days = DaySet(day for (day,) in wanted.select("day").distinct().collect())
+    calendar_days = wanted.select("day").where(F.year("day").between(MINYEAR, MAXYEAR))
+    days = DaySet(day for (day,) in calendar_days.distinct().collect())
     return keep_members(past.where(days.contains("day")), wanted, wanted.columns)
 
 

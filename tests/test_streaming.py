@@ -147,6 +147,13 @@ def test_a_partitioned_log_that_is_empty_at_first_is_streamed_in_bounded_batches
     assert sorted_rows(job.read()) == [(days.first, 18, 9, 2)]
 
 
+def test_a_clock_at_the_end_of_the_calendar_does_not_stop_the_matching(spark, tmp_path, arrive):
+    job = FirstPaymentStream(spark, str(tmp_path / "job"))
+    job.catch_up(arrive(event(1, "9999-12-31 23:59:59", "charge", amount=1)))
+    matches = job.catch_up(arrive(event(2, "9999-12-31", "register")))
+    assert sorted_rows(matches.select("event_id", "charge_event_id")) == [(2, 1)]
+
+
 def test_a_lateness_keeps_recent_events_and_forgets_older_ones(spark, tmp_path, arrive):
     job = DailyRollupStream(spark, str(tmp_path / "job"), lateness="10 days")
     resent = event(2, "2024-03-01", "cancel")
