@@ -105,8 +105,7 @@ def late_event_restatement(events: DataFrame) -> DataFrame:
 
 def event_lateness(events: DataFrame) -> DataFrame:
     """The events per number of calendar days between happening and arriving, with the share that
-    has arrived by then. It shows how long figures keep changing, and what lateness a stream must
-    allow."""
+    has arrived by then. It shows how long figures keep changing, and so how long to wait."""
     days_late = F.datediff(F.to_date("received_at"), F.to_date("ts")).alias("days_late")
     so_far = Window.orderBy("days_late")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -27,8 +27,7 @@ def daily_payer_sketches(events: DataFrame) -> DataFrame:
 
 
 def period_payers(sketches: DataFrame) -> DataFrame:
-    """The estimated distinct `payers` per service and month, quarter and year, from daily
-    sketches."""
+    """Estimated distinct `payers` per service and month, quarter and year, from daily sketches."""
     periods = [
         F.struct(F.lit(level).alias("period_level"), F.trunc("day", level).alias("period_start"))
         for level in ("month", "quarter", "year")

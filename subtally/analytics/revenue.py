@@ -28,8 +28,7 @@ _SCOPE = ("all_services", "service_name")
 
 
 def monthly_spend(events: DataFrame) -> DataFrame:
-    """The `spend` of each known subscriber in each month with a charged amount, refunds
-    included."""
+    """The `spend` of each known subscriber in each month with a charged amount, less refunds."""
     priced = charges(events).where(F.col("subscriber_id").isNotNull() & F.col("amount").isNotNull())
     return (
         once(priced, event_month(), "subscriber_id", "amount")
@@ -211,8 +210,7 @@ def _in_both_scopes(rows: DataFrame) -> DataFrame:
 
 def _payers_by_level(events: DataFrame) -> DataFrame:
     """Counts of `payers` on some `day` that add up to the distinct payers of the period of each
-    `period_level`: a subscriber is counted for a year, or for all time, in their first month
-    only."""
+    `period_level`: a subscriber counts for a year, or for all time, in their first month only."""
     paid_before = F.lag("month_start").over(
         Window.partitionBy("subscriber_id", *_SCOPE).orderBy("month_start")
     )

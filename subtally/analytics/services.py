@@ -24,7 +24,7 @@ from subtally.operators.events import (
 )
 from subtally.operators.random_walk import long_run_shares
 from subtally.operators.timeline import Timeline
-from subtally.sources.scratch import pin
+from subtally.storage.scratch import pin
 
 _SUBSCRIBER_HISTORY = Timeline(("subscriber_id",), EVENT_ORDER)
 

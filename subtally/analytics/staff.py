@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from subtally.conventions import EMPLOYEE_KEY, EMPLOYEE_UPDATES
 from subtally.schemas import EMPLOYEES
-from subtally.sources.scratch import pin
 from subtally.sources.staff_records import data_records, fault_counts, parse_archive
+from subtally.storage.scratch import pin
 
 
 def employee_versions(archive: DataFrame, employees: DataFrame) -> DataFrame:

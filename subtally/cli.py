@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +17,10 @@ from subtally.plans.catalog import all_queries
 from subtally.schemas import INPUT_TABLES
 from subtally.session import build_session
 from subtally.sources.database import configured_database
-from subtally.sources.filesystem import FileSystem
 from subtally.sources.inputs import Inputs
 from subtally.sources.sql_text import run_sql
-from subtally.sources.stored import StoredTable
+from subtally.storage.filesystem import FileSystem
+from subtally.storage.tables import StoredTable
 from subtally.streaming import maintenance, rollups, subscriptions
 from subtally.streaming.base import StreamJob
 
@@ -53,33 +54,45 @@ _OPTIONS = {
 }
 
 
-def daily_report(spark, data, warehouse, output, report_date=None) -> None:
+def daily_report(
+    spark: SparkSession, data: str, warehouse: str, output: str, report_date: date | None = None
+) -> None:
     """Roll the event log up and publish the four dated reports, by default for yesterday."""
     reporting.run_daily_report(Inputs(spark, data), warehouse, output, report_date)
 
 
-def report_pack(spark, data, warehouse, output, report_date) -> None:
+def report_pack(
+    spark: SparkSession, data: str, warehouse: str, output: str, report_date: date
+) -> None:
     """Publish the four dated reports from the posting tables."""
     reporting.export_report_pack(Inputs(spark, data), warehouse, output, report_date)
 
 
-def manual_report(spark, data, warehouse, output, report_date) -> None:
+def manual_report(
+    spark: SparkSession, data: str, warehouse: str, output: str, report_date: date
+) -> None:
     """Store the export tables and publish the four reports from them under undated names."""
     reporting.run_manual_report(Inputs(spark, data), warehouse, output, report_date)
 
 
-def refresh_rollups(spark, data, warehouse, first, last) -> None:
+def refresh_rollups(
+    spark: SparkSession, data: str, warehouse: str, first: date, last: date
+) -> None:
     """Recompute a range of days in the six rollup tables."""
     RollupTables(spark, warehouse).refresh(Inputs(spark, data).events(), DayRange(first, last))
 
 
-def export_service_revenue(spark, data, warehouse, report_date) -> None:
+def export_service_revenue(
+    spark: SparkSession, data: str, warehouse: str, report_date: date
+) -> None:
     """Replace the stored revenue-by-service export."""
     inputs = Inputs(spark, data)
     exports.export_service_revenue(inputs.events(), inputs.read("services"), warehouse, report_date)
 
 
-def backfill_channels(spark, data, warehouse, first, last) -> None:
+def backfill_channels(
+    spark: SparkSession, data: str, warehouse: str, first: date, last: date
+) -> None:
     """Store the channel comparison for each of a range of report dates."""
     inputs, reports = Inputs(spark, data), StoredTable(spark, f"{warehouse}/channel_reports")
     dated_reports.backfill_channel_reports(
@@ -87,7 +100,9 @@ def backfill_channels(spark, data, warehouse, first, last) -> None:
     )
 
 
-def publish_charges(spark, data, warehouse, first, last) -> None:
+def publish_charges(
+    spark: SparkSession, data: str, warehouse: str, first: date, last: date
+) -> None:
     """Store, or store anew, the charges per service for each of a range of report dates."""
     reports = StoredTable(spark, f"{warehouse}/charge_reports")
     dated_reports.publish_charge_reports(
@@ -95,7 +110,7 @@ def publish_charges(spark, data, warehouse, first, last) -> None:
     )
 
 
-def validate_events(spark, data, warehouse) -> None:
+def validate_events(spark: SparkSession, data: str, warehouse: str) -> None:
     """Split the event log into a clean table and a quarantine."""
     inputs = Inputs(spark, data)
     clean = StoredTable(spark, f"{warehouse}/clean_events")
@@ -104,37 +119,39 @@ def validate_events(spark, data, warehouse) -> None:
     counts.groupBy("verdict").sum().show(truncate=False)
 
 
-def merge_state(spark, data, warehouse) -> None:
+def merge_state(spark: SparkSession, data: str, warehouse: str) -> None:
     """Merge the events in the data folder into the stored state of every subscription."""
     state = StoredTable(spark, f"{warehouse}/subscription_state")
     event_log.merge_subscription_state(Inputs(spark, data).events(), state)
 
 
-def load_employees(spark, warehouse, files) -> None:
+def load_employees(spark: SparkSession, warehouse: str, files: list[str]) -> None:
     """Check one staff delivery and upsert it into the employee table, or reject it whole."""
     target = StoredTable(spark, f"{warehouse}/employees")
     employees.load_delivery(files, target, StoredTable(spark, f"{warehouse}/employees_staging"))
 
 
-def merge_employees(spark, data, warehouse) -> None:
+def merge_employees(spark: SparkSession, data: str, warehouse: str) -> None:
     """Upsert the typed staff batch into the employee table, setting conflicting rows aside."""
     target = StoredTable(spark, f"{warehouse}/employees")
     rejects = StoredTable(spark, f"{warehouse}/rejected_employees")
     employees.merge_batch(Inputs(spark, data).read("employees_staged"), target, rejects)
 
 
-def activate(spark, data, warehouse) -> None:
+def activate(spark: SparkSession, data: str, warehouse: str) -> None:
     """Open accounts for waiting customers and mark them active, or finish a run that stopped."""
     Activation.open(Inputs(spark, data), warehouse).run()
 
 
-def clean_accounts(spark, data, warehouse) -> None:
+def clean_accounts(spark: SparkSession, data: str, warehouse: str) -> None:
     """Keep each customer's first account and move the others to a quarantine."""
     accounts = Inputs(spark, data).as_stored("accounts", f"{warehouse}/accounts")
     remove_duplicate_accounts(accounts, StoredTable(spark, f"{warehouse}/quarantined_accounts"))
 
 
-def import_table(spark, data, table, source, split_by=None) -> None:
+def import_table(
+    spark: SparkSession, data: str, table: str, source: str, split_by: str | None = None
+) -> None:
     """Create an input table from the database named by the spark.subtally.jdbc.* settings."""
     database = configured_database(spark)
     if database is None:
@@ -142,26 +159,36 @@ def import_table(spark, data, table, source, split_by=None) -> None:
     Inputs(spark, data).add(table, database.read(source, split_by))
 
 
-def export_table(spark, data, output, table="crm_customers") -> None:
+def export_table(spark: SparkSession, data: str, output: str, table: str = "crm_customers") -> None:
     """Export an input table, by default the customers, as CSV files, and print its row count."""
     print(exports.export_csv(Inputs(spark, data).read(table), output))
 
 
-def stream(spark, data, warehouse, job, every=None) -> None:
+def stream(
+    spark: SparkSession, data: str, warehouse: str, job: str, every: str | None = None
+) -> None:
     """Run a streaming job, until it has caught up or else for good."""
     inputs = Inputs(spark, data)
     chosen, source = _stream_job(job, inputs, f"{warehouse}/streams/{job}")
     chosen.start(inputs.stream(source), every).awaitTermination()
 
 
-def sql(spark, data, text, values=None, output=None) -> None:
+def sql(
+    spark: SparkSession, data: str, text: str, values: dict | None = None, output: str | None = None
+) -> None:
     """Run SQL text with bound values. Show its first rows, or store all of them in the output."""
     inputs, files = Inputs(spark, data), FileSystem(spark, data)
     tables = {name: inputs.read(name) for name in INPUT_TABLES if files.exists(inputs.path(name))}
     _deliver(run_sql(spark, text, values, tables), output)
 
 
-def query(spark, data, name, report_date=None, output=None) -> None:
+def query(
+    spark: SparkSession,
+    data: str,
+    name: str,
+    report_date: date | None = None,
+    output: str | None = None,
+) -> None:
     """Run a ready-made query. Show its first rows, or store all of them in the output."""
     function = all_queries()[name]
     if report_date and "report_date" not in inspect.signature(function).parameters:

@@ -109,8 +109,7 @@ class DayRange:
         return F.explode(F.sequence(F.lit(self.first), F.lit(self.last)))
 
     def each_month(self) -> Column:
-        """A generator that repeats a row for the first day of every month that the range
-        touches."""
+        """A generator that repeats a row for the start of every month that the range touches."""
         return F.explode(month_starts(F.lit(first_of_month(self.first)), F.lit(self.last)))
 
 

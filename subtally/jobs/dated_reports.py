@@ -8,7 +8,7 @@ from subtally.functions.periods import DayRange, report_run_time
 from subtally.operators.events import charges, once
 from subtally.operators.pruning import on_days
 from subtally.reports.channels import channel_history
-from subtally.sources.stored import StoredTable
+from subtally.storage.tables import StoredTable
 
 
 def backfill_channel_reports(

@@ -12,8 +12,8 @@ from subtally.operators.maintenance import NULL_KEY, split_batch, upsert
 from subtally.schemas import EMPLOYEES
 from subtally.session import run_together
 from subtally.sources import staff_records
-from subtally.sources.scratch import scratch_table
-from subtally.sources.stored import StoredTable, replace_tables, split_into_tables
+from subtally.storage.scratch import scratch_table
+from subtally.storage.tables import StoredTable, replace_tables, split_into_tables
 
 logger = logging.getLogger(__name__)
 

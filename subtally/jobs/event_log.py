@@ -7,7 +7,7 @@ from subtally.conventions import CANCEL, CHARGE, REGISTER
 from subtally.operators.events import event_states, is_action, merge_states
 from subtally.operators.joins import flag_members
 from subtally.operators.maintenance import distinct_rows
-from subtally.sources.stored import StoredTable, split_into_tables
+from subtally.storage.tables import StoredTable, split_into_tables
 
 ACCEPTED = "accepted"
 

@@ -9,9 +9,9 @@ from subtally.conventions import SERVICE_ALIASES, SUBSCRIBER_KINDS
 from subtally.functions.periods import DayRange, as_date
 from subtally.operators.listings import active_services, sorted_names
 from subtally.reports import rollups, service_revenue, subscribers
-from subtally.sources.formats import CSV
-from subtally.sources.scratch import pin
-from subtally.sources.stored import StoredTable, replace_tables
+from subtally.storage.formats import CSV
+from subtally.storage.scratch import pin
+from subtally.storage.tables import StoredTable, replace_tables
 
 logger = logging.getLogger(__name__)
 

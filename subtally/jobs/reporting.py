@@ -17,9 +17,9 @@ from subtally.jobs.rollup_tables import RollupTables
 from subtally.operators.reshape import transpose
 from subtally.reports import channels, pack, revenue
 from subtally.session import run_together
-from subtally.sources.formats import CSV
 from subtally.sources.inputs import Inputs
-from subtally.sources.stored import StoredTable, replace_tables
+from subtally.storage.formats import CSV
+from subtally.storage.tables import StoredTable, replace_tables
 
 logger = logging.getLogger(__name__)
 
@@ -77,22 +77,17 @@ def run_manual_report(
     """The older manual run: store the export tables and publish them under undated names, with the
     subscriber exports turned on their side. Returns the written sheets."""
     report_date = as_date(report_date)
-    services = inputs.read("services")
-    where_and_when = {"services": services, "warehouse": warehouse, "report_date": report_date}
+    services, counts = inputs.read("services"), inputs.read("subscriber_counts")
     channel_export = StoredTable(inputs.spark, f"{warehouse}/exports/channel_comparison")
     comparison = channels.channel_comparison(
         inputs.read("channel_daily"), inputs.read("channels"), report_date
     )
-    by_service, by_day, _ = run_together(
-        inputs.spark,
-        [
-            partial(exports.export_service_revenue, inputs.events(), **where_and_when),
-            partial(
-                exports.export_day_by_service, inputs.read("subscriber_counts"), **where_and_when
-            ),
-            partial(channel_export.replace, comparison),
-        ],
-    )
+    steps = [
+        partial(exports.export_service_revenue, inputs.events(), services, warehouse, report_date),
+        partial(exports.export_day_by_service, counts, services, warehouse, report_date),
+        partial(channel_export.replace, comparison),
+    ]
+    by_service, by_day, _ = run_together(inputs.spark, steps)
 
     days = [f"{day:%d}" for day in DayRange.month_of(report_date)]
     sheets = {

@@ -14,8 +14,8 @@ from subtally.operators.pruning import on_days
 from subtally.operators.spines import day_spine
 from subtally.reports import rollups
 from subtally.session import run_together
-from subtally.sources.scratch import pinned
-from subtally.sources.stored import StoredTable
+from subtally.storage.scratch import pinned
+from subtally.storage.tables import StoredTable
 
 logger = logging.getLogger(__name__)
 

@@ -21,7 +21,7 @@ from subtally.operators.events import (
 )
 from subtally.operators.joins import flag_members
 from subtally.operators.pruning import on_days
-from subtally.sources.scratch import pin, scratch_folder
+from subtally.storage.scratch import pin, scratch_folder
 
 _FEATURES = [
     "service_name",
@@ -55,8 +55,7 @@ def churn_scores(events: DataFrame, month: date, training_months: int = 3) -> Da
 
 def _snapshots(events: DataFrame, cutoffs: list[date]) -> DataFrame:
     """Per cutoff, the features of each subscription active at it and, as `label`, whether it was
-    cancelled in the month from it. Features count days and not events, so resent rows do no
-    harm."""
+    cancelled in the month from it. Features count days, so resent rows do no harm."""
     known = identified(events).where(F.col("ts") < F.lit(max(cutoffs)))
     month = F.greatest(month_start("ts"), F.lit(first_of_month(min(cutoffs), -2))).alias("month")
     day_kinds = {

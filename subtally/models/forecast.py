@@ -8,7 +8,7 @@ from subtally.functions.periods import ONE_DAY, DayRange
 from subtally.operators.events import charges, event_day, once
 from subtally.operators.listings import active_services
 from subtally.operators.pruning import on_days
-from subtally.sources.scratch import pin
+from subtally.storage.scratch import pin
 
 # How fast the past fades for a service with one charge a day. Busier services are less noisy, so
 # their half-life shrinks, with the fifth root of their volume as is usual for a local linear fit.
@@ -63,8 +63,7 @@ def _weekday_factors(past: DataFrame) -> list[float]:
 
 def _trends(past: DataFrame, history: DayRange, offset: Column, factor: Column) -> DataFrame:
     """Per service, the weighted least-squares line through its weekday-adjusted revenue: its
-    `slope` and its `level` at the offset `centre`. Days since its first charge count as 0 where
-    empty."""
+    `slope` and its `level` at the offset `centre`. Empty days since its launch count as 0."""
     half_life = _LONGEST_HALF_LIFE_DAYS * F.pow("charges_per_day", -0.2)
     weight = F.pow(2.0, offset / F.greatest(half_life, F.lit(_SHORTEST_HALF_LIFE_DAYS))) * factor
     adjusted = safe_ratio("revenue", factor)

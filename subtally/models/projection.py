@@ -40,8 +40,7 @@ def subscriber_base_projection(
 
 def _holding_changes(events: DataFrame, month: date, observed_months: int) -> DataFrame:
     """At most twenty rows: per `holding` after a month with events and the `next_holding` after the
-    subscriber's next such month, null if none, the number of cases and of `quiet_months`
-    between."""
+    subscriber's next such month, null if none, the cases and the `quiet_months` between."""
     first, last = (month_number(F.lit(first_of_month(month, n))) for n in (-observed_months, 0))
     known = events.where(through("ts", DayRange.month_of(month).last))
     by_month = Window.partitionBy("subscriber_id").orderBy("period")

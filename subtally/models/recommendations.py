@@ -11,7 +11,7 @@ from subtally.operators.cooccurrence import shared_owners
 from subtally.operators.events import SUBSCRIPTION, identified, is_action
 from subtally.operators.joins import lookup
 from subtally.operators.listings import active_services, sorted_names
-from subtally.sources.scratch import pin
+from subtally.storage.scratch import pin
 
 # Overall popularity weighs as much as this many observed registrations.
 _POPULARITY_WEIGHT = 20

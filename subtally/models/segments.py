@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from subtally.functions.measures import money_total
 from subtally.functions.periods import through
 from subtally.operators.events import event_day, is_payment, once
-from subtally.sources.scratch import pin
+from subtally.storage.scratch import pin
 
 _MEASURES = ("charge_count", "service_count", "spend", "idle_days")
 
@@ -36,8 +36,7 @@ def payment_profiles(events: DataFrame, report_date: date) -> DataFrame:
 
 def subscriber_segments(events: DataFrame, report_date: date, segments: int = 5) -> DataFrame:
     """The `payment_profiles` with a `segment` from 0, learned by k-means. Measures are taken on a
-    log scale and standardised, so that neither a reseller nor the unit of money decides the
-    segments."""
+    log scale and standardised, so that neither a reseller nor the unit of money dominates."""
     profiles = pin(payment_profiles(events, report_date))
     varies = [F.min(name) < F.max(name) for name in _MEASURES]
     if not any(profiles.agg(*varies).first()):

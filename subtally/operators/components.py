@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.operators.joins import lookup
-from subtally.sources.scratch import pin
+from subtally.storage.scratch import pin
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = pin(_simplified(edges))
     passes = []
     while not passes or not edges.isEmpty():
-        leaders = pin(_leaders(edges, seed=len(passes)))
+        leaders = pin(_leaders(edges, pass_no=len(passes)))
         passes.append(leaders)
         edges = pin(_simplified(_relabelled(_relabelled(edges, "a", leaders), "b", leaders)))
 
@@ -38,11 +38,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """The first pass ranks by id, which folds a star around its smallest id in one step."""
+def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    """The first pass ranks by id, which folds a star around its smallest id in one step. Each later
+    ranking serves two passes: one moves any star's best node to its centre, the next folds it."""
+    seed = (pass_no + 1) // 2
 
-    def rank(node: Column | str) -> Column:
-        return F.xxhash64(F.lit(seed), node) if seed else F.coalesce(node)
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     better_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
     return (

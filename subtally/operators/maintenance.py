@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.operators.joins import flag_members, lookup, missing_from
-from subtally.sources.scratch import pin
+from subtally.storage.scratch import pin
 
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"

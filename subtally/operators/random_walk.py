@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.measures import total
 from subtally.operators.joins import lookup
-from subtally.sources.scratch import pin
+from subtally.storage.scratch import pin
 
 _SMALL_GRAPH_ROWS = 200_000
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from subtally.analytics import customers
 from subtally.jobs.activation import Activation, remove_duplicate_accounts, with_account_count
 from subtally.sources.inputs import Inputs
-from subtally.sources.scratch import scratch_folder, scratch_table
+from subtally.storage.scratch import scratch_folder, scratch_table
 
 
 def activate_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from subtally.jobs import employees
 from subtally.operators import maintenance
 from subtally.schemas import EMPLOYEES
 from subtally.sources.inputs import Inputs
-from subtally.sources.scratch import scratch_folder, scratch_table
 from subtally.sources.staff_records import faulty_records
+from subtally.storage.scratch import scratch_folder, scratch_table
 
 
 def employee_load_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from subtally.analytics import estimates, revenue, services
 from subtally.functions.periods import DayRange
 from subtally.plans import DEFAULT_REPORT_DATE
 from subtally.sources.inputs import Inputs
-from subtally.sources.scratch import scratch_table
+from subtally.storage.scratch import scratch_table
 
 
 def rolling_payers(

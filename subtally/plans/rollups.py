@@ -11,7 +11,7 @@ from subtally.jobs.rollup_tables import RollupTables, changed_rows
 from subtally.plans import DEFAULT_REPORT_DATE
 from subtally.reports import rollups
 from subtally.sources.inputs import Inputs
-from subtally.sources.scratch import scratch_folder, scratch_table
+from subtally.storage.scratch import scratch_folder, scratch_table
 
 
 def rollup_accumulated(
@@ -67,8 +67,7 @@ def refresh_daily_rollups(
 def rollup_corrections(
     spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Store the rollups as of the morning run, catch up with later arrivals, and list what
-    changed."""
+    """Store the rollups as of the morning run, catch up with late events, and list what changed."""
     events = Inputs(spark, data_dir).events()
     days = DayRange.report_history(report_date)
     tables = RollupTables(spark, scratch_folder(spark))

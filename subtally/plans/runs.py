@@ -13,7 +13,7 @@ from subtally.jobs import dated_reports, reporting
 from subtally.plans import DEFAULT_REPORT_DATE
 from subtally.reports import pack
 from subtally.sources.inputs import Inputs
-from subtally.sources.scratch import scratch_folder, scratch_table
+from subtally.storage.scratch import scratch_folder, scratch_table
 
 
 def daily_report_job(

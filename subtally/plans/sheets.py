@@ -13,7 +13,7 @@ from subtally.operators.reshape import column_labels, row_cells
 from subtally.plans import DEFAULT_REPORT_DATE
 from subtally.reports import channels, revenue, rollups, service_revenue, subscribers
 from subtally.sources.inputs import Inputs
-from subtally.sources.scratch import scratch_folder
+from subtally.storage.scratch import scratch_folder
 
 
 def daily_revenue(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.sources.inputs import Inputs
-from subtally.sources.scratch import scratch_folder
+from subtally.storage.scratch import scratch_folder
 from subtally.streaming.maintenance import ActivationStream, EmployeeStream
 from subtally.streaming.rollups import (
     CancelBurstStream,

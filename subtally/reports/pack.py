@@ -1,5 +1,6 @@
 """The report pack: four reports, PL01 to PL04, with six sheets between them."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.conventions import MONTH_TOTAL_LABEL, SUBSCRIBER_KINDS
-from subtally.functions.measures import MONEY, money_total
+from subtally.functions.measures import money_total
 from subtally.functions.periods import file_stamp
 from subtally.operators.reshape import lengthen, with_ordinal
 from subtally.reports import channels, revenue, service_revenue, subscribers
@@ -38,6 +39,15 @@ class Facts:
     channels: DataFrame
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """How a sheet's rows are ordered and named, and a pattern for the columns that it totals."""
+
+    order: list[Column]
+    row_name: Column
+    control_columns: str
+
+
 def build_sheets(facts: Facts, report_date: date) -> dict[str, DataFrame]:
     """The six sheets of one report date, by name."""
     grid = subscribers.service_day_grid(facts.subscriber_counts, facts.services, report_date)
@@ -55,25 +65,15 @@ def subscriber_sheet(kind: str) -> str:
     return f"{SUBSCRIBERS}_{kind}"
 
 
-def report_of(sheet: str) -> str:
-    """The report that a sheet belongs to."""
-    return sheet.partition("_")[0]
-
-
 def output_name(sheet: str, report_date: date | None) -> str:
-    """The name that a sheet's report is published under, like 'PL03_06112024' or, undated,
-    'PL03'."""
-    return f"{report_of(sheet)}_{file_stamp(report_date)}" if report_date else report_of(sheet)
+    """The name of the report that a sheet is published in, like 'PL03_06112024' or 'PL03'."""
+    report = sheet.partition("_")[0]
+    return f"{report}_{file_stamp(report_date)}" if report_date else report
 
 
 def sheet_order(sheet: str) -> list[Column]:
     """The order of a sheet's rows."""
-    return {
-        REVENUE: revenue.calendar_order,
-        SERVICE_REVENUE: service_revenue.listing_order,
-        SUBSCRIBERS: lambda: [F.asc_nulls_last("service_name")],
-        CHANNELS: lambda: [F.asc("row_no")],
-    }[report_of(sheet)]()
+    return _layout(sheet).order
 
 
 def measure_cells(sheets: Mapping[str, DataFrame]) -> DataFrame:
@@ -100,25 +100,34 @@ def control_totals(sheets: Mapping[str, DataFrame], report_date: date) -> DataFr
             F.lit(sheet).alias("sheet"),
             F.lit(output_name(sheet, report_date)).alias("output_name"),
             F.count("*").alias("row_count"),
-            money_total(_control_value(sheet, rows).cast(MONEY)).alias("measure_total"),
+            _control_total(sheet, rows).alias("measure_total"),
         )
         for sheet, rows in sheets.items()
     )
     return reduce(DataFrame.union, totals)
 
 
+def _layout(sheet: str) -> _Layout:
+    service = F.col("service_name")
+    if sheet == REVENUE:
+        month = F.format_string("%04d-%02d", "year", "month")
+        return _Layout(revenue.calendar_order(), month, control_columns="revenue")
+    if sheet == SERVICE_REVENUE:
+        return _Layout(service_revenue.listing_order(), service, control_columns=r"cur_\d\d")
+    if sheet == CHANNELS:
+        return _Layout([F.asc("row_no")], F.col("channel"), control_columns="quantity_month")
+    return _Layout([service.asc_nulls_last()], service, control_columns=r"d\d\d")
+
+
 def _cells(sheet: str, rows: DataFrame) -> DataFrame:
-    row_name = {
-        REVENUE: F.format_string("%04d-%02d", "year", "month"),
-        CHANNELS: F.col("channel"),
-    }.get(sheet, F.col("service_name"))
+    layout = _layout(sheet)
     day_label = F.col("specific_day") if sheet == SERVICE_REVENUE else F.lit(None).cast("string")
     measures = [name for name in rows.columns if name not in _KEY_COLUMNS]
     return (
-        with_ordinal(rows, sheet_order(sheet), "position")
+        with_ordinal(rows, layout.order, "position")
         .select(
             F.col("position").alias("row_no"),
-            row_name.alias("row_name"),
+            layout.row_name.alias("row_name"),
             day_label.alias("day_label"),
             *(F.col(name).cast("double") for name in measures),
         )
@@ -135,15 +144,9 @@ def _cells(sheet: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _control_value(sheet: str, rows: DataFrame) -> Column:
-    def across(prefix: str) -> Column:
-        cells = F.array(*(name for name in rows.columns if name.startswith(prefix)))
-        return F.aggregate(cells, F.lit(0).cast(MONEY), lambda a, b: (a + b).cast(MONEY))
-
-    if sheet == REVENUE:
-        return F.col("revenue")
-    if sheet == SERVICE_REVENUE:
-        return F.when(F.col("specific_day") == MONTH_TOTAL_LABEL, across("cur_"))
-    if sheet == CHANNELS:
-        return F.col("quantity_month")
-    return across("d")
+def _control_total(sheet: str, rows: DataFrame) -> Column:
+    pattern = _layout(sheet).control_columns
+    row_total = F.expr(" + ".join(name for name in rows.columns if re.fullmatch(pattern, name)))
+    # The revenue-by-service sheet shows every amount twice or more: by day, and in its subtotals.
+    counted = F.col("specific_day") == MONTH_TOTAL_LABEL if sheet == SERVICE_REVENUE else None
+    return money_total(row_total, where=counted)

@@ -28,8 +28,7 @@ def daily_revenue(postings: DataFrame, days: DayRange) -> DataFrame:
 
 
 def monthly_revenue_arpu(postings: DataFrame, days: DayRange) -> DataFrame:
-    """The revenue of every month of the range, in order, and its ratio to the summed
-    `abonnement`."""
+    """The revenue of every month of the range, in order, and its ratio to `abonnement`."""
     months = month_spine(postings.sparkSession, days)
     return (
         _fill(months, postings, days, month_start("created_at"))
@@ -68,8 +67,7 @@ def calendar_order() -> list[Column]:
 
 
 def month_to_date_summary(postings: DataFrame, report_dates: DayRange) -> DataFrame:
-    """For each report date, the month's revenue so far against the same days of the month
-    before."""
+    """Per report date, the month's revenue so far against the same days of the month before."""
     this_and_next_month = F.sequence("day", F.last_day(F.add_months("day", 1)))
     same_month = F.month("day") == F.month("report_date")
     return (

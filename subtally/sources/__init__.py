@@ -1 +1 @@
-"""Reading and writing: input tables, stored tables, CSV files, databases and SQL text."""
+"""Where rows come from: input tables, CSV deliveries, databases and SQL text."""

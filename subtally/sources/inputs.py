@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from subtally.operators.pruning import date_column
 from subtally.schemas import INPUT_TABLES, TIME_COLUMNS
-from subtally.sources.filesystem import FileSystem
-from subtally.sources.stored import StoredTable
+from subtally.storage.filesystem import FileSystem
+from subtally.storage.tables import StoredTable
 
 
 @dataclass(frozen=True)

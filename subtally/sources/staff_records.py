@@ -12,9 +12,9 @@ from subtally.conventions import EMPLOYEE_KEY
 from subtally.operators.joins import flag_members
 from subtally.operators.maintenance import NULL_KEY, REPEATED_KEY
 from subtally.schemas import EMPLOYEES
-from subtally.sources.filesystem import FileSystem
-from subtally.sources.scratch import scratch_folder
 from subtally.sources.strict_csv import BAD_FIELDS, parse_records, read_csv
+from subtally.storage.filesystem import FileSystem
+from subtally.storage.scratch import scratch_folder
 
 # How a record that cannot be read is reported to its sender.
 _UNREADABLE = {BAD_FIELDS: "bad_fields", EMPLOYEE_KEY: "bad_serial", "leave": "bad_leave"}

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from subtally.functions.evaluation import computed_once
 from subtally.operators.timeline import SLICE, UNCUT, Timeline
-from subtally.sources.scratch import pin
+from subtally.storage.scratch import pin
 
 BAD_FIELDS = "fields"
 

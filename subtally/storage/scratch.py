@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.session import runs_in_one_process
-from subtally.sources.filesystem import FileSystem
-from subtally.sources.stored import StoredTable
+from subtally.storage.filesystem import FileSystem
+from subtally.storage.tables import StoredTable
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -25,8 +25,8 @@ from pyspark.sql.types import StructType
 
 from subtally.functions.periods import Days
 from subtally.session import run_together, task_count
-from subtally.sources.filesystem import FileSystem
-from subtally.sources.formats import PARQUET, FileFormat
+from subtally.storage.filesystem import FileSystem
+from subtally.storage.formats import PARQUET, FileFormat
 
 _PERIOD = "period"
 _COMPACTION_WIDTH = 8

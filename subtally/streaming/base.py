@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from subtally.session import runs_in_one_process, task_count
-from subtally.sources.stored import StoredTable
+from subtally.storage.tables import StoredTable
 from subtally.streaming.state import advance_state
 
 # State lives on the executors' disks and is checkpointed as changes, so it can outgrow memory.
@@ -58,8 +58,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process `source` at an interval such as '5 minutes' or, without one, until it is
-        drained."""
+        """Process `source` at an interval such as '5 minutes', or else until it is drained."""
         rows = self.prepare(source)
         self.create_tables(rows)
         trigger = {"processingTime": every} if every else {"availableNow": True}

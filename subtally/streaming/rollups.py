@@ -100,8 +100,7 @@ class CancelBurstStream(WindowedEventStream):
 
 
 class RevenueStream(AggregateStream):
-    """Monthly revenue, summed daily payers (`abonnement`) and their ratio, however late charges
-    are."""
+    """Monthly revenue, summed daily payers (`abonnement`) and their ratio."""
 
     keys = ("month_start",)
 

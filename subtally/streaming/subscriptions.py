@@ -14,7 +14,7 @@ from subtally.functions.periods import DaySet, from_micros, to_micros
 from subtally.operators.events import SUBSCRIPTION, event_day, is_action, state_events
 from subtally.operators.joins import keep_members
 from subtally.schemas import FIRST_PAYMENTS, SUBSCRIBER_COUNT_CHANGES
-from subtally.sources.scratch import pinned
+from subtally.storage.scratch import pinned
 from subtally.streaming.base import BatchTable, StreamJob
 from subtally.streaming.state import advance_state, thin_out
 

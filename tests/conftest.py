@@ -6,7 +6,7 @@ import pytest
 from subtally.operators.timeline import MIN_SLICE_ROWS
 from subtally.session import build_session
 from subtally.sources.inputs import Inputs
-from subtally.sources.stored import StoredTable
+from subtally.storage.tables import StoredTable
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 

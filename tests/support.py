@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from subtally.schemas import INPUT_TABLES, SUBSCRIPTION_EVENTS
-from subtally.sources.filesystem import FileSystem
+from subtally.storage.filesystem import FileSystem
 
 at = datetime.fromisoformat
 

@@ -12,7 +12,7 @@ from subtally.jobs.rollup_tables import RollupTables
 from subtally.operators.reshape import column_labels, transpose
 from subtally.plans.runs_sql import DAILY_REPORT_CELLS
 from subtally.reports import pack
-from subtally.sources.formats import CSV
+from subtally.storage.formats import CSV
 from tests.support import (
     Stopped,
     assert_matches_sql,

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from subtally.jobs.exports import export_csv
 from subtally.schemas import EMPLOYEES
 from subtally.sources.database import configured_database, embedded_database
-from subtally.sources.formats import CSV
 from subtally.sources.sql_text import run_sql
 from subtally.sources.strict_csv import parse_records, read_csv, read_records
+from subtally.storage.formats import CSV
 from tests.awkward_tables import TEXTS
 from tests.support import frame, settings, sorted_rows, tuples
 

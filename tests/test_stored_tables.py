@@ -7,8 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from subtally.functions.periods import DayRange
-from subtally.sources import scratch
-from subtally.sources.stored import replace_tables
+from subtally.storage import scratch
+from subtally.storage.tables import replace_tables
 from tests.support import Stopped, frame, sorted_rows, stop_before_change
 
 JAN_30, JAN_31, FEB_1 = DayRange.of("2024-01-30", "2024-02-01")
