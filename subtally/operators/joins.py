@@ -11,6 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtally.session import task_count
+
+_MAX_SALTS = 1024
+_PROBES_PER_SALT = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to `rows` the other columns of `table`, which has one row per key. They are null where
@@ -18,6 +23,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _splittable_join(rows, table, keys, "left")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`lookup` for `rows` read straight from a table in which one row may repeat very often.
+
+    Copies compress so well that adaptive execution, which goes by bytes, overlooks them. So large
+    keys are found by probing, their rows are dealt out over salts, and their match is repeated for
+    each salt. About as many keys as there are salts can be large.
+    """
+    salts = min(task_count(rows.sparkSession), _MAX_SALTS)
+    key_hash = F.xxhash64(*keys)
+    probes = rows.sample(min(1.0, salts * _PROBES_PER_SALT / max(rows.count(), 1)), seed=0)
+    large = probes.groupBy(key_hash).count().where(F.col("count") >= _PROBES_PER_SALT).collect()
+    if not large:
+        return lookup(rows, table, keys)
+    own_salts = F.when(key_hash.isin([value for value, _ in large]), salts).otherwise(1)
+    return lookup(
+        rows.withColumn("_salt", F.pmod(F.hash(F.monotonically_increasing_id()), own_salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1))),
+        [*keys, "_salt"],
+    ).drop("_salt")
+
+
 def flag_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean `flag`: whether the row's key occurs in `members`, however often."""
     marked = members.select(*keys).distinct().withColumn(flag, F.lit(True))
@@ -30,10 +56,14 @@ def keep_members(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> Da
 
 
 def missing_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `batch` whose key does not occur in a much larger `table`. The table is narrowed
-    to the batch's keys first, which spares it a shuffle whenever the batch is small."""
-    present = keep_members(table.select(*keys), batch, keys).distinct()
-    return _splittable_join(batch, present, keys, "left_anti")
+    """The rows of `batch`, which has one per key, whose key is not in a much larger `table`.
+
+    The table is narrowed to the batch's keys. Spark does that at the scan if the batch is small,
+    and otherwise after merging each key's rows, so a large key is never shuffled whole.
+    """
+    keys = list(keys)
+    present = table.select(keys).distinct().join(batch, keys, "left_semi")
+    return batch.join(present, keys, "left_anti")
 
 
 def _splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.operators.joins import flag_members, lookup, missing_from
+from subtally.operators.joins import lookup, missing_from, salted_lookup
 from subtally.storage.scratch import pin
 
 NULL_KEY = "null_key"
@@ -137,8 +137,8 @@ def update_where_in(
         name: F.when(F.col("_matched"), value).otherwise(F.col(name))
         for name, value in assignments.items()
     }
-    flagged = flag_members(target, members, [key], "_matched")
-    return flagged.withColumns(updates).select(*target.columns)
+    matches = members.select(key).distinct().withColumn("_matched", F.lit(True))
+    return salted_lookup(target, matches, [key]).withColumns(updates).select(*target.columns)
 
 
 def keep_first(rows: DataFrame, key: str, order: str) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.analytics import customers
-from subtally.jobs.activation import Activation, remove_duplicate_accounts, with_account_count
+from subtally.jobs.activation import Activation, remove_duplicate_accounts
 from subtally.sources.inputs import Inputs
 from subtally.storage.scratch import scratch_folder, scratch_table
 
@@ -13,7 +13,7 @@ def activate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activate all waiting customers; returns each customer row's status and number of accounts."""
     job = Activation.open(Inputs(spark, data_dir), scratch_folder(spark))
     job.run()
-    return with_account_count(job.customers.read().select("id", "status"), job.accounts.read())
+    return job.customer_accounts()
 
 
 def activation_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from subtally.operators.joins import lookup
+from subtally.operators.joins import lookup, salted_lookup
 from subtally.operators.maintenance import upsert
 from subtally.plans import checks, revenue, rollups, sheets, subscribers
 from subtally.schemas import TIME_COLUMNS
@@ -108,6 +108,18 @@ def test_a_small_batch_is_upserted_without_shuffling_the_target(spark):
     assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
 
 
+def test_copies_of_one_row_and_null_keys_are_dealt_out_over_the_tasks(spark):
+    key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key"
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr(key)
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
+    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, NO_BROADCAST | fixed_tasks):
+        joined = salted_lookup(rows, sizes, ["key"]).withColumn("task", F.spark_partition_id())
+        result = joined.fillna(0, "size").toPandas()
+    assert result["size"].value_counts().to_dict() == {30_000: 30_000, 1: 30_000, 0: 30_000}
+    assert result.task.value_counts().max() < 90_000 / 8
+
+
 def test_a_lookup_against_an_aggregate_splits_a_large_key(spark):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
