@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.llm.corpus import read_table
+from subtally.llm.decontamination import find_contamination
 from subtally.llm.packing import pack_pieces, token_pieces
 from subtally.llm.secrets import BASE_RULES, DEFAULT_RULES, find_secrets
 from subtally.llm.sharding import assign_shards
+from subtally.llm.substring_dedup import remove_repeated_words
+from subtally.llm.suffix_dedup import remove_repeated_bytes
 
 SHARDS = 24
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -34,8 +37,7 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(F.transform(some, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    ids = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
-    return ids.join(found, "doc_id", "left").select(
+    return _ids(docs).join(found, "doc_id", "left").select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
@@ -59,6 +61,42 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: whether it is `contaminated`, by how many benchmark items, and the largest share
+    of an item's words that it holds."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    share = F.max(F.col("matched_words") / F.col("item_words"))
+    per_doc = found.groupBy("doc_id").agg(F.count("*").alias("n_items"), share.alias("matched_share"))
+    return (
+        _ids(docs)
+        .join(per_doc, "doc_id", "left")
+        .fillna(0)
+        .select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "matched_share")
+    )
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: what goes when 50-byte strings of earlier documents are removed, and a digest of
+    the bytes that stay."""
+    return remove_repeated_bytes(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: what goes when 13-word runs of earlier documents are removed, and a digest of
+    the words that stay, joined by single spaces."""
+    joined = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return remove_repeated_words(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(joined, 256).alias("kept_sha256")
+    )
+
+
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The `packing_manifest` of all documents."""
     return packing_manifest(read_table(spark, sf_dir, "documents"))
@@ -71,3 +109,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     pieces = token_pieces(docs, tokenizer_file)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
+def _ids(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long")).dropna().distinct()
