@@ -8,26 +8,31 @@ rebuilt between those. Fresh random ranks shrink even a long chain by a constant
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.operators.joins import lookup
+from subtally.operators.joins import lookup, salted_lookup
 from subtally.storage.scratch import pin
 
+_EDGES_PER_FILE = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between the ids `a` and `b`, each linked `node` with a `component` label that it
     shares with exactly the nodes that it is connected to."""
     edges = pin(_simplified(edges))
     passes = []
-    while not passes or not edges.isEmpty():
-        leaders = pin(_leaders(edges, pass_no=len(passes)))
+    while (remaining := edges.count()) or not passes:
+        # The graph shrinks with every pass, and the number of its files with it.
+        files = remaining // _EDGES_PER_FILE + 1
+        leaders = pin(_leaders(edges, pass_no=len(passes)).coalesce(files))
         passes.append(leaders)
-        edges = pin(_simplified(_relabelled(_relabelled(edges, "a", leaders), "b", leaders)))
+        edges = _relabelled(_relabelled(edges, "a", leaders), "b", leaders)
+        edges = pin(_simplified(edges).coalesce(files))
 
     # A leader's id is reused as a node of the next pass, so the label also names the pass.
     labels = None
     for number, leaders in reversed(list(enumerate(passes))):
         own = F.struct(F.lit(number).alias("pass_no"), "leader")
         if labels is not None:
-            leaders = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
+            leaders = salted_lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
             own = F.coalesce("component", own)
         labels = leaders.select("node", own.alias("component"))
     return labels
