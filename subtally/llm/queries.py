@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 from subtally.llm.corpus import read_table
 from subtally.llm.decontamination import find_contamination
+from subtally.llm.line_dedup import repeated_lines, without_lines
+from subtally.llm.near_dedup import near_duplicate_groups
+from subtally.llm.neighbours import build_index, nearest_neighbours
 from subtally.llm.packing import pack_pieces, token_pieces
+from subtally.llm.quality import score_quality
 from subtally.llm.secrets import BASE_RULES, DEFAULT_RULES, find_secrets
 from subtally.llm.sharding import assign_shards
 from subtally.llm.substring_dedup import remove_repeated_words
 from subtally.llm.suffix_dedup import remove_repeated_bytes
 
 SHARDS = 24
+QUERY_EVERY = 100
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -45,6 +50,11 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its group of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The manifest of 24 shards of nearly equal bytes, in which equal texts share a shard.
 
@@ -76,6 +86,12 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how likely it is to be good and to be toxic, and whether to `keep` it."""
+    docs = read_table(spark, sf_dir, "documents")
+    return score_quality(docs, read_table(spark, sf_dir, "labels"))
+
+
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: what goes when 50-byte strings of earlier documents are removed, and a digest of
     the bytes that stay."""
@@ -97,6 +113,22 @@ def repeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its text without the lines that nearly repeat earlier ones, and their number."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    n_lines = F.coalesce(F.regexp_count("doc.text", F.lit("\n")) + 1, F.lit(0)).cast("long")
+    return without_lines(docs, repeated_lines(docs)).select(
+        "doc.doc_id", n_lines.alias("n_lines"), "n_removed", "text"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest other vectors of each one whose id is divisible by 100."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(build_index(vectors), queries)
+
+
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The `packing_manifest` of all documents."""
     return packing_manifest(read_table(spark, sf_dir, "documents"))
