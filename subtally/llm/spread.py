@@ -17,14 +17,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """`pin` the rows in the shared folder, and let Spark drop the shuffle files that made them.
 
     Nothing reads those again, so a job of many steps needs local disk for its largest step only.
+    A session that has made its own choice about shuffle files keeps it.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
+    if settings.get(_DROP_SHUFFLE_FILES, None) is not None:
+        return pin(rows)
     settings.set(_DROP_SHUFFLE_FILES, "true")
     try:
         return pin(rows)
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+        settings.unset(_DROP_SHUFFLE_FILES)
 
 
 def with_rank(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
