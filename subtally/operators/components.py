@@ -11,21 +11,25 @@ from pyspark.sql import functions as F
 from subtally.operators.joins import lookup, salted_lookup
 from subtally.storage.scratch import pin
 
-_EDGES_PER_FILE = 100_000
+_EDGES_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between the ids `a` and `b`, each linked `node` with a `component` label that it
-    shares with exactly the nodes that it is connected to."""
-    edges = pin(_simplified(edges))
+    shares with exactly the nodes that it is connected to.
+
+    Where edges form stars, give the centre as `a`: the first pass folds every node onto one.
+    """
+    edges = pin(edges.where(F.col("a") != F.col("b")).select("a", "b"))
     passes = []
     while (remaining := edges.count()) or not passes:
-        # The graph shrinks with every pass, and the number of its files with it.
-        files = remaining // _EDGES_PER_FILE + 1
-        leaders = pin(_leaders(edges, pass_no=len(passes)).coalesce(files))
+        # The graph shrinks with every pass, and the number of its tasks with it.
+        tasks = remaining // _EDGES_PER_TASK + 1
+        edges = edges.coalesce(tasks)
+        leaders = pin(_leaders(edges, pass_no=len(passes))).coalesce(tasks)
         passes.append(leaders)
         edges = _relabelled(_relabelled(edges, "a", leaders), "b", leaders)
-        edges = pin(_simplified(edges).coalesce(files))
+        edges = pin(_simplified(edges)).coalesce(tasks)
 
     # A leader's id is reused as a node of the next pass, so the label also names the pass.
     labels = None
@@ -44,14 +48,14 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
-    """The first pass ranks by id, which folds a star around its smallest id in one step. Each later
-    ranking serves two passes: one moves any star's best node to its centre, the next folds it."""
-    seed = (pass_no + 1) // 2
+    """Each ranking serves two passes: one moves any star's best node to its centre, and the next
+    folds the star."""
 
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
+        return F.xxhash64(F.lit((pass_no + 1) // 2), node)
 
-    better_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
+    prefers_a = rank("a") <= rank("b") if pass_no else F.lit(True)
+    better_end = F.when(prefers_a, F.col("a")).otherwise(F.col("b"))
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("leader"))
         .groupBy("node")
