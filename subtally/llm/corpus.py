@@ -10,7 +10,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtally.llm.spread import materialize
+from subtally.llm.spread import join_sifted, materialize
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,6 +38,13 @@ def document_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The `docs`, of one row per id and with all their columns, whose id is not in `dropped`."""
+    wrapped = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("doc"))
+    ids = materialize(dropped.select("doc_id").distinct())
+    return join_sifted(wrapped, ids, "doc_id", "left_anti").select("doc.*")
+
+
 def text_or_empty() -> Column:
     """The `text` column, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.llm.arrays import bounds_of, text_chunks, window_fits, window_hashes
-from subtally.llm.corpus import document_texts, one_row_per_id, text_or_empty
+from subtally.llm.corpus import document_texts, one_row_per_id, text_or_empty, without_documents
 from subtally.llm.spread import bit_at, materialize
 from subtally.llm.templates import Kind, Templates, templates_of
 
@@ -24,9 +24,7 @@ _WINDOW = "hash long, start long, words array<long>, kinds array<byte>, n_words
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents, with all their columns, in which `find_contamination` finds nothing."""
     docs = one_row_per_id(docs)
-    flagged = find_contamination(docs, benchmark, **options).select("doc_id").distinct()
-    flagged = materialize(flagged)
-    return docs.join(flagged, docs["doc_id"] == flagged["doc_id"], "left_anti")
+    return without_documents(docs, find_contamination(docs, benchmark, **options))
 
 
 def find_contamination(

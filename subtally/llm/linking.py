@@ -68,7 +68,7 @@ def linked_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
             undecided = _in_mixed_buckets(finer)
         further = _verified(_pairs_across_groups(undecided, similarity), similarity)
         if not further.isEmpty():
-            components = materialize(connected_components(links.unionByName(further)))
+            components = materialize(connected_components(links.union(further.select("b", "a"))))
 
     firsts = components.groupBy("component").agg(
         F.min("node").alias("first"), F.count("*").alias("count")

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.llm.arrays import text_chunks
-from subtally.llm.corpus import document_texts, one_row_per_id, text_digest
+from subtally.llm.corpus import document_texts, one_row_per_id, text_digest, without_documents
 from subtally.llm.linking import Similarity, linked_groups
 from subtally.llm.sketches import band_keys, shingle_hashes, shingle_set, similarity_sketches
-from subtally.llm.spread import join_counted, materialize, sift
+from subtally.llm.spread import join_counted, join_sifted, materialize, sift
 
 _BAND_ROWS = 4
 
@@ -26,8 +26,7 @@ _BAND_ROWS = 4
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The documents, with all their columns, that `near_duplicate_groups` keeps."""
     docs = one_row_per_id(docs)
-    later = materialize(near_duplicate_groups(docs, **options).where(~F.col("kept")).select("doc_id"))
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    return without_documents(docs, near_duplicate_groups(docs, **options).where(~F.col("kept")))
 
 
 def near_duplicate_groups(
@@ -123,7 +122,7 @@ class _Jaccard(Similarity):
 
     def texts_of(self, nodes: DataFrame) -> DataFrame:
         texts = self.texts.select(F.col("doc_id").alias("node"), F.col("text").cast("binary"))
-        return sift(texts, nodes, "node").join(nodes.select("node").distinct(), "node")
+        return join_sifted(texts, nodes.select("node").distinct(), "node")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         width, threshold = self.shingle_words, self.threshold

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from subtally.llm.arrays import binary_column, text_chunks
-from subtally.llm.corpus import one_row_per_id, text_or_empty
+from subtally.llm.corpus import one_row_per_id, text_or_empty, without_documents
 from subtally.llm.cotraining import CoTrained, co_train
 from subtally.llm.quality_features import content_features, distinct_terms, metadata_features
 from subtally.llm.spread import materialize
@@ -31,8 +31,7 @@ _HELD_OUT_EVERY = 5
 def keep_good_documents(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """The documents, with all their columns, that `score_quality` keeps."""
     docs = one_row_per_id(docs)
-    rejected = materialize(score_quality(docs, labels, **options).where(~F.col("keep")).select("doc_id"))
-    return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
+    return without_documents(docs, score_quality(docs, labels, **options).where(~F.col("keep")))
 
 
 def score_quality(

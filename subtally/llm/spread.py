@@ -52,8 +52,9 @@ def with_rank(rows: DataFrame, group: str, identity: Sequence[str], name: str) -
     )
 
 
-def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def sift(rows: DataFrame, wanted: DataFrame, key: str, rest: bool = False) -> DataFrame:
     """All `rows` whose `key` occurs in `wanted`, and perhaps others, without a shuffle of `rows`.
+    With `rest`, exactly the remaining rows.
 
     This narrows a wide table ahead of an exact join. What is broadcast is a Bloom filter of at most
     2^18 words; with many millions of wanted keys it lets more rows through, but never grows.
@@ -63,7 +64,20 @@ def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     bits = bit_at(hashed).bitwiseOR(bit_at(F.shiftright(hashed, 6)))
     sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    return rows.join(F.broadcast(sieve), passes, "left_anti" if rest else "left_semi")
+
+
+def join_sifted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, left or anti join of wide `rows` with a narrow `table`, each with one row per `key`,
+    that shuffles only the rows that may match.
+
+    The join is always a merge, so the plan is the same at every size: a table of lists is far
+    larger in memory than the file size by which Spark would choose to broadcast it.
+    """
+    joined = sift(rows, table, key).join(table.hint("merge"), key, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(sift(rows, table, key, rest=True), allowMissingColumns=True)
 
 
 def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
