@@ -1,37 +1,43 @@
 """Keeps one occurrence of each group of nearly equal lines, with built-in functions only.
 
-A line is normalised to its words in lower case, and gets a 128-bit SimHash of the distinct ones.
-Fingerprints that differ in at most three bits agree on one of their four 32-bit blocks, so lines
-are joined on those blocks. Blocks of that length stay selective among billions of lines. Candidates
-are confirmed by edit distance, and links are followed to whole groups.
+A line is normalised to its words in lower case, and gets a 64-bit SimHash of the distinct ones.
+Fingerprints that differ in at most two bits agree on two of their four 16-bit blocks, so lines are
+joined on each pair of blocks (Manku et al., "Detecting near-duplicates for web crawling", 2007). Such
+32-bit keys stay selective among billions of lines. Candidates are confirmed by edit distance, and
+links are followed to whole groups.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtally.functions.evaluation import computed_once
 from subtally.llm.corpus import document_texts, one_row_per_id
 from subtally.llm.linking import Similarity, linked_groups
-from subtally.llm.spread import join_counted, materialize, sift
+from subtally.llm.spread import join_counted, join_sifted, materialize, sift
 
 # Bits are counted four to a long, in lanes of 16 bits that must keep their top bit clear.
 _LANE_BITS = 16
 _LANE_ONES = 0x0001_0001_0001_0001
 _MAJORITY_BIT = 14
 _MAX_FEATURES = (1 << _MAJORITY_BIT) - 1
-_PIECE_WORDS = 256
+
+_PIECE_WORDS = 128
+_WORD = r"\p{IsAlphabetic}+"
 
 
 def repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.9, max_distance: int = 24
+    docs: DataFrame, min_similarity: float = 0.9, max_distance: int = 12
 ) -> DataFrame:
     """The `doc_id` and `line_no`, from 0, of every line but the first of its group.
 
     Lines end at line feeds, and first means by id, then by number. Words are runs of letters, so
     lines that differ only in case, digits, punctuation or spacing are equal. Other lines are linked
-    if their fingerprints share a block and differ in at most `max_distance` bits, and the edit
+    if their fingerprints share two blocks and differ in at most `max_distance` bits, and the edit
     distance of their normalised forms is at most 1 - `min_similarity` of the longer one.
 
     Lines without letters, and so null and empty texts, are never reported. Rows without an id are
@@ -39,21 +45,25 @@ def repeated_lines(
     """
     texts = document_texts(docs)
     occurrences = materialize(fingerprinted_lines(texts))
+    node = F.struct("doc_id", "line_no")
     forms = materialize(
-        occurrences.groupBy("form").agg(
-            F.min(F.struct("node", "hint")).alias("first"), F.count("*").alias("count")
+        occurrences.groupBy("digest", "check", "length", "simhash").agg(
+            F.min(node).alias("first"), F.count("*").alias("count")
         )
-    ).select("form", "count", "first.*")
-    copied = forms.where(F.col("count") > 1).select("form", "count", F.col("node").alias("first"))
-    copies = join_counted(sift(occurrences.drop("hint"), copied, "form"), copied, "form", "count")
-
-    halves = [F.col("hint.high"), F.col("hint.low")]
-    blocks = [F.shiftright(half, bits).bitwiseAND(0xFFFFFFFF) for half in halves for bits in (0, 32)]
-    buckets = F.array(*(block * len(blocks) + number for number, block in enumerate(blocks)))
-    variants = linked_groups(
-        forms.select(F.explode(buckets).alias("bucket"), "node", "hint"),
-        _EditSimilarity(texts, min_similarity, max_distance),
     )
+    form = F.struct("digest", "check").alias("form")
+    copied = forms.where(F.col("count") > 1).select(form, "count", "first")
+    copies = sift(occurrences.select(form, node.alias("node")), copied, "form")
+    copies = join_counted(copies, copied, "form", "count")
+
+    blocks = [F.shiftright("simhash", bits).bitwiseAND(0xFFFF) for bits in range(0, 64, 16)]
+    buckets = [(n << 32) + F.shiftleft(a, 16) + b for n, (a, b) in enumerate(combinations(blocks, 2))]
+    members = forms.select(
+        F.explode(F.array(*buckets)).alias("bucket"),
+        F.col("first").alias("node"),
+        F.struct("length", "simhash").alias("hint"),
+    )
+    variants = linked_groups(members, _EditSimilarity(texts, min_similarity, max_distance))
     later = copies.select(*variants.columns).union(variants).where(F.col("node") != F.col("first"))
     return later.select("node.doc_id", "node.line_no")
 
@@ -64,10 +74,9 @@ def without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     gone = materialize(lines.groupBy("doc_id").agg(F.collect_list("line_no").alias("gone")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     rewritten = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
+    docs = one_row_per_id(docs).select(F.col("doc_id").cast("long"), F.struct("*").alias("doc"))
     return (
-        one_row_per_id(docs)
-        .select("doc_id", F.struct("*").alias("doc"))
-        .join(gone, "doc_id", "left")
+        join_sifted(docs, gone, "doc_id", "left")
         .withColumn("lines", F.when(F.col("gone").isNotNull(), F.split("doc.text", "\n")))
         .select(
             "doc",
@@ -78,54 +87,49 @@ def without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def fingerprinted_lines(texts: DataFrame) -> DataFrame:
-    """For each line with letters: its place as `node`, a 128-bit digest of its normalised `form`,
-    and as `hint` that form's length and the `high` and `low` half of its SimHash.
+    """For each line with letters: `doc_id`, `line_no`, and of its normalised form the `length`, the
+    `simhash`, and two hashes, `digest` and `check`, that together identify it.
 
     The few lines with over 16,383 distinct words are described by those with the least hashes.
     """
-    hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
-    fewest = F.slice(F.sort_array("hashes"), 1, _MAX_FEATURES)
-    halves = {"high": F.col("feature"), "low": F.xxhash64("feature")}
+    by_hash = F.sort_array(F.transform("words", lambda word: F.struct(F.hash(word), word.alias("word"))))
+    fewest = F.slice(by_hash["word"], 1, _MAX_FEATURES)
     counters = [
-        F.sum(F.shiftright(half, shift).bitwiseAND(_LANE_ONES)).alias(f"{half}_{shift}")
-        for half in halves
+        F.sum(F.shiftright("feature", shift).bitwiseAND(_LANE_ONES)).alias(f"votes_{shift}")
         for shift in range(_LANE_BITS)
     ]
+    keys = ["doc_id", "line_no", "digest", "check", "length"]
     return (
         _lines(texts)
-        .select("doc_id", "line_no", _words("line").alias("words"))
-        .select("doc_id", "line_no", F.concat_ws(" ", "words").alias("form"), hashes.alias("hashes"))
-        .select(
-            "doc_id",
-            "line_no",
-            F.xxhash64("form").alias("digest"),
-            F.xxhash64(F.lit(1), "form").alias("check"),
-            F.length("form").alias("length"),
-            F.when(F.size("hashes") > _MAX_FEATURES, fewest).otherwise(F.col("hashes")).alias("features"),
+        .where(F.col("line").rlike(_WORD))
+        .withColumn("words", _words("line"))
+        .withColumns({"form": F.array_join("words", " "), "words": F.array_distinct("words")})
+        .withColumns(
+            {
+                "digest": F.xxhash64("form"),
+                "check": F.xxhash64(F.lit(1), "form"),
+                "length": F.length("form"),
+                "words": F.when(F.size("words") > _MAX_FEATURES, fewest).otherwise(F.col("words")),
+            }
         )
         # An inner explode would have the optimizer split each line again to test for emptiness.
-        .withColumn("feature", F.explode_outer("features"))
-        .withColumns(halves)
-        .groupBy("doc_id", "line_no", "digest", "check", "length")
-        .agg(F.count("feature").alias("n_features"), *counters)
-        .where(F.col("n_features") > 0)
-        .select(
-            F.struct("doc_id", "line_no").alias("node"),
-            F.struct("digest", "check").alias("form"),
-            F.struct("length", *(_majority(half).alias(half) for half in halves)).alias("hint"),
-        )
+        .select(*keys, F.explode_outer("words").alias("word"))
+        .select(*keys, F.xxhash64("word").alias("feature"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n_features"), *counters)
+        .select(*keys, _majority().alias("simhash"))
     )
 
 
-def _majority(half: str) -> Column:
+def _majority() -> Column:
     """Tops each lane up so that it reaches the majority bit if over half the features set it."""
     top_up = ((1 << _MAJORITY_BIT) - 1 - F.shiftright("n_features", 1)) * _LANE_ONES
 
-    def votes(shift: int) -> Column:
-        reached = F.shiftright(F.col(f"{half}_{shift}") + top_up, _MAJORITY_BIT)
+    def outcome(shift: int) -> Column:
+        reached = F.shiftright(F.col(f"votes_{shift}") + top_up, _MAJORITY_BIT)
         return F.shiftleft(reached.bitwiseAND(_LANE_ONES), shift)
 
-    return reduce(lambda left, right: left.bitwiseOR(right), map(votes, range(_LANE_BITS)))
+    return reduce(lambda left, right: left.bitwiseOR(right), map(outcome, range(_LANE_BITS)))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -133,7 +137,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _words(line: str | Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
 def _total(numbers: Column) -> Column:
@@ -147,7 +151,7 @@ class _EditSimilarity(Similarity):
     max_distance: int
 
     def may_link(self, hint_a: Column, hint_b: Column) -> Column:
-        bits = sum(F.bit_count(hint_a[half].bitwiseXOR(hint_b[half])) for half in ("high", "low"))
+        bits = F.bit_count(hint_a["simhash"].bitwiseXOR(hint_b["simhash"]))
         lengths = hint_a["length"], hint_b["length"]
         return (bits <= self.max_distance) & (F.abs(lengths[0] - lengths[1]) <= self._edits(*lengths))
 
@@ -155,8 +159,7 @@ class _EditSimilarity(Similarity):
         places = nodes.select("node.*")
         wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
         return (
-            sift(self.texts, places, "doc_id")
-            .join(wanted, "doc_id")
+            join_sifted(self.texts, wanted, "doc_id")
             .select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
             .withColumn("line_no", F.explode("wanted"))
             .select(
@@ -166,32 +169,46 @@ class _EditSimilarity(Similarity):
         )
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """Edit distance takes quadratic time, so two upper bounds on it are tried first: replacing
-        the words that differ in place, and editing corresponding pieces of a long line apart."""
-        words_a, words_b, allowed = F.col("words_a"), F.col("words_b"), F.col("allowed")
+        """Edit distance takes quadratic time. So it is computed only between the words that the lines
+        start and end with in common, and only if two upper bounds on it are too high: replacing the
+        words that differ in place, and editing corresponding pieces of a long stretch apart."""
+        words_a, words_b, allowed = F.col("words.a"), F.col("words.b"), F.col("allowed")
+
+        def both(function: Callable[[str], Column]) -> Column:
+            return computed_once(F.struct(*(function(side).alias(side) for side in "ab")))
+
+        def in_common(a: Column, b: Column) -> Column:
+            same = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
+            return F.array_position(F.array_append(same, False), False).cast("int") - 1
+
+        def middle(side: str) -> Column:
+            words = F.col("words")[side]
+            return F.slice(words, F.col("head") + 1, F.size(words) - F.col("head") - F.col("tail"))
 
         def replaced(a: Column, b: Column) -> Column:
             return F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1)
 
-        def piece(words: Column, start: Column) -> Column:
-            return F.concat_ws(" ", F.slice(words, start, _PIECE_WORDS), F.lit(""))
+        def spelt(words: Column) -> Column:
+            return F.concat_ws(" ", words, F.lit(""))
 
         most_words = F.greatest(F.size(words_a), F.size(words_b))
+        fewest_words = F.least(F.size(words_a), F.size(words_b))
+        tail = F.least(in_common(F.reverse(words_a), F.reverse(words_b)), fewest_words - F.col("head"))
         by_piece = F.transform(
             F.sequence(F.lit(1), most_words, F.lit(_PIECE_WORDS)),
-            lambda start: F.levenshtein(piece(words_a, start), piece(words_b, start)),
+            lambda at: F.levenshtein(*(spelt(F.slice(w, at, _PIECE_WORDS)) for w in (words_a, words_b))),
         )
-        exact = F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), allowed)
         is_close = (
             F.when(_total(F.zip_with(words_a, words_b, replaced)) <= allowed, True)
             .when((most_words > 8 * _PIECE_WORDS) & (_total(by_piece) <= allowed), True)
-            .otherwise(exact >= 0)
+            .otherwise(F.call_function("levenshtein", spelt(words_a), spelt(words_b), allowed) >= 0)
         )
-        # Made by a generator, the word lists are not inlined into the loops that read them.
-        split = F.struct(*(F.split(f"text_{side}", " ").alias(f"words_{side}") for side in "ab"))
         return (
-            pairs.select("*", F.inline(F.array(split)))
-            .withColumn("allowed", self._edits(F.length("text_a"), F.length("text_b")))
+            pairs.withColumn("allowed", self._edits(F.length("text_a"), F.length("text_b")))
+            .withColumn("words", both(lambda side: F.split(f"text_{side}", " ")))
+            .withColumn("head", in_common(words_a, words_b))
+            .withColumn("tail", tail)
+            .withColumn("words", both(middle))
             .where(is_close)
             .select("a", "b")
         )

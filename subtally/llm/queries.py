@@ -116,7 +116,8 @@ def repeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its text without the lines that nearly repeat earlier ones, and their number."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    n_lines = F.coalesce(F.regexp_count("doc.text", F.lit("\n")) + 1, F.lit(0)).cast("long")
+    breaks = F.octet_length("doc.text") - F.octet_length(F.replace("doc.text", F.lit("\n")))
+    n_lines = F.coalesce(breaks + 1, F.lit(0)).cast("long")
     return without_lines(docs, repeated_lines(docs)).select(
         "doc.doc_id", n_lines.alias("n_lines"), "n_removed", "text"
     )

@@ -14,16 +14,14 @@ def normalised(line: str) -> str:
 
 def simhash(form: str) -> int:
     """Bit by bit, with the hash function and seed that Spark uses."""
-    high = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(form.split())]
-    hashes = [h << 64 | xxhash.xxh64_intdigest(h.to_bytes(8, "little"), 42) for h in high]
-    return sum(1 << bit for bit in range(128) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(form.split())]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
 def test_fingerprints_are_the_majority_of_each_bit_and_need_no_python(spark):
     lines = ["One", "two words", "Two, two 22 WORDS again!", prose(1, 200), prose(2, 5001)]
     fingerprints = fingerprinted_lines(documents(spark, ["\n".join([*lines, "", "1 + 2"])]))
-    found = {row.node.line_no: row.hint for row in fingerprints.collect()}
-    assert {n: (each.high % 2**64) << 64 | each.low % 2**64 for n, each in found.items()} == {
+    assert {row.line_no: row.simhash % 2**64 for row in fingerprints.collect()} == {
         n: simhash(normalised(line)) for n, line in enumerate(lines)
     }
     assert not re.search("Python|Arrow|Pandas", executed_plan(fingerprints))
@@ -47,7 +45,8 @@ def test_one_line_of_each_group_stays_as_comparing_all_pairs_has_it(spark):
 
     def is_linked(a: tuple, b: tuple) -> bool:
         differing = fingerprints[a] ^ fingerprints[b]
-        if all(differing >> at & 0xFFFFFFFF for at in (0, 32, 64, 96)) or differing.bit_count() > 24:
+        equal_blocks = sum(differing >> at & 0xFFFF == 0 for at in (0, 16, 32, 48))
+        if equal_blocks < 2 or differing.bit_count() > 12:
             return False
         plain = [forms[node].replace("é", "E") for node in (a, b)]
         return 10 * duckdb.execute("SELECT levenshtein(?, ?)", plain).fetchone()[0] <= max(map(len, plain))
