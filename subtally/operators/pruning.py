@@ -5,9 +5,13 @@ anything by it. Large tables are therefore partitioned by the date of their time
 column's name plus `_date`. Tables without such a column give the same results.
 """
 
-from pyspark.sql import DataFrame
+from datetime import MAXYEAR, MINYEAR
 
-from subtally.functions.periods import Days
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from subtally.functions.periods import Days, DaySet
+from subtally.session import task_count
 
 
 def date_column(time_column: str) -> str:
@@ -20,3 +24,22 @@ def on_days(rows: DataFrame, time_column: str, days: Days) -> DataFrame:
     if date_column(time_column) in rows.columns:
         rows = rows.where(days.contains(date_column(time_column)))
     return rows.where(days.contains(time_column))
+
+
+def days_in(rows: DataFrame, day: Column | str = "day") -> DaySet:
+    """The distinct values of a date column that lie within the calendar."""
+    days = rows.select(day).toDF("day").where(F.year("day").between(MINYEAR, MAXYEAR))
+    return DaySet(row.day for row in days.distinct().collect())
+
+
+def with_date_column(rows: DataFrame, time_column: str) -> DataFrame:
+    """Add the date column unless the table has it, so that SQL text can always filter on it."""
+    name = date_column(time_column)
+    return rows if name in rows.columns else rows.withColumn(name, F.to_date(time_column))
+
+
+def in_day_order(rows: DataFrame, time_column: str) -> DataFrame:
+    """Deal rows to tasks by day, for writing few files per day. A large day gets several tasks."""
+    return rows.repartitionByRange(
+        task_count(rows.sparkSession), F.to_date(time_column), F.xxhash64(*rows.columns)
+    )

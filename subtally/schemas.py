@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -34,6 +35,7 @@ SUBSCRIPTION_EVENTS = _table(
 )
 SERVICES = _table(service_name=_TEXT, status=_INT)
 CHANNELS = _table(channel=_TEXT, status=_INT)
+SERVICE_BUNDLES = _table(bundle_name=_TEXT, service_name=_TEXT)
 REVENUE_POSTINGS = _table(created_at=_TIME, revenue=_AMOUNT, abonnement=_LONG)
 SUBSCRIBER_COUNTS = _table(service_name=_TEXT, quantity=_LONG, created_at=_TIME, kind=_TEXT)
 CHANNEL_DAILY = _table(channel=_TEXT, quantity=_LONG, created_at=_TIME)
@@ -47,6 +49,9 @@ CUSTOMERS = _table(
     created_at=_TIME,
     note=_TEXT,
 )
+DELIVERED_CUSTOMERS = StructType(
+    [*CUSTOMERS, *_table(delivery=_INT, delivered_status=_TEXT, activated_in=_INT)]
+)
 ACCOUNTS = _table(customer_id=_LONG, opened_at=_TIME)
 ACTIVATION_STAGING = _table(id=_LONG)
 EMPLOYEES = _table(
@@ -60,8 +65,9 @@ EMPLOYEE_RECORDS = _table(
     record_id=_LONG, delivery=_INT, file_name=_TEXT, record_no=_INT, raw_record=_TEXT
 )
 
-SUBSCRIBER_COUNT_CHANGES = _table(
-    service_name=_TEXT, active_subscribers=_LONG, former_subscribers=_LONG, micros=_LONG
+MONTHLY_CHARGES = _table(month_start=DateType(), revenue=DecimalType(28, 2), abonnement=_LONG)
+SERVICE_SUBSCRIBERS = _table(
+    service_name=_TEXT, active_subscribers=_LONG, former_subscribers=_LONG, last_event_at=_TIME
 )
 FIRST_PAYMENTS = _table(
     event_id=_LONG,
@@ -78,6 +84,7 @@ INPUT_TABLES = {
     "subscription_events": SUBSCRIPTION_EVENTS,
     "services": SERVICES,
     "channels": CHANNELS,
+    "service_bundles": SERVICE_BUNDLES,
     "revenue_postings": REVENUE_POSTINGS,
     "subscriber_counts": SUBSCRIBER_COUNTS,
     "channel_daily": CHANNEL_DAILY,

@@ -1,4 +1,7 @@
-"""The input tables: one Parquet file or folder per table, named `<table>.parquet`."""
+"""The input tables: one Parquet file or folder per table, named `<table>.parquet`.
+
+A table that is imported again and again is instead kept as a stored table in `imported/<table>`.
+"""
 
 from dataclasses import dataclass
 
@@ -6,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from subtally.operators.pruning import date_column
+from subtally.functions.periods import DayRange
+from subtally.operators.pruning import date_column, in_day_order
 from subtally.schemas import INPUT_TABLES, TIME_COLUMNS
 from subtally.storage.filesystem import FileSystem
-from subtally.storage.tables import StoredTable
+from subtally.storage.scratch import pinned
+from subtally.storage.tables import StoredTable, labelled_by_day, stored_day
 
 
 @dataclass(frozen=True)
@@ -21,7 +26,12 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """A whole table. Its files are listed now, so later arrivals do not change the result."""
-        return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
+        imported = self._imported(table)
+        if not imported.exists():
+            return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
+        if (time := TIME_COLUMNS.get(table)) and imported.paths():
+            return imported.read().withColumn(date_column(time), stored_day())
+        return imported.read()
 
     def events(self) -> DataFrame:
         """The raw event log."""
@@ -29,6 +39,8 @@ class Inputs:
 
     def stream(self, table: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """A table as a stream of its files. A backlog is worked off in batches of bounded size."""
+        if self._imported(table).exists():
+            raise ValueError(f"{table} is imported, so its rows get replaced and cannot be streamed")
         declared, path = INPUT_TABLES[table], self.path(table)
         if FileSystem(self.spark, path).is_file(path):
             # The file source accepts a single file only when it is given as a pattern.
@@ -43,21 +55,45 @@ class Inputs:
     def add(self, table: str, rows: DataFrame) -> None:
         """Write an input table that does not exist yet, with its declared columns and types. Fact
         tables are partitioned by date."""
-        columns = [rows[c.name].cast(c.dataType).alias(c.name) for c in INPUT_TABLES[table]]
-        writer = rows.select(columns).write
+        rows = _declared(table, rows)
+        writer = rows.write
         if time := TIME_COLUMNS.get(table):
-            dated = rows.select(*columns, F.to_date(time).alias(date_column(time)))
+            dated = rows.withColumn(date_column(time), F.to_date(time))
             writer = dated.hint("rebalance", date_column(time)).write.partitionBy(date_column(time))
         writer.parquet(self.path(table))
 
+    def replace(self, table: str, rows: DataFrame, days: DayRange | None = None) -> None:
+        """Make `rows` the content of an imported table, or of those `days` of a fact table."""
+        imported, rows = self._imported(table), _declared(table, rows)
+        if FileSystem(self.spark, self.folder).exists(self.path(table)):
+            raise FileExistsError(f"an import would hide {self.path(table)}")
+        if (time := TIME_COLUMNS.get(table)) is None:
+            imported.replace(rows)
+            return
+        replaced = {day.isoformat() for day in days} if days else None
+        with pinned(rows.where(days.contains(time)) if days else rows) as fetched:
+            imported.write_parts(labelled_by_day(in_day_order(fetched, time), time), replaced)
+
     def as_stored(self, table: str, folder: str) -> StoredTable:
         """The stored table in `folder`. If it is new, it starts from the input table's files,
         which are neither copied nor ever changed."""
         stored = StoredTable(self.spark, folder)
         if not stored.exists():
-            stored.adopt([self.path(table)], INPUT_TABLES[table])
+            stored.adopt(self.paths(table), INPUT_TABLES[table])
         return stored
 
+    def paths(self, table: str) -> list[str]:
+        """The files or folders that hold a table's current rows."""
+        imported = self._imported(table)
+        return imported.paths() if imported.exists() else [self.path(table)]
+
     def path(self, table: str) -> str:
-        """Where a table lies."""
+        """Where a table lies unless it is imported."""
         return f"{self.folder}/{table}.parquet"
+
+    def _imported(self, table: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/imported/{table}")
+
+
+def _declared(table: str, rows: DataFrame) -> DataFrame:
+    return rows.select(*(rows[c.name].cast(c.dataType).alias(c.name) for c in INPUT_TABLES[table]))

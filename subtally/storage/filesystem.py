@@ -11,7 +11,8 @@ class FileSystem:
     """The Hadoop file system that holds `location`: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -47,17 +48,33 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def first_line(self, path: str) -> str:
+        """The first line of a UTF-8 file of any size."""
+        decoded = self._java("java.io.InputStreamReader")(self._files.open(self._path(path)), "UTF-8")
         try:
-            stream.write(text.encode())
+            return self._java("java.io.BufferedReader")(decoded).readLine()
         finally:
-            stream.close()
-        if self.exists(path) or not self._files.rename(draft, self._path(path)):
+            decoded.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
+        draft = self._draft(path, text)
+        if self.exists(path) or not self._files.rename(self._path(draft), self._path(path)):
             raise FileExistsError(path)
 
+    def replace_text(self, path: str, text: str) -> None:
+        """`create_text` for a file that may exist."""
+        self.move_over(self._draft(path, text), path)
+
+    def move_over(self, source: str, target: str) -> None:
+        """Make a file the new content of `target`, in one step where the file system can."""
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        self._java("org.apache.hadoop.fs.FileUtil").rename(
+            self._files, self._path(source), self._path(target), options
+        )
+
     def folder_until_exit(self, parent: str) -> str:
         """Make a folder with a fresh name in `parent`. It is removed when the application ends."""
         folder = self._new_folder(parent)
@@ -65,15 +82,29 @@ class FileSystem:
         return folder
 
     @contextmanager
-    def folder_for_block(self, parent: str) -> Iterator[str]:
+    def folder_for_block(self, parent: str, prefix: str = "subtally") -> Iterator[str]:
         """Make a folder with a fresh name in `parent`, and remove it again after the block."""
-        folder = self._new_folder(parent)
+        folder = self._new_folder(parent, prefix)
         try:
             yield folder
         finally:
             self._files.delete(self._path(folder), True)
 
-    def _new_folder(self, parent: str) -> str:
-        folder = f"{parent}/subtally-{uuid4().hex}"
+    def _new_folder(self, parent: str, prefix: str = "subtally") -> str:
+        folder = f"{parent}/{prefix}-{uuid4().hex}"
         self._files.mkdirs(self._path(folder))
         return folder
+
+    def _draft(self, path: str, text: str) -> str:
+        """The leading underscore hides the draft from Spark's readers."""
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/_{name}.{uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return draft
+
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, name)

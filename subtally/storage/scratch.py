@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from subtally.session import runs_in_one_process
 from subtally.storage.filesystem import FileSystem
 from subtally.storage.tables import StoredTable
 
+_BLOCK_FOLDER: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
@@ -28,20 +32,30 @@ def pin(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes values that could differ between two evaluations, and gives the
     optimizer the true size of the rows.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+    block = _BLOCK_FOLDER.get()
+    folder = f"{block or scratch_folder(rows.sparkSession)}/{uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def pinned(rows: DataFrame) -> Iterator[DataFrame]:
-    """`pin` for the length of a block, for jobs that run too long to leave scratch tables lying."""
-    root = _shared_folder(rows.sparkSession)
-    with FileSystem(rows.sparkSession, root).folder_for_block(root) as folder:
-        yield _write_and_read(rows, folder)
+def passing_pins(spark: SparkSession) -> Iterator[None]:
+    """Whatever this thread pins in the block is removed after it. Jobs that run for long use this
+    so as not to leave scratch tables lying."""
+    root = _shared_folder(spark)
+    with FileSystem(spark, root).folder_for_block(root) as folder:
+        outer = _BLOCK_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _BLOCK_FOLDER.reset(outer)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+@contextmanager
+def pinned(rows: DataFrame) -> Iterator[DataFrame]:
+    """`pin` the rows within a block of `passing_pins`."""
+    with passing_pins(rows.sparkSession):
+        yield pin(rows)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 from functools import partial
 from uuid import uuid4
 
@@ -23,22 +24,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from subtally.functions.periods import Days
+from subtally.functions.periods import DayRange, Days, DaySet
 from subtally.session import run_together, task_count
 from subtally.storage.filesystem import FileSystem
 from subtally.storage.formats import PARQUET, FileFormat
 
-_PERIOD = "period"
+PART_LABEL = "period"
 _COMPACTION_WIDTH = 8
 
 
 @dataclasses.dataclass(frozen=True)
 class _Part:
-    """A folder of rows, the day or month that it holds if any, and how many appends made it."""
+    """A folder of rows, the label of the day, month or bucket that it holds if any, how many
+    appends made it, and those days of its month that were replaced since."""
 
     path: str
     period: str | None = None
     appends: int = 1
+    without: Sequence[str] = ()
 
 
 @dataclasses.dataclass(frozen=True)
@@ -49,6 +52,7 @@ class _Version:
     schema: dict | None = None
     parts: Sequence[_Part] = ()
     last_batch: int = -1
+    day_column: str | None = None
 
 
 class StoredTable:
@@ -69,21 +73,44 @@ class StoredTable:
         """Whether the table has been created."""
         return self.version() > 0
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes to the table do not affect the DataFrame."""
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of the parts with the given `labels`. Later changes to the
+        table do not affect the DataFrame."""
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"there is no table in {self.folder}")
-        return self._read(version, version.parts)
+        return self._read(version, _labelled(version.parts, labels))
 
-    def paths(self) -> list[str]:
-        """The folders that hold the current rows, for readers outside Spark. Everything else under
-        `data` belongs to earlier versions or stopped runs."""
-        return self._locate(self._current().parts)
+    def paths(self, labels: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the current rows, or those with the given `labels`."""
+        return self._locate(_labelled(self._current().parts, labels))
+
+    def labels(self) -> list[str | None]:
+        """The label of each current folder; None for one that may hold any rows."""
+        return [part.period for part in self._current().parts]
+
+    def unused_paths(self) -> list[str]:
+        """The table's own folders that only earlier versions or stopped runs need. Adopted files
+        are never among them, nor is a change that is still being written."""
+        version = self._current()
+        used = {part.path for part in version.parts}
+        partly_used, unused = {path.rpartition("/")[0] for path in used}, []
+        for name in self._files.names_in(f"{self.folder}/data"):
+            number, folder = name.partition("-")[0], f"data/{name}"
+            if folder in partly_used:
+                labels = self._files.partitions(f"{self.folder}/{folder}", PART_LABEL)
+                unused += [f"{folder}/{PART_LABEL}={label}" for label in labels]
+            elif number.isdigit() and int(number) <= version.number:
+                unused.append(folder)
+        return [f"{self.folder}/{path}" for path in unused if path not in used]
+
+    def last_batch(self) -> int:
+        """The `batch_id` of the latest change that had one, or -1."""
+        return self._current().last_batch
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a change with this `batch_id`, or a higher one, has been stored already."""
-        return batch_id <= self._current().last_batch
+        return batch_id <= self.last_batch()
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
@@ -122,33 +149,52 @@ class StoredTable:
         part = _Part(self._write(base, rows), appends=0)
         return partial(self._commit, base, [part], rows.schema, batch_id)
 
+    def write_parts(
+        self, rows: DataFrame, replacing: Collection[str] | None, batch_id: int | None = None
+    ) -> None:
+        """Store `rows` in a folder per value of their column `PART_LABEL`, in place of the parts
+        with the labels `replacing`, or of all rows if that is None."""
+        base = self._current()
+        replaced = {part.path for part in _labelled(base.parts, replacing)}
+        kept = [part for part in base.parts if part.path not in replaced]
+        written = self._write_labelled(base, rows)
+        self._commit(base, kept + written, rows.drop(PART_LABEL).schema, batch_id)
+
     def replace_days(
         self, rows: DataFrame, column: str, days: Days, folder_per_day: bool = False
     ) -> None:
         """Make `rows` the table's content for `days`, also for the days on which they are empty.
 
-        The table is kept as one file per month of `column`, or per day, which suits rollups and
-        reports. Only the files that `days` touches are written, and always in the same way.
+        This suits rollups and reports, whose days are small. A month that is new or replaced whole
+        is written as one file, unless `folder_per_day`. Any other day gets a file of its own, which
+        takes precedence over its month's, so the rows of other days are neither read nor rewritten.
         """
         if not days:
             return
-        base = self._current()
-        width = len("yyyy-mm-dd" if folder_per_day else "yyyy-mm")
-        if any(len(part.period or "") != width for part in base.parts):
+        base = dataclasses.replace(self._current(), day_column=column)
+        if any(len(part.period or "") < (10 if folder_per_day else 7) for part in base.parts):
             raise ValueError(f"{self.folder} is divided into other periods")
-        periods = {day.isoformat()[:width] for day in days}
-        touched = [part for part in base.parts if part.period in periods]
-        rows = rows.where(days.contains(column))
-        if touched and not folder_per_day:
-            rows = rows.unionByName(self._read(base, touched).where(~days.contains(column)))
-
-        labelled = rows.withColumn(_PERIOD, F.to_date(column).cast("string").substr(1, width))
-        writers = min(len(periods), task_count(self.spark))
-        folder = self._write(base, labelled.repartition(writers, _PERIOD), _PERIOD)
-        partitions = self._files.partitions(folder, _PERIOD)
-        written = [_Part(path, period) for period, path in partitions.items()]
-        untouched = [part for part in base.parts if part.period not in periods]
-        self._commit(base, untouched + written, rows.schema)
+        named = {day.isoformat() for day in days}
+        stored_months = {part.period[:7] for part in base.parts}
+        whole = {
+            first.isoformat()[:7]
+            for first in {day.replace(day=1) for day in days if not folder_per_day}
+            if first.isoformat()[:7] not in stored_months
+            or named.issuperset(map(str, DayRange.month_of(first)))
+        }
+        day = F.to_date(column).cast("string")
+        label = F.when(day.substr(1, 7).isin(sorted(whole)), day.substr(1, 7)).otherwise(day)
+        labelled = rows.where(days.contains(column)).withColumn(PART_LABEL, label)
+        writers = min(len(named), task_count(self.spark))
+        written = self._write_labelled(base, labelled.repartition(writers, PART_LABEL))
+        kept = [
+            dataclasses.replace(
+                part, without=sorted({*part.without, *(d for d in named if d[:7] == part.period)})
+            )
+            for part in base.parts
+            if part.period not in named and part.period[:7] not in whole
+        ]
+        self._commit(base, kept + written, rows.schema)
 
     def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the latest appends as one folder, through `combine`, once enough have piled up.
@@ -167,7 +213,12 @@ class StoredTable:
 
     def _read(self, version: _Version, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        return self._format.read(self.spark, self._locate(parts), schema)
+        rows = self._format.read(self.spark, self._locate([p for p in parts if not p.without]), schema)
+        if corrected := [part for part in parts if part.without]:
+            replaced = DaySet(date.fromisoformat(day) for part in corrected for day in part.without)
+            months = self._format.read(self.spark, self._locate(corrected), schema)
+            rows = rows.union(months.where(~replaced.contains(version.day_column)))
+        return rows
 
     def _locate(self, parts: Sequence[_Part]) -> list[str]:
         """The table's own folders are recorded relative to it, so that it can be moved."""
@@ -178,6 +229,10 @@ class StoredTable:
         self._format.writer(rows).partitionBy(*partition_by).save(folder)
         return folder
 
+    def _write_labelled(self, base: _Version, rows: DataFrame) -> list[_Part]:
+        folder = self._write(base, rows, PART_LABEL)
+        return [_Part(path, name) for name, path in self._files.partitions(folder, PART_LABEL).items()]
+
     def _commit(
         self,
         base: _Version,
@@ -187,7 +242,8 @@ class StoredTable:
     ) -> None:
         parts = [dataclasses.replace(p, path=p.path.removeprefix(f"{self.folder}/")) for p in parts]
         last_batch = base.last_batch if batch_id is None else batch_id
-        version = _Version(base.number + 1, schema.toNullable().jsonValue(), parts, last_batch)
+        columns = schema.toNullable().jsonValue()
+        version = _Version(base.number + 1, columns, parts, last_batch, base.day_column)
         text = json.dumps(dataclasses.asdict(version))
         self._files.create_text(self._version_file(version.number), text)
         self._last_seen = version
@@ -220,15 +276,25 @@ def split_into_tables(
     condition: Column,
     matching: tuple[StoredTable, Sequence[str]],
     others: tuple[StoredTable, Sequence[str]],
-) -> DataFrame:
-    """Replace two tables, each given with its columns, in a single pass over `rows`: one with the
-    rows that meet `condition` and one with the others. Returns all rows as they were written."""
-    spark = rows.sparkSession
-    folder = f"{matching[0].folder}/shared/{uuid4().hex[:12]}"
-    side = F.when(condition, "matching").otherwise("others")
-    rows.withColumn("side", side).write.partitionBy("side").parquet(folder)
-
-    written = FileSystem(spark, folder).partitions(folder, "side")
-    for name, (table, columns) in (("others", others), ("matching", matching)):
-        table.adopt([written[name]] if name in written else [], rows.select(*columns).schema)
-    return PARQUET.read(spark, list(written.values()), rows.schema)
+) -> None:
+    """Replace two tables, each given with its columns: one with the rows that meet `condition` and
+    one with the others. `rows` is read for each, so pin it if it is costly."""
+    matches = F.coalesce(condition, F.lit(False))
+    sides = ((others, ~matches), (matching, matches))
+    replace_tables({table: rows.where(side).select(*columns) for (table, columns), side in sides})
+
+
+def labelled_by_day(rows: DataFrame, column: str) -> DataFrame:
+    """`rows` for `write_parts`, in a table that is divided by the date of a time `column`."""
+    return rows.withColumn(PART_LABEL, F.coalesce(F.to_date(column).cast("string"), F.lit("undated")))
+
+
+def stored_day() -> Column:
+    """The date that `labelled_by_day` gave to a row just read. It comes from the file's path, so a filter
+    on it keeps Spark from opening other days' files."""
+    label = F.regexp_extract("_metadata.file_path", f"/{PART_LABEL}=([^/]+)/[^/]+$", 1)
+    return label.try_cast("date")
+
+
+def _labelled(parts: Sequence[_Part], labels: Collection[str] | None) -> list[_Part]:
+    return [part for part in parts if labels is None or part.period in labels]

@@ -132,6 +132,8 @@ class _Maker(random.Random):
             + [("News", 1), ("News", 0), ("OFF", 0), ("UNSET", None), ("IDLE", 1)],
             "channels": [(name, 1) for name in CHANNELS if name not in ("CLOSED", "UNLISTED")]
             + [("APP", 1), ("SMS", 0), ("CLOSED", None), ("IDLE", 1)],
+            "service_bundles": [("All", name) for name in SERVICES]
+            + [("all", "News"), ("all", "News"), ("Idle", "IDLE"), ("Bare", None), (None, "News")],
             "revenue_postings": self.rows(900, self.moment, self.amount, self.quantity),
             "subscriber_counts": self.rows(
                 1500, self.service, self.quantity, self.moment, lambda: self.choice(kinds)

@@ -1,6 +1,9 @@
 """Building small inputs and comparing results."""
 
+import csv
+import io
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -87,6 +90,20 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> None:
         assert got == want or all(map(_close, got, want)), f"{got} != {want}"
 
 
+def csv_files(folder: Path) -> list[list[list[str]]]:
+    """The rows, header first, of every CSV file anywhere below `folder`, as any tool would read them."""
+    contents = (path.read_bytes().decode() for path in sorted(folder.rglob("*.csv")))
+    return [list(csv.reader(io.StringIO(content, newline=""))) for content in contents]
+
+
+def spoil(folder: str) -> None:
+    """Make the Parquet files in a folder unreadable, keeping their sizes and times."""
+    for path in Path(folder.removeprefix("file:")).rglob("*.parquet"):
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the plan that it ended up with."""
     rows.collect()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.periods import DayRange
 from subtally.storage import scratch
+from subtally.storage.divided import by_key
 from subtally.storage.tables import replace_tables
 from tests.support import Stopped, frame, sorted_rows, stop_before_change
 
@@ -83,7 +84,7 @@ def test_replacing_days_clears_empty_ones_and_leaves_the_rest(spark, table, fold
     assert sorted_rows(table("t").read()) == [(JAN_30, 1), (JAN_31, 2), (FEB_1, 1)]
     replace([], DayRange(JAN_30, JAN_31))
     assert sorted_rows(table("t").read()) == [(FEB_1, 1)]
-    assert table("t").paths() == february
+    assert set(february) <= set(table("t").paths())
 
 
 def test_a_table_keeps_to_one_kind_of_period(spark, table):
@@ -105,6 +106,33 @@ def test_compaction_joins_recent_appends_and_spares_older_ones(spark, table):
     assert table("t").has_batch(16) and not table("t").has_batch(17)
 
 
+def test_buckets_are_compacted_and_multiply_as_a_table_grows(spark, table):
+    stored = table("t")
+    stored.create(spark.range(0).schema)
+    for _ in range(20):
+        by_key(stored, spark.range(1), ["id"]).add(spark.range(1), lambda rows: rows.distinct())
+    assert len(stored.paths()) == stored.read().count() < 5
+
+    many = spark.range(1, 400)
+    by_key(stored, many, ["id"], bucket_rows=2).add(many, lambda rows: rows.distinct())
+    reached = by_key(stored, spark.range(7, 8).selectExpr("int(id) AS id"), ["id"]).read()
+    assert (7,) in sorted_rows(reached) and len(stored.paths()) > 100
+    assert stored.read().count() == 400
+
+
+def test_unused_folders_are_named_but_adopted_files_never(spark, table, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "given"))
+    table("t").adopt([str(tmp_path / "given")], spark.range(1).schema)
+    table("t").append(spark.range(100))
+    appended = table("t").paths()[1:]
+    by_key(table("t"), spark.range(1), ["id"]).replace(spark.range(100))
+    bucket = by_key(table("t"), spark.range(1), ["id"])
+    replaced = table("t").paths(bucket.labels)
+    bucket.replace(spark.range(1))
+    table("t").prepare_replacement(spark.range(5))
+    assert table("t").unused_paths() == appended + replaced
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     lasting = scratch.pin(spark.range(3))
