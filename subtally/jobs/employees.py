@@ -12,8 +12,9 @@ from subtally.operators.maintenance import NULL_KEY, split_batch, upsert
 from subtally.schemas import EMPLOYEES
 from subtally.session import run_together
 from subtally.sources import staff_records
-from subtally.storage.scratch import scratch_table
-from subtally.storage.tables import StoredTable, replace_tables, split_into_tables
+from subtally.storage.divided import by_key
+from subtally.storage.scratch import pin, scratch_table
+from subtally.storage.tables import StoredTable, split_into_tables
 
 logger = logging.getLogger(__name__)
 
@@ -61,9 +62,11 @@ def replay_deliveries(archive: DataFrame, target: StoredTable) -> dict[int, Deli
 def load_readable_records(archive: DataFrame, loaded: StoredTable, unreadable: StoredTable) -> int:
     """Store the archive's readable records as typed rows, without checking keys, and the others as
     they came. Returns the number of those others."""
+    is_readable = F.col("reason").isNull() | (F.col("reason") == NULL_KEY)
+    parsed = staff_records.parse_archive(archive)
     split_into_tables(
-        staff_records.parse_archive(archive),
-        F.col("reason").isNull() | (F.col("reason") == NULL_KEY),
+        pin(parsed.withColumn("raw_record", F.when(~is_readable, F.col("raw_record")))),
+        is_readable,
         matching=(loaded, ["record_id", "delivery", *EMPLOYEES.names]),
         others=(unreadable, [*archive.columns, "reason"]),
     )
@@ -77,8 +80,8 @@ def merge_batch(batch: DataFrame, target: StoredTable, rejects: StoredTable) ->
     with conflicting rows. Merging the same batch again changes nothing."""
     target.create(EMPLOYEES)
     mergeable, rejected = split_batch(batch, [EMPLOYEE_KEY])
-    merged = upsert(target.read(), mergeable, [EMPLOYEE_KEY], EMPLOYEE_UPDATES)
-    replace_tables({rejects: rejected, target: merged})
+    rejects.replace(rejected)
+    _upsert(mergeable, target)
 
 
 def _stage(paths: Sequence[str], staging: StoredTable, header: bool) -> dict[str, int]:
@@ -93,4 +96,9 @@ def _stage(paths: Sequence[str], staging: StoredTable, header: bool) -> dict[str
 def _merge_staged(staging: StoredTable, faults: dict[str, int], target: StoredTable) -> None:
     if faults:
         raise DeliveryRejected(faults)
-    target.replace(upsert(target.read(), staging.read(), [EMPLOYEE_KEY], EMPLOYEE_UPDATES))
+    _upsert(staging.read(), target)
+
+
+def _upsert(batch: DataFrame, target: StoredTable) -> None:
+    buckets = by_key(target, batch, [EMPLOYEE_KEY])
+    buckets.replace(upsert(buckets.read(), batch, [EMPLOYEE_KEY], EMPLOYEE_UPDATES))

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.operators.joins import lookup, missing_from, salted_lookup
+from subtally.operators.joins import keep_members, missing_from, salted_lookup
 from subtally.storage.scratch import pin
 
 NULL_KEY = "null_key"
@@ -52,11 +52,10 @@ def split_batch(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataF
     """
     keyed = pin(one_per_key(batch, keys))
     mergeable = keyed.where(~F.col("conflicting")).select(*batch.columns)
-    conflicts = keyed.where("conflicting").select(*keys, "conflicting")
+    conflicting = keep_members(batch.dropna(subset=list(keys)), keyed.where("conflicting"), keys)
     rejected = (
-        lookup(batch, conflicts, keys)
-        .where(_any_null(keys) | F.col("conflicting"))
-        .select(*batch.columns, _key_problem(keys).alias("problem"))
+        conflicting.union(batch.where(_any_null(keys)))
+        .withColumn("problem", _key_problem(keys))
         .distinct()
     )
     return mergeable, rejected

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.conventions import EMPLOYEE_KEY
-from subtally.operators.joins import flag_members
+from subtally.operators.joins import keep_members
 from subtally.operators.maintenance import NULL_KEY, REPEATED_KEY
 from subtally.schemas import EMPLOYEES
-from subtally.sources.strict_csv import BAD_FIELDS, parse_records, read_csv
+from subtally.sources.strict_csv import BAD_FIELDS, is_well_formed, parse_records, read_csv
 from subtally.storage.filesystem import FileSystem
-from subtally.storage.scratch import scratch_folder
+from subtally.storage.scratch import pin, scratch_folder
 
 # How a record that cannot be read is reported to its sender.
 _UNREADABLE = {BAD_FIELDS: "bad_fields", EMPLOYEE_KEY: "bad_serial", "leave": "bad_leave"}
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], header: bool = True) -> DataFrame:
@@ -45,22 +46,30 @@ def fault_counts(parsed: DataFrame, *scope: str) -> DataFrame:
 
 def faulty_records(archive: DataFrame) -> DataFrame:
     """Every record that would make its delivery fail, as it came, with its `reason`."""
-    parsed = parse_archive(archive)
+    parsed = pin(parse_archive(archive).select(*archive.columns, EMPLOYEE_KEY, "reason"))
     repeated = fault_counts(parsed, "delivery").where(F.col("reason") == REPEATED_KEY)
-    reason = F.coalesce("reason", F.when(F.col("repeated"), REPEATED_KEY))
+    is_sound = F.col("reason").isNull()
     return (
-        flag_members(parsed, repeated, ["delivery", EMPLOYEE_KEY], "repeated")
-        .select(*archive.columns, reason.alias("reason"))
-        .dropna(subset="reason")
+        keep_members(parsed.where(is_sound), repeated, ["delivery", EMPLOYEE_KEY])
+        .withColumn("reason", F.lit(REPEATED_KEY))
+        .union(parsed.where(~is_sound))
+        .drop(EMPLOYEE_KEY)
     )
 
 
 def restore_files(archive: DataFrame) -> dict[int, str]:
     """Write an archive out as CSV files again, and return each delivery's folder, oldest first.
-    Headers are left out, so that any number of tasks can write a delivery."""
+
+    Headers are left out, so that any number of tasks can write a delivery in any order. A record
+    that would not be read back as it is, and might even fuse with its neighbours, is written as one
+    quoted field, and so stays one faulty record.
+    """
     spark = archive.sparkSession
     folder = f"{scratch_folder(spark)}/deliveries"
-    records = data_records(archive).select("delivery", "raw_record")
+    raw = F.col("raw_record")
+    reads_back = is_well_formed(raw, len(EMPLOYEES)) & ~raw.startswith(_BYTE_ORDER_MARK)
+    quoted = F.concat(F.lit('"'), F.replace(raw, F.lit('"'), F.lit('""')), F.lit('"'))
+    records = data_records(archive).select("delivery", F.when(reads_back, raw).otherwise(quoted))
     records.write.partitionBy("delivery").text(folder)
     written = FileSystem(spark, folder).partitions(folder, "delivery")
     return dict(sorted((int(delivery), path) for delivery, path in written.items()))

@@ -17,7 +17,8 @@ from subtally.storage.scratch import pin
 BAD_FIELDS = "fields"
 
 # Possessive quantifiers keep the match linear, and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|[^",\r\n]*+)'
 _FILE_LINES = Timeline(keys=("file_name",), order=("line_no",))
 
 
@@ -29,34 +30,35 @@ def read_csv(
     return parse_records(records.where(F.col("offset") > 0) if header else records, schema)
 
 
-def read_records(
-    spark: SparkSession, paths: Sequence[str], max_record_bytes: int = 2**28
-) -> DataFrame:
-    """The `file_name`, byte `offset` and `raw_record` of every record in the files.
-
-    A line starts a record if the lines before it hold an even number of quotes. That count runs per
-    block of a file, and is carried from block to block.
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `file_name`, byte `offset` and `raw_record` of every record in the files. Each line is in
+    exactly one record, and no record spans two files.
 
-    A quote that is never closed would gather the rest of its file in one task. A record that is
-    still open after `max_record_bytes` is therefore left open, which makes it a fault when it is
-    parsed.
+    A record goes on past a line that ends inside a quoted field; a stray quote in a bare field opens
+    none. If such a record is never closed, or not properly, its lines are not gathered: each is a
+    record of its own, of which the first is a fault.
     """
-    lines = _FILE_LINES.total_before(
-        _read_lines(spark, paths),
-        quotes_before=F.col("quotes"),
-        line_offset=F.octet_length("line") + 1,
-    )
-    own_start = F.when(F.col("quotes_before") % 2 == 0, F.col("line_offset"))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_offset", "line"))).line, "\n")
+    lines, is_split = _read_lines(spark, paths)
+    lines = _with_quoting(lines)
+    inside, line = F.col("starts_inside"), F.col("line")
+    own_start = F.when(~inside, F.col("line_offset"))
+    own_end = F.when(~F.col("ends_inside"), ~inside | _continued(line).rlike(_whole(rf"{_FIELD}\r?")))
+    lines = _FILE_LINES.latest_before(pin(lines) if is_split else lines, earlier_start=own_start)
+    is_joined = inside & F.coalesce(own_end, "later_end", F.lit(False))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_offset", line))).line, "\n")
     return (
-        _FILE_LINES.latest_before(lines, earlier_start=own_start)
-        .withColumn("offset", F.coalesce(own_start, "earlier_start"))
-        .where(F.col("line_offset") - F.col("offset") <= max_record_bytes)
+        _FILE_LINES.first_after(lines, later_end=own_end)
+        .withColumn("offset", F.when(is_joined, F.col("earlier_start")).otherwise(F.col("line_offset")))
         .groupBy("file_name", "offset")
         .agg(F.regexp_replace(text, r"\r\z", "").alias("raw_record"))
     )
 
 
+def is_well_formed(record: Column, fields: int) -> Column:
+    """Whether a record consists of exactly so many fields, each bare or properly quoted."""
+    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}\z")
+
+
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Add the columns of `schema`, read by position from `raw_record`, and `fault`.
 
@@ -65,7 +67,7 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     is null and a quoted one is empty text.
     """
     raw = F.col("raw_record")
-    well_formed = raw.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+    well_formed = is_well_formed(raw, len(schema))
     fields = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(f",({_FIELD})"))
     texts = (_unquoted(F.get("_fields", index)).alias(c.name) for index, c in enumerate(schema))
     text, value = F.col("_text"), F.col("_value")
@@ -80,8 +82,41 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files' lines, with each block of a split file as a slice of its timeline."""
+def _with_quoting(lines: DataFrame) -> DataFrame:
+    """Add `line_offset`, and whether the line `starts_inside` and `ends_inside` a quoted field.
+
+    A line either ends the same way however it starts, or keeps or flips the state. So the state is
+    that left by the last line of the first kind, flipped once for each flipping line since.
+    """
+    line, ends_open = F.col("line"), _whole(_OPEN_FIELD)
+    if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
+    lines = _FILE_LINES.total_before(
+        lines.withColumns(
+            {"if_outside": line.rlike(ends_open), "if_inside": _continued(line).rlike(ends_open)}
+        ),
+        flips=(if_outside & ~if_inside).cast("int"),
+        line_offset=F.octet_length(line) + 1,
+    )
+    is_flipped = F.col("flips") % 2 == 1
+    settled = F.when(if_outside == if_inside, if_outside != is_flipped)
+    inside = F.coalesce("settled", F.lit(False)) != is_flipped
+    return _FILE_LINES.latest_before(lines, settled=settled).withColumns(
+        {"starts_inside": inside, "ends_inside": F.when(inside, if_inside).otherwise(if_outside)}
+    )
+
+
+def _whole(last_field: str) -> str:
+    return rf"\A(?:{_FIELD},)*+{last_field}\z"
+
+
+def _continued(line: Column) -> Column:
+    """A line that starts inside a quoted field, as if it opened that field itself."""
+    return F.concat(F.lit('"'), line)
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The files' lines, with each block of a split file as a slice of its timeline, and whether any
+    file is split."""
     block, line = F.col("_metadata"), F.col("value")
     text = spark.read.text(list(paths), lineSep="\n")
     is_split = block.file_block_length < block.file_size
@@ -90,13 +125,12 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.when(is_split, block.file_block_start + 1).otherwise(UNCUT).alias(SLICE),
         F.monotonically_increasing_id().alias("line_no"),
         line.alias("line"),
-        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
     )
     if text.where(is_split).isEmpty():
         # With a constant slice, Catalyst drops the passes that carry counts between blocks.
-        return lines.withColumn(SLICE, F.lit(UNCUT))
+        return lines.withColumn(SLICE, F.lit(UNCUT)), False
     # Those passes must all see the same blocks, which two scans of a file do not promise.
-    return pin(lines)
+    return pin(lines), True
 
 
 def _unquoted(field: Column) -> Column:
