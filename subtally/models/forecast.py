@@ -1,13 +1,14 @@
 """Each service's daily revenue for the days ahead."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.measures import money, safe_ratio, total
-from subtally.functions.periods import ONE_DAY, DayRange
+from subtally.functions.periods import ONE_DAY, DayRange, through
 from subtally.operators.events import charges, event_day, once
 from subtally.operators.listings import active_services
-from subtally.operators.pruning import on_days
 from subtally.storage.scratch import pin
 
 # How fast the past fades for a service with one charge a day. Busier services are less noisy, so
@@ -19,25 +20,22 @@ _SHORTEST_HALF_LIFE_DAYS = 7.0
 _TREND_DAMPING_DAYS = 7.0
 
 
-def revenue_forecast(
-    events: DataFrame, services: DataFrame, days: DayRange, history_weeks: int = 40
-) -> DataFrame:
+def revenue_forecast(events: DataFrame, services: DataFrame, days: DayRange) -> DataFrame:
     """The `forecast` for every active service and each of `days`, beside its `actual` revenue.
 
     The forecast is the service's own straight-line trend, fitted with more weight on recent days,
-    times a weekday factor shared by all services. It uses only the `history_weeks` before `days`.
+    times a weekday factor shared by all services. It learns from all history before `days`.
     """
-    span = days.with_days_before(7 * history_weeks)
-    history = DayRange(span.first, days.first - ONE_DAY)
     daily = pin(
-        once(charges(on_days(events, "ts", span)), event_day(), "service_name", "amount")
+        once(charges(events).where(through("ts", days.last)), event_day(), "service_name", "amount")
         .groupBy("service_name", "day")
         .agg(F.sum("amount").alias("revenue"), F.count("*").alias("charge_count"))
     )
-    past = daily.where(history.contains("day"))
+    last_known = days.first - ONE_DAY
+    past = daily.where(through("day", last_known))
     weekday_factor = F.lit(_weekday_factors(past))[F.weekday("day")]
     offset = F.datediff("day", F.lit(days.first))
-    trends = _trends(past, history, offset, weekday_factor)
+    trends = _trends(past, last_known, offset, weekday_factor)
     line = F.col("level") + F.col("slope") * (offset - F.col("centre"))
     return (
         active_services(services)
@@ -61,7 +59,7 @@ def _weekday_factors(past: DataFrame) -> list[float]:
     return [7 * value / sum(sums) for value in sums] if any(sums) else [1.0] * 7
 
 
-def _trends(past: DataFrame, history: DayRange, offset: Column, factor: Column) -> DataFrame:
+def _trends(past: DataFrame, last_known: date, offset: Column, factor: Column) -> DataFrame:
     """Per service, the weighted least-squares line through its weekday-adjusted revenue: its
     `slope` and its `level` at the offset `centre`. Empty days since its launch count as 0."""
     half_life = _LONGEST_HALF_LIFE_DAYS * F.pow("charges_per_day", -0.2)
@@ -76,7 +74,7 @@ def _trends(past: DataFrame, history: DayRange, offset: Column, factor: Column)
     return (
         past.groupBy("service_name")
         .agg(F.min("day").alias("launched"), F.avg("charge_count").alias("charges_per_day"))
-        .withColumn("day", F.explode(F.sequence("launched", F.lit(history.last))))
+        .withColumn("day", F.explode(F.sequence("launched", F.lit(last_known))))
         .join(past, ["service_name", "day"], "left")
         .groupBy("service_name")
         .agg(

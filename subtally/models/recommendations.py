@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.conventions import REGISTER
-from subtally.functions.measures import or_zero, safe_ratio
+from subtally.functions.measures import safe_ratio
 from subtally.operators.cooccurrence import shared_owners
 from subtally.operators.events import SUBSCRIPTION, identified, is_action
 from subtally.operators.joins import lookup
-from subtally.operators.listings import active_services, sorted_names
+from subtally.operators.listings import active_services
 from subtally.storage.scratch import pin
 
 # Overall popularity weighs as much as this many observed registrations.
@@ -24,8 +24,8 @@ def service_recommendations(
     services that they never had, numbered from 1.
 
     Services are ranked by how many subscribers took them as well as the one that this subscriber
-    took last. There is one ranking per service, so no row is ever made per subscriber and
-    candidate.
+    took last, and then by their popularity. There is one ranking per service, holding only services
+    taken with it, so no row is ever made per subscriber or logged name and candidate.
     """
     taken = pin(
         identified(events)
@@ -37,26 +37,31 @@ def service_recommendations(
         F.max(F.struct("ts", "service_name")).service_name.alias("item_a"),
         F.collect_list("service_name").alias("had"),
     )
-    rankings = _rankings(taken, sorted_names(active_services(services)))
-    best = F.slice(F.array_except("ranking", "had"), 1, offers)
+    takers = taken.groupBy("service_name").agg(F.count("*").alias("takers"))
+    candidates = pin(
+        active_services(services).dropna().join(takers, "service_name", "left").fillna(0, "takers")
+    )
+    by_popularity = candidates.agg(_best_first("service_name", F.col("takers"))).scalar()
+    ranking = F.concat(F.coalesce("ranking", F.array()), by_popularity)
+    best = F.slice(F.array_except(ranking, "had"), 1, offers)
     return (
-        lookup(subscribers, rankings, ["item_a"])
+        lookup(subscribers, _rankings(taken, candidates), ["item_a"])
         .select("subscriber_id", F.posexplode(best).alias("offer_no", "service_name"))
         .withColumn("offer_no", F.col("offer_no") + 1)
     )
 
 
-def _rankings(taken: DataFrame, candidates: list[str]) -> DataFrame:
-    """Per service taken, as `item_a`, the `ranking` of all candidates, best first."""
-    shared = pin(shared_owners(taken, *SUBSCRIPTION))
-    takers = shared.where(F.col("item_a") == F.col("item_b"))
-    popularity = safe_ratio("takers", F.sum("takers").over(Window.partitionBy("item_a")))
-    score = or_zero("owners") + _POPULARITY_WEIGHT * popularity
+def _rankings(taken: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per service taken, as `item_a`, the `ranking` of the candidates that were taken with it."""
+    popularity = safe_ratio("takers", candidates.agg(F.sum("takers")).scalar())
     return (
-        takers.select("item_a", F.explode(F.lit(candidates).cast("array<string>")).alias("item_b"))
-        .join(shared, ["item_a", "item_b"], "left")
-        .join(takers.select("item_b", F.col("owners").alias("takers")), "item_b", "left")
-        .withColumn("entry", F.struct((-score).alias("worse"), "item_b"))
+        shared_owners(taken, *SUBSCRIPTION, partners=candidates)
+        .join(candidates.withColumnRenamed("service_name", "item_b"), "item_b")
+        .withColumn("score", F.col("owners") + _POPULARITY_WEIGHT * popularity)
         .groupBy("item_a")
-        .agg(F.sort_array(F.collect_list("entry")).item_b.alias("ranking"))
+        .agg(_best_first("item_b", F.col("score")).alias("ranking"))
     )
+
+
+def _best_first(name: str, score: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct(-score, name)))[name]

@@ -1,51 +1,41 @@
 """How many owners each two items have in common."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CELLS_PER_PRODUCT = 4_000_000
+from subtally.operators.joins import flag_members
+from subtally.session import task_count
+
+_ITEMS_PER_BLOCK = 64
 
 
-def shared_owners(holdings: DataFrame, owner: str, item: str) -> DataFrame:
+def shared_owners(
+    holdings: DataFrame, owner: str, item: str, partners: DataFrame | None = None
+) -> DataFrame:
     """`owners` in common for every `item_a` and `item_b` that have any, in both directions. An item
-    paired with itself gives its own number of owners. Items are names from a catalogue.
+    paired with itself gives its own number of owners. With `partners`, only its items are `item_b`.
 
-    No owner's pairs are ever listed. Owners with the same items are counted first, and each task
-    turns its baskets into one item-by-item matrix product.
+    Owners with the same items are counted first, and a large basket is spread over tasks by blocks
+    of its first item. Pairs are summed in the task that makes them, so no owner's are shuffled.
     """
-    baskets = (
+    partner = F.col(item)
+    if partners is not None:
+        holdings = flag_members(holdings, partners, [item], "_is_partner")
+        partner = F.when(F.col("_is_partner"), partner)
+    block_starts = F.sequence(F.lit(1), F.greatest(F.size("items"), F.lit(1)), F.lit(_ITEMS_PER_BLOCK))
+    return (
         holdings.groupBy(owner)
-        .agg(F.sort_array(F.collect_set(item)).alias("items"))
-        .groupBy("items")
+        .agg(
+            F.sort_array(F.collect_set(item)).alias("items"),
+            F.sort_array(F.collect_set(partner)).alias("partners"),
+        )
+        .groupBy("items", "partners")
         .count()
-    )
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items = batch["items"].flatten().dictionary_encode()
-            names, columns = items.dictionary, items.indices.to_numpy()
-            rows = batch["items"].value_parent_indices().to_numpy()
-            weights = batch["count"].to_numpy()
-            shared = np.zeros((len(names), len(names)))
-            height = _CELLS_PER_PRODUCT // (len(names) + 1) + 1
-            for top in range(0, len(weights), height):
-                weight = weights[top : top + height]
-                cells = slice(*np.searchsorted(rows, [top, top + height]))
-                held = np.zeros((len(weight), len(names)))
-                held[rows[cells] - top, columns[cells]] = 1
-                shared += (held.T * weight) @ held
-            a, b = np.nonzero(shared)
-            owners = shared[a, b].astype(np.int64)
-            yield pa.record_batch(
-                {"item_a": names.take(a), "item_b": names.take(b), "owners": owners}
-            )
-
-    return (
-        baskets.mapInArrow(multiply, "item_a string, item_b string, owners bigint")
+        .withColumn("start", F.explode(block_starts))
+        .withColumn("items", F.slice("items", F.col("start"), _ITEMS_PER_BLOCK))
+        .repartition(task_count(holdings.sparkSession), "items", "partners")
+        .withColumn("item_a", F.explode("items"))
+        .withColumn("item_b", F.explode("partners"))
         .groupBy("item_a", "item_b")
-        .agg(F.sum("owners").alias("owners"))
+        .agg(F.sum("count").alias("owners"))
     )

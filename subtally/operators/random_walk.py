@@ -1,71 +1,61 @@
 """Where a random walk over weighted moves spends its time (PageRank)."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.measures import total
 from subtally.operators.joins import lookup
 from subtally.storage.scratch import pin
 
-_SMALL_GRAPH_ROWS = 200_000
+_STEPS_PER_PIN = 6
 
 
 def long_run_shares(
-    nodes: DataFrame,
-    moves: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    small_graph_rows: int = _SMALL_GRAPH_ROWS,
+    nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """The `score` of each `node`, given moves of `source`, `target` and `weight`.
 
     The walk follows a move with chance `damping`. Otherwise, and at a dead end, it jumps to any
-    node. Both kinds of jump are uniform, so the scores are proportional to the visits that walks
-    started once from every node make before their first jump.
-
-    A graph counted at no more than `small_graph_rows` nodes and moves is solved in memory, and a
-    larger one with a join per step.
+    node. Jumps pass through one extra state, so a step is a single join and sum and needs no total.
+    Steps go on until several together move less than `tolerance` of the walk's time.
     """
+    nodes = pin(nodes.select("node"))
+    count = nodes.count()
+    chances = pin(_chances(nodes, moves, damping, count))
+    shares = nodes.select(_state("node").alias("state"), F.lit(1 / max(count, 1)).alias("share"))
+    moved = count
+    while moved > tolerance:
+        before = shares.select("state", -F.col("share"))
+        for _ in range(_STEPS_PER_PIN):
+            shares = (
+                chances.join(shares, F.col("source").eqNullSafe(F.col("state")))
+                .groupBy(F.col("target").alias("state"))
+                .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+            )
+        shares = pin(shares)
+        changes = shares.union(before).groupBy("state").agg(F.abs(F.sum("share")).alias("change"))
+        (moved,) = changes.agg(total("change")).first()
+
+    at_nodes = shares.where(~F.col("state.is_jump"))
+    score = F.col("share") / at_nodes.agg(F.sum("share")).scalar()
+    return at_nodes.select("state.node", score.alias("score"))
+
+
+def _chances(nodes: DataFrame, moves: DataFrame, damping: float, count: int) -> DataFrame:
+    """The jump state has a chance of lasting, which keeps the walk from swinging to and fro."""
+    no_node = F.lit(None).cast(nodes.schema["node"].dataType)
+    jump = _state(no_node, is_jump=True)
     leaving = moves.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    chances = lookup(moves, leaving, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("chance")
+    followed = lookup(moves, leaving, ["source"]).select(
+        _state("source"), _state("target"), damping * F.col("weight") / F.col("leaving")
     )
-    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-    if nodes.count() + moves.count() <= small_graph_rows:
-        return _walk_in_memory(nodes, chances, steps)
-    return _walk_with_joins(nodes, pin(chances), steps, tolerance)
-
-
-def _walk_in_memory(nodes: DataFrame, chances: DataFrame, steps: int) -> DataFrame:
-    names, moves = nodes.select("node").toArrow()["node"], chances.toArrow()
-    source, target = (pc.index_in(moves[end], names).to_numpy() for end in ("source", "target"))
-    chance = moves["chance"].to_numpy()
-    visits = np.ones(len(names))
-    for _ in range(steps):
-        visits = 1.0 + np.bincount(target, visits[source] * chance, minlength=len(names))
-    scores = pa.table({"node": names, "score": visits / visits.sum()})
-    return nodes.sparkSession.createDataFrame(scores)
+    taking_off = nodes.join(leaving, F.col("node") == F.col("source"), "left").select(
+        _state("node"), jump, F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping)
+    )
+    landing = nodes.select(jump, _state("node"), F.lit(damping / max(count, 1)))
+    lasting = nodes.limit(1).select(jump, jump, F.lit(1 - damping))
+    return followed.union(taking_off).union(landing).union(lasting).toDF("source", "target", "chance")
 
 
-def _walk_with_joins(
-    nodes: DataFrame, chances: DataFrame, steps: int, tolerance: float
-) -> DataFrame:
-    starts = visits = pin(nodes.select(F.col("node").alias("source"), F.lit(1.0).alias("visits")))
-    all_visits = 0.0
-    for _ in range(steps):
-        arriving = lookup(chances, visits, ["source"]).select(
-            "target", F.col("visits") * F.col("chance")
-        )
-        visits = pin(starts.union(arriving).groupBy("source").agg(F.sum("visits").alias("visits")))
-        # Visits only ever grow, so the growth of their sum is the whole change of this step.
-        before, (all_visits,) = all_visits, visits.agg(total("visits")).first()
-        if all_visits - before <= tolerance * all_visits:
-            break
-    return visits.select(
-        F.col("source").alias("node"), (F.col("visits") / all_visits).alias("score")
-    )
+def _state(node: str | Column, is_jump: bool = False) -> Column:
+    return F.named_struct(F.lit("is_jump"), F.lit(is_jump), F.lit("node"), node)

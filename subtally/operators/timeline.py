@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from subtally.functions.evaluation import computed_once
 from subtally.functions.measures import or_zero
 from subtally.session import task_count
+from subtally.storage.scratch import pin
 
 SLICE = "_slice"
 UNCUT = 0
@@ -44,7 +44,7 @@ class Timeline:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the `SLICE` column. This takes one extra pass over `rows`, so call it before any
-        costly step.
+        costly step. Rows with large keys are pinned, since each scan reads those keys' rows again.
 
         Cuts are quantiles of the whole order and not calendar dates, so a burst of rows with one
         timestamp is spread out as well.
@@ -69,7 +69,7 @@ class Timeline:
             passed = F.when(F.col("_position") >= cut, 1).otherwise(0)
             rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + passed)
         number = F.when(F.col("_position").isNull(), UNCUT).otherwise(F.col(SLICE) + 1)
-        return rows.withColumn(SLICE, computed_once(number)).drop("_position")
+        return pin(rows.withColumn(SLICE, number).drop("_position").sortWithinPartitions(SLICE))
 
     def latest_before(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add a column per keyword: its last non-null value among the key's earlier rows."""

@@ -12,6 +12,7 @@ import pytest
 from subtally.functions.periods import DayRange, first_of_month
 from subtally.models.churn import churn_scores
 from subtally.models.forecast import revenue_forecast
+from subtally.models.recommendations import service_recommendations
 from subtally.models.segments import subscriber_segments
 from subtally.plans import predictions, revenue, subscribers
 from subtally.plans.common_sql import CHARGES, IDENTIFIED_EVENTS, STATE_EVENTS, STATE_PERIODS
@@ -109,6 +110,22 @@ def test_forecast_continues_a_trend_with_a_weekly_pattern(spark):
         assert predicted == pytest.approx(float(actual), rel=0.02)
 
 
+def test_forecast_learns_from_history_of_any_age(spark):
+    days = DayRange.of("2023-01-01", "2023-01-07")
+    charges = [event(n, str(day), "charge", amount=1) for n, day in enumerate(days)]
+    recent, services = event(9, "2024-09-30", "charge", amount=1), frame(spark, [("A", 1)], SERVICES)
+    forecast = revenue_forecast(event_log(spark, *charges, recent), services, DayRange.of("2024-10-01"))
+    assert forecast.first().forecast > 0, "only the old week shows that Tuesdays earn anything"
+
+
+def test_recommendations_have_no_limit_on_listed_names(spark):
+    listed = spark.range(20_000).selectExpr("string(id) AS service_name", "1 AS status")
+    taken = [(1, "A"), (2, "A"), (2, "77"), (3, "5")]
+    log = [event(n, "2024-01-01", "register", who, name) for n, (who, name) in enumerate(taken)]
+    offers = service_recommendations(event_log(spark, *log), listed, date(2024, 2, 1))
+    assert sorted_rows(offers.where("subscriber_id = 1")) == [(1, 1, "77"), (1, 2, "5"), (1, 3, "0")]
+
+
 def test_segments_describe_each_payer_exactly(spark, awkward_dir):
     profiles = f"""
         SELECT subscriber_id, count(*) AS charge_count,

@@ -1,7 +1,9 @@
 import random
+import re
 from collections import Counter
 from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,17 +91,28 @@ def test_shared_owners_equal_a_count_of_pairs(spark):
     assert {(a, b): owners for a, b, owners in tuples(result)} == expected
 
 
-def test_a_large_graph_is_ranked_like_a_small_one(spark):
+def test_thirty_thousand_names_need_no_matrix_and_no_python(spark):
+    holdings = spark.range(30_000).selectExpr("id DIV 2 AS owner", "string(id) AS item")
+    pooled = holdings.withColumn("owner", F.lit(-1))
+    partners = frame(spark, [("7",)], "item string")
+    shared = shared_owners(holdings.union(pooled), "owner", "item", partners)
+    result = shared.groupBy("owners").count()
+    assert sorted_rows(result) == [(1, 29_998), (2, 2)]
+    assert not re.search("Python|Pandas|Arrow", executed_plan(result))
+
+
+def test_a_walk_with_dead_ends_solves_its_balance_equations(spark):
     nodes = frame(spark, [(name,) for name in "abcde"], "node string")
     moves = frame(
         spark,
         [("a", "b", 1), ("a", "c", 99), ("b", "a", 1), ("b", "d", 99), ("c", "d", 2)],
         "source string, target string, weight bigint",
     )
-    in_memory = dict(tuples(long_run_shares(nodes, moves)))
-    with_joins = dict(tuples(long_run_shares(nodes, moves, small_graph_rows=0)))
-    assert with_joins == pytest.approx(in_memory, rel=1e-10)
-    assert sum(in_memory.values()) == pytest.approx(1)
+    followed = np.full((5, 5), 0.2)
+    followed[:3] = [[0, 0.01, 0.99, 0, 0], [0.01, 0, 0, 0.99, 0], [0, 0, 0, 1, 0]]
+    solved = np.linalg.solve(np.eye(5) - 0.85 * followed.T, np.full(5, 0.15 / 5))
+    scores = dict(tuples(long_run_shares(nodes, moves)))
+    assert scores == pytest.approx(dict(zip("abcde", solved, strict=True)), rel=1e-10)
 
 
 def test_transposing_twice_gives_the_table_back(spark):
