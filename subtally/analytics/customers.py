@@ -1,14 +1,60 @@
-"""Checks on the customer and account tables."""
+"""Checks on the customer and account tables, and what is known about each customer."""
 
 import string
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.conventions import CUSTOMER_ACTIVE, CUSTOMER_WAITING
+from subtally.conventions import CANCEL, CHARGE, CUSTOMER_ACTIVE, CUSTOMER_WAITING, REGISTER
+from subtally.functions.measures import money, or_zero, total
+from subtally.functions.periods import through, to_micros
 from subtally.operators.components import connected_components
-from subtally.operators.joins import lookup
+from subtally.operators.events import EVENT_ORDER, SUBSCRIPTION, is_action, is_payment, once
+from subtally.operators.joins import salted_lookup
 from subtally.session import task_count
+from subtally.storage.scratch import pin
+
+
+def customer_profiles(
+    customers: DataFrame, accounts: DataFrame, events: DataFrame, report_date: date
+) -> DataFrame:
+    """One row per customer id: the status and region of its latest record, its number of accounts,
+    and its subscriptions and spending through `report_date`.
+
+    Each table is reduced to one row per id before they meet, so a pooled line is no larger in the
+    joins than anyone else.
+    """
+
+    def nulls_last(value: Column) -> Column:
+        return F.struct(value.isNull(), value.alias("value"))
+
+    record = F.min(
+        F.struct(
+            nulls_last(-to_micros("created_at")),
+            *(nulls_last(F.col(name)).alias(name) for name in ("region_name", "status")),
+        )
+    )
+    held = accounts.groupBy(F.col("customer_id").alias("id")).count()
+    return (
+        customers.dropna(subset="id")
+        .groupBy("id")
+        .agg(*(record[name]["value"].alias(name) for name in ("status", "region_name")))
+        .join(held, "id", "left")
+        .join(_usage(events.where(through("ts", report_date))), "id", "left")
+        .select(
+            "id",
+            "status",
+            "region_name",
+            or_zero("count").alias("account_count"),
+            or_zero("active_services").alias("active_services"),
+            F.col("first.ts").alias("first_registered_at"),
+            F.col("first.channel").alias("first_channel"),
+            "last_paid_at",
+            money("revenue").alias("revenue"),
+            "top_service",
+        )
+    )
 
 
 def account_integrity_audit(customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -42,11 +88,11 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     """Each customer id with the smallest id and the size of its group: all ids that are linked to
     it by a chain of shared phones or emails. Padding is ignored, and so is ASCII case in emails."""
     known = customers.where(F.col("id").isNotNull())
-    linked = connected_components(_links(known))
+    linked = pin(connected_components(_links(known)))
     groups = linked.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    members = lookup(linked, groups, ["component"]).withColumnRenamed("node", "id")
+    members = salted_lookup(linked, groups, ["component"]).withColumnRenamed("node", "id")
     return (
         known.select("id")
         .distinct()
@@ -59,6 +105,30 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     )
 
 
+def _usage(events: DataFrame) -> DataFrame:
+    service, revenue = F.col("service_name"), F.col("revenue")
+    state = F.when(is_action(REGISTER, CANCEL), F.struct(*EVENT_ORDER, "action"))
+    earning = F.when(service.isNotNull() & (revenue > 0), F.struct(-revenue, service))
+    return (
+        once(events.dropna(subset="subscriber_id"), "ts", *SUBSCRIPTION, "channel", "action", "amount")
+        .groupBy(*SUBSCRIPTION)
+        .agg(
+            F.max(state).action.alias("last_action"),
+            F.min(F.when(is_action(REGISTER), F.struct(*EVENT_ORDER, "channel"))).alias("first"),
+            F.max(F.when(is_payment(), F.col("ts"))).alias("last_paid_at"),
+            total("amount", where=is_action(CHARGE)).alias("revenue"),
+        )
+        .groupBy(F.col("subscriber_id").alias("id"))
+        .agg(
+            F.count(F.when(F.col("last_action") == REGISTER, service)).alias("active_services"),
+            F.min("first").alias("first"),
+            F.max("last_paid_at").alias("last_paid_at"),
+            F.sum(revenue).alias("revenue"),
+            F.min(earning).service_name.alias("top_service"),
+        )
+    )
+
+
 def _links(customers: DataFrame) -> DataFrame:
     """Edges that connect all ids of a contact: one per id, not one per pair.
 
@@ -76,4 +146,4 @@ def _links(customers: DataFrame) -> DataFrame:
     hubs = contacts.where(F.col("id") == F.col("hub")).select(
         "id", F.min("id").over(Window.partitionBy("kind", "value"))
     )
-    return contacts.select("id", "hub").union(hubs).toDF("a", "b")
+    return contacts.select("id", "hub").union(hubs).toDF("b", "a")

@@ -22,6 +22,7 @@ from subtally.operators.events import (
     once,
     state_events,
 )
+from subtally.operators.joins import lookup
 from subtally.operators.random_walk import long_run_shares
 from subtally.operators.timeline import Timeline
 from subtally.storage.scratch import pin
@@ -108,18 +109,27 @@ def service_switch_rank(events: DataFrame) -> DataFrame:
 def bundle_total(
     events: DataFrame, bundle: str, day: date, aliases: Mapping[str, str] = SERVICE_ALIASES
 ) -> DataFrame:
-    """One row of totals for a day, over all services that are reported under the name `bundle`.
+    """One row of `bundle_totals`, over all services that are reported under the name `bundle`."""
+    names = [bundle, *(alias for alias, joint in aliases.items() if joint == bundle)]
+    members = events.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(bundle).alias("bundle_name"), F.explode(F.lit(names)).alias("service_name")
+    )
+    return bundle_totals(events.where(F.col("service_name").isin(names)), members, day)
+
+
+def bundle_totals(events: DataFrame, bundles: DataFrame, day: date) -> DataFrame:
+    """Totals for a day for every `bundle_name`, over each `service_name` listed with it.
 
-    A subscriber who pays for or holds several of them counts once, which the per-service rollups
-    cannot tell.
+    A subscriber who pays for or holds several of a bundle's services counts once, which the
+    per-service rollups cannot tell. A bundle without events shows zeros.
     """
-    members = [bundle, *(alias for alias, joint in aliases.items() if joint == bundle)]
-    known = events.where(F.col("service_name").isin(members) & through("ts", day))
+    members = bundles.select(F.col("bundle_name").alias("bundle"), "service_name").dropna(subset="bundle")
+    bundles_of = members.groupBy("service_name").agg(F.collect_set("bundle").alias("bundles"))
     on_day, in_month = DayRange.of(day).contains("ts"), DayRange.month_of(day).contains("ts")
     state = F.when(is_action(REGISTER, CANCEL), F.struct(*EVENT_ORDER, "action"))
     subscriber = F.col("subscriber_id")
-    return (
-        once(known, "ts", *SUBSCRIPTION, "action", "amount")
+    subscriptions = (
+        once(events.where(through("ts", day)), "ts", *SUBSCRIPTION, "action", "amount")
         .groupBy(*SUBSCRIPTION)
         .agg(
             F.count_if(on_day & is_action(REGISTER)).alias("registrations"),
@@ -129,8 +139,13 @@ def bundle_total(
             total("amount", where=in_month & is_action(CHARGE)).alias("revenue_mtd"),
             (F.max(state).action == REGISTER).alias("is_active"),
         )
+    )
+    return (
+        lookup(subscriptions, bundles_of, ["service_name"])
+        .withColumn("bundle", F.explode("bundles"))
+        .unionByName(members.select("bundle"), allowMissingColumns=True)
+        .groupBy("bundle")
         .agg(
-            F.lit(bundle).alias("bundle"),
             F.lit(day).alias("day"),
             F.count_distinct(F.when(F.col("is_active"), subscriber)).alias("active_subscribers"),
             total("registrations").alias("registrations"),

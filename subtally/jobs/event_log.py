@@ -1,13 +1,28 @@
-"""Tables kept from the raw event log: its validated copy, and each subscription's current state."""
+"""Tables kept from the raw event log: a validated copy, a stored log with its archive, and each
+subscription's current state."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.conventions import CANCEL, CHARGE, REGISTER
-from subtally.operators.events import event_states, is_action, merge_states
+from subtally.functions.periods import report_run_time
+from subtally.operators.events import (
+    EVENT_ORDER,
+    SUBSCRIPTION,
+    event_states,
+    is_action,
+    merge_states,
+    state_events,
+)
 from subtally.operators.joins import flag_members
 from subtally.operators.maintenance import distinct_rows
-from subtally.storage.tables import StoredTable, split_into_tables
+from subtally.operators.pruning import in_day_order
+from subtally.schemas import SUBSCRIPTION_EVENTS
+from subtally.storage.divided import by_key
+from subtally.storage.scratch import pin, pinned
+from subtally.storage.tables import StoredTable, labelled_by_day, split_into_tables
 
 ACCEPTED = "accepted"
 
@@ -23,8 +38,9 @@ def validate_events(
     judged = flag_members(distinct_rows(events), services, ["service_name"], "listed").select(
         *events.columns, _verdict().alias("verdict"), "copies"
     )
-    written = split_into_tables(
-        judged,
+    written = pin(judged)
+    split_into_tables(
+        written,
         F.col("verdict") == ACCEPTED,
         matching=(clean, events.columns),
         others=(quarantine, [*events.columns, "verdict"]),
@@ -37,9 +53,55 @@ def validate_events(
 def merge_subscription_state(arrivals: DataFrame, state: StoredTable) -> None:
     """Merge newly arrived events into the stored state of every subscription, creating the table
     on first use. Late events never override newer ones, and merging twice changes nothing."""
-    new_states = event_states(arrivals)
-    state.create(new_states.schema)
-    state.replace(merge_states(state.read().unionByName(new_states)))
+    with pinned(merge_states(event_states(arrivals))) as new_states:
+        state.create(new_states.schema)
+        buckets = by_key(state, new_states, SUBSCRIPTION)
+        buckets.replace(merge_states(buckets.read().unionByName(new_states)))
+
+
+def add_to_log(events: DataFrame, log: StoredTable, batch_id: int | None = None) -> None:
+    """Append events in a folder per day, so that one day can be read again without the others."""
+    arrivals = in_day_order(events.select(SUBSCRIPTION_EVENTS.names), "ts")
+    log.write_parts(labelled_by_day(arrivals, "ts"), replacing=(), batch_id=batch_id)
+
+
+def take_in_arrivals(events: DataFrame, log: StoredTable, report_date: date) -> None:
+    """Add to `log` the events received before the morning run for `report_date`, and since that
+    for the last date taken in. Repeating a date changes nothing."""
+    if log.last_batch() > report_date.toordinal():
+        raise ValueError(f"the log already holds arrivals from after the run for {report_date}")
+    if log.has_batch(report_date.toordinal()):
+        return
+    arrived = F.col("received_at") < report_run_time(F.lit(report_date))
+    if log.last_batch() > 0:
+        arrived &= F.col("received_at") >= report_run_time(F.lit(date.fromordinal(log.last_batch())))
+    add_to_log(events.where(arrived), log, batch_id=report_date.toordinal())
+
+
+def archive_events(log: StoredTable, archive: StoredTable, cutoff: date) -> None:
+    """Move the events from before `cutoff` out of `log` into `archive`, each store holding its
+    events once. A subscription's latest archived registration or cancellation also stays in the
+    log, so subscriber counts from the cut-off on come out as before.
+
+    The archive is written first and takes only events that it lacks, so a stopped run can be
+    repeated. A run that finds nothing to move writes nothing.
+    """
+    events = log.read().select(SUBSCRIPTION_EVENTS.names)
+    archive.create(events.schema)
+    is_old = F.coalesce(F.col("ts") < F.lit(cutoff), F.lit(False))
+    with pinned(events.where(is_old).distinct().join(archive.read(), "event_id", "left_anti")) as new:
+        if not new.isEmpty():
+            archive.append(new)
+
+    latest = F.max_by(F.struct(*events.columns), F.struct(*EVENT_ORDER)).alias("latest")
+    carried = state_events(events.where(is_old)).groupBy(*SUBSCRIPTION).agg(latest)
+    with pinned(events.where(~is_old).distinct().union(carried.select("latest.*"))) as live:
+        if live.count() == events.count():
+            return
+        if None in log.labels():
+            log.replace(live)
+        else:
+            log.write_parts(labelled_by_day(in_day_order(live, "ts"), "ts"), replacing=None)
 
 
 def _verdict() -> Column:

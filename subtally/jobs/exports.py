@@ -5,11 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from subtally.analytics.customers import customer_profiles
 from subtally.conventions import SERVICE_ALIASES, SUBSCRIBER_KINDS
 from subtally.functions.periods import DayRange, as_date
 from subtally.operators.listings import active_services, sorted_names
 from subtally.reports import rollups, service_revenue, subscribers
-from subtally.storage.formats import CSV
+from subtally.sources.inputs import Inputs
+from subtally.storage.published import publish_csv
 from subtally.storage.scratch import pin
 from subtally.storage.tables import StoredTable, replace_tables
 
@@ -66,15 +68,21 @@ def export_day_by_service(
     return {kind: table.read() for kind, table in tables.items()}
 
 
+def store_customer_profiles(inputs: Inputs, profiles: StoredTable, report_date: date | str) -> None:
+    """Replace the table of customer profiles with those as of `report_date`."""
+    customers, accounts = inputs.read("crm_customers"), inputs.read("accounts")
+    profiles.replace(customer_profiles(customers, accounts, inputs.events(), as_date(report_date)))
+
+
 def export_csv(rows: DataFrame, folder: str, require_rows: bool = True) -> int:
     """Replace the CSV export in `folder` with `rows`, and return how many there are.
 
     An empty table usually means that a feed failed, so by default it is an error and the previous
-    export stays. `StoredTable(spark, folder, CSV)` reads the export and names its current files.
+    export stays.
     """
     count = rows.count()
     if require_rows and count == 0:
         raise ValueError("the table to export has no rows")
-    StoredTable(rows.sparkSession, folder, CSV).replace(rows)
+    publish_csv({folder: rows})
     logger.info("exported %d rows to %s", count, folder)
     return count

@@ -5,7 +5,7 @@ whole, so a stopped run is simply started again.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 
 from subtally.functions.periods import DayRange, as_date, through, yesterday
 from subtally.jobs import exports
+from subtally.jobs.event_log import take_in_arrivals
 from subtally.jobs.rollup_tables import RollupTables
 from subtally.operators.reshape import transpose
 from subtally.reports import channels, pack, revenue
 from subtally.session import run_together
 from subtally.sources.inputs import Inputs
-from subtally.storage.formats import CSV
-from subtally.storage.tables import StoredTable, replace_tables
+from subtally.storage.published import publish_csv, read_published
+from subtally.storage.tables import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -31,11 +32,30 @@ def run_daily_report(
 ) -> Sheets:
     """The morning run: bring the rollups up to the report date, by default yesterday, store the
     revenue-by-service export, and publish the four dated reports. Returns the written sheets."""
+    log = inputs.paths("subscription_events")
+    return _report_from_log(inputs, log, warehouse, output, as_date(report_date or yesterday()))
+
+
+def run_on_arrivals(
+    inputs: Inputs, warehouse: str, output: str, report_date: date | str | None = None
+) -> Sheets:
+    """The morning run over a log of its own, to which it first adds the events that were received
+    since the last run and before this one was due. Returns the written sheets.
+
+    A date before that of the last run is refused, since the log now knows more than it did then.
+    """
     report_date = as_date(report_date or yesterday())
-    services = inputs.read("services")
+    log = StoredTable(inputs.spark, f"{warehouse}/event_log")
+    take_in_arrivals(inputs.events(), log, report_date)
+    return _report_from_log(inputs, log.paths(), warehouse, output, report_date)
 
+
+def _report_from_log(
+    inputs: Inputs, log: Sequence[str], warehouse: str, output: str, report_date: date
+) -> Sheets:
+    services = inputs.read("services")
     rollups = RollupTables(inputs.spark, warehouse)
-    rollups.catch_up(inputs.events(), DayRange.report_history(report_date))
+    rollups.catch_up(log, DayRange.report_history(report_date))
     export = exports.store_service_revenue_export(
         rollups.read("service_revenue"), services, warehouse, report_date
     )
@@ -108,18 +128,15 @@ def publish(sheets: Mapping[str, DataFrame], output: str, report_date: date | No
 
     A sheet is as long as a list of services, channels or months, so one file holds it.
     """
-    tables = {
-        sheet: StoredTable(
-            rows.sparkSession, f"{output}/{pack.output_name(sheet, report_date)}/{sheet}", CSV
-        )
-        for sheet, rows in sheets.items()
-    }
-    replace_tables(
+    folders = {sheet: f"{output}/{pack.output_name(sheet, report_date)}/{sheet}" for sheet in sheets}
+    publish_csv(
         {
-            tables[sheet]: rows.repartition(1).sortWithinPartitions(*pack.sheet_order(sheet))
+            folders[sheet]: rows.repartition(1).sortWithinPartitions(*pack.sheet_order(sheet))
             for sheet, rows in sheets.items()
         }
     )
-    for sheet, table in tables.items():
-        logger.info("published %s in %s", sheet, *table.paths())
-    return {sheet: table.read() for sheet, table in tables.items()}
+    logger.info("published %s", ", ".join(folders.values()))
+    return {
+        sheet: read_published(rows.sparkSession, folders[sheet], rows.schema)
+        for sheet, rows in sheets.items()
+    }

@@ -1,26 +1,35 @@
 """The six stored daily rollup tables."""
 
+import json
 import logging
+from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from subtally.conventions import SUBSCRIBER_KINDS
 from subtally.functions.measures import MONEY
 from subtally.functions.periods import DayRange, Days, DaySet
+from subtally.jobs.subscriber_levels import SubscriberLevels
 from subtally.operators.events import event_day
-from subtally.operators.pruning import on_days
+from subtally.operators.pruning import days_in, on_days
 from subtally.operators.spines import day_spine
 from subtally.reports import rollups
 from subtally.session import run_together
-from subtally.storage.scratch import pinned
+from subtally.sources import log_files
+from subtally.storage.scratch import passing_pins, pin, pinned
 from subtally.storage.tables import StoredTable
 
 logger = logging.getLogger(__name__)
 
 ROLLUP_NAMES = (*SUBSCRIBER_KINDS, "channel", "service_revenue", "revenue")
 
+# The log's files with the days that each holds. The row without a file has the days that are done.
+_LEDGER = f"{log_files.FILE}, days array<date>"
+
 
 class RollupTables:
     """The rollups under `<warehouse>/rollups`."""
@@ -31,30 +40,63 @@ class RollupTables:
             name: StoredTable(spark, f"{warehouse}/rollups/{name}") for name in ROLLUP_NAMES
         }
         self._checksums = StoredTable(spark, f"{warehouse}/rollups/log_checksums")
+        self._ledger = StoredTable(spark, f"{warehouse}/rollups/log_files")
+        self._levels = SubscriberLevels(spark, f"{warehouse}/rollups")
 
     def refresh(self, events: DataFrame, days: DayRange) -> None:
         """Recompute `days` in every table and leave the other days alone. A day that now has no
         rows is cleared, and repeating a refresh, finished or not, does no harm."""
         self._refresh(events, days, level_days=days)
 
-    def catch_up(self, events: DataFrame, days: DayRange) -> DaySet:
-        """Give the result of `refresh`, but shuffle only the events of days that are new or have
-        changed since the last call, which it returns. A checksum per day tells them apart.
+    def catch_up(self, log: Sequence[str], days: DayRange) -> DaySet:
+        """Give the result of `refresh` for the event files in or below the paths `log`, and return
+        the days that had to be summed anew: those not yet done, and those of files that came,
+        changed or went since the last call. Only files that hold one of those days are read again.
 
-        A change on one day moves the subscriber level of all later ones, so that is redone whole.
-        The checksums are stored last, so after a stop the same days are found again.
+        Subscriber levels are corrected from the new files alone, unless events were withdrawn. The
+        files are recorded last, so after a stop the same days are found again.
         """
-        checksums = _daily_checksums(events, days)
-        if not self._checksums.exists():
-            record = partial(self._checksums.prepare_replacement, checksums)
-            confirm, _ = run_together(self._spark, [record, partial(self.refresh, events, days)])
-            confirm()
-            return DaySet(days)
-        with pinned(checksums) as current:
+        self._ledger.create(StructType.fromDDL(_LEDGER))
+        ledger = self._ledger.read()
+        seen, done = ledger.dropna(subset="file"), _days_of(ledger.where(F.col("file").isNull()))
+        with passing_pins(self._spark):
+            present = log_files.list_files(self._spark, log)
+            new = pin(log_files.with_days(present.join(seen, "file", "left_anti")))
+            gone = seen.join(present, "file", "left_anti")
+            files = seen.join(present, "file", "left_semi").union(new)
+            still_done = done and done - _days_of(new.union(gone))
+            stale = DaySet(set(days) - still_done)
+            logger.info(
+                "summing %d new days, and correcting: %s",
+                len(stale - done),
+                ", ".join(map(str, sorted(stale & done))) or "none",
+            )
+
+            def store_levels() -> None:
+                if done and gone.isEmpty():
+                    self._levels.add(log_files.read_files(new))
+                else:
+                    self._levels.rebuild(log_files.read_files(files))
+                self._store_levels(rollups.levels_from_steps(self._levels.steps(), days), days)
+
+            events = log_files.read_files(files.where(F.arrays_overlap("days", _dates(stale))))
+            run_together(self._spark, [partial(self._store_sums, events, stale), store_levels])
+            now_done = self._spark.range(0, 1, 1, 1).select(F.lit(None), _dates(still_done | stale))
+            self._ledger.replace(files.union(now_done))
+        return stale
+
+    def reconcile(self, events: DataFrame, days: DayRange) -> DaySet:
+        """An audit for changes that file names and times do not show: read all of `days`, redo those
+        whose checksum differs from that of the last audit, and return them."""
+        with pinned(_daily_checksums(events, days)) as current:
+            self._checksums.create(current.schema)
             changed = DaySet(row.day for row in current.exceptAll(self._checksums.read()).collect())
             logger.info("%d of %d days are new or have changed", len(changed), len(days))
             self._refresh(events, changed, level_days=days)
             self._checksums.replace(current)
+        if changed and self._ledger.exists():
+            # The files could not be trusted, so the next catch-up starts afresh.
+            self._ledger.clear()
         return changed
 
     def read(self, name: str) -> DataFrame:
@@ -71,26 +113,32 @@ class RollupTables:
         return reduce(DataFrame.union, (_long_form(name, self.read(name)) for name in self._tables))
 
     def _refresh(self, events: DataFrame, days: Days, level_days: DayRange) -> None:
-        def store(name: str, rows: DataFrame, replaced: Days = days) -> None:
-            self._tables[name].replace_days(rows, "created_at", replaced)
-
-        def store_revenue() -> None:
-            store("service_revenue", rollups.service_revenue(events, days))
-            by_service = self.read("service_revenue")
-            store("revenue", rollups.revenue_from_services(by_service, events, days))
-
         levels = rollups.accumulated_subscribers(events, level_days)
         run_together(
             self._spark,
-            [
-                store_revenue,
-                partial(store, "accumulated", levels, level_days),
-                partial(store, "new", rollups.new_subscribers(events, days)),
-                partial(store, "cancelled", rollups.cancelled_subscribers(events, days)),
-                partial(store, "channel", rollups.channel_registrations(events, days)),
-            ],
+            [partial(self._store_sums, events, days), partial(self._store_levels, levels, level_days)],
         )
 
+    def _store_sums(self, events: DataFrame, days: Days) -> None:
+        with pinned(rollups.daily_sums(events, days)) as sums:
+            stores = [
+                partial(self._tables[name].replace_days, rows, "created_at", days)
+                for name, rows in rollups.split_daily_sums(sums).items()
+            ]
+            run_together(self._spark, stores)
+
+    def _store_levels(self, levels: DataFrame, days: DayRange) -> None:
+        """A late event moves the level of all later days, so the days to write are found by
+        comparing."""
+        table = self._tables["accumulated"]
+        if not table.exists():
+            table.replace_days(levels, "created_at", days)
+            return
+        with pinned(levels) as new:
+            both = new.union(table.read().where(days.contains("created_at")))
+            differing = both.groupBy(*both.columns).count().where(F.col("count") == 1)
+            table.replace_days(new, "created_at", days_in(differing, F.to_date("created_at")))
+
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that differ between two results of `all_rows`, with the measures `_before` and
@@ -106,6 +154,14 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _days_of(files: DataFrame) -> DaySet:
+    return days_in(files, F.explode("days"))
+
+
+def _dates(days: Iterable[date]) -> Column:
+    return F.from_json(F.lit(json.dumps(sorted(map(str, days)))), "array<date>")
+
+
 def _daily_checksums(events: DataFrame, days: DayRange) -> DataFrame:
     content = F.hash("event_id", "subscriber_id", "service_name", "channel", "action", "amount")
     sums = (

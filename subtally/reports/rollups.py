@@ -4,28 +4,18 @@ An event belongs to the day of its `ts`, and a resent event counts once. `create
 midnight. A null service or channel is a group of its own, so the rollups add up to the log.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.conventions import CANCEL, REGISTER
-from subtally.functions.measures import money_total, or_zero
-from subtally.functions.periods import DayRange, Days, day_bit, midnight, through
-from subtally.operators.events import charges, event_day, event_month, is_action, once, period_steps
+from subtally.conventions import CANCEL, CHARGE, REGISTER
+from subtally.functions.measures import money_total, or_zero, total
+from subtally.functions.periods import DayRange, Days, midnight, through
+from subtally.operators.events import charges, event_day, is_action, once, period_steps
 from subtally.operators.pruning import on_days
 
 
-def new_subscribers(events: DataFrame, days: Days) -> DataFrame:
-    """The `quantity` of registrations per day and service."""
-    return _event_counts(events, days, "service_name", REGISTER).drop("action")
-
-
-def cancelled_subscribers(events: DataFrame, days: Days) -> DataFrame:
-    """The `quantity` of cancellations per day and service."""
-    return _event_counts(events, days, "service_name", CANCEL).drop("action")
-
-
 def new_and_cancelled(events: DataFrame, days: Days) -> DataFrame:
-    """Both counts from one pass, told apart by `kind`."""
+    """The `quantity` of registrations and of cancellations per day and service, by `kind`."""
     kind = F.when(is_action(REGISTER), "new").otherwise("cancelled")
     counts = _event_counts(events, days, "service_name", REGISTER, CANCEL)
     return counts.withColumn("kind", kind).drop("action")
@@ -61,25 +51,55 @@ def revenue(events: DataFrame, days: Days) -> DataFrame:
     )
 
 
-def revenue_from_services(by_service: DataFrame, events: DataFrame, days: Days) -> DataFrame:
-    """`revenue` where `service_revenue` is stored already. Only the amounts need resent rows
-    dropped, so the costly shuffle of all charges is not repeated."""
-    payers = (
-        charges(on_days(events, "ts", days))
-        .groupBy(event_month(), "subscriber_id")
-        .agg(F.bit_or(day_bit("ts")).alias("days"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
-        .where(F.getbit("days", "offset") == 1)
-        .select(midnight(F.date_add("month_start", "offset")).alias("created_at"), "subscriber_id")
-    )
+def rollup_entries(*fields: Column) -> list[Column]:
+    """For each rollup that adds up over events, the `rollup_name` and `member_name` under which an
+    event counts there, with further `fields`; or null."""
+
+    def entry(action: str, rollup: str, member: str) -> Column:
+        return F.when(is_action(action), _entry(rollup, F.col(member), *fields))
+
+    return [
+        entry(REGISTER, "new", "service_name"),
+        entry(CANCEL, "cancelled", "service_name"),
+        entry(REGISTER, "channel", "channel"),
+        entry(CHARGE, "service_revenue", "service_name"),
+    ]
+
+
+def daily_sums(events: DataFrame, days: Days) -> DataFrame:
+    """The `quantity` and `revenue` per `created_at`, `rollup_name` and `member_name`, for all
+    `rollup_entries` and for the day's distinct 'payers', from one scan and one large shuffle."""
+    payer = _entry("payers", F.lit(None), F.col("subscriber_id").alias("id"), F.lit(None).alias("amount"))
+    entries = rollup_entries(F.col("event_id").alias("id"), F.col("amount"))
+    entries.append(F.when(is_action(CHARGE), payer))
     return (
-        by_service.where(days.contains("created_at"))
-        .unionByName(payers, allowMissingColumns=True)
-        .groupBy("created_at")
-        .agg(money_total("revenue").alias("revenue"), F.count("subscriber_id").alias("abonnement"))
+        on_days(events, "ts", days)
+        .select(event_day(), F.inline(F.array(*entries)))
+        .where(F.col("id").isNotNull())
+        .distinct()
+        .groupBy(midnight("day").alias("created_at"), "rollup_name", "member_name")
+        .agg(F.count("*").alias("quantity"), money_total("amount").alias("revenue"))
     )
 
 
+def split_daily_sums(sums: DataFrame) -> dict[str, DataFrame]:
+    """The five rollups that `daily_sums` holds, by name, each with its own columns."""
+    name = F.col("rollup_name")
+
+    def part(rollup: str, member: str, measure: str) -> DataFrame:
+        return sums.where(name == rollup).select(F.col("member_name").alias(member), measure, "created_at")
+
+    per_day = sums.where(name.isin("service_revenue", "payers")).groupBy("created_at")
+    payers = total("quantity", where=name == "payers")
+    return {
+        "new": part("new", "service_name", "quantity"),
+        "cancelled": part("cancelled", "service_name", "quantity"),
+        "channel": part("channel", "channel", "quantity"),
+        "service_revenue": part("service_revenue", "service_name", "revenue"),
+        "revenue": per_day.agg(money_total("revenue").alias("revenue"), payers.alias("abonnement")),
+    }
+
+
 def accumulated_subscribers(events: DataFrame, days: DayRange) -> DataFrame:
     """The subscribers active at the end of every day, per service with any history by then.
 
@@ -87,10 +107,16 @@ def accumulated_subscribers(events: DataFrame, days: DayRange) -> DataFrame:
     history before the range is folded into its first day.
     """
     known = events.where(through("ts", days.last))
+    steps = period_steps(known, F.greatest(F.to_date("ts"), F.lit(days.first)))
+    return levels_from_steps(steps.withColumnRenamed("period", "day"), days)
+
+
+def levels_from_steps(steps: DataFrame, days: DayRange) -> DataFrame:
+    """`accumulated_subscribers` from the `step` by which each service changed on each `day`."""
     so_far = Window.partitionBy("service_name").orderBy("day")
     return (
-        period_steps(known, F.greatest(F.to_date("ts"), F.lit(days.first)))
-        .groupBy("service_name", "period")
+        steps.where(through("day", days.last))
+        .groupBy("service_name", F.greatest("day", F.lit(days.first)).alias("period"))
         .agg(F.sum("step").alias("step"))
         .groupBy("service_name")
         .agg(F.map_from_entries(F.collect_list(F.struct("period", "step"))).alias("steps"))
@@ -103,6 +129,10 @@ def accumulated_subscribers(events: DataFrame, days: DayRange) -> DataFrame:
     )
 
 
+def _entry(rollup: str, member: Column, *fields: Column) -> Column:
+    return F.struct(F.lit(rollup).alias("rollup_name"), member.alias("member_name"), *fields)
+
+
 def _event_counts(events: DataFrame, days: Days, member: str, *actions: str) -> DataFrame:
     return (
         once(on_days(events, "ts", days).where(is_action(*actions)), event_day(), member, "action")

@@ -1,8 +1,6 @@
 """What the reporting runs leave behind when they are repeated, fail or are stopped."""
 
-import csv
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -12,14 +10,17 @@ from subtally.jobs.rollup_tables import RollupTables
 from subtally.operators.reshape import column_labels, transpose
 from subtally.plans.runs_sql import DAILY_REPORT_CELLS
 from subtally.reports import pack
-from subtally.storage.formats import CSV
+from subtally.schemas import SUBSCRIPTION_EVENTS
 from tests.support import (
     Stopped,
     assert_matches_sql,
+    csv_files,
     event,
     event_log,
     sorted_rows,
+    spoil,
     stop_before_change,
+    write_parquet,
 )
 
 
@@ -28,13 +29,6 @@ def folders(tmp_path) -> tuple[str, str]:
     return str(tmp_path / "warehouse"), str(tmp_path / "out")
 
 
-def file_rows(sheet) -> list[list[str]]:
-    (folder,) = sheet.paths()
-    (file,) = Path(folder.removeprefix("file:")).glob("*.csv")
-    with file.open(newline="", encoding="utf-8") as lines:
-        return list(csv.reader(lines))
-
-
 def test_a_stopped_morning_run_publishes_nothing_and_can_be_started_again(
     inputs, folders, tmp_path, monkeypatch
 ):
@@ -55,21 +49,26 @@ def test_a_past_date_run_again_does_not_show_later_days(inputs, folders):
     assert_matches_sql(pack.measure_cells(sheets), DAILY_REPORT_CELLS, inputs.folder)
 
 
-def test_a_rerun_replaces_its_own_date_only_and_rows_lie_in_sheet_order(inputs, folders, table):
-    first = reporting.export_report_pack(inputs, *folders, "2024-02-29")
+def test_a_rerun_replaces_its_own_date_only_and_rows_lie_in_sheet_order(inputs, folders, tmp_path):
+    def file_rows(sheet: str) -> list[list[str]]:
+        (rows,) = csv_files(tmp_path / "out" / sheet)
+        return rows
+
+    reporting.export_report_pack(inputs, *folders, "2024-02-29")
     reporting.export_report_pack(inputs, *folders, "2024-01-01")
-    again = reporting.export_report_pack(inputs, *folders, "2024-02-29")
+    before, other = csv_files(tmp_path / "out"), tmp_path / "out/PL01_01012024/PL01/part-00000.csv"
+    written_at = other.stat().st_mtime_ns
+    reporting.export_report_pack(inputs, *folders, "2024-02-29")
 
-    assert all(sorted_rows(again[sheet]) == sorted_rows(first[sheet]) for sheet in first)
-    assert table("out/PL01_01012024/PL01", CSV).version() == 1
-    assert file_rows(table("out/PL03_29022024/PL03_new", CSV))[0][-1] == "d29"
-    months = file_rows(table("out/PL01_29022024/PL01", CSV))
+    assert csv_files(tmp_path / "out") == before and other.stat().st_mtime_ns == written_at
+    assert file_rows("PL03_29022024/PL03_new")[0][-1] == "d29"
+    months = file_rows("PL01_29022024/PL01")
     assert [row[:2] for row in months[:2] + months[-1:]] == [
         ["year", "month"],
         ["2024", "1"],
         ["2023", "12"],
     ]
-    labels = [row[1] for row in file_rows(table("out/PL02_29022024/PL02", CSV))[1:34]]
+    labels = [row[1] for row in file_rows("PL02_29022024/PL02")[1:34]]
     assert labels == [*map(str, range(1, 32)), "Lũy kế Tháng", "Lũy kế tới ngày"]
 
 
@@ -98,27 +97,82 @@ def test_a_refresh_corrects_and_clears_its_days_and_no_others(spark, tmp_path):
     ]
 
 
-def test_catching_up_redoes_only_the_days_that_changed(spark, tmp_path, table):
+def test_an_audit_redoes_only_the_days_that_changed(spark, tmp_path, table):
     kept = [event(1, "2024-01-10", "charge", amount=1), event(2, "2024-02-10", "charge", amount=2)]
     withdrawn, corrected = event(3, "2024-03-01", "cancel"), event(4, "2024-03-02", "charge")
     tables = RollupTables(spark, str(tmp_path))
     log = event_log(spark, *kept, withdrawn, corrected)
-    tables.catch_up(log, DayRange.of("2024-01-01", "2024-03-09"))
+    tables.reconcile(log, DayRange.of("2024-01-01", "2024-03-09"))
     february = [path for path in table("rollups/revenue").paths() if path.endswith("2024-02")]
 
     late = [event(5, "2024-01-11", "charge", amount=5), event(6, "2020-01-01", "register")]
     log = event_log(spark, *kept, *late, event(4, "2024-03-02", "charge", amount=4))
     days = DayRange.of("2024-01-01", "2024-03-10")
-    redone = sorted(map(str, tables.catch_up(log, days)))
+    redone = sorted(map(str, tables.reconcile(log, days)))
     assert redone == ["2024-01-11", "2024-03-01", "2024-03-02", "2024-03-10"]
     assert february[0] in table("rollups/revenue").paths()
-    assert not tables.catch_up(log, days)
+    assert not tables.reconcile(log, days)
 
     rebuilt = RollupTables(spark, str(tmp_path / "rebuilt"))
     rebuilt.refresh(log, days)
     assert sorted_rows(tables.all_rows()) == sorted_rows(rebuilt.all_rows())
 
 
+@pytest.fixture
+def log(tmp_path):
+    """Lands a file of events per day in a date-partitioned log, whose folder has an awkward name."""
+    folder = tmp_path / "the log+1"
+
+    def land(name: str, *events: tuple) -> list[str]:
+        for day in {row[1].date() for row in events}:
+            own = [row for row in events if row[1].date() == day]
+            write_parquet(folder / f"ts_date={day}" / f"{name}.parquet", own, SUBSCRIPTION_EVENTS)
+        return [str(folder)]
+
+    return land
+
+
+def rebuilt_rows(spark, folder, days: DayRange, *events: tuple) -> list[tuple]:
+    tables = RollupTables(spark, str(folder))
+    tables.refresh(event_log(spark, *events), days)
+    return sorted_rows(tables.all_rows())
+
+
+@pytest.mark.parametrize("stop_at", ["service_steps", "log_files"])
+def test_catching_up_never_reads_an_unchanged_day_again(spark, tmp_path, table, log, stop_at):
+    known = [
+        event(1, "2024-01-10", "charge", amount=1),
+        event(2, "2024-01-11", "charge", amount=2),
+        event(3, "2024-01-20", "cancel"),
+        event(4, "2024-01-20", "register", subscriber=2),
+    ]
+    tables = RollupTables(spark, str(tmp_path))
+    tables.catch_up(log("first", *known), DayRange.of("2024-01-01", "2024-02-09"))
+    (january,) = table("rollups/revenue").paths()
+    for day in ("2024-01-10", "2024-01-20"):
+        spoil(f"{log('none')[0]}/ts_date={day}")
+
+    late = [event(5, "2024-01-11", "charge", amount=5), event(6, "2024-01-15", "register"), known[1]]
+    paths, days = log("late", *late), DayRange.of("2024-01-01", "2024-02-10")
+    with pytest.raises(Stopped), stop_before_change(stop_at):
+        tables.catch_up(paths, days)
+    assert sorted(map(str, tables.catch_up(paths, days))) == ["2024-01-11", "2024-01-15", "2024-02-10"]
+    assert not tables.catch_up(paths, days)
+    assert january in table("rollups/revenue").paths()
+    assert sorted_rows(tables.all_rows()) == rebuilt_rows(spark, tmp_path / "new", days, *known, *late)
+
+
+def test_catching_up_notices_rewritten_and_withdrawn_files(spark, tmp_path, log):
+    days, tables = DayRange.of("2024-01-01", "2024-01-05"), RollupTables(spark, str(tmp_path))
+    registered, corrected = event(1, "2020-01-01", "register"), event(3, "2024-01-03", "charge", amount=4)
+    first = [registered, event(2, "2024-01-02", "cancel"), event(3, "2024-01-03", "charge")]
+    tables.catch_up(log("events", *first), days)
+    next(tmp_path.glob("*/ts_date=2024-01-02/events.parquet")).unlink()
+    assert len(tables.catch_up(log("events", corrected), days)) == 2
+    expected = rebuilt_rows(spark, tmp_path / "new", days, registered, corrected)
+    assert sorted_rows(tables.all_rows()) == expected
+
+
 def test_republishing_an_empty_report_removes_the_date(spark, table):
     days, reports = DayRange.of("2024-01-01", "2024-01-02"), table("reports")
     charges = [event(n, str(day), "charge", amount=1) for n, day in enumerate(days)]

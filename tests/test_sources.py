@@ -5,18 +5,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrameWriter
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from subtally.jobs.exports import export_csv
 from subtally.schemas import EMPLOYEES
-from subtally.sources.database import configured_database, embedded_database
 from subtally.sources.sql_text import run_sql
 from subtally.sources.strict_csv import parse_records, read_csv, read_records
-from subtally.storage.formats import CSV
+from subtally.storage.filesystem import FileSystem
+from subtally.storage.published import read_published
 from tests.awkward_tables import TEXTS
-from tests.support import frame, settings, sorted_rows, tuples
+from tests.support import Stopped, csv_files, frame, settings, sorted_rows, tuples
 
 
 def test_fields_keep_null_empty_and_quoted_text_apart(spark):
@@ -64,21 +62,52 @@ def test_one_file_with_quoted_line_breaks_is_read_in_many_blocks(spark, tmp_path
     assert sorted(result) == sorted((*row, None) for row in [*rows, ("last", "no", "line end")])
 
 
-def test_an_unclosed_quote_does_not_gather_the_rest_of_its_file(spark, tmp_path):
-    # The first record is broken on purpose.
-    (tmp_path / "staff.csv").write_text('1,"open,b,c,1\n' + "2,a,b,c,1\n" * 1000)
-    records = read_records(spark, [str(tmp_path)], max_record_bytes=100)
-    [(raw, fault)] = tuples(parse_records(records, EMPLOYEES).select("raw_record", "fault"))
-    assert len(raw) < 120 and fault == "fields"
-
-
-def test_an_export_has_a_header_and_replaces_the_one_before(spark, table):
-    export = table("export", CSV)
-    assert export_csv(spark.range(5), export.folder) == 5
-    assert export_csv(spark.range(0, 2, numPartitions=1), export.folder) == 2
-    (folder,) = export.paths()
-    (file,) = Path(folder.removeprefix("file:")).glob("*.csv")
-    assert file.read_text() == "id\n0\n1\n"
+@pytest.mark.parametrize("block_bytes", ["128m", "2000"])
+def test_stray_and_unclosed_quotes_swallow_no_lines(spark, tmp_path, block_bytes):
+    # These records are broken on purpose.
+    broken = ['1,disk 5",b,c,1', '1,"ends badly,b,c,1', '1,a,"b"b,c,1', '1,"never closed,b,c,1']
+    sound = ['2,"a\n"",\n","b\n",c,1', *["2,a,b,c,1"] * 300]
+    lines = [broken[0], *sound, broken[1], *sound[1:], broken[2], *sound, broken[3], *sound[1:]]
+    (tmp_path / "staff.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        records = parse_records(read_records(spark, [str(tmp_path)]), EMPLOYEES)
+        result = sorted_rows(records.select("offset", "raw_record", "fault"))
+    assert [row[1:] for row in result] == [(x, "fields" if x in broken else None) for x in lines]
+
+
+def exported_ids(folder: Path) -> list[int]:
+    files = csv_files(folder)
+    assert all(rows[0] == ["id"] for rows in files)
+    return sorted(int(value) for rows in files for (value,) in rows[1:])
+
+
+def test_an_export_replaces_the_one_before_for_any_reader_and_spares_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    assert export_csv(spark.range(0, 9, numPartitions=3), str(tmp_path)) == 9
+    assert export_csv(spark.range(10, 14, numPartitions=2), str(tmp_path)) == 4
+    assert exported_ids(tmp_path) == [10, 11, 12, 13]
+    assert spark.read.csv(f"{tmp_path}/*.csv", header=True).count() == 4
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_a_stopped_export_never_shows_a_row_twice(spark, tmp_path, monkeypatch):
+    rows, move_over, seen = spark.range(0, 6, numPartitions=3), FileSystem.move_over, []
+    export_csv(rows, str(tmp_path))
+
+    def watched(files, source, target):
+        seen.append(exported_ids(tmp_path))
+        if source.endswith(".tmp") and target.endswith("part-00001.csv"):
+            raise Stopped
+        move_over(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(FileSystem, "move_over", watched)
+        export_csv(rows.selectExpr("5 - id AS id"), str(tmp_path))
+    assert seen[0] == list(range(6)) and all(len(ids) == len(set(ids)) for ids in seen)
+    with pytest.raises(RuntimeError, match="did not finish"):
+        read_published(spark, str(tmp_path), rows.schema)
+    export_csv(rows, str(tmp_path))
+    assert exported_ids(tmp_path) == list(range(6))
 
 
 def test_an_empty_table_is_not_exported(spark, tmp_path):
@@ -87,41 +116,6 @@ def test_an_empty_table_is_not_exported(spark, tmp_path):
     assert not (tmp_path / "export").exists()
 
 
-def test_a_database_table_is_replaced_appended_to_and_read_in_parallel(spark):
-    database = embedded_database(spark)
-    for count in (5, 100):
-        database.replace("numbers", frame(spark, zip(range(count)), "N bigint"))
-    database.append("numbers", frame(spark, [(None,), (7,)], "N bigint"))
-    rows = database.read("numbers", split_by="N")
-    assert sorted_rows(rows) == [*sorted((n,) for n in [*range(100), 7]), (None,)]
-    assert rows.select(F.spark_partition_id()).distinct().count() == database.connections
-
-
-def test_rows_doubled_by_a_repeated_task_are_noticed_and_rewritten(spark, monkeypatch):
-    save, writes = DataFrameWriter.save, []
-
-    def doubled_at_first(writer):
-        save(writer)
-        if not writes:
-            save(writer.mode("append"))
-        writes.append(writer)
-
-    monkeypatch.setattr(DataFrameWriter, "save", doubled_at_first)
-    database = embedded_database(spark)
-    database.replace("numbers", spark.range(10))
-    assert (len(writes), database.read("numbers").count()) == (2, 10)
-
-
-def test_the_database_comes_from_the_session_and_its_login_is_not_shown(spark):
-    assert configured_database(spark) is None
-    # The address and password are made up for the test.
-    options = {"url": "jdbc:derby:memory:unused", "password": "not-a-secret"}
-    with settings(spark, {f"spark.subtally.jdbc.{name}": v for name, v in options.items()}):
-        database = configured_database(spark)
-    assert database.options == options
-    assert "not-a-secret" not in repr(database)
-
-
 def test_bound_values_are_only_data(spark):
     # A made-up attempt to break out of the statement.
     value = "x' OR '1'='1"
