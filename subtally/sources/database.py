@@ -1,25 +1,33 @@
 """Moving tables to and from a relational database over JDBC.
 
-JDBC renders times in the JVM's default zone, so run the JVMs in UTC to keep local times unshifted.
+Rows travel between the database and the executors. The application's own connection carries only
+statements, which turn a staging table into a change that is committed whole.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from decimal import Decimal
+from datetime import date, datetime
+from itertools import pairwise
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
 
+from subtally.functions.periods import ONE_DAY, DayRange
 from subtally.session import runs_in_one_process
 
 logger = logging.getLogger(__name__)
 
 _SETTINGS_PREFIX = "spark.subtally.jdbc."
-_SLOT = "read_slot"
-_SLOTS = 4096
+_DEFAULT_CONNECTIONS = 8
 _WRITE_ATTEMPTS = 3
+_UTC_NAMES = {"UTC", "GMT", "UCT", "Z", "Zulu", "Universal"}
+_DERBY_DECIMAL_DIGITS = 31
 
 
 @dataclass(frozen=True)
@@ -29,72 +37,169 @@ class Database:
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
-    connections: int = 8
-
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table, read in parallel over equal ranges of the number or date column `split_by`.
-        Rows in which it is null are included. Leave it out only for short lists."""
-        whole = self._reader().load(dbtable=table)
-        if split_by is None:
-            return whole
-        low, high = self._ask(f"SELECT MIN({split_by}) AS lo, MAX({split_by}) AS hi FROM {table}")
-        if isinstance(low, Decimal | float):
-            low, high = int(low), int(high)
-        return whole if low is None else self._read_ranges(table, split_by, low, high)
+    connections: int = _DEFAULT_CONNECTIONS
+
+    def read(self, table: str, split_by: str | None = None, where: str = "1 = 1") -> DataFrame:
+        """A table's rows that meet the SQL condition `where`, read in parallel over equal ranges of
+        the number or time column `split_by`. Rows in which it is null are included. Leave it out
+        only for short lists."""
+        ranges = ["1 = 1"]
+        if split_by is not None:
+            column = self.columns(table)[split_by.lower()]
+            ends = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table} WHERE {where}"
+            low, high = self._ask(ends)
+            steps = range(1, self.connections if low is not None else 1)
+            ranges = _ranges(column, [low + (high - low) * n // self.connections for n in steps])
+        return self._read_each(table, [f"({where}) AND ({part})" for part in ranges])
+
+    def read_days(self, table: str, time_column: str, days: DayRange) -> DataFrame:
+        """Only the rows whose `time_column` falls on `days`."""
+        column = self.columns(table)[time_column.lower()]
+        within = f"{column} >= {_literal(days.first)} AND {column} < {_literal(days.last + ONE_DAY)}"
+        return self.read(table, time_column, within)
+
+    def columns(self, table: str) -> dict[str, str]:
+        """A table's column names in lower case, each with its quoted form for use in statements."""
+        dialect = self._java("org.apache.spark.sql.jdbc.JdbcDialects").get(self.options["url"])
+        names = self._reader().load(dbtable=table).columns
+        return {name.lower(): dialect.quoteIdentifier(name) for name in names}
+
+    def create(
+        self, table: str, schema: StructType, key: str | None = None, index: str | None = None
+    ) -> None:
+        """Create a table with a primary `key` or an `index` on one column, unless it exists."""
+        if self._exists(table):
+            return
+        as_text = self._too_wide(schema)
+        columns = [
+            StructField(c.name, StringType() if c.name in as_text else c.dataType, c.name != key)
+            for c in schema
+        ]
+        writer = self._writer(table, self.spark.createDataFrame([], StructType(columns)).limit(0))
+        if as_text:
+            writer = writer.option("createTableColumnTypes", ",".join(f"{n} VARCHAR(41)" for n in as_text))
+        writer.save()
+        if key:
+            self.commit([f"ALTER TABLE {table} ADD PRIMARY KEY ({self.columns(table)[key]})"])
+        if index:
+            name = f"{table.rpartition('.')[2]}_by_{index}"
+            self.commit([f"CREATE INDEX {name} ON {table} ({self.columns(table)[index]})"])
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the content of a table, keeping its definition where the database can.
+        """Make `rows` the content of a table, whole or not at all. An existing table keeps its
+        columns, keys and indexes, and also its rows if the new ones do not fit them."""
+        self.create(table, rows.schema)
+        with self.staged(f"{table}_staging", rows) as staging:
+            target, source = self.columns(table), self.columns(staging)
+            into, selected = (", ".join(own[name] for name in source) for own in (target, source))
+            insert = f"INSERT INTO {table} ({into}) SELECT {selected} FROM {staging}"
+            self.commit([f"DELETE FROM {table}", insert])
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table, at least once. Give the table a key if repeats would do harm."""
+        self._require_utc(rows.schema)
+        rows = rows.withColumns({n: F.col(n).cast("string") for n in self._too_wide(rows.schema)})
+        self._writer(table, rows.repartition(self.connections)).mode("append").save()
+
+    @contextmanager
+    def staged(self, staging: str, rows: DataFrame, index: str | None = None) -> Iterator[str]:
+        """Hold exactly `rows` in the table `staging` during the block, and leave it empty after.
 
         Every task commits on its own, so one that is repeated after its executor was lost can
         insert its rows twice. The table's count is therefore checked, and the write repeated.
         """
-        expected = rows.count()
-        writer = rows.repartition(self.connections).write.format("jdbc").options(**self.options)
+        self.create(staging, rows.schema, index=index)
+        expected, empty = rows.count(), [f"TRUNCATE TABLE {staging}"]
         for _ in range(_WRITE_ATTEMPTS):
-            writer.options(dbtable=table, truncate=True).mode("overwrite").save()
-            (stored,) = self._ask(f"SELECT COUNT(*) AS n FROM {table}")
+            self.commit(empty)
+            self.append(staging, rows)
+            (stored,) = self._ask(f"SELECT COUNT(*) AS n FROM {staging}")
             if stored == expected:
-                return
-            logger.warning("%s holds %d rows instead of %d", table, stored, expected)
-        raise RuntimeError(f"could not write exactly {expected} rows to {table}")
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table, at least once. Give the table a key if repeats would do harm."""
-        writer = rows.write.format("jdbc").options(**self.options)
-        writer.options(dbtable=table, numPartitions=self.connections).mode("append").save()
-
-    def round_trip(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table with `rows` and read it back. An added column of evenly spread numbers
-        gives every reader the same share, however skewed or empty the real columns are."""
-        slot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_SLOTS))
-        self.replace(table, rows.withColumn(_SLOT, slot))
-        return self._read_ranges(table, _SLOT, 0, _SLOTS).drop(_SLOT)
-
-    def _read_ranges(self, table: str, column: str, low: object, high: object) -> DataFrame:
-        return self._reader().load(
-            dbtable=table,
-            partitionColumn=column,
-            lowerBound=str(low),
-            upperBound=str(high),
-            numPartitions=self.connections,
-        )
+                break
+            logger.warning("%s holds %d rows instead of %d", staging, stored, expected)
+        else:
+            raise RuntimeError(f"could not write exactly {expected} rows to {staging}")
+        yield staging
+        self.commit(empty)
+
+    def commit(self, statements: Sequence[str]) -> None:
+        """Run SQL statements as one transaction."""
+        login = self._java("java.util.Properties")()
+        for name, value in self.options.items():
+            login.setProperty(name, value)
+        connection = self._java("java.sql.DriverManager").getConnection(self.options["url"], login)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def round_trip(self, table: str, rows: DataFrame, split_by: str) -> DataFrame:
+        """Replace a table with `rows` and read it back. Readers take ranges of the time column
+        `split_by` that hold equally many of the rows, and a new table gets an index on it."""
+        self.create(table, rows.schema, index=split_by)
+        self.replace(table, rows)
+        shares = [n / self.connections for n in range(self.connections)]
+        (cuts,) = rows.select(F.percentile_approx(split_by, shares)).first()
+        return self._read_each(table, _ranges(self.columns(table)[split_by], (cuts or [])[1:]))
+
+    def _read_each(self, table: str, conditions: list[str]) -> DataFrame:
+        rows = self._reader().jdbc(self.options["url"], table, predicates=conditions)
+        self._require_utc(rows.schema)
+        return rows
+
+    def _exists(self, table: str) -> bool:
+        """Like Spark, this takes any failure for a no; another cause shows when creating it fails."""
+        try:
+            return bool(self.columns(table))
+        except (Py4JJavaError, PySparkException):
+            return False
+
+    def _too_wide(self, schema: StructType) -> list[str]:
+        """Decimal columns that Derby would round. They are kept there as text, which is exact."""
+        if not self.options["url"].startswith("jdbc:derby:"):
+            return []
+        decimals = (c for c in schema if isinstance(c.dataType, DecimalType))
+        return [c.name for c in decimals if c.dataType.precision > _DERBY_DECIMAL_DIGITS]
+
+    def _require_utc(self, schema: StructType) -> None:
+        """JDBC renders times in the JVM's default zone, which would shift local times."""
+        if not any(isinstance(c.dataType, TimestampNTZType) for c in schema):
+            return
+        zone = F.reflect(F.lit("java.time.ZoneId"), F.lit("systemDefault"))
+        zones = {name for (name,) in self.spark.range(self.connections).select(zone).collect()}
+        zones.add(self._java("java.time.ZoneId").systemDefault().getId())
+        if others := sorted(name for name in zones if name.removeprefix("Etc/") not in _UTC_NAMES):
+            raise RuntimeError(f"start all JVMs with -Duser.timezone=UTC, not in {others[0]}")
 
     def _ask(self, query: str) -> tuple:
         return self._reader().load(query=query).first()
 
     def _reader(self) -> DataFrameReader:
-        defaults = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
+        """Spark applies its own filters itself, since databases differ on how text compares."""
+        defaults = {"preferTimestampNTZ": "true", "fetchsize": "10000", "pushDownPredicate": "false"}
         return self.spark.read.format("jdbc").options(**{**defaults, **self.options})
 
+    def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("jdbc").options(**self.options, dbtable=table)
+
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
 
 def configured_database(spark: SparkSession) -> Database | None:
-    """The database named by the session's `spark.subtally.jdbc.<option>` settings, if any."""
+    """The database named by the session's `spark.subtally.jdbc.<option>` settings, if any. The
+    option `connections` says how many it can take at once."""
     options = {
         name.removeprefix(_SETTINGS_PREFIX): value
         for name, value in spark.conf.getAll.items()
         if name.startswith(_SETTINGS_PREFIX)
     }
-    return Database(spark, options) if "url" in options else None
+    options.pop("connections", None)
+    return Database(spark, options, _connections(spark)) if "url" in options else None
 
 
 def embedded_database(spark: SparkSession) -> Database:
@@ -106,4 +211,26 @@ def embedded_database(spark: SparkSession) -> Database:
     spark._jvm.System.setProperty(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
-    return Database(spark, {"url": f"jdbc:derby:memory:subtally{uuid4().hex};create=true"})
+    url = f"jdbc:derby:memory:subtally{uuid4().hex};create=true"
+    return Database(spark, {"url": url}, _connections(spark))
+
+
+def _connections(spark: SparkSession) -> int:
+    return int(spark.conf.get(f"{_SETTINGS_PREFIX}connections", str(_DEFAULT_CONNECTIONS)))
+
+
+def _ranges(column: str, cuts: Sequence) -> list[str]:
+    """Conditions of which every row meets exactly one."""
+    bounds = [_literal(cut) for cut in sorted(set(cuts))]
+    if not bounds:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL", *between, f"{column} >= {bounds[-1]}"]
+
+
+def _literal(value: object) -> str:
+    """Times are given in JDBC's escape syntax, which every database's connector translates."""
+    if not isinstance(value, date):
+        return str(value)
+    moment = value if isinstance(value, datetime) else datetime.combine(value, datetime.min.time())
+    return f"{{ts '{moment.isoformat(' ')}'}}"

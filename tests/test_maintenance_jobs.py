@@ -1,11 +1,17 @@
 """The jobs that change stored tables, when they are repeated, given bad input or stopped."""
 
+from datetime import date
+
 import pytest
 
 from subtally import schemas
+from subtally.analytics import staff
+from subtally.functions.periods import DayRange
 from subtally.jobs import employees, event_log
 from subtally.jobs.activation import Activation, remove_duplicate_accounts
 from subtally.plans.rollups_sql import SUBSCRIPTION_STATES
+from subtally.reports.rollups import accumulated_subscribers
+from subtally.sources.staff_records import faulty_records
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -74,6 +80,36 @@ def test_one_fault_rejects_the_whole_delivery(load, table, records, faults):
     assert sorted_rows(table("employees").read()) == before
 
 
+@pytest.mark.parametrize("files", ["aa", "ab"])
+def test_two_broken_records_never_fuse_into_a_sound_one(spark, table, files):
+    # These records are broken on purpose; each delivery has them in another order.
+    halves = ['1,A,x,"open,5', '2,B,y,disk 5",7']
+    rows = [
+        (2 * delivery + n, delivery, files[n], 2 + n, halves[(n + delivery) % 2])
+        for delivery in (0, 1)
+        for n in (0, 1)
+    ]
+    archive = frame(spark, rows, schemas.EMPLOYEE_RECORDS).coalesce(1)
+    rejected = employees.replay_deliveries(archive, table("employees"))
+    assert [rejection.faults for rejection in rejected.values()] == [{"bad_fields": 2}] * 2
+    nobody = table("employees").read()
+    assert nobody.isEmpty() and staff.employee_versions(archive, nobody).isEmpty()
+    assert faulty_records(archive).where("reason = 'bad_fields'").count() == 4
+    assert staff.delivery_summary(archive, nobody).where("accepted").isEmpty()
+
+
+def test_a_small_batch_leaves_most_of_the_targets_files_alone(spark, table):
+    def staff_rows(count: int, leave: int):
+        return frame(spark, [(n, "C", "m", "d", leave) for n in range(count)], schemas.EMPLOYEES)
+
+    employees.merge_batch(staff_rows(1000, 1), table("employees"), table("rejects"))
+    before = set(table("employees").read().inputFiles())
+    employees.merge_batch(staff_rows(10, 2), table("employees"), table("rejects"))
+    merged = table("employees").read()
+    assert len(before - set(merged.inputFiles())) <= 10 < len(before) / 3
+    assert sorted_rows(merged.groupBy("leave").count()) == [(1, 990), (2, 10)]
+
+
 def test_unreadable_records_are_counted_and_kept(inputs, table):
     archive = inputs.read("employee_csv")
     count = employees.load_readable_records(archive, table("loaded"), table("unreadable"))
@@ -120,6 +156,22 @@ def test_a_restart_can_itself_be_stopped_anywhere(spark, activation, stop):
     assert activation.staging.read().isEmpty()
 
 
+@pytest.mark.parametrize("stop", [("staging", 0), ("accounts", 0), ("customers", 1), ("staging", 1)])
+def test_a_delivery_stopped_anywhere_activates_each_row_once(spark, table, stop):
+    job = Activation(table("customers"), table("accounts"), table("staging"))
+    job.customers.create(schemas.DELIVERED_CUSTOMERS)
+    job.accounts.replace(frame(spark, [(1, None)], schemas.ACCOUNTS))
+    job.staging.create(schemas.ACTIVATION_STAGING)
+    rows = frame(spark, [(1, "0"), (1, "0"), (2, "2")], "id bigint, status string")
+    with pytest.raises(Stopped), stop_before_change(*stop):
+        job.take_delivery(rows, 1)
+    job.take_delivery(frame(spark, [(2, "0")], rows.schema), 2)
+    job.take_delivery(rows, 1)
+    assert account_holders(job) == [1, 1, 1, 2] and job.staging.read().isEmpty()
+    stored = job.customers.read().select("id", "status", "activated_in")
+    assert sorted_rows(stored) == [(1, "1", 1)] * 2 + [(2, "1", 2)] * 2
+
+
 def test_cleaning_accounts_loses_and_doubles_no_row(inputs, table):
     accounts = inputs.as_stored("accounts", table("accounts").folder)
     with pytest.raises(Stopped), stop_before_change("accounts"):
@@ -135,6 +187,8 @@ def test_every_event_is_stored_once_and_unchanged(inputs, table):
     for _ in range(2):
         event_log.validate_events(inputs.events(), inputs.read("services"), clean, quarantine)
         assert clean.read().schema == schemas.SUBSCRIPTION_EVENTS
+        assert inputs.spark.read.parquet(*clean.paths()).columns == clean.read().columns
+        assert all(path.startswith(quarantine.folder) for path in quarantine.paths())
         assert quarantine.read().where("verdict = 'accepted'").isEmpty()
         both = clean.read().union(quarantine.read().drop("verdict"))
         assert sorted_rows(both) == sorted_rows(inputs.events().distinct())
@@ -145,3 +199,26 @@ def test_states_can_be_merged_in_any_order_and_repeatedly(inputs, table):
     for arrivals in (recent, older, older):
         event_log.merge_subscription_state(arrivals, table("state"))
     assert_matches_sql(table("state").read(), SUBSCRIPTION_STATES, inputs.folder)
+
+
+def test_each_mornings_arrivals_are_taken_in_once(inputs, table):
+    events = inputs.events().where("ts >= '2024-10-30' AND ts < '2024-11-10'")
+    for day in (1, 1, 6):
+        event_log.take_in_arrivals(events, table("log"), date(2024, 11, day))
+    known = events.where("received_at < '2024-11-07 09:00:00'")
+    assert sorted_rows(table("log").read()) == sorted_rows(known) != []
+    with pytest.raises(ValueError, match="already holds"):
+        event_log.take_in_arrivals(events, table("log"), date(2024, 11, 5))
+
+
+def test_archiving_loses_no_event_and_keeps_later_levels(inputs, table):
+    log, cutoff = inputs.as_stored("subscription_events", table("log").folder), date(2024, 1, 1)
+    with pytest.raises(Stopped), stop_before_change("log"):
+        event_log.archive_events(log, table("archive"), cutoff)
+    for _ in range(2):
+        event_log.archive_events(log, table("archive"), cutoff)
+        assert (log.version(), table("archive").version()) == (2, 1)
+    old = inputs.events().where("ts < '2024-01-01'").distinct()
+    assert sorted_rows(table("archive").read()) == sorted_rows(old)
+    levels = (accumulated_subscribers(rows, DayRange.year(2024)) for rows in (log.read(), inputs.events()))
+    assert sorted_rows(next(levels)) == sorted_rows(next(levels))
