@@ -166,11 +166,6 @@ def to_micros(moment: str) -> Column:
     return (seconds * 1_000_000).cast("bigint")
 
 
-def from_micros(micros: str) -> Column:
-    """The reverse of `to_micros`."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.col(micros)
-
-
 def duration(length: timedelta) -> Column:
     """A length of time in whole seconds, to add to or subtract from a time."""
     return F.expr(f"INTERVAL {int(length.total_seconds())} SECONDS")

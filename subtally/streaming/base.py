@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, and tables that take each batch once."""
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -7,12 +8,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from subtally.session import runs_in_one_process, task_count
 from subtally.storage.tables import StoredTable
-from subtally.streaming.state import advance_state
+
+logger = logging.getLogger(__name__)
 
 # State lives on the executors' disks and is checkpointed as changes, so it can outgrow memory.
 _STATE_SETTINGS = {
@@ -73,7 +74,11 @@ class StreamJob(ABC):
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the job's result."""
-        self.start(source).awaitTermination()
+        query = self.start(source)
+        query.awaitTermination()
+        operators = (each for progress in query.recentProgress for each in progress.stateOperators)
+        if dropped := sum(each.numRowsDroppedByWatermark for each in operators):
+            logger.warning("%d rows from before the stream's lateness were taken for copies", dropped)
         return self.read()
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -96,35 +101,9 @@ class StreamJob(ABC):
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
 
-class AggregateStream(StreamJob):
-    """A job whose `prepare` ends in a streaming aggregate by `keys`. Only the rows that a batch
-    changed are written, and the latest row of each key counts."""
-
-    output_mode = "update"
-    keys: tuple[str, ...]
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._result = BatchTable(self._table("result"), self._latest)
-
-    def create_tables(self, rows: DataFrame) -> None:
-        self._result.table.create(_numbered(rows, 0).schema)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self._result.table.has_batch(batch_id):
-            advance_state(batch)
-        self._result.add(_numbered(batch, batch_id), batch_id)
-
-    def read(self) -> DataFrame:
-        return self._result.read().drop("batch_id")
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*rows.columns), "batch_id")
-        return rows.groupBy(*self.keys).agg(latest.alias("latest")).select("latest.*")
-
-
-def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def advance_state(batch: DataFrame) -> None:
+    """Compute a batch whose rows were stored before a stop. Spark saves its state only then."""
+    batch.write.format("noop").mode("append").save()
 
 
 @contextmanager

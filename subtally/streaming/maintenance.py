@@ -4,38 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.conventions import CUSTOMER_ACTIVE, EMPLOYEE_KEY, EMPLOYEE_UPDATES
-from subtally.jobs.activation import (
-    is_waiting,
-    new_accounts,
-    pending_ids,
-    with_account_count,
-    without_account,
-)
+from subtally.jobs.activation import is_waiting, new_accounts, pending_ids, with_account_count
+from subtally.operators.joins import missing_from
 from subtally.schemas import EMPLOYEE_RECORDS, EMPLOYEES
 from subtally.sources.inputs import Inputs
 from subtally.sources.staff_records import parse_archive
+from subtally.storage.divided import by_key
+from subtally.storage.scratch import pin, pinned
 from subtally.streaming.base import BatchTable, StreamJob
 
 
 class ActivationStream(StreamJob):
     """Stores arriving customers, and activates those that wait. The account table starts from the
-    input table, and no id gains more than one account."""
+    input table, and no id gains more than one account.
+
+    The ids that hold an account are kept in hash buckets, and a batch reads only those of its ids.
+    """
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
         super().__init__(inputs.spark, folder)
         self.accounts = BatchTable(inputs.as_stored("accounts", f"{folder}/accounts"))
         self.customers = BatchTable(self._table("customers"))
+        self._holders = self._table("account_holders")
 
     def create_tables(self, rows: DataFrame) -> None:
         self.customers.table.create(rows.schema)
+        holders = self.accounts.read().select(F.col("customer_id").alias("id")).dropna()
+        self._holders.create(holders.schema)
+        if not self._holders.paths():
+            by_key(self._holders, holders, ["id"]).replace(holders.distinct())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Accounts go first, so that no reader ever sees a customer activated without one.
-        accounts = self.accounts.read()
-        opened = new_accounts(without_account(pending_ids(batch), accounts), accounts)
-        self.accounts.add(opened, batch_id)
-        status = F.when(is_waiting(), CUSTOMER_ACTIVE).otherwise(F.col("status"))
-        self.customers.add(batch.withColumn("status", status), batch_id)
+        with pinned(batch) as arrived:
+            # Accounts go first, so that no reader ever sees a customer activated without one.
+            if not self._holders.has_batch(batch_id):
+                waiting = pending_ids(arrived).distinct()
+                holders = by_key(self._holders, waiting, ["id"])
+                opened = pin(missing_from(waiting, holders.read(), ["id"]))
+                self.accounts.add(new_accounts(opened, self.accounts.table.read([])), batch_id)
+                holders.add(opened, batch_id=batch_id)
+            status = F.when(is_waiting(), CUSTOMER_ACTIVE).otherwise(F.col("status"))
+            self.customers.add(arrived.withColumn("status", status), batch_id)
 
     def read(self) -> DataFrame:
         """Per id, its stored customer rows, how many of them are active, and its accounts."""

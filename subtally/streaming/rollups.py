@@ -1,130 +1,187 @@
 """Sums over the event log and the channel postings, kept current as rows arrive."""
 
+from abc import abstractmethod
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.conventions import CANCEL, CHARGE, REGISTER
 from subtally.functions.measures import money_total, safe_ratio, total
-from subtally.functions.periods import month_start
-from subtally.operators.events import charges, event_day, event_month, is_action
+from subtally.functions.periods import duration, month_start, to_micros
+from subtally.operators.events import charges, event_day, is_action
 from subtally.operators.listings import active_channels
+from subtally.operators.pruning import days_in
 from subtally.reports.channels import month_on_month
-from subtally.streaming.base import AggregateStream, StreamJob
-from subtally.streaming.state import thin_out
+from subtally.reports.rollups import rollup_entries
+from subtally.schemas import MONTHLY_CHARGES
+from subtally.storage.divided import by_month
+from subtally.storage.scratch import pin, pinned
+from subtally.streaming.base import BatchTable, StreamJob, advance_state
+
+_CLOCK_TOLERANCE = timedelta(hours=1)
+_PAYER = ["day", "subscriber_id"]
+
+
+class EventSumStream(StreamJob):
+    """Sums by `keys` over the events that a job `wants`, each counted once. A batch's sums are
+    stored beside the earlier ones, so a late event corrects its own period.
+
+    By default every event counts however late it is, so every id is remembered. With
+    `lateness_days`, an event goes to `quarantine` instead if it was received more than that many
+    days after its own ('too_late'), or over an hour before its time ('clock_ahead'). Ids are then
+    forgotten once the log has moved on by more than that, and a row that turns up from so far back
+    is taken for a resent copy; the log must therefore be fed in about the order it was received.
+    Only `received_at` moves that limit, so a wrong clock never costs another event.
+    """
+
+    keys: tuple[str, ...]
+    columns: tuple[str, ...]
 
+    def __init__(self, spark: SparkSession, folder: str, lateness_days: int | None = None) -> None:
+        super().__init__(spark, folder)
+        self._lateness_days = lateness_days
+        self._result = BatchTable(self._table("result"), self._added_up)
+        self.quarantine = BatchTable(self._table("quarantine"))
 
-class WindowedEventStream(AggregateStream):
-    """An aggregate of events by time window.
+    @abstractmethod
+    def wants(self) -> Column:
+        """Whether an event with a time matters to the job."""
 
-    By default every event counts however late it is, so every id is remembered. With a `lateness`
-    such as '35 days', older state is dropped, and so are events that arrive later than that; they
-    are then left to the batch refresh. That needs a session in UTC.
-    """
+    @abstractmethod
+    def sums(self, events: DataFrame) -> DataFrame:
+        """The `keys` and additive measures of events with `ts`, `action` and `columns`."""
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None) -> None:
-        super().__init__(spark, folder)
-        if lateness and spark.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC"):
-            raise ValueError("a lateness needs spark.sql.session.timeZone=UTC")
-        self._lateness = lateness
-
-    def _once(self, events: DataFrame, *columns: str) -> DataFrame:
-        rows = events.where(F.col("ts").isNotNull()).select("event_id", "ts", "action", *columns)
-        if self._lateness is None:
-            return rows.dropDuplicates(["event_id"])
+    def prepare(self, source: DataFrame) -> DataFrame:
+        events = source.where(F.col("ts").isNotNull() & self.wants())
+        if self._lateness_days is None:
+            return events.select("event_id", "ts", "action", *self.columns).dropDuplicates(["event_id"])
+        delay = F.datediff(F.to_date("received_at"), F.to_date("ts"))
+        is_ahead = F.col("ts") > F.col("received_at") + duration(_CLOCK_TOLERANCE)
+        reason = F.when(delay > self._lateness_days, "too_late").when(is_ahead, "clock_ahead")
         return (
-            rows.withColumn("ts", F.col("ts").cast("timestamp_ltz"))
-            .withWatermark("ts", self._lateness)
-            .dropDuplicates(["event_id", "ts"])
+            events.withColumn("arrival", F.timestamp_micros(to_micros("received_at")))
+            .withWatermark("arrival", f"{self._lateness_days + 1} days")
+            .dropDuplicates(["event_id", "arrival"])
+            .select(*source.columns, reason.alias("reason"))
         )
 
+    def create_tables(self, rows: DataFrame) -> None:
+        self._result.table.create(self.sums(rows).schema)
+        self.quarantine.table.create(rows.schema)
 
-class DailyRollupStream(WindowedEventStream):
-    """The four additive daily rollups: 'new', 'cancelled', 'channel' and 'service_revenue'. A late
-    event corrects its own day."""
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self._result.table.has_batch(batch_id):
+            advance_state(batch)
+        elif self._lateness_days is None:
+            self._result.add(self.sums(batch), batch_id)
+        else:
+            with pinned(batch) as events:
+                self.quarantine.add(events.where(F.col("reason").isNotNull()), batch_id)
+                self._result.add(self.sums(events.where(F.col("reason").isNull())), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._result.read()
+
+    def _added_up(self, sums: DataFrame) -> DataFrame:
+        measures = (column for column in sums.schema if column.name not in self.keys)
+        totals = (F.sum(c.name).cast(c.dataType).alias(c.name) for c in measures)
+        return sums.groupBy(*self.keys).agg(*totals)
+
+
+class DailyRollupStream(EventSumStream):
+    """The four additive daily rollups: 'new', 'cancelled', 'channel' and 'service_revenue'. Under a
+    lateness, the events set aside are counted too, with their reason as the rollup's name."""
 
     keys = ("rollup_name", "day", "member_name")
+    columns = ("service_name", "channel", "amount")
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        def entry(action: str, rollup: str, member: str) -> Column:
-            names = F.struct(F.lit(rollup).alias("rollup_name"), F.col(member).alias("member_name"))
-            return F.when(is_action(action), names)
-
-        entries = F.array(
-            entry(REGISTER, "new", "service_name"),
-            entry(CANCEL, "cancelled", "service_name"),
-            entry(REGISTER, "channel", "channel"),
-            entry(CHARGE, "service_revenue", "service_name"),
-        )
-        wanted = source.where(is_action(REGISTER, CANCEL, CHARGE))
+    def wants(self) -> Column:
+        return is_action(REGISTER, CANCEL, CHARGE)
+
+    def sums(self, events: DataFrame) -> DataFrame:
+        amount = F.when(F.col("rollup_name") == "service_revenue", money_total("amount"))
         return (
-            self._once(wanted, "service_name", "channel", "amount")
-            .select("ts", "amount", F.inline(entries))
+            events.select(event_day(), "amount", F.inline(F.array(*rollup_entries())))
             .where(F.col("rollup_name").isNotNull())
-            .groupBy(F.window("ts", "1 day"), "rollup_name", "member_name")
-            .agg(F.count("*").alias("quantity"), money_total("amount").alias("amount"))
-            .select(
-                "rollup_name",
-                F.to_date("window.start").alias("day"),
-                "member_name",
-                "quantity",
-                F.when(F.col("rollup_name") == "service_revenue", F.col("amount")).alias("amount"),
-            )
+            .groupBy(*self.keys)
+            .agg(F.count("*").alias("quantity"), amount.alias("amount"))
         )
 
+    def read(self) -> DataFrame:
+        if self._lateness_days is None:
+            return super().read()
+        set_aside = self.quarantine.read().groupBy(F.col("reason").alias("rollup_name"), event_day())
+        counts = set_aside.agg(F.count("*").alias("quantity"))
+        return super().read().unionByName(counts, allowMissingColumns=True)
+
 
-class CancelBurstStream(WindowedEventStream):
+class CancelBurstStream(EventSumStream):
     """Cancellations and registrations per service in every hour that starts on a quarter hour and
     has a cancellation. At least five, and more than three per registration, are a burst."""
 
     keys = ("service_name", "period_start")
+    columns = ("service_name",)
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        wanted = source.where(is_action(REGISTER, CANCEL) & F.col("service_name").isNotNull())
-        cancels, registers = F.col("cancel_count"), F.col("register_count")
+    def wants(self) -> Column:
+        return is_action(REGISTER, CANCEL) & F.col("service_name").isNotNull()
+
+    def sums(self, events: DataFrame) -> DataFrame:
         return (
-            self._once(wanted, "service_name")
-            .groupBy(F.window("ts", "1 hour", "15 minutes"), "service_name")
+            events.withColumn("period_start", F.window("ts", "1 hour", "15 minutes").start)
+            .groupBy(*self.keys)
             .agg(
                 F.count_if(is_action(CANCEL)).alias("cancel_count"),
                 F.count_if(is_action(REGISTER)).alias("register_count"),
             )
-            .where(cancels > 0)
-            .select(
-                "service_name",
-                F.col("window.start").cast("timestamp_ntz").alias("period_start"),
-                cancels,
-                registers,
-                ((cancels >= 5) & (cancels > 3 * registers)).alias("is_burst"),
-            )
         )
 
+    def read(self) -> DataFrame:
+        cancels, registers = F.col("cancel_count"), F.col("register_count")
+        is_burst = (cancels >= 5) & (cancels > 3 * registers)
+        return super().read().where(cancels > 0).withColumn("is_burst", is_burst)
+
 
-class RevenueStream(AggregateStream):
-    """Monthly revenue, summed daily payers (`abonnement`) and their ratio."""
+class RevenueStream(StreamJob):
+    """Monthly revenue, summed daily payers (`abonnement`) and their ratio.
 
-    keys = ("month_start",)
+    A batch is summed per day and subscriber. Those not yet in the table of each day's payers are
+    what it adds to `abonnement`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._months = self._table("result")
+        self._payers = self._table("payers")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        amounts = (
-            charges(source)
-            .select("event_id", event_month(), "amount")
-            .dropDuplicates(["event_id"])
-            .select("month_start", "amount", F.lit(0).alias("payers"))
-        )
-        payers = (
-            charges(source)
-            .where(F.col("subscriber_id").isNotNull())
-            .select(event_day(), "subscriber_id")
-            .transform(thin_out, keys=["day", "subscriber_id"])
-            .dropDuplicates()
-            .select(month_start("day"), F.lit(None), F.lit(1))
-        )
-        return (
-            amounts.union(payers)
-            .groupBy("month_start")
-            .agg(money_total("amount").alias("revenue"), total("payers").alias("abonnement"))
-            .withColumn("arpu", safe_ratio("revenue", "abonnement"))
-        )
+        rows = charges(source).select("event_id", event_day(), "subscriber_id", "amount")
+        return rows.dropDuplicates(["event_id"])
+
+    def create_tables(self, rows: DataFrame) -> None:
+        self._months.create(MONTHLY_CHARGES)
+        self._payers.create(rows.select(*_PAYER).schema)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with pinned(batch.groupBy(*_PAYER).agg(F.sum("amount").alias("amount"))) as paid:
+            if self._payers.has_batch(batch_id):
+                return
+            known = by_month(self._payers, "day", days := days_in(paid))
+            payers = paid.select(*_PAYER).dropna()
+            new = pin(payers.join(known.read().where(days.contains("day")), _PAYER, "left_anti"))
+            if not self._months.has_batch(batch_id):
+                months = (
+                    self._months.read()
+                    .union(paid.select(month_start("day"), "amount", F.lit(0)))
+                    .union(new.select(month_start("day"), F.lit(None), F.lit(1)))
+                    .groupBy("month_start")
+                    .agg(money_total("revenue"), total("abonnement"))
+                )
+                self._months.replace(months.toDF(*MONTHLY_CHARGES.names), batch_id)
+            known.add(new, batch_id=batch_id)
+
+    def read(self) -> DataFrame:
+        return self._months.read().withColumn("arpu", safe_ratio("revenue", "abonnement"))
 
 
 class ChannelReportStream(StreamJob):

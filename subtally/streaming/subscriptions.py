@@ -1,156 +1,132 @@
 """Streaming jobs that follow single subscriptions, however late their events arrive."""
 
-from collections.abc import Iterator
-from datetime import MAXYEAR, MINYEAR
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from subtally.analytics.lifecycle import first_payments, registrations_and_payments
 from subtally.conventions import CHARGE, REGISTER
-from subtally.functions.periods import DaySet, from_micros, to_micros
-from subtally.operators.events import SUBSCRIPTION, event_day, is_action, state_events
-from subtally.operators.joins import keep_members
-from subtally.schemas import FIRST_PAYMENTS, SUBSCRIBER_COUNT_CHANGES
+from subtally.operators.events import SUBSCRIPTION, event_day, event_states, is_action, merge_states
+from subtally.operators.joins import flag_members, salted_lookup
+from subtally.operators.pruning import days_in
+from subtally.schemas import FIRST_PAYMENTS, SERVICE_SUBSCRIBERS
+from subtally.storage.divided import by_key, by_month
 from subtally.storage.scratch import pinned
 from subtally.streaming.base import BatchTable, StreamJob
-from subtally.streaming.state import advance_state, thin_out
-
-# Up to 2**9 neighbouring subscriber ids share an entry of the state store. At that size, loading
-# an entry costs about as much as the Python call that each entry needs.
-_BLOCK_BITS = 9
-_BLOCK_STATE = (
-    "latest array<struct<"
-    "subscriber_id bigint, service_name string, micros bigint, event_id bigint, is_active boolean>>"
-)
 
 
 class ActiveSubscriberStream(StreamJob):
     """Each service's active and former subscribers.
 
-    The state store holds every subscription's latest event, which never expires. A batch yields
-    only how the counts move, so its cost does not depend on the number of subscribers.
+    A table holds every subscription's latest event, which never expires. A batch is reduced to one
+    row per subscription and compared with it, which gives how the counts move.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._counts = self._table("result")
+        self._states = self._table("states")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        def apply_events(
-            block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-        ) -> Iterator[pd.DataFrame]:
-            known = state.get[0] if state.exists else []
-            latest = {(who, service): tuple(event) for who, service, *event in known}
-            changes = []
-            for chunk in chunks:
-                for _, who, service, micros, event_id, active in chunk.to_numpy().tolist():
-                    before = latest.get((who, service))
-                    if before and before[:2] >= (micros, event_id):
-                        continue
-                    latest[who, service] = (micros, event_id, active)
-                    changes.append((service, int(active), int(not active), micros))
-                    if before:
-                        changes.append((service, -int(before[2]), -int(not before[2]), micros))
-            if changes:
-                state.update(([(*key, *event) for key, event in latest.items()],))
-                yield pd.DataFrame(changes, columns=SUBSCRIBER_COUNT_CHANGES.names)
-
-        return (
-            state_events(source)
-            .select(
-                F.shiftright("subscriber_id", _BLOCK_BITS).alias("block"),
-                *SUBSCRIPTION,
-                to_micros("ts").alias("micros"),
-                "event_id",
-                is_action(REGISTER).alias("is_active"),
-            )
-            .transform(thin_out, keys=SUBSCRIPTION, order=["micros", "event_id"])
-            .groupBy("block")
-            .applyInPandasWithState(
-                apply_events,
-                outputStructType=SUBSCRIBER_COUNT_CHANGES,
-                stateStructType=_BLOCK_STATE,
-                outputMode=self.output_mode,
-                timeoutConf=GroupStateTimeout.NoTimeout,
-            )
-            .withColumn("last_event_at", from_micros("micros"))
-            .drop("micros")
-        )
+        return event_states(source)
 
     def create_tables(self, rows: DataFrame) -> None:
-        self._counts.create(rows.schema)
+        self._counts.create(SERVICE_SUBSCRIBERS)
+        self._states.create(rows.schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self._counts.has_batch(batch_id):
-            advance_state(batch)
+        if self._states.has_batch(batch_id):
             return
-        counts = (
-            batch.unionByName(self._counts.read())
-            .groupBy("service_name")
-            .agg(
-                F.sum("active_subscribers").alias("active_subscribers"),
-                F.sum("former_subscribers").alias("former_subscribers"),
-                F.max("last_event_at").alias("last_event_at"),
-            )
-        )
-        self._counts.replace(counts, batch_id)
+        with pinned(merge_states(batch)) as arrived:
+            buckets = by_key(self._states, arrived, SUBSCRIPTION)
+            if not self._counts.has_batch(batch_id):
+                known = buckets.read().join(arrived, list(SUBSCRIPTION), "left_semi")
+                self._counts.replace(self._moved_counts(known, arrived), batch_id)
+            buckets.add(arrived, merge_states, batch_id)
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
+    def _moved_counts(self, known: DataFrame, arrived: DataFrame) -> DataFrame:
+        state = F.struct("last_event_at", "last_event_id", "is_active")
+
+        def gained(is_active: bool) -> Column:
+            now, before = (F.col(side).is_active.eqNullSafe(is_active) for side in ("now", "before"))
+            return now.cast("int") - before.cast("int")
+
+        moves = (
+            known.withColumn("before", state)
+            .unionByName(arrived, allowMissingColumns=True)
+            .groupBy(*SUBSCRIPTION)
+            .agg(F.max("before").alias("before"), F.max(state).alias("now"))
+            .select("service_name", gained(True), gained(False), "now.last_event_at")
+        )
+        return (
+            self._counts.read()
+            .union(moves)
+            .groupBy("service_name")
+            .agg(F.sum("active_subscribers"), F.sum("former_subscribers"), F.max("last_event_at"))
+            .toDF(*SERVICE_SUBSCRIBERS.names)
+        )
+
 
 class FirstPaymentStream(StreamJob):
     """Every registration with its first payment within 24 hours, or without one as yet.
 
     A join of two streams would pair each of a pooled line's registrations with each of its
     payments. So past events are kept in a table instead. A batch is matched together with its
-    possible partners from the neighbouring days of that table, and a registration's earliest match
-    counts.
+    possible partners from the neighbouring days of that table. Only matches that involve one of its
+    events are stored, and a registration's earliest match counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._events = BatchTable(self._table("events"), _in_day_order)
+        self._events = self._table("events")
         self._matches = BatchTable(self._table("result"), _earliest_match)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return registrations_and_payments(source).drop("received_at").select("*", event_day())
 
     def create_tables(self, rows: DataFrame) -> None:
-        self._events.table.create(rows.schema)
+        self._events.create(rows.schema)
         self._matches.table.create(FIRST_PAYMENTS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with pinned(_partners(batch, self._events.table.read())) as partners:
-            self._matches.add(first_payments(batch.unionByName(partners)), batch_id)
-        self._events.add(_in_day_order(batch), batch_id)
+        if self._events.has_batch(batch_id):
+            return
+        with pinned(batch) as arrived:
+            if self._events.paths():
+                matches = first_payments(arrived.unionByName(self._partners(arrived)))
+                matches = _involving(matches, arrived)
+            else:
+                matches = first_payments(arrived)
+            self._matches.add(matches, batch_id)
+            by_month(self._events, "day", days_in(arrived)).add(arrived, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
-
-def _partners(batch: DataFrame, past: DataFrame) -> DataFrame:
-    """The past payments on the day of a new registration or the next, and the past registrations on
-    the day of a new payment or the one before."""
-    if past.isEmpty():
-        return past
-    other_day = F.date_add("day", F.when(is_action(REGISTER), 1).otherwise(-1))
-    wanted = batch.select(
-        *SUBSCRIPTION,
-        F.when(is_action(REGISTER), CHARGE).otherwise(REGISTER).alias("action"),
-        F.explode(F.array("day", other_day)).alias("day"),
-    )
-    calendar_days = wanted.select("day").where(F.year("day").between(MINYEAR, MAXYEAR))
-    days = DaySet(day for (day,) in calendar_days.distinct().collect())
-    return keep_members(past.where(days.contains("day")), wanted, wanted.columns)
-
-
-def _in_day_order(events: DataFrame) -> DataFrame:
-    """Sorted files let a later batch skip the days that it does not touch."""
-    return events.sortWithinPartitions("day")
+    def _partners(self, batch: DataFrame) -> DataFrame:
+        """The past payments on the day of a new registration or the next, and the past registrations
+        on the day of a new payment or the one before."""
+        other_day = F.date_add("day", F.when(is_action(REGISTER), 1).otherwise(-1))
+        wanted = batch.select(
+            *SUBSCRIPTION,
+            F.when(is_action(REGISTER), CHARGE).otherwise(REGISTER).alias("action"),
+            F.explode(F.array("day", other_day)).alias("day"),
+        )
+        days = days_in(wanted)
+        past = by_month(self._events, "day", days).read().where(days.contains("day"))
+        marks = wanted.distinct().withColumn("is_wanted", F.lit(True))
+        return salted_lookup(past, marks, wanted.columns).where("is_wanted").drop("is_wanted")
+
+
+def _involving(matches: DataFrame, events: DataFrame) -> DataFrame:
+    """A registration without a payment is looked up twice, which keeps nulls out of the join."""
+    matches = matches.withColumn("partner", F.coalesce("charge_event_id", "event_id"))
+    for side in ("event_id", "partner"):
+        ids = events.select(F.col("event_id").alias(side))
+        matches = flag_members(matches, ids, [side], f"{side}_is_new")
+    return matches.where("event_id_is_new OR partner_is_new").select(FIRST_PAYMENTS.names)
 
 
 def _earliest_match(matches: DataFrame) -> DataFrame:

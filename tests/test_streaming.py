@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, and across stops and restarts."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 from subtally.functions.periods import DayRange
 from subtally.plans import streams_sql
 from subtally.plans.employees_sql import FAULTY_STAFF_RECORDS
-from subtally.schemas import SUBSCRIPTION_EVENTS
+from subtally.schemas import CUSTOMERS, SUBSCRIPTION_EVENTS
 from subtally.sources.inputs import Inputs
+from subtally.storage.divided import by_key
 from subtally.streaming.maintenance import ActivationStream, EmployeeStream
 from subtally.streaming.rollups import (
     CancelBurstStream,
@@ -24,6 +26,7 @@ from tests.support import (
     assert_matches_sql,
     event,
     sorted_rows,
+    spoil,
     stop_before_change,
     write_parquet,
 )
@@ -61,9 +64,11 @@ def interrupted_run(inputs, tmp_path):
         (RevenueStream, "result", streams_sql.MONTHLY_CHARGES_AND_ARPU),
         (CancelBurstStream, "result", streams_sql.CANCEL_BURSTS),
         (ActiveSubscriberStream, "result", streams_sql.ACTIVE_SUBSCRIBERS),
+        (ActiveSubscriberStream, "states", streams_sql.ACTIVE_SUBSCRIBERS),
+        (RevenueStream, "payers", streams_sql.MONTHLY_CHARGES_AND_ARPU),
         (FirstPaymentStream, "events", streams_sql.FIRST_PAYMENTS),
     ],
-    ids=["rollups", "revenue", "bursts", "active subscribers", "first payments"],
+    ids=["rollups", "revenue", "bursts", "active subscribers", "states", "payers", "first payments"],
 )
 def test_event_streams(inputs, interrupted_run, job_class, stop_at, sql):
     job = interrupted_run(lambda at: job_class(inputs.spark, at), "subscription_events", stop_at)
@@ -85,6 +90,22 @@ def test_activation_stream(inputs, interrupted_run):
     assert_matches_sql(job.customers.read().drop("status"), unchanged, inputs.folder)
 
 
+def test_activation_reads_only_the_account_holders_that_it_needs(inputs, tmp_path, table):
+    landing, job = Inputs(inputs.spark, str(tmp_path / "in")), ActivationStream(inputs, str(tmp_path))
+
+    def arrive(number: int, status: str):
+        path = Path(landing.path("crm_customers")) / f"{number}.parquet"
+        write_parquet(path, [(1000, status, *[None] * 6)], CUSTOMERS)
+        return job.catch_up(landing.stream("crm_customers"))
+
+    arrive(0, "2")
+    holders = table("account_holders")
+    needed = by_key(holders, inputs.spark.range(1000, 1001), ["id"]).labels
+    for path in set(holders.paths()) - set(holders.paths(needed)):
+        spoil(path)
+    assert sorted_rows(arrive(1, "0")) == [(1000, 2, 1, 1)]
+
+
 def test_employee_stream(inputs, interrupted_run):
     job = interrupted_run(lambda at: EmployeeStream(inputs, at), "employee_csv", "employees")
     assert_matches_sql(job.read(), streams_sql.EMPLOYEES_AFTER_RECORDS, inputs.folder)
@@ -155,7 +176,7 @@ def test_a_clock_at_the_end_of_the_calendar_does_not_stop_the_matching(spark, tm
 
 
 def test_a_lateness_keeps_recent_events_and_forgets_older_ones(spark, tmp_path, arrive):
-    job = DailyRollupStream(spark, str(tmp_path / "job"), lateness="10 days")
+    job = DailyRollupStream(spark, str(tmp_path / "job"), lateness_days=10)
     resent = event(2, "2024-03-01", "cancel")
     job.catch_up(arrive(event(1, "2024-01-01", "cancel"), resent))
     late = arrive(resent, event(3, "2024-02-25", "cancel"), event(4, "2024-01-01", "cancel"))
@@ -166,6 +187,35 @@ def test_a_lateness_keeps_recent_events_and_forgets_older_ones(spark, tmp_path,
     ]
 
 
+def test_a_wrong_clock_is_set_aside_and_costs_no_other_event(spark, tmp_path, arrive):
+    def received(row: tuple, moment: str) -> tuple:
+        return *row[:-1], datetime.fromisoformat(moment)
+
+    job = DailyRollupStream(spark, str(tmp_path / "job"), lateness_days=7)
+    ahead = received(event(1, "2025-03-01", "cancel"), "2024-03-01")
+    late = received(event(2, "2024-02-01", "cancel"), "2024-03-01")
+    job.catch_up(arrive(ahead, late))
+    job.catch_up(arrive(event(3, "2024-03-02", "cancel"), ahead, event(4, "2024-06-01", "cancel")))
+    assert sorted_rows(job.catch_up(arrive(late)).select("rollup_name", "day", "quantity")) == [
+        ("cancelled", date(2024, 3, 2), 1),
+        ("cancelled", date(2024, 6, 1), 1),
+        ("clock_ahead", date(2025, 3, 1), 1),
+        ("too_late", date(2024, 2, 1), 1),
+    ]
+    assert sorted_rows(job.quarantine.read()) == [(*ahead, "clock_ahead"), (*late, "too_late")]
+
+
+@pytest.mark.parametrize("job_class", [RevenueStream, ActiveSubscriberStream, FirstPaymentStream])
+def test_a_batch_is_read_once_and_without_python(spark, tmp_path, arrive, job_class):
+    job = job_class(spark, str(tmp_path / "job"))
+    for first_id in (1, 3):
+        rows = [event(first_id, "2024-01-01", "register"), event(-first_id, "2024-01-01", "charge")]
+        query = job.start(arrive(*rows))
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
+        assert not re.search("Python|Pandas|Arrow", query._jsq.explainInternal(True))
+
+
 def test_a_running_stream_stays_current_and_leaves_the_session_alone(spark, tmp_path, arrive):
     before = spark.conf.getAll
     job = ActiveSubscriberStream(spark, str(tmp_path / "job"))
