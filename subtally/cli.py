@@ -10,13 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.functions.periods import DayRange, as_date
-from subtally.jobs import dated_reports, employees, event_log, exports, reporting
+from subtally.jobs import database, dated_reports, employees, event_log, exports, reporting
 from subtally.jobs.activation import Activation, remove_duplicate_accounts
 from subtally.jobs.rollup_tables import RollupTables
 from subtally.plans.catalog import all_queries
 from subtally.schemas import INPUT_TABLES
 from subtally.session import build_session
-from subtally.sources.database import configured_database
+from subtally.sources.database import Database, configured_database
 from subtally.sources.inputs import Inputs
 from subtally.sources.sql_text import run_sql
 from subtally.storage.filesystem import FileSystem
@@ -45,6 +45,12 @@ _OPTIONS = {
     "files": {"nargs": "+", "help": "the CSV files of one delivery"},
     "table": {"choices": list(INPUT_TABLES), "metavar": "TABLE", "help": "an input table"},
     "source": {"help": "a table or view of the database"},
+    "target": {"help": "a table of the database"},
+    "customers": {"help": "the database's customer table"},
+    "accounts": {"help": "the database's account table"},
+    "stored": {"help": "folder of one stored table"},
+    "cutoff": {"type": as_date, "help": "first day that stays in the log"},
+    "lateness_days": {"type": int, "help": "set aside later events, which bounds the state"},
     "split_by": {"help": "a number or date column to read it in parallel by"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "see list-queries"},
     "text": {"help": "Spark SQL over the input tables, with :name for bound values"},
@@ -61,6 +67,13 @@ def daily_report(
     reporting.run_daily_report(Inputs(spark, data), warehouse, output, report_date)
 
 
+def report_arrivals(
+    spark: SparkSession, data: str, warehouse: str, output: str, report_date: date | None = None
+) -> None:
+    """Add the newly received events to the warehouse's own log, and run the daily report on it."""
+    reporting.run_on_arrivals(Inputs(spark, data), warehouse, output, report_date)
+
+
 def report_pack(
     spark: SparkSession, data: str, warehouse: str, output: str, report_date: date
 ) -> None:
@@ -82,6 +95,17 @@ def refresh_rollups(
     RollupTables(spark, warehouse).refresh(Inputs(spark, data).events(), DayRange(first, last))
 
 
+def audit_rollups(spark: SparkSession, data: str, warehouse: str, first: date, last: date) -> None:
+    """Checksum a range of days of the log, and redo those that changed since the last audit."""
+    RollupTables(spark, warehouse).reconcile(Inputs(spark, data).events(), DayRange(first, last))
+
+
+def archive_events(spark: SparkSession, warehouse: str, cutoff: date) -> None:
+    """Move the events from before a day out of the warehouse's own log into its archive."""
+    log, archive = (StoredTable(spark, f"{warehouse}/event_{name}") for name in ("log", "archive"))
+    event_log.archive_events(log, archive, cutoff)
+
+
 def export_service_revenue(
     spark: SparkSession, data: str, warehouse: str, report_date: date
 ) -> None:
@@ -125,22 +149,44 @@ def merge_state(spark: SparkSession, data: str, warehouse: str) -> None:
     event_log.merge_subscription_state(Inputs(spark, data).events(), state)
 
 
-def load_employees(spark: SparkSession, warehouse: str, files: list[str]) -> None:
-    """Check one staff delivery and upsert it into the employee table, or reject it whole."""
+def load_employees(
+    spark: SparkSession, warehouse: str, files: list[str], data: str | None = None
+) -> None:
+    """Check one staff delivery and upsert it into the employee table, or reject it whole. A new
+    table starts from the employees in the data folder, if one is given."""
     target = StoredTable(spark, f"{warehouse}/employees")
+    if data:
+        Inputs(spark, data).as_stored("employees", target.folder)
     employees.load_delivery(files, target, StoredTable(spark, f"{warehouse}/employees_staging"))
 
 
-def merge_employees(spark: SparkSession, data: str, warehouse: str) -> None:
-    """Upsert the typed staff batch into the employee table, setting conflicting rows aside."""
-    target = StoredTable(spark, f"{warehouse}/employees")
-    rejects = StoredTable(spark, f"{warehouse}/rejected_employees")
-    employees.merge_batch(Inputs(spark, data).read("employees_staged"), target, rejects)
+def merge_employees(spark: SparkSession, data: str, warehouse: str, target: str | None = None) -> None:
+    """Upsert the typed staff batch into the stored employee table, or into a target table of the
+    database, setting conflicting rows aside."""
+    inputs, rejects = Inputs(spark, data), StoredTable(spark, f"{warehouse}/rejected_employees")
+    batch = inputs.read("employees_staged")
+    if target:
+        database.merge_employees(_database(spark), target, batch, rejects)
+    else:
+        employees.merge_batch(batch, inputs.as_stored("employees", f"{warehouse}/employees"), rejects)
 
 
 def activate(spark: SparkSession, data: str, warehouse: str) -> None:
-    """Open accounts for waiting customers and mark them active, or finish a run that stopped."""
-    Activation.open(Inputs(spark, data), warehouse).run()
+    """Take in the customer rows that are new since the last run, open accounts for those that wait
+    and mark them active. A run that stopped is finished first."""
+    inputs = Inputs(spark, data)
+    Activation.open_for_deliveries(inputs, warehouse).take_new_rows(inputs.read("crm_customers"))
+
+
+def activate_in_database(spark: SparkSession, customers: str, accounts: str) -> None:
+    """Activate the waiting customers of the database, and commit the changes there."""
+    database.activate_customers(_database(spark), customers, accounts)
+
+
+def profile_customers(spark: SparkSession, data: str, warehouse: str, report_date: date) -> None:
+    """Replace the stored table of one profile per customer."""
+    profiles = StoredTable(spark, f"{warehouse}/customer_profiles")
+    exports.store_customer_profiles(Inputs(spark, data), profiles, report_date)
 
 
 def clean_accounts(spark: SparkSession, data: str, warehouse: str) -> None:
@@ -150,13 +196,32 @@ def clean_accounts(spark: SparkSession, data: str, warehouse: str) -> None:
 
 
 def import_table(
-    spark: SparkSession, data: str, table: str, source: str, split_by: str | None = None
+    spark: SparkSession,
+    data: str,
+    table: str,
+    source: str,
+    split_by: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
 ) -> None:
-    """Create an input table from the database named by the spark.subtally.jdbc.* settings."""
-    database = configured_database(spark)
-    if database is None:
-        raise ValueError("spark.subtally.jdbc.url is not set")
-    Inputs(spark, data).add(table, database.read(source, split_by))
+    """Replace an input table, or a range of its days, from the database."""
+    days = DayRange(first or last, last or first) if first or last else None
+    database.import_table(_database(spark), source, Inputs(spark, data), table, days, split_by)
+
+
+def push_table(spark: SparkSession, stored: str, target: str) -> None:
+    """Make a stored table the content of a table of the database, whole or not at all. Where that
+    table exists, only its own columns are sent."""
+    rows, destination = StoredTable(spark, stored).read(), _database(spark)
+    destination.create(target, rows.schema)
+    wanted = destination.columns(target)
+    destination.replace(target, rows.select([name for name in rows.columns if name.lower() in wanted]))
+
+
+def list_unused(spark: SparkSession, stored: str) -> None:
+    """Print the folders of a stored table that only its earlier versions need."""
+    for path in StoredTable(spark, stored).unused_paths():
+        print(path)
 
 
 def export_table(spark: SparkSession, data: str, output: str, table: str = "crm_customers") -> None:
@@ -165,11 +230,20 @@ def export_table(spark: SparkSession, data: str, output: str, table: str = "crm_
 
 
 def stream(
-    spark: SparkSession, data: str, warehouse: str, job: str, every: str | None = None
+    spark: SparkSession,
+    data: str,
+    warehouse: str,
+    job: str,
+    every: str | None = None,
+    lateness_days: int | None = None,
 ) -> None:
     """Run a streaming job, until it has caught up or else for good."""
     inputs = Inputs(spark, data)
     chosen, source = _stream_job(job, inputs, f"{warehouse}/streams/{job}")
+    if lateness_days is not None:
+        if not isinstance(chosen, rollups.EventSumStream):
+            raise ValueError(f"{job} takes no lateness")
+        chosen = type(chosen)(spark, chosen.folder, lateness_days)
     chosen.start(inputs.stream(source), every).awaitTermination()
 
 
@@ -198,9 +272,12 @@ def query(
 
 _COMMANDS: Sequence[Callable[..., None]] = (
     daily_report,
+    report_arrivals,
     report_pack,
     manual_report,
     refresh_rollups,
+    audit_rollups,
+    archive_events,
     export_service_revenue,
     backfill_channels,
     publish_charges,
@@ -209,8 +286,12 @@ _COMMANDS: Sequence[Callable[..., None]] = (
     load_employees,
     merge_employees,
     activate,
+    activate_in_database,
+    profile_customers,
     clean_accounts,
     import_table,
+    push_table,
+    list_unused,
     export_table,
     stream,
     sql,
@@ -260,6 +341,13 @@ def _dashed(name: str) -> str:
     return name.replace("_", "-")
 
 
+def _database(spark: SparkSession) -> Database:
+    configured = configured_database(spark)
+    if configured is None:
+        raise ValueError("spark.subtally.jdbc.url is not set")
+    return configured
+
+
 def _stream_job(job: str, inputs: Inputs, folder: str) -> tuple[StreamJob, str]:
     """The streaming job of that name, and the table that it reads."""
     if job == "activation":

@@ -1,10 +1,15 @@
 """Activating customers, and keeping the customer and account tables sound."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.analytics import customers
+from subtally.functions.periods import DayRange
 from subtally.jobs.activation import Activation, remove_duplicate_accounts
+from subtally.jobs.exports import store_customer_profiles
+from subtally.plans import DEFAULT_REPORT_DATE
 from subtally.sources.inputs import Inputs
 from subtally.storage.scratch import scratch_folder, scratch_table
 
@@ -16,6 +21,23 @@ def activate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.customer_accounts()
 
 
+def activate_new_arrivals(
+    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Activate customers delivery by delivery; returns each row with the run that activated it.
+
+    The second of three deliveries holds the rows entered from last month through the report date.
+    """
+    inputs = Inputs(spark, data_dir)
+    second = DayRange.of(report_date).with_month_before()
+    is_later = F.col("created_at") > F.lit(second.first)
+    delivery = F.when(second.contains("created_at"), 2).when(is_later, 3).otherwise(1)
+    job = Activation.open_for_deliveries(inputs, scratch_folder(spark))
+    for number in (1, 2, 3):
+        job.take_delivery(inputs.read("crm_customers").where(delivery == number), number)
+    return job.customer_accounts(["id", "delivery", "status", "activated_in"])
+
+
 def activation_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish an activation that stopped midway; returns what became of each id involved."""
     return _stopped_activation(spark, data_dir).restart()
@@ -62,5 +84,14 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.identity_groups(Inputs(spark, data_dir).read("crm_customers"))
 
 
+def customer_profile(
+    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Store and return one row per customer: record, accounts, subscriptions and spending."""
+    profiles = scratch_table(spark, "customer_profiles")
+    store_customer_profiles(Inputs(spark, data_dir), profiles, report_date)
+    return profiles.read()
+
+
 def _stopped_activation(spark: SparkSession, data_dir: str) -> Activation:
     return Activation.open(Inputs(spark, data_dir), scratch_folder(spark), take_over_staging=True)

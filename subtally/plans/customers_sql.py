@@ -1,5 +1,7 @@
 """DuckDB statements of the queries in `customers`."""
 
+from subtally.plans.common_sql import EVENTS, money_sum
+
 PENDING_IDS = "SELECT id FROM crm_customers WHERE status = '0' AND id IS NOT NULL"
 
 ACTIVATED_CUSTOMERS = f"""
@@ -71,3 +73,44 @@ CUSTOMER_IDENTITY_GROUPS = """
     SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size
     FROM (SELECT id, min(other) AS group_id FROM reached GROUP BY id)
 """
+
+CUSTOMERS_ACTIVATED_BY_DELIVERY = """
+    WITH delivered AS (
+        SELECT id, status,
+               CASE WHEN created_at >= DATE '2024-11-07' THEN 3
+                    WHEN created_at >= DATE '2024-10-01' THEN 2 ELSE 1 END AS delivery
+        FROM crm_customers
+    ), waiting AS (FROM delivered WHERE status = '0')
+    SELECT id, delivery, if(activated_in IS NULL, status, '1') AS status, activated_in,
+           (SELECT count(*) FROM accounts WHERE customer_id = c.id)
+           + (SELECT count(*) FROM waiting w WHERE w.id = c.id) AS account_count
+    FROM (SELECT *, (SELECT min(delivery) FROM waiting w
+                     WHERE w.id = d.id AND w.delivery >= d.delivery
+                       AND d.status IS DISTINCT FROM '1') AS activated_in
+          FROM delivered d) c
+"""
+
+CUSTOMER_PROFILES = f"""
+    WITH known AS (FROM {EVENTS} WHERE ts < DATE '2024-11-07'),
+    first_registrations AS (
+        SELECT subscriber_id AS id, ts, channel FROM known WHERE action = 'register'
+        QUALIFY row_number() OVER (PARTITION BY subscriber_id ORDER BY ts, event_id) = 1
+    ), states AS (
+        FROM known WHERE action IN ('register', 'cancel') AND service_name IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY subscriber_id, service_name ORDER BY ts DESC, event_id DESC) = 1
+    ), charges AS (FROM known WHERE action = 'charge')
+    SELECT id, status, region_name,
+           (SELECT count(*) FROM accounts WHERE customer_id = id) AS account_count,
+           (SELECT count(*) FROM states WHERE subscriber_id = id AND action = 'register')
+               AS active_services,
+           ts AS first_registered_at, channel AS first_channel,
+           (SELECT max(ts) FROM charges WHERE subscriber_id = id AND amount > 0) AS last_paid_at,
+           (SELECT {money_sum("amount")} FROM charges WHERE subscriber_id = id) AS revenue,
+           (SELECT service_name FROM charges WHERE subscriber_id = id AND service_name IS NOT NULL
+            GROUP BY 1 HAVING sum(amount) > 0 ORDER BY sum(amount) DESC, 1 LIMIT 1) AS top_service
+    FROM (FROM crm_customers WHERE id IS NOT NULL
+          QUALIFY row_number() OVER (
+              PARTITION BY id ORDER BY created_at DESC NULLS LAST, region_name, status) = 1)
+    LEFT JOIN first_registrations USING (id)
+"""

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.functions.periods import DayRange, report_run_time
-from subtally.jobs.event_log import merge_subscription_state, validate_events
+from subtally.jobs.event_log import (
+    add_to_log,
+    archive_events,
+    merge_subscription_state,
+    validate_events,
+)
 from subtally.jobs.rollup_tables import RollupTables, changed_rows
 from subtally.plans import DEFAULT_REPORT_DATE
 from subtally.reports import rollups
@@ -71,9 +76,12 @@ def rollup_corrections(
     events = Inputs(spark, data_dir).events()
     days = DayRange.report_history(report_date)
     tables = RollupTables(spark, scratch_folder(spark))
-    tables.catch_up(events.where(_arrived_in_time(report_date)), days)
+    log = scratch_table(spark, "event_log")
+    add_to_log(events.where(_arrived_in_time(report_date)), log)
+    tables.catch_up(log.paths(), days)
     published = tables.all_rows()
-    tables.catch_up(events, days)
+    add_to_log(events.where(~_arrived_in_time(report_date)), log)
+    tables.catch_up(log.paths(), days)
     return changed_rows(published, tables.all_rows())
 
 
@@ -95,5 +103,22 @@ def subscription_state_merge(
     return state.read()
 
 
+def event_log_archival(
+    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Archive the events that next year's reports will not show; returns where each now lies."""
+    log = Inputs(spark, data_dir).as_stored("subscription_events", f"{scratch_folder(spark)}/log")
+    archive = scratch_table(spark, "event_archive")
+    archive_events(log, archive, cutoff=date(report_date.year, 1, 1))
+    place = F.when(F.count("*") > 1, "both").otherwise(F.max("place"))
+    return (
+        log.read()
+        .select("event_id", "ts", F.lit("live").alias("place"))
+        .union(archive.read().select("event_id", "ts", F.lit("archive")))
+        .groupBy("event_id", "ts")
+        .agg(place.alias("place"))
+    )
+
+
 def _arrived_in_time(report_date: date) -> Column:
     return F.col("received_at") < report_run_time(F.lit(report_date))

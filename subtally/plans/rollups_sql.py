@@ -98,3 +98,12 @@ SUBSCRIPTION_STATES = f"""
     FROM {STATE_EVENTS}
     GROUP BY subscriber_id, service_name
 """
+
+EVENT_PLACES_AFTER_ARCHIVAL = f"""
+    SELECT event_id, ts,
+           CASE WHEN ts IS NULL OR ts >= DATE '2024-01-01' THEN 'live'
+                WHEN event_id IN (SELECT event_id FROM {STATE_PERIODS}
+                                  WHERE until >= DATE '2024-01-01') THEN 'both'
+                ELSE 'archive' END AS place
+    FROM {EVENTS}
+"""

@@ -1,12 +1,12 @@
 """Whole reporting runs. Each returns what it finds in its own published output."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtally.analytics.services import bundle_total
+from subtally.analytics.services import bundle_total, bundle_totals
 from subtally.conventions import SUBSCRIBER_KINDS
 from subtally.functions.periods import DayRange
 from subtally.jobs import dated_reports, reporting
@@ -27,6 +27,17 @@ def daily_report_job(
     return pack.measure_cells(sheets)
 
 
+def incremental_morning_run(
+    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Morning runs on a growing log, for a date, the next, and two weeks on; returns their cells."""
+    inputs, folder, cells = Inputs(spark, data_dir), scratch_folder(spark), []
+    for day in (report_date + timedelta(days=later) for later in (0, 1, 14)):
+        sheets = reporting.run_on_arrivals(inputs, f"{folder}/warehouse", f"{folder}/reports", day)
+        cells.append(pack.measure_cells(sheets).select(F.lit(day).alias("report_date"), "*"))
+    return reduce(DataFrame.union, cells)
+
+
 def report_pack_export(
     spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
@@ -65,6 +76,14 @@ def legacy_service_total(
     return bundle_total(Inputs(spark, data_dir).events(), bundle, report_date)
 
 
+def service_bundle_totals(
+    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Subscribers, sales and revenue on the report date for every listed service bundle."""
+    inputs = Inputs(spark, data_dir)
+    return bundle_totals(inputs.events(), inputs.read("service_bundles"), report_date)
+
+
 def channel_report_backfill(
     spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """DuckDB statements of the queries in `runs`."""
 
+import re
+
 from subtally.plans import rollups_sql, sheets_sql
 from subtally.plans.common_sql import (
     CHARGES,
@@ -43,6 +45,26 @@ DAILY_REPORT_CELLS = f"""
     UNPIVOT (cell_value FOR column_name IN (* EXCLUDE (sheet, row_no, row_name, day_label)))
 """
 
+
+def _cells_of_morning(day: int) -> str:
+    """`DAILY_REPORT_CELLS` for another day of November, from the events known by its run."""
+    moved = re.sub(
+        r"2024-11-0([567])", lambda old: f"2024-11-{int(old[1]) - 6 + day:02d}", DAILY_REPORT_CELLS
+    )
+    return f"""(
+        WITH subscription_events AS (
+            FROM all_events WHERE received_at < TIMESTAMP '2024-11-{day + 1:02d} 09:00:00'
+        )
+        SELECT DATE '2024-11-{day:02d}' AS report_date, *
+        FROM ({moved.replace("day(ts) <= 6", f"day(ts) <= {day}")})
+    )"""
+
+
+CELLS_OF_THREE_MORNINGS = f"""
+    WITH all_events AS (FROM subscription_events)
+    FROM ({" UNION ALL ".join(map(_cells_of_morning, (6, 7, 20)))})
+"""
+
 _YEAR_TOTAL = " + ".join(f"cur_{month:02d}" for month in range(1, 13))
 
 REPORT_PACK_TOTALS = f"""
@@ -85,6 +107,24 @@ BUNDLE_TOTAL = f"""
     FROM {EVENTS} WHERE {_IN_BUNDLE} AND ts::DATE BETWEEN DATE '2024-11-01' AND DATE '2024-11-06'
 """
 
+BUNDLE_TOTALS = f"""
+    WITH members AS (SELECT DISTINCT * FROM service_bundles WHERE bundle_name IS NOT NULL)
+    SELECT bundle_name AS bundle, DATE '2024-11-06' AS day,
+           (SELECT count(DISTINCT subscriber_id) FROM {STATE_PERIODS} JOIN members USING (service_name)
+            WHERE bundle_name = m.bundle_name AND action = 'register'
+              AND ts < DATE '2024-11-07' AND until >= DATE '2024-11-07') AS active_subscribers,
+           count(*) FILTER (day(ts) = 6 AND action = 'register') AS registrations,
+           count(*) FILTER (day(ts) = 6 AND action = 'cancel') AS cancellations,
+           count(*) FILTER (day(ts) = 6 AND action = 'charge') AS charge_count,
+           count(DISTINCT subscriber_id) FILTER (day(ts) = 6 AND action = 'charge') AS payers,
+           {money_sum("amount", "day(ts) = 6 AND action = 'charge'")} AS revenue,
+           {money_sum("amount", "action = 'charge'")} AS revenue_mtd
+    FROM members m LEFT JOIN (
+        FROM {EVENTS} WHERE ts::DATE BETWEEN DATE '2024-11-01' AND DATE '2024-11-06'
+    ) USING (service_name)
+    GROUP BY bundle_name
+"""
+
 CHANNEL_REPORT_BACKFILL = f"""
     WITH grid AS (
         SELECT DISTINCT channel, {dates("2024-01-01", "2024-11-06")} AS report_date

@@ -19,6 +19,14 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return DailyRollupStream(spark, scratch_folder(spark)).catch_up(_events(spark, data_dir))
 
 
+def stream_daily_rollup_bounded(
+    spark: SparkSession, data_dir: str, lateness_days: int = 7
+) -> DataFrame:
+    """The daily rollups with state for a week only, and counts of the events set aside for that."""
+    job = DailyRollupStream(spark, scratch_folder(spark), lateness_days)
+    return job.catch_up(_events(spark, data_dir))
+
+
 def stream_revenue_arpu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and revenue per user, kept current from the event stream."""
     return RevenueStream(spark, scratch_folder(spark)).catch_up(_events(spark, data_dir))

@@ -25,6 +25,17 @@ ADDITIVE_DAILY_ROLLUPS = f"""
     GROUP BY 1, 2, 3
 """
 
+DAILY_ROLLUPS_WITHIN_LATENESS = f"""
+    WITH judged AS (
+        SELECT *, CASE WHEN received_at::DATE - ts::DATE > 7 THEN 'too_late'
+                       WHEN ts > received_at + INTERVAL 1 HOUR THEN 'clock_ahead' END AS reason
+        FROM {EVENTS} WHERE action IN ('register', 'cancel', 'charge')
+    )
+    FROM (WITH subscription_events AS (FROM judged WHERE reason IS NULL) {ADDITIVE_DAILY_ROLLUPS})
+    UNION ALL
+    SELECT reason, ts::DATE, NULL, count(*), NULL FROM judged WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
 MONTHLY_CHARGES_AND_ARPU = f"""
     SELECT {month_of("day")} AS month_start, {money_sum("amount")} AS revenue,
            {count_sum("payers")} AS abonnement, {ratio("revenue", "abonnement")} AS arpu

@@ -4,9 +4,11 @@ import pytest
 
 from subtally.cli import main
 from subtally.plans.catalog import all_queries
+from subtally.plans.employees_sql import EMPLOYEES_AFTER_UPSERT
+from subtally.schemas import ACCOUNTS, CUSTOMERS
 from subtally.sources.database import embedded_database
 from subtally.sources.inputs import Inputs
-from tests.support import frame, settings, sorted_rows
+from tests.support import assert_matches_sql, frame, settings, sorted_rows, write_parquet
 
 DAYS = ["--first", "2024-11-05", "--last", "2024-11-06"]
 
@@ -28,6 +30,7 @@ def test_every_query_is_listed_with_what_it_does(capsys):
         (["export-service-revenue", "--report-date", "2024-11-06"], "exports/service_revenue"),
         (["merge-employees"], "employees"),
         (["activate"], "customers"),
+        (["profile-customers", "--report-date", "2024-11-06"], "customer_profiles"),
         (["clean-accounts"], "quarantined_accounts"),
         (["stream", "--job", "channel_report"], "streams/channel_report/result"),
     ],
@@ -38,6 +41,24 @@ def test_jobs_write_to_the_warehouse(table, awkward_dir, tmp_path, command, writ
     assert not table(written).read().isEmpty()
 
 
+def test_the_staff_commands_start_from_the_existing_employees(inputs, table, tmp_path):
+    main(["merge-employees", "--data", inputs.folder, "--warehouse", str(tmp_path)])
+    assert_matches_sql(table("employees").read(), EMPLOYEES_AFTER_UPSERT, inputs.folder)
+    (tmp_path / "staff.csv").write_text("header\n123456,A,b,c,1\n")
+    places = ["--data", inputs.folder, "--warehouse", str(tmp_path / "other")]
+    main(["load-employees", *places, "--files", str(tmp_path / "staff.csv")])
+    assert table("other/employees").read().count() == inputs.read("employees").count() + 1
+
+
+def test_activating_again_takes_in_new_customers_exactly_once(table, tmp_path):
+    write_parquet(tmp_path / "accounts.parquet", [], ACCOUNTS)
+    for ids in ([1], [1, 1, 2], [1, 1, 2]):
+        write_parquet(tmp_path / "crm_customers.parquet", [(n, "0", *[None] * 6) for n in ids], CUSTOMERS)
+        main(["activate", "--data", str(tmp_path), "--warehouse", str(tmp_path)])
+        assert sorted_rows(table("accounts").read()) == [(n, None) for n in ids]
+        assert sorted_rows(table("customers").read().select("id", "status")) == [(n, "1") for n in ids]
+
+
 def test_a_query_runs_for_another_report_date(table, awkward_dir):
     result = table("result")
     arguments = ["--data", awkward_dir, "--report-date", "2023-02-01", "--output", result.folder]

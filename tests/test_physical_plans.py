@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subtally.operators.joins import lookup, salted_lookup
 from subtally.operators.maintenance import upsert
-from subtally.plans import checks, revenue, rollups, sheets, subscribers
+from subtally.plans import checks, revenue, rollups, sheets, subscribers, transfers
 from subtally.schemas import TIME_COLUMNS
 from subtally.sources.inputs import Inputs
 from tests.support import executed_plan, settings, sorted_rows
@@ -55,6 +55,7 @@ def test_facts_are_scanned_once_with_the_date_range_pushed_down(plan_of, query,
     [
         (sheets.channel_comparison, "channel_daily", "2024-10-01"),
         (sheets.service_day_grid, "subscriber_counts", "2024-11-01"),
+        (transfers.parameterized_sql, "channel_daily", "2024-11-01"),
         (rollups.rollup_revenue, "subscription_events", "2023-01-01"),
     ],
 )
@@ -96,6 +97,7 @@ def test_the_subscriber_level_reads_only_state_events_and_their_columns(plan_of)
 def test_windows_over_single_events_run_per_slice(plan_of, query):
     plan = plan_of(query)
     windows = [spec for spec in re.findall(r"windowspecdefinition\((.*?)\(", plan) if "ts#" in spec]
+    assert not scans(plan, "subscription_events"), "the sliced rows should have been pinned"
     assert windows and all("_slice#" in spec for spec in windows)
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python|SinglePartition", plan)
 
