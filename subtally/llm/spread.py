@@ -9,6 +9,11 @@ from subtally.session import task_count
 from subtally.storage.scratch import pin
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MERGE_SMALL_PARTITIONS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.coalescePartitions.enabled",
+)
+_INPUT_BYTES_PER_FILE = 32 << 20
 _SIEVE_WORDS = 1 << 18
 _HEAVY_KEYS = 10_000
 
@@ -19,7 +24,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Nothing reads those again, so a job of many steps needs local disk for its largest step only.
     A session that has made its own choice about shuffle files keeps it.
     """
-    settings = rows.sparkSession.conf
+    settings, rows = rows.sparkSession.conf, _in_few_files(rows)
     if settings.get(_DROP_SHUFFLE_FILES, None) is not None:
         return pin(rows)
     settings.set(_DROP_SHUFFLE_FILES, "true")
@@ -95,3 +100,15 @@ def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> Dat
 def bit_at(position: Column) -> Column:
     """A long with only the bit `position` modulo 64 set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Unless adaptive execution merges small partitions, each would become a tiny file. The rows are
+    then gathered after all their work is done, into as many files as their input warrants."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(name).lower() == "true" for name in _MERGE_SMALL_PARTITIONS):
+        return rows
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    files = max(size // _INPUT_BYTES_PER_FILE, spark.sparkContext.defaultParallelism)
+    return rows.repartition(files) if files < task_count(spark) else rows

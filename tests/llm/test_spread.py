@@ -47,6 +47,13 @@ def test_materializing_leaves_the_session_as_it_was(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_small_table_is_written_as_few_files_even_without_adaptive_execution(spark):
+    with settings(spark, {**FIXED_TASKS, "spark.sql.shuffle.partitions": "100"}):
+        stored = materialize(skewed(spark).groupBy("key").count())
+    assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert stored.count() == 40_001
+
+
 def test_of_rows_with_one_id_the_greatest_text_counts(spark):
     rows = [(1, "a", {"k": 1}), (1, "b", {"k": 2}), (1, "b", {"k": 3}), (2, None, None), (None, "c", None)]
     docs = spark.createDataFrame(rows * 2, "doc_id long, text string, `a.row` map<string, int>")
