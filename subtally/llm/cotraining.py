@@ -18,6 +18,7 @@ from subtally.llm.arrays import flat_bytes
 VIEWS = ("content", "metadata")
 _PENALTIES = (0.1, 10.0)
 _CALIBRATION_PENALTY = 4.0
+_HEATS = 256
 
 
 class Linear(NamedTuple):
@@ -141,13 +142,15 @@ def _surest(
                     )
 
     columns = ", ".join(f"{name} {kind}" for name, kind in features.dtypes)
-    strongest = Window.partitionBy("view", "label").orderBy(F.desc("strength"), "doc_id")
+    proposed = features.mapInArrow(propose, f"{columns}, view long, label boolean, strength double")
+    # Spark applies a constant limit on a rank before the shuffle too. With heats ahead of the final,
+    # the rows that meet in one task do not grow with the corpus.
+    for heat in (F.spark_partition_id() % _HEATS, F.lit(0)):
+        strongest = Window.partitionBy("view", "label", "heat").orderBy(F.desc("strength"), "doc_id")
+        ranked = proposed.withColumn("heat", heat).withColumn("rank", F.row_number().over(strongest))
+        proposed = ranked.where(F.col("rank") <= max(quotas))
     return (
-        features.mapInArrow(propose, f"{columns}, view long, label boolean, strength double")
-        .withColumn("rank", F.row_number().over(strongest))
-        # Spark applies a constant limit on a rank within each task, before the shuffle.
-        .where(F.col("rank") <= max(quotas))
-        .where(F.col("rank") <= F.when(F.col("label"), quotas[1]).otherwise(quotas[0]))
+        proposed.where(F.col("rank") <= F.when(F.col("label"), quotas[1]).otherwise(quotas[0]))
         .toArrow()
         .sort_by([("doc_id", "ascending"), ("view", "ascending")])
     )

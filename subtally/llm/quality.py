@@ -96,15 +96,15 @@ def _fact(docs: DataFrame, name: str) -> Column:
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, names: list[str], size: int) -> DataFrame:
     agreed = [F.when(F.min(name) == F.max(name), F.min(name).cast("boolean")).alias(name) for name in names]
-    sample = (
+    usable = materialize(
         labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(*agreed)
         .dropna(how="all", subset=names)
         .join(docs, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(size)
-        .toArrow()
     )
+    # Without this first cut, every task would send its own `size` best rows.
+    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.count(), 1)))
+    sample = usable.where(ticket < 2 * size).orderBy(ticket, "doc_id").limit(size).toArrow()
     held_out = pa.array(np.arange(1, sample.num_rows + 1) % _HELD_OUT_EVERY == 0)
     return docs.sparkSession.createDataFrame(sample.append_column("held_out", held_out))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.llm.best_fit import Placement, best_fit_decreasing, fill_evenly
-from subtally.llm.corpus import one_row_per_id, text_digest, text_or_empty
+from subtally.llm.corpus import document_texts, one_row_per_id, text_digest, text_or_empty
 from subtally.llm.spread import join_counted, materialize, with_rank
 
 RECORD_HEADER_BYTES = 8
@@ -58,6 +58,17 @@ def assign_shards(
     return with_rank(manifest, "shard", ["doc_id"], "slot").select(*manifest.columns, "slot")
 
 
+def write_shards(docs: DataFrame, manifest: DataFrame, folder: str) -> None:
+    """Write each document's `slot`, `doc_id` and `text` as Parquet under `<folder>/shard=<number>`.
+
+    The folder must be new. A large shard is written by several tasks, as files that in the order of
+    their names hold its slots in order.
+    """
+    placed = document_texts(docs).join(manifest.select("doc_id", "shard", "slot"), "doc_id")
+    ordered = placed.select("shard", "slot", "doc_id", "text").orderBy("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
 def _rounded_up(size: Column) -> Column:
     """Keeps 13 significant bits. That overstates a size by under 0.025 percent, and bounds the
     histogram at 4,096 entries for each power of two, however many groups there are."""

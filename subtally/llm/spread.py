@@ -16,6 +16,7 @@ _MERGE_SMALL_PARTITIONS = (
 _INPUT_BYTES_PER_FILE = 32 << 20
 _SIEVE_WORDS = 1 << 18
 _HEAVY_KEYS = 10_000
+_HEAVY_ROWS = 256
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -89,10 +90,11 @@ def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> Dat
     """Inner join of `rows` with a narrow `table` that has one row per `key` and, in `count`, the
     number of rows with that key.
 
-    The 10,000 most frequent keys are broadcast, so no key that is shuffled has more than a
-    ten-thousandth of the rows. Both sides are read twice.
+    Of the keys with over 256 rows, the 10,000 most frequent are broadcast. So no larger key that is
+    shuffled has more than a ten-thousandth of the rows. Both sides are read twice.
     """
-    heavy = F.broadcast(table.orderBy(F.desc(count), key).limit(_HEAVY_KEYS))
+    frequent = table.where(F.col(count) > _HEAVY_ROWS).orderBy(F.desc(count), key)
+    heavy = F.broadcast(frequent.limit(_HEAVY_KEYS))
     light = rows.join(heavy, key, "left_anti").join(table, key)
     return rows.join(heavy, key).unionByName(light)
 

@@ -1,13 +1,14 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from subtally.llm.best_fit import best_fit_decreasing, fill_evenly
-from subtally.llm.sharding import assign_shards
+from subtally.llm.sharding import assign_shards, write_shards
 from tests.llm.support import by_id, documents, prose, untidy
 
 SIZES = st.lists(st.integers(1, 60), max_size=80)
@@ -69,6 +70,15 @@ def test_a_capacity_gives_few_shards_and_keeps_given_groups_whole(spark):
     assert shard_of == {8: 0, 2: 1, 3: 1, 6: 1, 0: 2, 1: 2, 4: 2}
 
 
+def test_written_shards_hold_their_documents_in_slot_order(spark, tmp_path):
+    texts = [prose(n, 5) for n in range(50)]
+    manifest = spark.range(50).selectExpr("id AS doc_id", "int(id % 2) AS shard", "24 - id DIV 2 AS slot")
+    write_shards(documents(spark, texts), manifest, str(tmp_path / "shards"))
+    for shard in (0, 1):
+        files = sorted((tmp_path / f"shards/shard={shard}").glob("*.parquet"))
+        assert pq.read_table(files)["text"].to_pylist() == texts[shard::2][::-1]
+
+
 @pytest.mark.parametrize("options", [{}, {"capacity": 5, "shards": 5}, {"shards": 0}])
 def test_exactly_one_positive_target_is_needed(spark, options):
     with pytest.raises(ValueError):
