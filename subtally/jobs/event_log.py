@@ -81,7 +81,8 @@ def take_in_arrivals(events: DataFrame, log: StoredTable, report_date: date) ->
 def archive_events(log: StoredTable, archive: StoredTable, cutoff: date) -> None:
     """Move the events from before `cutoff` out of `log` into `archive`, each store holding its
     events once. A subscription's latest archived registration or cancellation also stays in the
-    log, so subscriber counts from the cut-off on come out as before.
+    log, so subscriber counts from the cut-off on come out as before. Earlier days then look empty, so
+    choose a cut-off no later than the first day that the reports still show.
 
     The archive is written first and takes only events that it lacks, so a stopped run can be
     repeated. A run that finds nothing to move writes nothing.

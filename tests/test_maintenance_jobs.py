@@ -217,7 +217,7 @@ def test_archiving_loses_no_event_and_keeps_later_levels(inputs, table):
         event_log.archive_events(log, table("archive"), cutoff)
     for _ in range(2):
         event_log.archive_events(log, table("archive"), cutoff)
-        assert (log.version(), table("archive").version()) == (2, 1)
+        assert (log.version(), table("archive").version()) == (2, 2), "each is created, then changed once"
     old = inputs.events().where("ts < '2024-01-01'").distinct()
     assert sorted_rows(table("archive").read()) == sorted_rows(old)
     levels = (accumulated_subscribers(rows, DayRange.year(2024)) for rows in (log.read(), inputs.events()))
