@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from subtally.llm.arrays import (
@@ -45,7 +45,7 @@ _MAX_HOT_ANCHORS = 1 << 20
 # `key` is an anchor's hash until the anchor's owner is known, and the owner from then on.
 _ANCHOR = np.dtype([("key", "<u4"), ("start", "<i4"), ("size", "<i4"), ("doc_id", "<i8")])
 _OWNED = np.dtype([("key", "<i8"), ("start", "<i4"), ("size", "<i4"), ("doc_id", "<i8")])
-_DEALT = "bucket long, records binary"
+_DEALT = "bucket int, records binary"
 
 
 class Anchors(NamedTuple):
@@ -111,10 +111,11 @@ def remove_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
 
 
 def _shared_passages(texts: DataFrame, matcher: Matcher) -> DataFrame:
-    """Steps 1 and 2. Anchors are shuffled as packed records, a run of them to a row."""
+    """Steps 1 and 2. Anchors are shuffled as packed records, a run of them to a row. Few of them
+    are shared, so those are dealt into fewer buckets, which keeps their runs long."""
     spark = texts.sparkSession
     text_bytes = texts.select(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(4 * task_count(spark), text_bytes // _BUCKET_TEXT_BYTES)
+    buckets = max(2 * task_count(spark), text_bytes // _BUCKET_TEXT_BYTES)
     hot = spark.sparkContext.broadcast(_hot_anchors(texts, matcher, text_bytes // buckets // 128))
 
     def deal_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,18 +127,18 @@ def _shared_passages(texts: DataFrame, matcher: Matcher) -> DataFrame:
 
     def find_owners(bucket: pa.Table) -> pa.Table:
         owned = _with_owners(_records(bucket, _ANCHOR), hot.value)
-        return pa.Table.from_batches([_dealt(owned, mix(owned["doc_id"]), buckets)])
+        return pa.Table.from_batches([_dealt(owned, mix(owned["doc_id"]), buckets // 2)])
 
     def join_up(bucket: pa.Table) -> pa.Table:
         return _as_passages(_records(bucket, _OWNED), matcher.width)
 
-    return (
-        texts.mapInArrow(deal_anchors, _DEALT)
-        .groupBy("bucket")
-        .applyInArrow(find_owners, _DEALT)
-        .groupBy("bucket")
-        .applyInArrow(join_up, "doc_id long, owner long, start long, end long")
-    )
+    owned = _by_number(texts.mapInArrow(deal_anchors, _DEALT), "bucket").applyInArrow(find_owners, _DEALT)
+    return _by_number(owned, "bucket").applyInArrow(join_up, "doc_id long, owner long, start long, end long")
+
+
+def _by_number(rows: DataFrame, number: str) -> GroupedData:
+    """Groups of about equal size are dealt to the tasks in turn; hashing would pile some of them up."""
+    return rows.repartitionById(task_count(rows.sparkSession), number).groupBy(number)
 
 
 def _hot_anchors(texts: DataFrame, matcher: Matcher, many: int) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +191,7 @@ def _dealt(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBa
     order = np.argsort(bucket, kind="stable")
     firsts = run_starts(bucket[order])
     packed = binary_column(records.take(order), np.append(firsts, len(order)) * records.itemsize)
-    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int64), "records": packed})
+    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int32), "records": packed})
 
 
 def _records(bucket: pa.Table, layout: np.dtype) -> np.ndarray:
@@ -243,7 +244,7 @@ def _planned(passages: DataFrame, matcher: Matcher) -> DataFrame:
     part = F.pmod(F.xxhash64("doc_id", "start"), F.col("parts"))
     return lookup(passages, split_owners, ["owner"]).withColumns(
         {
-            "search": F.pmod(F.xxhash64("owner", part), F.lit(searches)),
+            "search": F.pmod(F.xxhash64("owner", part), F.lit(searches)).cast("int"),
             "is_split": F.col("parts").isNotNull(),
         }
     )
@@ -269,13 +270,13 @@ def _search(texts: DataFrame, passages: DataFrame, matcher: Matcher) -> DataFram
         return _compared(search.combine_chunks().to_batches()[0], matcher)
 
     listed = F.collect_list(F.struct("start", "end", "search", "is_split")).alias("passages")
-    return (
+    excerpts = (
         sift(texts, passages, "doc_id")
         .join(passages.groupBy("doc_id").agg(listed), "doc_id")
-        .mapInArrow(cut_out, "search long, is_split boolean, doc_id long, start long, text binary")
-        .groupBy("search")
-        .applyInArrow(compare, "doc_id long, start long, end long, window binary")
+        .mapInArrow(cut_out, "search int, is_split boolean, doc_id long, start long, text binary")
     )
+    schema = "doc_id long, start long, end long, window binary"
+    return _by_number(excerpts, "search").applyInArrow(compare, schema)
 
 
 def _compared(passages: pa.RecordBatch, matcher: Matcher) -> pa.Table:
