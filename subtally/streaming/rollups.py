@@ -59,8 +59,10 @@ class EventSumStream(StreamJob):
         delay = F.datediff(F.to_date("received_at"), F.to_date("ts"))
         is_ahead = F.col("ts") > F.col("received_at") + duration(_CLOCK_TOLERANCE)
         reason = F.when(delay > self._lateness_days, "too_late").when(is_ahead, "clock_ahead")
+        # A watermark starts at 1970, and would drop a row from an unset clock even in the first batch.
+        arrival = F.timestamp_micros(F.greatest(to_micros("received_at"), F.lit(1_000_000)))
         return (
-            events.withColumn("arrival", F.timestamp_micros(to_micros("received_at")))
+            events.withColumn("arrival", arrival)
             .withWatermark("arrival", f"{self._lateness_days + 1} days")
             .dropDuplicates(["event_id", "arrival"])
             .select(*source.columns, reason.alias("reason"))
