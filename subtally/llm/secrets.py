@@ -5,6 +5,7 @@ their postings leaves the few documents in which the expression can match, and i
 alone. A rule without mandatory trigrams runs on every document.
 """
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -13,9 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtally.functions.evaluation import computed_once
 from subtally.llm.corpus import document_texts
 from subtally.llm.spread import bit_at, materialize, sift
-from subtally.llm.trigram_query import ANY_TEXT, AllOf, Query, required_trigrams, trigrams_in
+from subtally.llm.trigram_query import ANY_TEXT, Query, required_trigrams
 
 
 @dataclass(frozen=True)
@@ -106,23 +108,36 @@ def find_secrets(
 
 
 def candidate_documents(index: DataFrame, queries: Mapping[SecretRule, Query]) -> DataFrame:
-    """Each `doc_id` whose trigrams satisfy some of the queries, with the `kinds` of their rules."""
-    trigrams = sorted(set().union(*map(trigrams_in, queries.values())))
-    trigram = F.col("trigram").cast("string")
-    answers = [
-        F.struct(F.lit(rule.kind).alias("kind"), _members(query).alias("members"))
+    """Each `doc_id` whose trigrams satisfy some of the queries, with the `kinds` of their rules.
+
+    The queries enter the plan as data, so its generated code stays small however many there are.
+    """
+    alternatives = [
+        {"kind": rule.kind, "trigrams": sorted(trigrams)}
         for rule, query in queries.items()
+        for trigrams in query
     ]
+    wanted = sorted({trigram for each in alternatives for trigram in each["trigrams"]})
+    listed = F.from_json(
+        F.lit(json.dumps(alternatives)), "array<struct<kind: string, trigrams: array<string>>>"
+    )
+    in_all_postings = F.aggregate(
+        "trigrams",
+        F.lit(-1).cast("long"),
+        lambda members, trigram: members.bitwiseAND(F.try_element_at("postings", trigram)),
+    )
     set_bits = F.filter(F.lit(list(range(64))), lambda bit: F.getbit("members", bit) == 1)
+    trigram = F.col("trigram").cast("string")
     return (
-        index.where(trigram.isin(trigrams))
+        index.where(trigram.isin(wanted))
         .groupBy("block")
         .agg(F.map_from_entries(F.collect_list(F.struct(trigram, "members"))).alias("postings"))
-        .select("block", F.inline(F.array(*answers)))
+        .select("block", "postings", F.inline(listed))
+        .select("block", "kind", computed_once(in_all_postings).alias("members"))
         .where(F.col("members") != 0)
         .select("block", "kind", F.explode(set_bits).alias("bit"))
         .groupBy("block", "bit")
-        .agg(F.collect_list("kind").alias("kinds"))
+        .agg(F.collect_set("kind").alias("kinds"))
         .select((F.shiftleft("block", 6) + F.col("bit")).alias("doc_id"), "kinds")
     )
 
@@ -142,14 +157,6 @@ def _postings(texts: DataFrame) -> DataFrame:
     )
 
 
-def _members(query: Query) -> Column:
-    """The bitmap of a block's documents that satisfy the query."""
-    if isinstance(query, str):
-        return F.coalesce(F.try_element_at("postings", F.lit(query)), F.lit(0))
-    combine = "bitwiseAND" if isinstance(query, AllOf) else "bitwiseOR"
-    return reduce(lambda left, right: getattr(left, combine)(right), map(_members, query.parts))
-
-
 def _matches(texts: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """Every match of the rules that a text's `kinds` name, with the `gap` since the one before."""
 

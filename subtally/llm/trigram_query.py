@@ -7,29 +7,15 @@ side only: whatever it does not understand demands nothing. Trigrams are lower-c
 import re
 import warnings
 from collections.abc import Iterable
-from dataclasses import dataclass
 from re import _parser as syntax
 
 _MAX_SPELLINGS = 64
+_MAX_ALTERNATIVES = 256
 _MAX_CLASS_MEMBERS = 8
 
-
-@dataclass(frozen=True)
-class AllOf:
-    """Every part must hold. Without parts this holds for any text."""
-
-    parts: frozenset["Query"]
-
-
-@dataclass(frozen=True)
-class AnyOf:
-    """At least one part must hold."""
-
-    parts: frozenset["Query"]
-
-
-Query = str | AllOf | AnyOf
-ANY_TEXT = AllOf(frozenset())
+# Alternatives, each a set of trigrams. A text satisfies the query if it holds all of any one set.
+Query = frozenset[frozenset[str]]
+ANY_TEXT: Query = frozenset({frozenset()})
 
 # What is known of a part of a pattern: all the strings that it can match, or else a query.
 _Knowledge = set[str] | Query
@@ -46,11 +32,6 @@ def required_trigrams(pattern: str) -> Query:
         return ANY_TEXT
 
 
-def trigrams_in(query: Query) -> set[str]:
-    """All trigrams that a query mentions."""
-    return {query} if isinstance(query, str) else set().union(*map(trigrams_in, query.parts))
-
-
 def _sequence(items: Iterable[tuple]) -> _Knowledge:
     finished, spellings = [], {""}
     for operator, argument in items:
@@ -98,22 +79,25 @@ def _characters(codes: Iterable[int]) -> _Knowledge:
 def _either(options: list[_Knowledge]) -> _Knowledge:
     if all(isinstance(option, set) for option in options):
         return set().union(*options)
-    return _any_of(map(_as_query, options))
+    return _any_of(each for option in options for each in _as_query(option))
 
 
 def _as_query(known: _Knowledge) -> Query:
     if not isinstance(known, set):
         return known
-    return _any_of(_all_of(text[i : i + 3] for i in range(len(text) - 2)) for text in known)
+    return _any_of(frozenset(text[i : i + 3] for i in range(len(text) - 2)) for text in known)
 
 
 def _all_of(queries: Iterable[Query]) -> Query:
-    parts = frozenset().union(*(q.parts if isinstance(q, AllOf) else {q} for q in queries))
-    return next(iter(parts)) if len(parts) == 1 else AllOf(parts)
-
-
-def _any_of(queries: Iterable[Query]) -> Query:
-    parts = frozenset(queries)
-    if ANY_TEXT in parts:
-        return ANY_TEXT
-    return next(iter(parts)) if len(parts) == 1 else AnyOf(parts)
+    """A demand that would make too many alternatives is left out, which only adds candidates."""
+    combined = ANY_TEXT
+    for query in sorted(queries, key=len):
+        if len(combined) * len(query) <= _MAX_ALTERNATIVES:
+            combined = _any_of(first | second for first in combined for second in query)
+    return combined
+
+
+def _any_of(alternatives: Iterable[frozenset[str]]) -> Query:
+    """An alternative that demands more than another adds nothing."""
+    distinct = set(alternatives)
+    return frozenset(each for each in distinct if not any(other < each for other in distinct))
