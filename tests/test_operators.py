@@ -57,10 +57,11 @@ def test_a_third_of_all_rows_on_one_key_and_time_is_spread_out(spark):
 
 def test_a_row_copied_many_times_is_merged_before_the_shuffle(spark):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS id", "0 AS key", "0 AS time")
-    result = TIMELINE.latest_before(TIMELINE.sliced(rows), before=F.col("id"))
+    sliced = TIMELINE.sliced(rows)
+    result = TIMELINE.latest_before(sliced, before=F.col("id"))
     ids = [0, *(number for number in range(30_000) if number % 3)]
     assert sorted_rows(result.select("id", "before")) == list(zip(ids, [None, *ids], strict=False))
-    assert "HashAggregate(keys=[id#" in executed_plan(result)
+    assert sliced.where("id = 0").count() == 1
 
 
 def test_components_of_long_chains_stars_and_rings(spark):

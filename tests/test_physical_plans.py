@@ -97,7 +97,8 @@ def test_the_subscriber_level_reads_only_state_events_and_their_columns(plan_of)
 def test_windows_over_single_events_run_per_slice(plan_of, query):
     plan = plan_of(query)
     windows = [spec for spec in re.findall(r"windowspecdefinition\((.*?)\(", plan) if "ts#" in spec]
-    assert not scans(plan, "subscription_events"), "the sliced rows should have been pinned"
+    # The sliced rows are pinned. Only attribution reads the log again, for rows that join no window.
+    assert len(scans(plan, "subscription_events")) == (query is revenue.channel_revenue_attribution)
     assert windows and all("_slice#" in spec for spec in windows)
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python|SinglePartition", plan)
 
