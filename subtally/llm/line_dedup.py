@@ -26,7 +26,7 @@ _LANE_ONES = 0x0001_0001_0001_0001
 _MAJORITY_BIT = 14
 _MAX_FEATURES = (1 << _MAJORITY_BIT) - 1
 
-_PIECE_WORDS = 128
+_LOOK_AHEAD_WORDS = 32
 _WORD = r"\p{IsAlphabetic}+"
 
 
@@ -63,7 +63,7 @@ def repeated_lines(
         F.col("first").alias("node"),
         F.struct("length", "simhash").alias("hint"),
     )
-    variants = linked_groups(members, _EditSimilarity(texts, min_similarity, max_distance))
+    variants = linked_groups(members, EditSimilarity(texts, min_similarity, max_distance))
     later = copies.select(*variants.columns).union(variants).where(F.col("node") != F.col("first"))
     return later.select("node.doc_id", "node.line_no")
 
@@ -90,10 +90,9 @@ def fingerprinted_lines(texts: DataFrame) -> DataFrame:
     """For each line with letters: `doc_id`, `line_no`, and of its normalised form the `length`, the
     `simhash`, and two hashes, `digest` and `check`, that together identify it.
 
-    The few lines with over 16,383 distinct words are described by those with the least hashes.
+    In the few lines with over 16,383 distinct words, those that sort first make the fingerprint.
     """
-    by_hash = F.sort_array(F.transform("words", lambda word: F.struct(F.hash(word), word.alias("word"))))
-    fewest = F.slice(by_hash["word"], 1, _MAX_FEATURES)
+    fewest = F.slice(F.sort_array("words"), 1, _MAX_FEATURES)
     counters = [
         F.sum(F.shiftright("feature", shift).bitwiseAND(_LANE_ONES)).alias(f"votes_{shift}")
         for shift in range(_LANE_BITS)
@@ -101,7 +100,6 @@ def fingerprinted_lines(texts: DataFrame) -> DataFrame:
     keys = ["doc_id", "line_no", "digest", "check", "length"]
     return (
         _lines(texts)
-        .where(F.col("line").rlike(_WORD))
         .withColumn("words", _words("line"))
         .withColumns({"form": F.array_join("words", " "), "words": F.array_distinct("words")})
         .withColumns(
@@ -114,9 +112,10 @@ def fingerprinted_lines(texts: DataFrame) -> DataFrame:
         )
         # An inner explode would have the optimizer split each line again to test for emptiness.
         .select(*keys, F.explode_outer("words").alias("word"))
-        .select(*keys, F.xxhash64("word").alias("feature"))
+        .withColumn("feature", F.xxhash64("word"))
         .groupBy(*keys)
-        .agg(F.count("*").alias("n_features"), *counters)
+        .agg(F.count("word").alias("n_features"), *counters)
+        .where(F.col("n_features") > 0)
         .select(*keys, _majority().alias("simhash"))
     )
 
@@ -140,12 +139,43 @@ def _words(line: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda so_far, number: so_far + number)
+def _spelt(words: Column) -> Column:
+    return F.concat_ws(" ", words, F.lit(""))
+
+
+def _greedy_edits(a: Column, b: Column) -> Column:
+    """An upper bound, found in linear time, on the edits between two lists of words. Where they
+    differ, a word is replaced, or as few are skipped as bring the lists back in step."""
+
+    def state(i: Column, j: Column, edits: Column) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"), edits.alias("edits"))
+
+    def ahead(words: Column, at: Column, word: Column) -> Column:
+        found = F.array_position(F.slice(words, at + 2, _LOOK_AHEAD_WORDS), word)
+        return F.when(found > 0, found.cast("int"))
+
+    def step(now: Column, _: Column) -> Column:
+        i, j, edits = now["i"], now["j"], now["edits"]
+        x, y = F.get(a, i), F.get(b, j)
+        skip_a, skip_b = ahead(a, i, y), ahead(b, j, x)
+        skip = F.least(skip_a, skip_b)
+        replacing = state(i + 1, j + 1, edits + F.greatest(F.length(x), F.length(y)) + 1)
+        return (
+            F.when(x.eqNullSafe(y), state(i + 1, j + 1, edits))
+            .when(F.get(a, i + 1) == F.get(b, j + 1), replacing)
+            .when(skip == skip_a, state(i + skip, j, edits + F.length(_spelt(F.slice(a, i + 1, skip)))))
+            .when(skip == skip_b, state(i, j + skip, edits + F.length(_spelt(F.slice(b, j + 1, skip)))))
+            .otherwise(replacing)
+        )
+
+    steps = F.sequence(F.lit(0), F.size(a) + F.size(b))
+    return F.aggregate(steps, state(F.lit(0), F.lit(0), F.lit(0)), step)["edits"]
 
 
 @dataclass(frozen=True)
-class _EditSimilarity(Similarity):
+class EditSimilarity(Similarity):
+    """Lines of `texts` whose fingerprints are close and whose normalised forms are few edits apart."""
+
     texts: DataFrame
     min_similarity: float
     max_distance: int
@@ -170,8 +200,7 @@ class _EditSimilarity(Similarity):
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Edit distance takes quadratic time. So it is computed only between the words that the lines
-        start and end with in common, and only if two upper bounds on it are too high: replacing the
-        words that differ in place, and editing corresponding pieces of a long stretch apart."""
+        start and end with in common, and only if a quick upper bound on it is too high."""
         words_a, words_b, allowed = F.col("words.a"), F.col("words.b"), F.col("allowed")
 
         def both(function: Callable[[str], Column]) -> Column:
@@ -185,24 +214,10 @@ class _EditSimilarity(Similarity):
             words = F.col("words")[side]
             return F.slice(words, F.col("head") + 1, F.size(words) - F.col("head") - F.col("tail"))
 
-        def replaced(a: Column, b: Column) -> Column:
-            return F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1)
-
-        def spelt(words: Column) -> Column:
-            return F.concat_ws(" ", words, F.lit(""))
-
-        most_words = F.greatest(F.size(words_a), F.size(words_b))
         fewest_words = F.least(F.size(words_a), F.size(words_b))
         tail = F.least(in_common(F.reverse(words_a), F.reverse(words_b)), fewest_words - F.col("head"))
-        by_piece = F.transform(
-            F.sequence(F.lit(1), most_words, F.lit(_PIECE_WORDS)),
-            lambda at: F.levenshtein(*(spelt(F.slice(w, at, _PIECE_WORDS)) for w in (words_a, words_b))),
-        )
-        is_close = (
-            F.when(_total(F.zip_with(words_a, words_b, replaced)) <= allowed, True)
-            .when((most_words > 8 * _PIECE_WORDS) & (_total(by_piece) <= allowed), True)
-            .otherwise(F.call_function("levenshtein", spelt(words_a), spelt(words_b), allowed) >= 0)
-        )
+        exact = F.call_function("levenshtein", _spelt(words_a), _spelt(words_b), allowed)
+        is_close = F.when(_greedy_edits(words_a, words_b) <= allowed, True).otherwise(exact >= 0)
         return (
             pairs.withColumn("allowed", self._edits(F.length("text_a"), F.length("text_b")))
             .withColumn("words", both(lambda side: F.split(f"text_{side}", " ")))

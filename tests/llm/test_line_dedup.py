@@ -1,9 +1,10 @@
+import random
 import re
 
 import duckdb
 import xxhash
 
-from subtally.llm.line_dedup import fingerprinted_lines, repeated_lines, without_lines
+from subtally.llm.line_dedup import EditSimilarity, fingerprinted_lines, repeated_lines, without_lines
 from tests.llm.support import documents, edited, groups_of, prose, untidy
 from tests.support import executed_plan, sorted_rows
 
@@ -18,6 +19,12 @@ def simhash(form: str) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def is_close(*forms: str) -> bool:
+    """DuckDB counts edits in bytes, so the one accented letter is spelt with a single one."""
+    plain = [form.replace("é", "E") for form in forms]
+    return 10 * duckdb.execute("SELECT levenshtein(?, ?)", plain).fetchone()[0] <= max(map(len, plain))
+
+
 def test_fingerprints_are_the_majority_of_each_bit_and_need_no_python(spark):
     lines = ["One", "two words", "Two, two 22 WORDS again!", prose(1, 200), prose(2, 5001)]
     fingerprints = fingerprinted_lines(documents(spark, ["\n".join([*lines, "", "1 + 2"])]))
@@ -46,19 +53,32 @@ def test_one_line_of_each_group_stays_as_comparing_all_pairs_has_it(spark):
     def is_linked(a: tuple, b: tuple) -> bool:
         differing = fingerprints[a] ^ fingerprints[b]
         equal_blocks = sum(differing >> at & 0xFFFF == 0 for at in (0, 16, 32, 48))
-        if equal_blocks < 2 or differing.bit_count() > 12:
-            return False
-        plain = [forms[node].replace("é", "E") for node in (a, b)]
-        return 10 * duckdb.execute("SELECT levenshtein(?, ?)", plain).fetchone()[0] <= max(map(len, plain))
+        return equal_blocks >= 2 and differing.bit_count() <= 12 and is_close(forms[a], forms[b])
 
     expected = sorted(node for node, first in groups_of(forms, is_linked).items() if node != first)
     assert sorted_rows(repeated_lines(untidy(documents(spark, texts)))) == expected
     assert sum(line_no == 1 for _, line_no in expected) >= 45 and (65, 0) not in expected
 
 
+def test_links_follow_the_true_edit_distance(spark):
+    dice, pairs = random.Random(0), []
+    for _ in range(1500):
+        words = dice.choices(["a", "ab", "abc", "ba", "cab", "bbbbbb"], k=dice.randint(1, 40))
+        other = list(words)
+        for _ in range(dice.randint(0, 5)):
+            at = dice.randrange(len(other))
+            gone = dice.randint(0, min(2, len(other) - 1))
+            other[at : at + gone] = dice.choices(words, k=dice.randint(0, 2))
+        pairs.append((" ".join(words), " ".join(other)))
+    rows = [(n, n, *pair) for n, pair in enumerate(pairs)]
+    table = spark.createDataFrame(rows, "a int, b int, text_a string, text_b string")
+    linked = {row.a for row in EditSimilarity(table, 0.9, 64).links(table).collect()}
+    assert linked == {n for n, pair in enumerate(pairs) if is_close(*pair)} and 300 < len(linked) < 1200
+
+
 def test_very_long_lines_are_compared_whole(spark):
     words = prose(1, 25_000).split()
-    shifted = [*words[:300], words[0], *words[300:]]
+    shifted = [*words[:300], *words[:3], *words[300:24_000], words[0], *words[24_000:]]
     docs = documents(spark, [" ".join(words), " ".join(shifted), prose(2, 25_000)])
     assert sorted_rows(repeated_lines(docs)) == [(1, 0)]
 
