@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from subtally.llm.arrays import flat_bytes
 
 VIEWS = ("content", "metadata")
+FEATURE = np.dtype("<f2")
 _PENALTIES = (0.1, 10.0)
 _CALIBRATION_PENALTY = 4.0
 _HEATS = 256
+_BLOCK_ROWS = 1024
 
 
 class Linear(NamedTuple):
@@ -49,7 +51,7 @@ def co_train(
     features: DataFrame, labelled: pa.Table, rounds: int, per_round: int, confidence: float
 ) -> CoTrained:
     """Learn the boolean `label` of `labelled`, which also has `held_out` and the columns of
-    `features`: `doc_id`, and each of `VIEWS` as packed 32-bit floats.
+    `features`: `doc_id`, and each of `VIEWS` as packed `FEATURE` values.
 
     In a round each view passes on up to `per_round` documents, in the labels' own proportion, to
     which it gives a calibrated probability of `confidence` or more. Held-out rows serve only to
@@ -81,23 +83,31 @@ def co_train(
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float, prior: Linear) -> Linear:
     """Logistic regression by damped Newton steps, with a quadratic `penalty` for leaving `prior`."""
-    design = np.column_stack([features, np.ones(len(features))])
     weights = centre = np.append(prior.weights, prior.bias)
 
-    def loss(candidate: np.ndarray) -> float:
-        misfit = np.logaddexp(0, np.where(labels, -1, 1) * (design @ candidate)).sum()
-        return misfit + penalty / 2 * np.square(candidate - centre).sum()
-
-    for _ in range(100):
-        predicted = sigmoid(design @ weights)
-        gradient = design.T @ (predicted - labels) + penalty * (weights - centre)
-        scaled = design * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), gradient)
-        if gradient @ step < 1e-4:
-            break
-        while loss(weights - step) > loss(weights):
+    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Only a block at a time is widened to double precision."""
+        for start in range(0, len(labels), _BLOCK_ROWS):
+            rows = slice(start, start + _BLOCK_ROWS)
+            yield np.column_stack([features[rows], np.ones(len(labels[rows]))]), labels[rows]
+
+    def assess(candidate: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss = penalty / 2 * np.square(candidate - centre).sum()
+        gradient, curvature = penalty * (candidate - centre), penalty * np.eye(len(centre))
+        for design, truth in blocks():
+            margin = design @ candidate
+            predicted = sigmoid(margin)
+            loss += np.logaddexp(0, np.where(truth, -margin, margin)).sum()
+            gradient += design.T @ (predicted - truth)
+            design *= np.sqrt(predicted * (1 - predicted))[:, None]
+            curvature += design.T @ design
+        return loss, gradient, curvature
+
+    loss, gradient, curvature = assess(weights)
+    while gradient @ (step := np.linalg.solve(curvature, gradient)) > 1e-4:
+        while (assessed := assess(weights - step))[0] > loss:
             step /= 2
-        weights = weights - step
+        weights, (loss, gradient, curvature) = weights - step, assessed
     return Linear(weights[:-1], weights[-1])
 
 
@@ -167,7 +177,7 @@ def _margins(views: tuple[Linear, ...], rows: pa.Table | pa.RecordBatch) -> np.n
 
 def _floats(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return flat_bytes(whole)[0].view(np.float32)
+    return flat_bytes(whole)[0].view(FEATURE)
 
 
 def _flags(column: pa.ChunkedArray) -> np.ndarray:

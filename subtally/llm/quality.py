@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType
 
 from subtally.llm.arrays import binary_column, text_chunks
 from subtally.llm.corpus import one_row_per_id, text_or_empty, without_documents
-from subtally.llm.cotraining import CoTrained, co_train
+from subtally.llm.cotraining import FEATURE, CoTrained, co_train
 from subtally.llm.quality_features import content_features, distinct_terms, metadata_features
 from subtally.llm.spread import materialize
 
@@ -66,13 +66,15 @@ def score_quality(
     sample = F.broadcast(_labelled_sample(docs, labels, list(flaws), max_labelled))
     cues = _cue_terms(docs.drop("facts").join(sample.where(~F.col("held_out")), "doc_id"), flaws)
     features = materialize(_features(docs, cues))
-    labelled = features.join(sample, "doc_id").toArrow().sort_by("doc_id")
-
     models: dict[str, CoTrained] = {}
     for name in flaws:
-        known = labelled.filter(labelled[name].is_valid()).rename_columns({name: "label"})
-        if len(known["label"].unique()) == 2 and not all(known["held_out"].to_numpy()):
-            models[name] = co_train(features, known, rounds, per_round, confidence)
+        known = sample.select("doc_id", F.col(name).alias("label"), "held_out").dropna()
+        examples = features.join(known, "doc_id").toArrow().sort_by("doc_id")
+        if len(examples["label"].unique()) == 2 and not all(examples["held_out"].to_numpy()):
+            models[name] = co_train(features, examples, rounds, per_round, confidence)
+        # Arrow would otherwise hold on to the examples' memory for the rest of the application.
+        del examples
+        pa.default_memory_pool().release_unused()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +141,7 @@ def _cue_terms(labelled: DataFrame, flaws: Mapping[str, int]) -> np.ndarray:
 
 def _features(docs: DataFrame, cues: np.ndarray) -> DataFrame:
     def packed(matrix: np.ndarray) -> pa.Array:
-        values = matrix.astype(np.float32).ravel()
+        values = matrix.astype(FEATURE).ravel()
         return binary_column(values, np.arange(len(matrix) + 1) * matrix.shape[1] * values.itemsize)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from subtally.llm.corpus import read_table
-from subtally.llm.cotraining import co_train
+from subtally.llm.cotraining import FEATURE, co_train
 from subtally.llm.quality import score_quality
 from tests.llm.support import by_id, documents, prose, untidy
 
@@ -28,7 +28,7 @@ def test_one_view_teaches_the_other_what_the_labels_never_showed(spark):
 
     def rows(first_id: int, count: int, content: int, metadata: int) -> pa.Table:
         label = np.arange(count) % 2 == 0
-        marks = [np.eye(4, dtype=np.float32)[base + ~label] for base in (content, metadata)]
+        marks = [np.eye(4, dtype=FEATURE)[base + ~label] for base in (content, metadata)]
         views = [[row.tobytes() for row in view] for view in marks]
         columns = [np.arange(count) + first_id, *views, label, np.arange(count) % 5 == 0]
         return pa.table(columns, ["doc_id", "content", "metadata", "label", "held_out"])
