@@ -16,7 +16,7 @@ from subtally.llm.line_dedup import repeated_lines, without_lines
 from subtally.llm.near_dedup import drop_near_duplicates
 from subtally.llm.quality import keep_good_documents
 from subtally.llm.queries import packing_manifest
-from subtally.llm.spread import materialize
+from subtally.storage.scratch import passing_pins, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +64,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packing manifest of what all stages leave of `documents`."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """The packing manifest of what all stages leave of `documents`. A stage's own intermediate
+    tables are removed as soon as its result is written."""
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with passing_pins(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
+        docs = read_table(spark, folder, name)
     return docs
