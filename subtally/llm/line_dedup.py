@@ -11,6 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,10 @@ from subtally.llm.corpus import document_texts, one_row_per_id
 from subtally.llm.linking import Similarity, linked_groups
 from subtally.llm.spread import join_counted, join_sifted, materialize, sift
 
-# Bits are counted four to a long, in lanes of 16 bits that must keep their top bit clear.
+# Votes are counted many to a long, in lanes that must keep their top bit clear: first those of seven
+# words in lanes of 4 bits, which spares the aggregate most rows, and then all in lanes of 16.
+_WORDS_PER_ROW = 7
+_NIBBLE_ONES = 0x1111_1111_1111_1111
 _LANE_BITS = 16
 _LANE_ONES = 0x0001_0001_0001_0001
 _MAJORITY_BIT = 14
@@ -93,10 +97,18 @@ def fingerprinted_lines(texts: DataFrame) -> DataFrame:
     In the few lines with over 16,383 distinct words, those that sort first make the fingerprint.
     """
     fewest = F.slice(F.sort_array("words"), 1, _MAX_FEATURES)
+    words = [F.get("words", F.col("at") + n) for n in range(_WORDS_PER_ROW)]
+    hashes = {f"hash_{n}": F.when(w.isNull(), 0).otherwise(F.xxhash64(w)) for n, w in enumerate(words)}
+    nibbles = {
+        f"nibbles_{bit}": reduce(add, (F.shiftright(name, bit).bitwiseAND(_NIBBLE_ONES) for name in hashes))
+        for bit in range(4)
+    }
     counters = [
-        F.sum(F.shiftright("feature", shift).bitwiseAND(_LANE_ONES)).alias(f"votes_{shift}")
-        for shift in range(_LANE_BITS)
+        F.sum(F.shiftright(f"nibbles_{bit}", start).bitwiseAND(15 * _LANE_ONES)).alias(f"votes_{start + bit}")
+        for start in range(0, _LANE_BITS, 4)
+        for bit in range(4)
     ]
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(_WORDS_PER_ROW))
     keys = ["doc_id", "line_no", "digest", "check", "length"]
     return (
         _lines(texts)
@@ -111,10 +123,11 @@ def fingerprinted_lines(texts: DataFrame) -> DataFrame:
             }
         )
         # An inner explode would have the optimizer split each line again to test for emptiness.
-        .select(*keys, F.explode_outer("words").alias("word"))
-        .withColumn("feature", F.xxhash64("word"))
+        .select(*keys, "words", F.explode_outer(starts).alias("at"))
+        .withColumns({"n_words": F.size("words"), **hashes})
+        .withColumns(nibbles)
         .groupBy(*keys)
-        .agg(F.count("word").alias("n_features"), *counters)
+        .agg(F.max("n_words").alias("n_features"), *counters)
         .where(F.col("n_features") > 0)
         .select(*keys, _majority().alias("simhash"))
     )
