@@ -2,11 +2,13 @@
 
 A line is normalised to its words in lower case, and gets a 64-bit SimHash of the distinct ones.
 Fingerprints that differ in at most two bits agree on two of their four 16-bit blocks, so lines are
-joined on each pair of blocks (Manku et al., "Detecting near-duplicates for web crawling", 2007). Such
-32-bit keys stay selective among billions of lines. Candidates are confirmed by edit distance, and
-links are followed to whole groups.
+joined on each pair of blocks (Manku et al., "Detecting near-duplicates for web crawling", 2007).
+A few edits often move a fingerprint further than that, so lines are also joined on 69 bands of four
+MinHashes of their character n-grams. Candidates are confirmed by edit distance, and links are followed
+to whole groups.
 """
 
+import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +22,7 @@ from subtally.functions.evaluation import computed_once
 from subtally.llm.corpus import document_texts, one_row_per_id
 from subtally.llm.linking import Similarity, linked_groups
 from subtally.llm.spread import join_counted, join_sifted, materialize, sift
+from subtally.session import task_count
 
 # Votes are counted many to a long, in lanes that must keep their top bit clear: first those of seven
 # words in lanes of 4 bits, which spares the aggregate most rows, and then all in lanes of 16.
@@ -30,6 +33,27 @@ _LANE_ONES = 0x0001_0001_0001_0001
 _MAJORITY_BIT = 14
 _MAX_FEATURES = (1 << _MAJORITY_BIT) - 1
 
+# The MinHashes form a grid, small enough for Spark to generate code for their aggregate. A band takes one
+# from each row along a slope, so two bands have at most one in common.
+_GRID_ROWS = 4
+_GRID_COLUMNS = 23
+_BANDS = 3 * _GRID_COLUMNS
+_MINHASHES = _GRID_ROWS * _GRID_COLUMNS
+_GRAMS_PER_ROW = 8
+_LINES_PER_TASK = 50_000
+
+# A line has a key for each band and for each pair of blocks. All are joined, a few at a time.
+_BLOCK_PAIRS = list(combinations(range(0, 64, 16), 2))
+_KEYS = _BANDS + len(_BLOCK_PAIRS)
+_MIN_KEYS_PER_PASS = 3
+_ROWS_PER_PASS = 8_000_000
+
+# A sketch holds four bits of each MinHash. Lines with an edit at every tenth character agree on about 52,
+# 43 or 35 of them for n-grams of 3, 4 or 5, and are asked for 40, 33 or 26.
+_NIBBLES_PER_LONG = 16
+_EQUAL_NIBBLES_BASE = 61
+_EQUAL_NIBBLES_STEP = 7
+
 _LOOK_AHEAD_WORDS = 32
 _WORD = r"\p{IsAlphabetic}+"
 
@@ -41,8 +65,11 @@ def repeated_lines(
 
     Lines end at line feeds, and first means by id, then by number. Words are runs of letters, so
     lines that differ only in case, digits, punctuation or spacing are equal. Other lines are linked
-    if their fingerprints share two blocks and differ in at most `max_distance` bits, and the edit
-    distance of their normalised forms is at most 1 - `min_similarity` of the longer one.
+    if the edit distance of their normalised forms is at most 1 - `min_similarity` of the longer one.
+
+    That distance is computed for lines that share a band or two blocks, if their n-grams look alike or
+    their fingerprints differ in at most `max_distance` bits. The search is made for a similarity of 0.9
+    or more. It can miss a pair, mostly of long lines with single-letter edits all along them.
 
     Lines without letters, and so null and empty texts, are never reported. Rows without an id are
     left out, a repeated id counts once, other columns are ignored, and no documents give no rows.
@@ -60,14 +87,11 @@ def repeated_lines(
     copies = sift(occurrences.select(form, node.alias("node")), copied, "form")
     copies = join_counted(copies, copied, "form", "count")
 
-    blocks = [F.shiftright("simhash", bits).bitwiseAND(0xFFFF) for bits in range(0, 64, 16)]
-    buckets = [(n << 32) + F.shiftleft(a, 16) + b for n, (a, b) in enumerate(combinations(blocks, 2))]
-    members = forms.select(
-        F.explode(F.array(*buckets)).alias("bucket"),
-        F.col("first").alias("node"),
-        F.struct("length", "simhash").alias("hint"),
-    )
-    variants = linked_groups(members, EditSimilarity(texts, min_similarity, max_distance))
+    similarity = EditSimilarity(texts, min_similarity, max_distance)
+    signed = _minhashed_lines(texts, forms.select("first.*", "length", "simhash"), min_similarity)
+    hint = F.struct("n", "length", "simhash", *_sketch())
+    signed = materialize(signed.select(node.alias("node"), "minhashes", hint.alias("hint")))
+    variants = linked_groups(_candidates(signed, similarity), similarity)
     later = copies.select(*variants.columns).union(variants).where(F.col("node") != F.col("first"))
     return later.select("node.doc_id", "node.line_no")
 
@@ -144,6 +168,110 @@ def _majority() -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), map(outcome, range(_LANE_BITS)))
 
 
+def _minhashed_lines(texts: DataFrame, wanted: DataFrame, min_similarity: float) -> DataFrame:
+    """The `wanted` lines, by `doc_id` and `line_no`, with `n` and the `minhashes` of their n-grams.
+
+    Longer lines need longer n-grams to tell them apart. A line has a row for its own n, and for that of
+    any longer line that it may be similar to.
+    """
+
+    def gram_size(length: Column) -> Column:
+        return F.when(length <= 48, 3).when(length <= 192, 4).otherwise(5)
+
+    length, n = F.length("form"), F.col("n")
+    longest = F.ceil(F.try_divide(length, F.lit(min_similarity)))
+    margin = F.repeat(F.lit(" "), n - 1)
+    last = F.length("bytes") - 2 * n + 1
+    grams = {
+        f"gram_{k}": F.xxhash64(F.substring("bytes", F.least(F.col("at") + 2 * k, last), 2 * n))
+        for k in range(_GRAMS_PER_ROW)
+    }
+
+    def minhash(k: int) -> Column:
+        """Each MinHash ranks the n-grams by other bits of their hash, under a mask of its own."""
+        mask = random.Random(k).getrandbits(64) - (1 << 63)
+        ranks = ", ".join(f"shiftleft({gram}, {k % 32}) ^ {mask}L" for gram in grams)
+        return F.expr(f"min(least({ranks}))")
+
+    minima = {f"min_{k}": minhash(k) for k in range(_MINHASHES)}
+    shortened = F.transform(F.array(*minima), lambda low: F.shiftright(F.xxhash64(low), 56).cast("byte"))
+    tasks = max(task_count(texts.sparkSession), wanted.count() // _LINES_PER_TASK)
+    return (
+        _lines(texts)
+        # Lines are smaller than their partial aggregates, which then need no shuffle.
+        .repartition(tasks, "doc_id", "line_no")
+        .join(wanted.hint("shuffle_hash"), ["doc_id", "line_no"])
+        .withColumn("form", computed_once(F.array_join(_words("line"), " ")))
+        .withColumn("n", F.explode_outer(F.sequence(gram_size(length), gram_size(longest))))
+        # A substring of text is searched for from its start; one of bytes is found in constant time.
+        .withColumn("bytes", F.encode(F.concat(margin, "form", margin), "UTF-16BE"))
+        .withColumn("at", F.explode_outer(F.sequence(F.lit(1), last, F.lit(2 * _GRAMS_PER_ROW))))
+        .withColumns(grams)
+        .groupBy(*wanted.columns, "n")
+        .agg(*(least.alias(name) for name, least in minima.items()))
+        .select(*wanted.columns, "n", shortened.alias("minhashes"))
+    )
+
+
+def _sketch() -> list[Column]:
+    def append(packed: Column, value: Column) -> Column:
+        return F.shiftleft(packed, 4).bitwiseOR(value.bitwiseAND(15))
+
+    empty = F.lit(0).cast("long")
+    return [
+        F.aggregate(F.slice("minhashes", at + 1, _NIBBLES_PER_LONG), empty, append).alias(f"sketch_{at}")
+        for at in range(0, _MINHASHES, _NIBBLES_PER_LONG)
+    ]
+
+
+def _equal_nibbles(hint_a: Column, hint_b: Column) -> Column:
+    def differing(at: int) -> Column:
+        bits = hint_a[f"sketch_{at}"].bitwiseXOR(hint_b[f"sketch_{at}"])
+        bits = bits.bitwiseOR(F.shiftright(bits, 2))
+        return F.bit_count(bits.bitwiseOR(F.shiftright(bits, 1)).bitwiseAND(_NIBBLE_ONES))
+
+    return _MINHASHES - reduce(add, map(differing, range(0, _MINHASHES, _NIBBLES_PER_LONG)))
+
+
+def _candidates(lines: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `bucket`, `node` and `hint` of the lines that may link with another of their bucket.
+
+    Each pass frees its shuffle files before the next. Nearly equal lines meet in many buckets, so of
+    buckets with the same members only one is passed on.
+    """
+    step = max(_ROWS_PER_PASS // max(lines.count(), 1), _MIN_KEYS_PER_PASS)
+    is_mate = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") != F.col("b.node"))
+    is_mate &= similarity.may_link(F.col("a.hint"), F.col("b.hint"))
+    passes = []
+    for start in range(0, _KEYS, step):
+        members = _bucketed(lines, start, min(start + step, _KEYS) - 1)
+        mated = members.alias("a").join(members.alias("b").hint("merge"), is_mate, "left_semi")
+        passes.append(materialize(mated.select("bucket", "node", "hint.n")))
+    mated = reduce(DataFrame.union, passes)
+    buckets = materialize(
+        mated.groupBy("bucket")
+        .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node", "n")).alias("members"))
+        .groupBy("count", "members")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    mated = materialize(join_counted(sift(mated, buckets, "bucket"), buckets, "bucket", "count"))
+    hints = sift(lines, mated, "node").select("node", "hint.n", "hint")
+    return materialize(mated.join(hints.hint("merge"), ["node", "n"]).select("bucket", "node", "hint"))
+
+
+def _bucketed(lines: DataFrame, first_key: int, last_key: int) -> DataFrame:
+    """Each line's `node` and `hint` in a `bucket` for each of a range of its keys."""
+    key = F.col("key")
+    slope = (key / _GRID_COLUMNS).cast("int")
+    cells = [row * _GRID_COLUMNS + (key + row * slope) % _GRID_COLUMNS for row in range(_GRID_ROWS)]
+    bucket = F.when(key < _BANDS, F.xxhash64(key, *(F.get("minhashes", cell) for cell in cells)))
+    for number, pair in enumerate(_BLOCK_PAIRS, _BANDS):
+        blocks = (F.shiftright("hint.simhash", bits).bitwiseAND(0xFFFF) for bits in pair)
+        bucket = bucket.when(key == number, F.xxhash64(key, *blocks))
+    keyed = lines.withColumn("key", F.explode(F.sequence(F.lit(first_key), F.lit(last_key))))
+    return keyed.select(bucket.otherwise(0).alias("bucket"), "node", "hint")
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
@@ -187,7 +315,7 @@ def _greedy_edits(a: Column, b: Column) -> Column:
 
 @dataclass(frozen=True)
 class EditSimilarity(Similarity):
-    """Lines of `texts` whose fingerprints are close and whose normalised forms are few edits apart."""
+    """Lines of `texts` whose normalised forms are few edits apart."""
 
     texts: DataFrame
     min_similarity: float
@@ -196,7 +324,9 @@ class EditSimilarity(Similarity):
     def may_link(self, hint_a: Column, hint_b: Column) -> Column:
         bits = F.bit_count(hint_a["simhash"].bitwiseXOR(hint_b["simhash"]))
         lengths = hint_a["length"], hint_b["length"]
-        return (bits <= self.max_distance) & (F.abs(lengths[0] - lengths[1]) <= self._edits(*lengths))
+        enough = _EQUAL_NIBBLES_BASE - _EQUAL_NIBBLES_STEP * F.greatest(hint_a["n"], hint_b["n"])
+        look_alike = (bits <= self.max_distance) | (_equal_nibbles(hint_a, hint_b) >= enough)
+        return (F.greatest(F.abs(lengths[0] - lengths[1]), F.lit(1)) <= self._edits(*lengths)) & look_alike
 
     def texts_of(self, nodes: DataFrame) -> DataFrame:
         places = nodes.select("node.*")

@@ -48,18 +48,27 @@ def test_one_line_of_each_group_stays_as_comparing_all_pairs_has_it(spark):
         for line_no, line in enumerate((text or "").split("\n"))
         if (form := normalised(line))
     }
-    fingerprints = {node: simhash(form) for node, form in forms.items()}
 
     def is_linked(a: tuple, b: tuple) -> bool:
-        differing = fingerprints[a] ^ fingerprints[b]
-        equal_blocks = sum(differing >> at & 0xFFFF == 0 for at in (0, 16, 32, 48))
-        return equal_blocks >= 2 and differing.bit_count() <= 12 and is_close(forms[a], forms[b])
+        shorter, longer = sorted((len(forms[a]), len(forms[b])))
+        return 10 * (longer - shorter) <= longer and is_close(forms[a], forms[b])
 
     expected = sorted(node for node, first in groups_of(forms, is_linked).items() if node != first)
     assert sorted_rows(repeated_lines(untidy(documents(spark, texts)))) == expected
     assert sum(line_no == 1 for _, line_no in expected) >= 45 and (65, 0) not in expected
 
 
+def test_lines_of_any_length_are_found_with_added_letters(spark):
+    pairs = []
+    for seed in range(300):
+        line = prose(seed, 3 + seed // 3)
+        step = (len(line), 40, 20)[seed % 3]
+        pairs.append((line, "".join(f"x{line[at : at + step]}" for at in range(0, len(line), step))))
+    assert all(is_close(*pair) for pair in pairs)
+    found = set(sorted_rows(repeated_lines(documents(spark, ["\n".join(pair) for pair in pairs]))))
+    assert found <= {(n, 1) for n in range(300)} and len(found) >= 297
+
+
 def test_links_follow_the_true_edit_distance(spark):
     dice, pairs = random.Random(0), []
     for _ in range(1500):
