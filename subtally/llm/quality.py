@@ -16,14 +16,15 @@ from pyspark.sql.types import NumericType
 from subtally.llm.arrays import binary_column, text_chunks
 from subtally.llm.corpus import one_row_per_id, text_or_empty, without_documents
 from subtally.llm.cotraining import FEATURE, CoTrained, co_train
-from subtally.llm.quality_features import content_features, distinct_terms, metadata_features
+from subtally.llm.quality_features import Cues, content_features, distinct_terms, metadata_features
 from subtally.llm.spread import materialize
 
 # Label columns, each with the value that marks a flawed document.
 FLAWS = {"quality": 0, "toxic": 1}
 METADATA = ("source", "lang", "n_chars")
 
-_CUES_PER_FLAW = 64
+_OWN_COLUMNS = 64
+_SHARED_COLUMNS = 64
 _MIN_CUE_CHI_SQUARE = 20
 _HELD_OUT_EVERY = 5
 
@@ -49,7 +50,8 @@ def score_quality(
 
     `labels` has `doc_id` and the 0 or 1 columns of `flaws`. At most `max_labelled` labelled
     documents, chosen by a hash of their id, are trained on, with a fifth of them held out for
-    calibration. All other documents are candidates for pseudo-labels; see `co_train`.
+    calibration. All other documents are candidates for pseudo-labels; see `co_train`. Every term that
+    goes clearly with a flaw in the training documents counts, however many there are.
 
     Labels that are null, contradict each other or name no document are ignored. A flaw that is not
     both present and absent among the labels gets a null score and rejects nothing. A null text is
@@ -111,8 +113,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, names: list[str], size:
     return docs.sparkSession.createDataFrame(sample.append_column("held_out", held_out))
 
 
-def _cue_terms(labelled: DataFrame, flaws: Mapping[str, int]) -> np.ndarray:
-    """For each flaw, the terms that go with it most clearly, by the chi-square statistic."""
+def _cue_terms(labelled: DataFrame, flaws: Mapping[str, int]) -> list[Cues]:
+    """For each flaw, all the terms that go with it clearly, by the chi-square statistic."""
 
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -127,7 +129,7 @@ def _cue_terms(labelled: DataFrame, flaws: Mapping[str, int]) -> np.ndarray:
     totals = labelled.agg(*counts).first()
     schema = "".join(f"`{name}` boolean, " for name in flaws) + "term long"
     terms = materialize(labelled.mapInArrow(list_terms, schema).groupBy("term").agg(*counts))
-    cues = set()
+    cues = []
     for name in flaws:
         flawed, sound = F.col(f"{name}_flawed"), F.col(f"{name}_sound")
         all_flawed, all_sound = totals[f"{name}_flawed"], totals[f"{name}_sound"]
@@ -135,11 +137,26 @@ def _cue_terms(labelled: DataFrame, flaws: Mapping[str, int]) -> np.ndarray:
         margins = (flawed + sound) * (total - flawed - sound) * all_flawed * all_sound
         chi_square = F.try_divide(total * excess * excess, margins)
         clear = terms.where((excess > 0) & (flawed > 2) & (chi_square >= _MIN_CUE_CHI_SQUARE))
-        cues.update(row.term for row in clear.orderBy(chi_square.desc(), "term").take(_CUES_PER_FLAW))
-    return np.array(sorted(cues), np.int64)
+        found = clear.select("term", chi_square.alias("clarity"), (flawed / (flawed + sound)).alias("purity"))
+        found = found.toArrow().sort_by([("clarity", "descending"), ("term", "ascending")])
+        cues.append(Cues(found["term"].to_numpy(), _cue_columns(found["purity"].to_numpy())))
+    return cues
 
 
-def _features(docs: DataFrame, cues: np.ndarray) -> DataFrame:
+def _cue_columns(purity: np.ndarray) -> np.ndarray:
+    """The feature column of each term, clearest first, given the share of its documents that are flawed.
+
+    The first terms have a column each. The others share a fixed number, so the features stay narrow.
+    They are grouped by purity, so that a rare but sure sign does not get the weight of a weak one.
+    """
+    columns = np.arange(len(purity))
+    rest = _OWN_COLUMNS + np.argsort(purity[_OWN_COLUMNS:], kind="stable")
+    if len(rest) > _SHARED_COLUMNS:
+        columns[rest] = _OWN_COLUMNS + np.arange(len(rest)) * _SHARED_COLUMNS // len(rest)
+    return columns
+
+
+def _features(docs: DataFrame, cues: Sequence[Cues]) -> DataFrame:
     def packed(matrix: np.ndarray) -> pa.Array:
         values = matrix.astype(FEATURE).ravel()
         return binary_column(values, np.arange(len(matrix) + 1) * matrix.shape[1] * values.itemsize)

@@ -1,6 +1,8 @@
 """The two views that the quality classifier has of a document: its text, and what is known of it."""
 
 import string
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,13 @@ WORD_SHAPES = (
 _SMOOTHING_WORDS = 4
 
 
+class Cues(NamedTuple):
+    """The hashes of the `terms` that mark one flaw, and the feature column of each, from 0."""
+
+    terms: np.ndarray
+    columns: np.ndarray
+
+
 def distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of each distinct term: a word in lower case without its punctuation."""
     words = _words(texts)
@@ -46,9 +55,9 @@ def distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> 32, terms[pairs & 0xFFFFFFFF]
 
 
-def content_features(texts: pa.Array, cues: np.ndarray) -> np.ndarray:
+def content_features(texts: pa.Array, cues: Sequence[Cues]) -> np.ndarray:
     """For each text: the shares of `WORD_SHAPES`, of words that repeat the one before and of
-    repeated three-word runs, then whether it holds each of the terms in `cues`."""
+    repeated three-word runs, then for each column of `cues` whether it holds one of its terms."""
     words = _words(texts)
     row, written = part_numbers(words.bounds), words.vocabulary.view(pa.string())
     shapes = np.packbits(
@@ -64,11 +73,14 @@ def content_features(texts: pa.Array, cues: np.ndarray) -> np.ndarray:
     counts = np.column_stack([np.bincount(rows, minlength=len(texts)) for rows in counted])
     shares = counts / (np.diff(words.bounds)[:, None] + _SMOOTHING_WORDS)
 
-    cue = pc.index_in(_terms(words), pa.array(cues, pa.int64())).fill_null(-1).to_numpy()[words.ids]
-    holds = np.zeros((len(texts), len(cues)))
-    holds[row[cue >= 0], cue[cue >= 0]] = 1
+    vocabulary, marks = _terms(words), []
+    for terms, columns in cues:
+        cue = pc.index_in(vocabulary, pa.array(terms, pa.int64())).fill_null(-1).to_numpy()[words.ids]
+        holds = np.zeros((len(texts), columns.max(initial=-1) + 1), bool)
+        holds[row[cue >= 0], columns[cue[cue >= 0]]] = True
+        marks.append(holds)
     # Shares differ by tenths where cues differ by one, and the same penalty applies to both.
-    return np.hstack([5 * shares, holds])
+    return np.hstack([5 * shares, *marks])
 
 
 def metadata_features(facts: pa.Array) -> np.ndarray:

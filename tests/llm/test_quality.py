@@ -22,6 +22,16 @@ def test_scores_are_accurate_and_calibrated_on_labels_that_were_held_back(spark,
     assert rows.keep[is_clean].mean() > 0.98 and rows.keep[~is_clean].mean() < 0.3
 
 
+def test_hundreds_of_abusive_terms_are_all_learnt(spark):
+    # Each odd document holds one of 300 abusive terms, which are made up for the test.
+    texts = [f"{prose(n, 12)} {'insult' if n % 2 else 'praise'}{n // 2 % 300}" for n in range(27_600)]
+    labels = spark.createDataFrame([(n, 1, n % 2) for n in range(27_000)], LABELS)
+    scores = score_quality(documents(spark, texts), labels)
+    unseen = by_id(scores.where(F.col("doc_id") >= 27_000))
+    rejected = {n for n, row in unseen.items() if not row.keep}
+    assert all(n % 2 for n in rejected) and len(rejected) >= 285
+
+
 def test_one_view_teaches_the_other_what_the_labels_never_showed(spark):
     """Each view is one of four marks, even ones for good documents. Labels cover only marks 0 and 1,
     and documents with marks 2 or 3 in both views can be reached only through mixed ones."""
