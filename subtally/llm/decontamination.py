@@ -39,9 +39,11 @@ def find_contamination(
     a shorter item, with `matched_words`, `item_words` and the number of `changed_slots`.
 
     A word is matched if it lies in a window of `window_words` that the document has too, whatever
-    the case and punctuation. Slots may differ if half of the window is literal and at most
-    `max_conflict_share` of the replacements in that stretch contradict each other. An item shorter
-    than a window is matched whole, and one under `min_item_words` is too common to match at all.
+    the case and punctuation. Slots may differ if at most `max_conflict_share` of the replacements in
+    that stretch contradict each other. A window that is mostly slots is then lengthened until it has
+    half a window of literal words, or is the whole item. An item without any literal word has no
+    wording to know a variant by, so only its copies match. An item shorter than a window is matched
+    whole, and one under `min_item_words` is too common to match at all.
 
     Null and empty texts match nothing, and long ones are searched whole. Documents without an id are
     left out and a repeated id counts once; every distinct item counts, whatever its id. Other
@@ -99,25 +101,46 @@ def _conflicts(fills: Column) -> Column:
 
 
 def _item_windows(items: DataFrame, window_words: int, min_item_words: int) -> DataFrame:
-    """Each window under the hash of its words and, if half of it is literal, of its template."""
+    """Each window under the hash of its words and, lengthened if it is mostly slots, of its template."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             texts = templates_of(chunk["text"])
             sizes = np.diff(texts.bounds)
             widths = np.where(sizes >= max(min_item_words, 1), np.minimum(sizes, window_words), 0)
-            slots_before = bounds_of(texts.kinds != Kind.LITERAL)
+            slots_before, canonical = bounds_of(texts.kinds != Kind.LITERAL), texts.canonical()
             for width in np.unique(widths[widths > 0]).tolist():
                 usable = window_fits(texts.bounds, width) & np.repeat(widths == width, sizes)
                 place = np.flatnonzero(usable)
                 yield _windows(chunk, texts, window_hashes(texts.words, width), place, width)
                 slots = slots_before[place + width] - slots_before[place]
-                place = place[(slots > 0) & (2 * slots <= width)]
-                yield _windows(chunk, texts, window_hashes(texts.canonical(), width), place, width)
+                starts, lengths = _lengthened(texts, place[slots > 0], width)
+                for length in np.unique(lengths).tolist():
+                    hashes = window_hashes(canonical, length)
+                    yield _windows(chunk, texts, hashes, starts[lengths == length], length)
 
     return items.mapInArrow(cut, f"id {items.dtypes[0][1]}, {_WINDOW}")
 
 
+def _lengthened(texts: Templates, place: np.ndarray, width: int) -> np.ndarray:
+    """The distinct starts and lengths of the windows at `place`, grown until they hold `width` / 2
+    literal words: once forwards and once backwards, and on the other side where the text ends first."""
+    is_literal = texts.kinds == Kind.LITERAL
+    literals, before = np.flatnonzero(is_literal), bounds_of(is_literal)
+    row = np.searchsorted(texts.bounds, place, "right") - 1
+    first, last, needed = texts.bounds[row], texts.bounds[row + 1], (width + 1) // 2
+    in_text = before[last] - before[first]
+    spans = [np.stack([first, last - first])[:, (in_text > 0) & (in_text < needed)]]
+
+    place, first, last = (values[in_text >= needed] for values in (place, first, last))
+    for lowest in (before[place], before[place + width] - needed):
+        lowest = np.clip(lowest, before[first], before[last] - needed)
+        start = np.minimum(place, literals[lowest])
+        end = np.maximum(place + width, literals[lowest + needed - 1] + 1)
+        spans.append(np.stack([start, end - start]))
+    return np.unique(np.hstack(spans), axis=1)
+
+
 def _document_windows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents' windows that pass a Bloom filter of the wanted ones, which is fixed at 8 MiB
     however large the benchmark is. Nearly all windows end here and are never shuffled."""
@@ -138,9 +161,10 @@ def _document_windows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, 2 << 20):
             docs = templates_of(chunk["text"])
+            canonical = docs.canonical()
             for width in widths:
                 literal = window_hashes(docs.words, width)
-                general = window_hashes(docs.canonical(), width)
+                general = window_hashes(canonical, width)
                 fits = window_fits(docs.bounds, width)[: len(literal)]
                 for hashes, usable in ((literal, fits), (general, fits & (general != literal))):
                     yield _windows(chunk, docs, hashes, np.flatnonzero(usable & passes(hashes)), width)

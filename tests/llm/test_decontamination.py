@@ -57,6 +57,34 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
     ]
 
 
+def test_variants_of_items_that_are_mostly_slots_are_found(spark):
+    items = [
+        (1, "Tom ran 5 miles in 2 hours. How fast did Tom run?"),
+        (2, "Add 1, 2, 3, 4, 5, 6, 7, 8, 9 and 10"),
+        (3, "What is the mean of 1 2 3 4 5 6 7 8 9 10"),
+        (4, "Convert 5 miles to km"),
+        (5, "1 2 3 4 5 6"),
+    ]
+    texts = {
+        1: f"{prose(3, 30)} Ann ran 7 km in 3 hours. How fast did Ann run? {prose(4, 30)}",
+        2: "Add 11, 12, 13, 14, 15, 16, 17, 18, 19 and 20",
+        3: "What is the mean of 11 12 13 14 15 16 17 18 19 20",
+        4: "Convert 9 yards to feet",
+        5: "1 2 3 4 5 6",
+        # These are clean: the same slots without the wording of any item.
+        10: "11 12 13 14 15 16 17 18 19 20 21 22 23 24",
+        11: "Ann swam 7 km in 3 hours. How cold did Ann get?",
+    }
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted_rows(find_contamination(documents(spark, texts), benchmark)) == [
+        (1, 1, 12, 12, 4),
+        (2, 2, 12, 12, 10),
+        (3, 3, 15, 15, 10),
+        (4, 4, 5, 5, 3),
+        (5, 5, 6, 6, 0),
+    ]
+
+
 def test_an_empty_benchmark_finds_nothing(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert find_contamination(documents(spark, [PASSAGE]), benchmark).isEmpty()
