@@ -25,13 +25,12 @@ from subtally.llm.spread import join_counted, join_sifted, materialize, sift
 from subtally.session import task_count
 
 # Votes are counted many to a long, in lanes that must keep their top bit clear: first those of seven
-# words in lanes of 4 bits, which spares the aggregate most rows, and then all in lanes of 16.
+# words in lanes of 4 bits, which spares the aggregate most rows, and then all in lanes of 32.
 _WORDS_PER_ROW = 7
 _NIBBLE_ONES = 0x1111_1111_1111_1111
-_LANE_BITS = 16
-_LANE_ONES = 0x0001_0001_0001_0001
-_MAJORITY_BIT = 14
-_MAX_FEATURES = (1 << _MAJORITY_BIT) - 1
+_LANE_BITS = 32
+_LANE_ONES = 0x0000_0001_0000_0001
+_MAJORITY_BIT = 30
 
 # The MinHashes form a grid, small enough for Spark to generate code for their aggregate. A band takes one
 # from each row along a slope, so two bands have at most one in common.
@@ -116,11 +115,7 @@ def without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def fingerprinted_lines(texts: DataFrame) -> DataFrame:
     """For each line with letters: `doc_id`, `line_no`, and of its normalised form the `length`, the
-    `simhash`, and two hashes, `digest` and `check`, that together identify it.
-
-    In the few lines with over 16,383 distinct words, those that sort first make the fingerprint.
-    """
-    fewest = F.slice(F.sort_array("words"), 1, _MAX_FEATURES)
+    `simhash`, and two hashes, `digest` and `check`, that together identify it."""
     words = [F.get("words", F.col("at") + n) for n in range(_WORDS_PER_ROW)]
     hashes = {f"hash_{n}": F.when(w.isNull(), 0).otherwise(F.xxhash64(w)) for n, w in enumerate(words)}
     nibbles = {
@@ -143,7 +138,6 @@ def fingerprinted_lines(texts: DataFrame) -> DataFrame:
                 "digest": F.xxhash64("form"),
                 "check": F.xxhash64(F.lit(1), "form"),
                 "length": F.length("form"),
-                "words": F.when(F.size("words") > _MAX_FEATURES, fewest).otherwise(F.col("words")),
             }
         )
         # An inner explode would have the optimizer split each line again to test for emptiness.

@@ -34,6 +34,12 @@ def test_fingerprints_are_the_majority_of_each_bit_and_need_no_python(spark):
     assert not re.search("Python|Arrow|Pandas", executed_plan(fingerprints))
 
 
+def test_every_word_of_a_very_long_line_votes(spark):
+    line = prose(1, 80_000)
+    assert len(set(line.split())) > 2**16
+    assert fingerprinted_lines(documents(spark, [line])).first().simhash % 2**64 == simhash(line)
+
+
 def test_one_line_of_each_group_stays_as_comparing_all_pairs_has_it(spark):
     notice = prose(1, 150)
     words = notice.split()
