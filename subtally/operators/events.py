@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from subtally.conventions import CANCEL, CHARGE, REGISTER
 from subtally.functions.periods import month_start
+from subtally.operators.sizing import in_bounded_tasks
 from subtally.operators.timeline import Timeline
 
 SUBSCRIPTION = ("subscriber_id", "service_name")
@@ -38,8 +39,10 @@ def event_month() -> Column:
 
 
 def once(events: DataFrame, *columns: Column | str) -> DataFrame:
-    """`event_id` and `columns`, with one row per event."""
-    return events.select("event_id", *columns).distinct()
+    """`event_id` and `columns`, with one row per event. Few events are resent, so dropping copies
+    ahead of the shuffle would hold all that a task reads in memory and save next to nothing."""
+    rows = events.select("event_id", *columns)
+    return in_bounded_tasks(rows, "event_id").distinct()
 
 
 def charges(events: DataFrame) -> DataFrame:

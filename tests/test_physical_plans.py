@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subtally.operators.joins import lookup, salted_lookup
 from subtally.operators.maintenance import upsert
+from subtally.operators.sizing import INPUT_BYTES_PER_TASK
 from subtally.plans import checks, revenue, rollups, sheets, subscribers, transfers
 from subtally.schemas import TIME_COLUMNS
 from subtally.sources.inputs import Inputs
@@ -135,3 +136,25 @@ def test_a_lookup_against_an_aggregate_splits_a_large_key(spark):
     with settings(spark, {**NO_BROADCAST, **small_tasks}):
         joined = lookup(rows, sizes, ["key"])
         assert "skew=true" in executed_plan(joined.agg(F.max(F.col("id") + F.col("size"))))
+
+
+@pytest.fixture
+def growing_logs(spark, inputs, tmp_path):
+    """Two folders of tables. The first one's log is worth 12 tasks or more, and the second holds it twice."""
+    folders = [tmp_path / "once", tmp_path / "twice"]
+    for copies, folder in enumerate(folders, 1):
+        inputs.read("services").write.parquet(str(folder / "services.parquet"))
+        for _ in range(copies):
+            inputs.events().coalesce(1).write.parquet(str(folder / "subscription_events.parquet"), "append")
+    (log,) = folders[0].glob("subscription_events.parquet/part-*")
+    per_task = log.stat().st_size // max(12, spark.sparkContext.defaultParallelism)
+    with settings(spark, {INPUT_BYTES_PER_TASK: str(per_task)}):
+        yield [str(folder) for folder in folders]
+
+
+def test_a_larger_log_has_its_resent_events_dropped_by_more_tasks(spark, growing_logs):
+    results = [revenue.service_arpu_monthly(spark, folder) for folder in growing_logs]
+    by_event = r"hashpartitioning\(event_id#.*, (\d+)\)"
+    few, many = (int(re.search(by_event, executed_plan(result))[1]) for result in results)
+    assert many >= 2 * few
+    assert sorted_rows(results[0]) == sorted_rows(results[1])
