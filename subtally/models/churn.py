@@ -21,6 +21,7 @@ from subtally.operators.events import (
 )
 from subtally.operators.joins import flag_members
 from subtally.operators.pruning import on_days
+from subtally.operators.sizing import in_bounded_tasks
 from subtally.storage.scratch import pin, scratch_folder
 
 _FEATURES = [
@@ -82,7 +83,9 @@ def _snapshots(events: DataFrame, cutoffs: list[date]) -> DataFrame:
     coming_month = F.col("month") == F.col("cutoff")
     last_heard = F.to_date(F.greatest("state.ts", "last_paid"))
     return (
-        monthly.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        # A subscription has at most two rows a month by now. They are repeated only after the shuffle.
+        in_bounded_tasks(monthly, *SUBSCRIPTION)
+        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .groupBy(*SUBSCRIPTION, "cutoff")
         .agg(
             F.max(F.when(past, F.col("state"))).alias("state"),

@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from subtally.models import churn
 from subtally.operators.joins import lookup, salted_lookup
 from subtally.operators.maintenance import upsert
 from subtally.operators.sizing import INPUT_BYTES_PER_TASK
-from subtally.plans import checks, revenue, rollups, sheets, subscribers, transfers
+from subtally.plans import checks, predictions, revenue, rollups, sheets, subscribers, transfers
 from subtally.schemas import TIME_COLUMNS
 from subtally.sources.inputs import Inputs
+from subtally.storage.scratch import pin
 from tests.support import executed_plan, settings, sorted_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -158,3 +160,19 @@ def test_a_larger_log_has_its_resent_events_dropped_by_more_tasks(spark, growing
     few, many = (int(re.search(by_event, executed_plan(result))[1]) for result in results)
     assert many >= 2 * few
     assert sorted_rows(results[0]) == sorted_rows(results[1])
+
+
+def test_a_larger_log_has_its_churn_features_built_by_more_tasks(spark, growing_logs, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(executed_plan(rows))
+        return pin(rows)
+
+    monkeypatch.setattr(churn, "pin", recorded)
+    for folder in growing_logs:
+        predictions.churn_scores(spark, folder)
+    assert not re.search(r"hashpartitioning\(.*cutoff#", plans[0])
+    by_subscription = r"hashpartitioning\(subscriber_id#\w+, service_name#\w+, (\d+)\)"
+    few, many = (int(re.search(by_subscription, plan)[1]) for plan in plans)
+    assert many >= 2 * few
