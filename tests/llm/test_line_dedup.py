@@ -1,9 +1,13 @@
 import random
 import re
+from collections import defaultdict
+from itertools import permutations
 
 import duckdb
 import xxhash
+from pyspark.sql import functions as F
 
+from subtally.llm import line_dedup
 from subtally.llm.line_dedup import EditSimilarity, fingerprinted_lines, repeated_lines, without_lines
 from tests.llm.support import documents, edited, groups_of, prose, untidy
 from tests.support import executed_plan, sorted_rows
@@ -90,6 +94,47 @@ def test_unrelated_lines_with_common_syllables_are_seldom_compared(spark, monkey
     assert sorted_rows(repeated_lines(docs)) == [(200, 0)]
 
 
+def test_lines_are_joined_under_every_key_they_share_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_ENTRIES_PER_LIST", 100)
+    monkeypatch.setattr(line_dedup, "_ROWS_PER_PASS", 1)
+    dice, keys, rows = random.Random(0), line_dedup._keys(), []
+    for number in range(4 * len(keys)):
+        own, other, length = dice.randbytes(104), bytearray(dice.randbytes(104)), int(10 * 1.06**number)
+        for cell in keys[number // 4][1]:
+            other[cell] = own[cell]
+        shorter = (length, length - length // 10, length - length // 10, length // 2)[number % 4]
+        rows += [(number, 0, length, own), (number, 1, shorter, bytes(other))]
+    buckets = defaultdict(list)
+    for *place, length, signature in rows:
+        for key, cells in keys:
+            buckets[key, *(signature[cell] for cell in cells)].append(((*place, key), length))
+    pairs = (pair for members in buckets.values() for pair in permutations(members, 2))
+    expected = {entry for (entry, a), (_, b) in pairs if 10 * abs(a - b) <= max(a, b)}
+
+    lines = spark.createDataFrame(
+        [(*row, 4, list(memoryview(signature).cast("q"))) for *row, signature in rows],
+        "doc_id long, line_no int, length int, n int, signature array<long>",
+    )
+    sharing = line_dedup._sharing_keys(lines, 0.9).collect()
+    found = {
+        (row.doc_id, row.line_no, key)
+        for row in sharing
+        for key, _ in keys
+        if (row.shared[key // 64] or 0) >> key % 64 & 1
+    }
+    assert len(expected) == 6 * len(keys) and expected <= found and len(found - expected) <= 4
+
+
+def test_the_quick_bound_counts_letters_and_stops_past_its_limit(spark):
+    words = prose(1, 100).split()
+    misspelt = [f"{word}x" if at % 4 == 0 else word for at, word in enumerate(words)]
+    rows = [(words, misspelt), (words, prose(2, 100).split())]
+    bound = line_dedup._greedy_edits(F.col("a"), F.col("b"), F.lit(60))
+    pairs = spark.createDataFrame(rows, "a array<string>, b array<string>")
+    (near,), (unrelated,) = sorted_rows(pairs.select(bound))
+    assert near == 25 and 60 < unrelated < 70
+
+
 def test_lines_are_found_when_shifted_or_edited_in_one_place(spark):
     pairs = []
     for seed, words in enumerate([6, 20, 60, 150, 200, 1300] * 3):
@@ -120,6 +165,14 @@ def test_links_follow_the_true_edit_distance(spark):
     assert linked == {n for n, pair in enumerate(pairs) if is_close(*pair)} and 300 < len(linked) < 1200
 
 
+def test_only_lines_too_far_apart_are_ruled_out_by_their_starts(spark):
+    line = prose(1, 100)[:400]
+    others = [f"{'x' * n}{line[: 400 - n]}" for n in range(21)] + [f"{line[n:]}x" for n in range(40)]
+    others += [f"{'x' * 39}{line[39:-1]}x", prose(2, 100)[:400]]
+    far = line_dedup._start_far_apart(F.lit(line), F.col("text"), F.lit(40))
+    assert [row.text for row in documents(spark, others).where(far).collect()] == others[-1:]
+
+
 def test_very_long_lines_are_compared_whole(spark):
     words = prose(1, 25_000).split()
     shifted = [*words[:300], *words[:3], *words[300:24_000], words[0], *words[24_000:]]
