@@ -38,6 +38,15 @@ def test_fingerprints_are_the_majority_of_each_bit_and_need_no_python(spark):
     assert not re.search("Python|Arrow|Pandas", executed_plan(fingerprints))
 
 
+def test_taking_phrases_whole_gives_the_same_form_as_taking_each_word(spark):
+    # These jumbles of letters, blanks and signs are made up for the test.
+    dice, signs = random.Random(0), "aaBéİΣß中𐐀\u0345    \t\r\u00a0.,_7😀"
+    lines = ["".join(dice.choices(signs, k=n % 30)) for n in range(3000)] + [prose(1, 50_000)]
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{IsAlphabetic}+"), 0)
+    forms = documents(spark, lines).select(line_dedup._normalised(F.col("text")), words)
+    assert all(form == " ".join(words) for form, words in forms.collect())
+
+
 def test_every_word_of_a_very_long_line_votes(spark):
     line = prose(1, 80_000)
     assert len(set(line.split())) > 2**16
@@ -165,6 +174,42 @@ def test_links_follow_the_true_edit_distance(spark):
     assert linked == {n for n, pair in enumerate(pairs) if is_close(*pair)} and 300 < len(linked) < 1200
 
 
+def linked_pairs(spark, pairs: list[tuple[str, str]]) -> set[int]:
+    rows = [(n, n, *pair) for n, pair in enumerate(pairs)]
+    table = spark.createDataFrame(rows, "a int, b int, text_a string, text_b string")
+    return {row.a for row in EditSimilarity(table, 0.9, 64).links(table).collect()}
+
+
+def test_short_lines_are_compared_without_walking_their_words(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_greedy_edits", lambda *_: F.raise_error("walked").cast("int"))
+    line = prose(1, 40)
+    assert linked_pairs(spark, [(line, edited(line, 3, 30)), (line, edited(line, *range(3, 30)))]) == {0}
+
+
+def test_the_edit_limit_is_exact_for_short_and_long_lines_in_any_script(spark):
+    pairs = []
+    for length in (10, 200, 640, 650, 2000):
+        line = f"{prose(length, length)[: length - 1]}z"
+        for letter in "xж𐐨":
+            for edits in (length // 10, length // 10 + 1):
+                places = set(random.Random(edits).sample(range(length), edits))
+                pairs.append((line, "".join(letter if at in places else own for at, own in enumerate(line))))
+    assert linked_pairs(spark, pairs) == set(range(0, len(pairs), 2))
+
+
+def test_long_lines_with_added_and_lost_words_follow_the_true_edit_distance(spark):
+    dice, pairs = random.Random(0), []
+    for _ in range(300):
+        words = dice.choices(["a", "ab", "abc", "ba", "cab", "bbbbbb"], k=220)
+        other = list(words)
+        for _ in range(dice.randint(0, 50)):
+            at = dice.randrange(len(other))
+            other[at : at + dice.randint(0, 2)] = dice.choices(words, k=dice.randint(0, 2))
+        pairs.append((" ".join(words), " ".join(other)))
+    linked = linked_pairs(spark, pairs)
+    assert linked == {n for n, pair in enumerate(pairs) if is_close(*pair)} and 60 < len(linked) < 240
+
+
 def test_only_lines_too_far_apart_are_ruled_out_by_their_starts(spark):
     line = prose(1, 100)[:400]
     others = [f"{'x' * n}{line[: 400 - n]}" for n in range(21)] + [f"{line[n:]}x" for n in range(40)]
